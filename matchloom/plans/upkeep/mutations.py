@@ -1,0 +1,86 @@
+"""UPDATE and DELETE for stored tables, with the constraints that a database would enforce.
+
+A statement that would break a constraint is refused whole, and a row whose condition is null is not selected.
+A subquery in a condition reaches the row through the table's name, as in ``F.col("match_info.match_id").outer()``.
+"""
+
+from collections.abc import Mapping
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from matchloom.operators.constraints import first_missing
+from matchloom.operators.keys import count_all, union_all, without_keys
+from matchloom.schema import Table, children_of
+from matchloom.sources.store import Store
+
+
+class Outcome(NamedTuple):
+    """The rows that a statement selected, and those of them that stood in its way."""
+
+    matched: int
+    violations: int
+
+    @property
+    def applied(self) -> bool:
+        return self.violations == 0
+
+
+def update_rows(store: Store, table: Table, where: Column, assignments: Mapping[str, Column]) -> Outcome:
+    """Assign new values in the rows where ``where`` is true. All assignments read the old row.
+
+    A selected row is a violation if it would lack a required value, share its natural key with another row,
+    lose its parent, or change a key that children refer to. A value that does not fit its type is an error.
+    """
+    types = {field.name: field.type for field in table.data_fields}
+    if unknown := set(assignments) - set(types):
+        raise ValueError(f"cannot assign to {sorted(unknown)} in {table.name}")
+    identity = ["id"] if table.serial else list(table.key or table.columns)
+    rows = store.read(table).alias(table.name)
+    marked = rows.withColumns({"_selected": where.eqNullSafe(True), "_was": F.struct(*identity)})
+    after = marked.withColumns(
+        {
+            name: F.when(F.col("_selected"), value.cast(types[name])).otherwise(F.col(name))
+            for name, value in assignments.items()
+        }
+    )
+    broken = _violations(store, table, after, set(assignments))
+    outcome = Outcome(**count_all({"matched": after.where("_selected"), "violations": broken}))
+    if outcome.applied and outcome.matched:
+        store.replace(table, after)
+    return outcome
+
+
+def _violations(store: Store, table: Table, after: DataFrame, assigned: set[str]) -> DataFrame:
+    """The selected rows that break a constraint, each once. Keys that are not assigned need no check."""
+    selected = after.where("_selected")
+    found = [selected.where(first_missing(table.required).isNotNull())]
+    key = list(table.key)
+    if assigned & set(key):
+        shared_keys = after.groupBy(*key).count().where("count > 1")
+        found.append(selected.join(shared_keys.hint("rebalance"), key, "left_semi"))
+        if children_of(table):
+            rekeyed = selected.where(F.col("_was") != F.struct(*key)).select("_was", "_was.*")
+            found.append(_referred_to(store, table, rekeyed))
+    if table.parent and assigned & set(table.parent.key):
+        found.append(without_keys(selected, store.read_or_empty(table.parent), table.parent.key))
+    return union_all(rows.select("_was") for rows in found).distinct()
+
+
+def _referred_to(store: Store, parent: Table, rows: DataFrame) -> DataFrame:
+    """Those of a parent table's ``rows`` that have children."""
+    key = list(parent.key)
+    child_keys = union_all(store.read_or_empty(child).select(*key) for child in children_of(parent))
+    return rows.join(child_keys.join(rows, key, "left_semi").distinct(), key, "left_semi")
+
+
+def delete_rows(store: Store, table: Table, where: Column) -> Outcome:
+    """Remove the rows where ``where`` is true. Nothing cascades: a row with children is a violation."""
+    rows = store.read(table).alias(table.name)
+    selected = rows.where(where)
+    blocked = _referred_to(store, table, selected) if children_of(table) else selected.limit(0)
+    outcome = Outcome(**count_all({"matched": selected, "violations": blocked}))
+    if outcome.applied and outcome.matched:
+        store.replace(table, rows.where(~where.eqNullSafe(True)))
+    return outcome
