@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from matchloom.game import BAN_SLOTS, MIN_GAME_SECONDS, RANKED_QUEUE, ROLES, SLOTS, TEAMS
 
-_VERSION = r"^([0-9]{1,3})\.([0-9]{1,3})(?:\.|\z)"
+_VERSION = r"^[0-9]{1,3}\.[0-9]{1,3}(\.|\z)"
 
 
-def patch_order(version: Column | str) -> Column:
-    """``major * 1000 + minor`` of a game version, null if malformed. As text, 15.10 sorts before 15.9."""
-    major, minor = (F.regexp_extract(version, _VERSION, part).try_cast("int") for part in (1, 2))
-    return major * 1000 + minor
+def patch_order(version: str) -> Column:
+    """``major * 1000 + minor`` of a game version, null if malformed. As text, 15.10 would sort before 15.9."""
+    major, minor = (f"int(split_part({version}, '.', {part}))" for part in (1, 2))
+    return F.expr(f"CASE WHEN {version} RLIKE r'{_VERSION}' THEN {major} * 1000 + {minor} END")
 
 
 def patch_name(order: str = "patch_order") -> Column:
@@ -31,8 +31,13 @@ def winning_team() -> Column:
     return F.expr("CASE team_100_win WHEN 1 THEN 100 WHEN 0 THEN 200 END")
 
 
+def team_won() -> Column:
+    """1 if a row's team is its match's ``winner``, else 0; null if the match is undecided."""
+    return F.expr("int(team_id = winner)")
+
+
 def is_pick() -> Column:
-    """Whether a player row belongs to one of the two teams, whatever its position."""
+    """Whether a row belongs to one of the two teams, whatever its position."""
     return F.expr(f"team_id IN {TEAMS}")
 
 
@@ -47,15 +52,6 @@ def slot_number() -> Column:
     return F.expr(f"CASE team_id WHEN 100 THEN 0 WHEN 200 THEN {len(ROLES)} END + CASE position {role} END")
 
 
-def first_per_slot(value: str, order: str) -> Column:
-    """Aggregate: for each slot, ``value`` in the first row by ``order`` whose ``slot`` column names it.
-
-    The result has a fixed width, so it is combined before the shuffle however many rows a match has.
-    """
-    cells = (f"min_by({value}, CASE WHEN slot = {slot} THEN {order} END)" for slot in range(len(SLOTS)))
-    return F.expr(f"array({', '.join(cells)})")
-
-
 def all_slots_filled(per_slot: str) -> Column:
     """Whether the per-slot array in column ``per_slot`` has no null."""
     return F.expr(" AND ".join(f"{per_slot}[{slot}] IS NOT NULL" for slot in range(len(SLOTS))))

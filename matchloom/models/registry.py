@@ -51,32 +51,39 @@ class Run(NamedTuple):
 
 
 class Serving(NamedTuple):
-    """Where the serving model lies, and the run that promoted it, if any."""
+    """The serving model in its saved form, and the run that promoted it, if any."""
 
-    location: str
+    document: str
     run_no: int | None
 
 
+def _from_document(document: str) -> Model:
+    content = json.loads(document)
+    return _KINDS[content.pop("kind")](**content)
+
+
 class Registry:
-    """Model files never change. Which one serves is noted in the store's manifest, so it switches in one step."""
+    """Model files never change. The serving one is copied into the store's manifest.
+
+    So it switches in one step, and it follows the tables into backups and trial runs.
+    """
 
     def __init__(self, store: Store):
         self._store = store
 
     def save(self, name: str, model: Model) -> str:
-        """Save a new version with its feature encoding, and return its location within the store."""
-        location = f"models/{name}/{uuid.uuid4().hex}.json"
-        document = json.dumps({"kind": type(model).__name__, **asdict(model)})
-        files.write_new_text(self._store.spark, f"{self._store.root}/{location}", document)
+        """Save a new version with its feature encoding, and return its location."""
+        location = f"{self._store.root}/models/{name}/{uuid.uuid4().hex}.json"
+        files.write_new_text(self._store.spark, location, json.dumps({"kind": type(model).__name__, **asdict(model)}))
         return location
 
     def load(self, location: str) -> Model:
-        document = json.loads(files.read_text(self._store.spark, f"{self._store.root}/{location}"))
-        return _KINDS[document.pop("kind")](**document)
+        return _from_document(files.read_text(self._store.spark, location))
 
     def publish(self, name: str, model: Model) -> None:
         """Save a model and serve it without any comparison."""
-        self._store.commit(notes={f"serving:{name}": Serving(self.save(name, model), None)})
+        document = files.read_text(self._store.spark, self.save(name, model))
+        self._store.commit(notes={f"serving:{name}": Serving(document, None)})
 
     def serving(self, name: str) -> Serving | None:
         note = self._store.note(f"serving:{name}")
@@ -85,7 +92,7 @@ class Registry:
     def load_serving(self, name: str) -> Model:
         if (serving := self.serving(name)) is None:
             raise LookupError(f"{self._store.root} serves no model named {name}")
-        return self.load(serving.location)
+        return _from_document(serving.document)
 
     def runs(self, name: str) -> DataFrame:
         """The logged runs of one model name."""
@@ -97,7 +104,8 @@ class Registry:
         numbers = range(first, first + len(runs))
         serving, lines = self.serving(name), []
         for run_no, run in zip(numbers, runs):
-            serving = Serving(run.location, run_no) if run.promoted else serving
+            if run.promoted:
+                serving = Serving(files.read_text(self._store.spark, run.location), run_no)
             lines.append((name, run_no, serving and serving.run_no, *run))
         rows = report_frame(self._store.spark, lines, MODEL_RUNS.without("recorded_at").ddl)
         self._store.append_all({MODEL_RUNS: rows}, {f"runs:{name}": numbers.stop - 1, f"serving:{name}": serving})
@@ -111,7 +119,7 @@ class Registry:
         serving = self.serving(name)
         scored, figures = self.load(location).score(holdout), [F.count("*"), log_loss()]
         if serving:
-            scored, figures = self.load(serving.location).score(scored, "incumbent"), [*figures, log_loss("incumbent")]
+            scored, figures = self.load_serving(name).score(scored, "incumbent"), [*figures, log_loss("incumbent")]
         run = Run(location, train_games, *scored.agg(*figures).first())
         better = serving is None or (run.holdout_games > 0 and run.log_loss < run.current_log_loss)
         return self.log_runs(name, run._replace(promoted=better))[0]

@@ -1 +1 @@
-"""DataFrame operators that know nothing about the game and hold up under hot keys."""
+"""Operators from DataFrames to DataFrames that hold up under hot keys."""

@@ -16,7 +16,7 @@ def _with_periods(rows: DataFrame, hot: HotKeys, is_history: Column, depth: int)
     """Add ``_period``, and copy into each period, as ``_carried``, the ``depth`` history rows before it."""
     if not hot.pieces:
         return rows.withColumns({"_period": F.lit(0), "_carried": F.lit(False)})
-    pieces, steps = hot.piece_count(), max(hot.pieces.values())
+    pieces, steps = hot.piece_count, max(hot.pieces.values())
     quantiles = [step / steps for step in range(1, steps)]
     cuts = sorted(set(rows.where(pieces > 1).approxQuantile("time", quantiles, 0.1 / steps))) or [0.0]
     splits = [float("-inf"), *cuts, float("inf")]

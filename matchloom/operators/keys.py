@@ -1,6 +1,6 @@
 """Choosing, excluding and merging rows by key."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from typing import TypeVar
 
@@ -39,18 +39,6 @@ def without_keys(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> Data
     return rows.join(known, list(key), "left_anti")
 
 
-def upsert(
-    stored: DataFrame, updates: DataFrame, key: Sequence[str], merge: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """``stored`` with ``updates`` folded in. Rows of other keys pass through unmerged.
-
-    ``merge`` reduces rows to one per key and must accept its own output. Keys must not be null.
-    """
-    touched = updates.select(*key).distinct()
-    merged = merge(stored.join(touched, list(key), "left_semi").unionByName(updates))
-    return stored.join(touched, list(key), "left_anti").unionByName(merged)
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, with columns matched by name."""
     return reduce(DataFrame.unionByName, frames)

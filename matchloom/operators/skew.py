@@ -1,13 +1,14 @@
 """Finding keys that would swamp one task, and joining on them anyway.
 
 Adaptive execution splits a hot join partition only when both sides come straight from a shuffle. A lookup
-into an aggregate, which is the usual case here, does not qualify, so such joins are salted explicitly.
+into an aggregate, which is the usual case here, does not qualify and needs help.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ class HotKeys:
     column: str
     pieces: Mapping[str | None, int]
 
+    @cached_property
     def piece_count(self) -> Column:
         """Per row, the number of pieces of its key: 1 unless it is hot."""
         key = F.col(self.column)
@@ -65,12 +67,20 @@ def salted_lookup(
     """
     if not hot.pieces:
         return rows.join(lookup, list(on), "left")
-    pieces = hot.piece_count()
+    pieces = hot.piece_count
     dealt = rows.withColumn("_piece", F.pmod(F.hash(spread_by), pieces))
     copies = lookup.withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return dealt.join(copies, [*on, "_piece"], "left").drop("_piece")
 
 
+def splittable(aggregate: DataFrame) -> DataFrame:
+    """Give an aggregate a shuffle of its own, so that adaptive execution may split a join into it after all.
+
+    This is the lighter remedy where a hot key is possible but not expected.
+    """
+    return aggregate.hint("rebalance")
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Hint a written table of narrow rows for broadcast if its row count allows; otherwise it is shuffled."""
     return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table

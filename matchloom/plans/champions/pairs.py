@@ -22,7 +22,7 @@ _RESULTS = ["games_played", "wins", "winrate"]
 
 
 def _dated_lineups(store: Store, *figures: str) -> DataFrame:
-    games = views.decided_lineups(store, *figures).where("patch IS NOT NULL")
+    games = views.decided_lineups(store, *figures).where("patch_order IS NOT NULL")
     return games.withColumnRenamed("source_elo", "tier")
 
 
@@ -131,21 +131,26 @@ def frequent_champion_sets(
     lineups = (
         views.decided_lineups(Store(spark, data_dir))
         .selectExpr(f"stack(2, {teams}) AS (team, win)")
-        .where(F.size(F.array_compact("team")) == size)
         .select(F.sort_array(F.array_distinct("team")).alias("team"), "win")
+        # An empty slot would have been sorted to the front.
+        .where("team[0] IS NOT NULL")
     )
+    # A subset is five places in the sorted lineup; those that it does not need point past the end.
+    members = [f"member_{place}" for place in range(size)]
     subsets = ", ".join(
-        f"IF(size(team) > {chosen[-1]}, concat_ws(',', {', '.join(f'team[{i}]' for i in chosen)}), NULL)"
+        f"struct{(count, chosen[-1], *chosen, *[size] * (size - count))}"
         for count in range(2, size + 1)
         for chosen in combinations(range(size), count)
     )
     lineup_count = lineups.agg(F.count("*")).scalar()
     return (
-        lineups.withColumn("team", F.col("team").cast("array<string>"))
-        .selectExpr(f"explode(array({subsets})) AS champions", "win")
-        .where("champions IS NOT NULL")
-        .groupBy("champions")
+        lineups.selectExpr("*", f"inline(array({subsets})) AS (set_size, last_place, {', '.join(members)})")
+        .where("last_place < size(team)")
+        .groupBy("set_size", *(F.get("team", member).alias(member) for member in members))
         .agg(*record())
         .where((F.col("games") >= min_games) & (F.col("games") * one_lineup_in >= lineup_count))
-        .selectExpr("champions", "size(split(champions, ',')) AS set_size", "games", "wins / games AS winrate")
+        .select(
+            F.concat_ws(",", *(F.col(member).cast("string") for member in members)).alias("champions"),
+            *("set_size", "games", F.expr("wins / games AS winrate")),
+        )
     )

@@ -29,9 +29,9 @@ def champion_rates(store: Store) -> DataFrame:
     once. Pick and ban rates are relative to all of the patch's matches, with or without player rows. A
     champion that was only banned has no win rate.
     """
-    games = views.decided_matches(store).where("patch IS NOT NULL")
+    games = views.decided_matches(store).where("patch_order IS NOT NULL")
     picked = (
-        views.picks(store).where("patch IS NOT NULL").groupBy(*KEY).agg(*record("games_played"), *_role_counts())
+        views.picks(store).where("patch_order IS NOT NULL").groupBy(*KEY).agg(*record("games_played"), *_role_counts())
     )
     banned = (
         views.banned_champions(store)
@@ -102,7 +102,7 @@ def champion_role_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each champion was picked for each role per patch; ``other_games`` had no proper role."""
     return (
         views.picks(Store(spark, data_dir))
-        .where("patch IS NOT NULL")
+        .where("patch_order IS NOT NULL")
         .groupBy(*KEY)
         .agg(*_role_counts(), F.count_if(~F.col("position").isin(*ROLES)).alias("other_games"))
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchloom.functions.matches import ban_ids, is_pick
+from matchloom.functions.matches import ban_ids, is_pick, team_won
 from matchloom.functions.times import utc_timestamp
 from matchloom.game import BAN_SLOTS
 from matchloom.operators.skew import find_hot_keys, salted_lookup
@@ -50,7 +50,7 @@ def match_detail(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(
             *("id", "match_id", "team_id", "position", "champion_id", "puuid"),
             *("patch", "region", "source_elo", "game_duration"),
-            F.when(is_pick(), F.expr("int(team_id = winner)")).alias("win"),
+            F.when(is_pick(), team_won()).alias("win"),
             F.expr("get(filter(teams, team -> team.team_id = team_id), 0).bans").alias("team_bans"),
         )
     )

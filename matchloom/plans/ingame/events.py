@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchloom.functions.ingame import OBJECTIVES, credited_team, event_minute, objective
+from matchloom.functions.matches import is_pick, team_won
 from matchloom.game import TEAMS
 from matchloom.plans import views
-from matchloom.schema import MATCH_EVENTS
+from matchloom.schema import MATCH_EVENTS, TEAM_STATS
 from matchloom.sources.store import Store, open_target
 from matchloom.workspace import materialize
 
@@ -73,6 +74,26 @@ def team_firsts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def team_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every team row with its result, its firsts, its objective counts and its bans.
+
+    Firsts and counts are null for a match without events, and ``win`` is null for an undecided one.
+    """
+    store = Store(spark, data_dir)
+    team = ["match_id", "team_id"]
+    from_events = team_firsts(spark, data_dir).join(team_objectives(spark, data_dir), team)
+    return (
+        store.read(TEAM_STATS)
+        .join(views.matches(store).select("match_id", "winner"), "match_id", "left")
+        .join(from_events, team, "left")
+        .select(
+            *("id", *team, F.when(is_pick(), team_won()).alias("win")),
+            *from_events.drop(*team).columns,
+            *TEAM_STATS.without("id", *team).columns,
+        )
+    )
+
+
 def first_objective_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per patch, how often the team that takes an objective first goes on to win, and when it first falls."""
     store = Store(spark, data_dir)
@@ -83,7 +104,7 @@ def first_objective_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.min(F.struct("timestamp_ms", "id", "credited")).alias("taken"))
     )
     return (
-        firsts.join(views.decided_matches(store).where("patch IS NOT NULL"), "match_id")
+        firsts.join(views.decided_matches(store).where("patch_order IS NOT NULL"), "match_id")
         .groupBy("patch", "objective")
         .agg(
             F.count("*").alias("games"),

@@ -128,13 +128,19 @@ def approx_gold_percentiles(spark: SparkSession, data_dir: str, accuracy: int =
 
     They come from mergeable sketches and are off by at most one ``accuracy``-th of the ranks.
     """
-    cells = ", ".join(f"'{role}', {timeline_column(team, role, 'gold')}" for team, role in SLOTS)
+    cells = ", ".join(timeline_column(team, role, "gold") for team, role in SLOTS)
+    # One group per minute, with a sketch per role, keeps the groups few enough to be aggregated without sorting.
+    sketches = ", ".join(
+        f"struct('{role}', count({role}), percentile_approx({role}, array(0.1, 0.5, 0.9), {accuracy:d}))"
+        for role in ROLES
+    )
     return (
         Store(spark, data_dir)
         .read(MATCH_TIMELINE)
-        .selectExpr("minute", f"stack({len(SLOTS)}, {cells}) AS (role, gold)")
-        .where("gold IS NOT NULL")
-        .groupBy("role", "minute")
-        .agg(F.count("*").alias("samples"), F.percentile_approx("gold", [0.1, 0.5, 0.9], accuracy).alias("p"))
+        .selectExpr("minute", f"stack(2, {cells}) AS ({', '.join(ROLES)})")
+        .groupBy("minute")
+        .agg(F.expr(f"array({sketches}) AS roles"))
+        .selectExpr("minute", "inline(roles) AS (role, samples, p)")
+        .where("samples > 0")
         .selectExpr("role", "minute", "samples", "p[0] AS p10", "p[1] AS p50", "p[2] AS p90")
     )

@@ -102,7 +102,7 @@ def load_quarantine(
     """
     store = open_target(spark, data_dir, target)
     with Scratch(spark) as scratch:
-        loader = Loader(store, Store(spark, data_dir).read(SOURCE_ROWS), load_time, scratch)
+        loader = Loader(store, store.read(SOURCE_ROWS), load_time, scratch)
         rejected = union_all(verdict.rejected for verdict in _validate(store, loader, CORE_TABLES).values())
         store.append(LOAD_QUARANTINE, loader.not_yet_quarantined(rejected).hint("rebalance"))
     return store.read(LOAD_QUARANTINE).select("row_no", "table_name", "reason", "column_name")

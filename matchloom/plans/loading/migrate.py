@@ -12,10 +12,12 @@ from matchloom.schema import (
     MATCH_INFO,
     PLAYER_STATS,
     SOURCE_ROWS,
+    SUMMARY_TABLES,
     SUMMONER_ELO_HISTORY,
     SUMMONERS,
     Table,
 )
+from matchloom.sources.sqlite import SqliteFiles
 from matchloom.sources.store import Store, open_target
 from matchloom.workspace import Scratch
 
@@ -37,10 +39,21 @@ def migrate_database(
     Rows that are unsound or lack their parent go to the quarantine table, and rows whose natural key is taken
     are skipped. Rows of other table names are ignored.
     """
-    source = Store(spark, data_dir).read(SOURCE_ROWS)
+    store = open_target(spark, data_dir, target)
     with Scratch(spark) as scratch:
-        loader = Loader(open_target(spark, data_dir, target), source, load_time, scratch)
-        return loader.load_all(tables).select(REPORT_COLUMNS)
+        return Loader(store, store.read(SOURCE_ROWS), load_time, scratch).load_all(tables).select(REPORT_COLUMNS)
+
+
+def load_database_files(
+    source: SqliteFiles, store: Store, load_time: datetime, tables: Sequence[Table] = CORE_TABLES + SUMMARY_TABLES
+) -> DataFrame:
+    """Load the collectors' SQLite files into ``store``, and return the full report with times and rates.
+
+    The files are read once, into scratch storage where each table's rows can be found without a scan.
+    """
+    with Scratch(store.spark) as scratch:
+        rows = scratch.table(source.scan([table.name for table in tables]), partition_by=["table_name"])
+        return Loader(store, rows, load_time, scratch).load_all(tables)
 
 
 def migrate_restart(spark: SparkSession, data_dir: str, stop_after: Table = MATCH_EVENTS) -> DataFrame:
@@ -61,8 +74,8 @@ def load_matches(
     spark: SparkSession, data_dir: str, target: str | None = None, load_time: datetime = CUTOVER_TIME
 ) -> DataFrame:
     """Load only the source's matches, and return those that were new, typed and with their defaults."""
-    source = Store(spark, data_dir).read(SOURCE_ROWS)
-    loader = Loader(open_target(spark, data_dir, target), source, load_time, Scratch(spark))
+    store = open_target(spark, data_dir, target)
+    loader = Loader(store, store.read(SOURCE_ROWS), load_time, Scratch(spark))
     return loader.load(MATCH_INFO).accepted.select("match_id", "row_no", *MATCH_INFO.columns[1:])
 
 
@@ -70,8 +83,8 @@ def load_player_stats(
     spark: SparkSession, data_dir: str, target: str | None = None, load_time: datetime = CUTOVER_TIME
 ) -> DataFrame:
     """Load the source's matches and then its player rows, and return the main columns of the new player rows."""
-    source = Store(spark, data_dir).read(SOURCE_ROWS)
-    loader = Loader(open_target(spark, data_dir, target), source, load_time, Scratch(spark))
+    store = open_target(spark, data_dir, target)
+    loader = Loader(store, store.read(SOURCE_ROWS), load_time, Scratch(spark))
     loader.load(MATCH_INFO)
     return loader.load(PLAYER_STATS).accepted.select(
         *("row_no", "id", "match_id", "team_id", "position", "champion_id"),
@@ -86,10 +99,9 @@ def load_summoner_ranks(
 
     The ranks of a player who did not load are refused as orphans.
     """
-    source = Store(spark, data_dir).read(SOURCE_ROWS)
     store = open_target(spark, data_dir, target)
     with Scratch(spark) as scratch:
-        loader = Loader(store, source, load_time, scratch)
+        loader = Loader(store, store.read(SOURCE_ROWS), load_time, scratch)
         loader.load(SUMMONERS)
         loader.load(SUMMONER_ELO_HISTORY)
     return (

@@ -12,7 +12,7 @@ from matchloom.game import BAN_SLOTS, ROLES, SLOTS, TEAMS
 from matchloom.operators.skew import broadcast_if_small
 from matchloom.plans import views
 from matchloom.schema import TEAM_STATS, Table, optional, required
-from matchloom.sources.store import Store
+from matchloom.sources.store import LOCAL, Store
 from matchloom.workspace import materialize, scratch_folder
 
 # Games from this patch order on are held out by default. Splitting by patch rather than at random tests a
@@ -35,7 +35,7 @@ GAME_VECTORS = Table(
 # Standard CSV, in which quotes are doubled and white space is part of the value.
 _CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-_CURRENT_EXPORT = "current_export"
+_CURRENT_EXPORT = f"{LOCAL}current_export"
 
 
 def dated_drafts(store: Store) -> DataFrame:

@@ -128,7 +128,8 @@ def approx_similar_drafts(spark: SparkSession, data_dir: str, recent_from: int =
     precedents = _signatures(past).groupBy("signature").agg(F.min("game").alias("precedent"))
     closest = (
         _signatures(recent)
-        .join(precedents, "signature")
+        # The optimizer sizes both sides by their games, not their signatures, and must not broadcast either.
+        .join(precedents.hint("merge"), "signature")
         .groupBy(F.col("game").alias("first_row"))
         .agg(F.expr(f"max_by(precedent, shiftleft(bit_count(mask), {len(SLOTS)}) + mask) AS precedent"))
     )

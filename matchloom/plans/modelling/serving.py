@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchloom.functions.matches import predicted_winner
-from matchloom.models.draft import fit_champion_odds, fit_logistic_draft, fit_side_prior
+from matchloom.models.draft import DraftTrainer, fit_champion_odds, fit_side_prior
 from matchloom.models.metrics import measure
 from matchloom.models.registry import DRAFT_MODEL, Registry
 from matchloom.operators.keys import union_all
@@ -64,7 +64,7 @@ def score_new_matches(
             games = scratch.table(views.clean_games(store).select("champions", "label"))
             for name in unfitted:
                 registry.publish(name, BASELINES[name](games))
-        deliveries = feed.parse(Store(spark, data_dir).read(MATCH_FEED), players=feed.PICK_FIELDS)
+        deliveries = feed.parse(store.read(MATCH_FEED), players=feed.PICK_FIELDS)
         drafts = scratch.table(feed.drafts(feed.first_deliveries(deliveries)))
         return write_scores(store, models, drafts).drop("label")
 
@@ -123,7 +123,7 @@ class ModelRefresh:
         with Scratch(self._store.spark) as scratch:
             games = scratch.table(datasets.exported_drafts(self._store))
             training, holdout = datasets.split_by_patch(games, self._holdout_from)
-            model = fit_logistic_draft(training)
+            model = DraftTrainer(training, scratch).fit()
             registry.promote_if_better(DRAFT_MODEL, registry.save(DRAFT_MODEL, model), holdout, model.train_games)
         return model.train_games, None
 

@@ -1,13 +1,16 @@
 """The tables that describe players: profiles, roles, ranks and champion mastery."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchloom.functions.rates import record
 from matchloom.functions.times import known_millis, utc_timestamp
 from matchloom.operators.constraints import conform, new_rows
-from matchloom.operators.keys import latest_per_key, upsert, without_keys
+from matchloom.operators.keys import latest_per_key, without_keys
 from matchloom.plans import views
+from matchloom.plans.upkeep.mutations import upsert_rows
 from matchloom.schema import (
     CHAMPION_MASTERY,
     MASTERY_UPDATES,
@@ -100,14 +103,9 @@ def upsert_mastery(store: Store, updates: DataFrame) -> DataFrame:
 
     The table remembers which update each row came from, so the order and grouping of loads do not matter.
     """
-    key = CHAMPION_MASTERY.key
-    merged = upsert(
-        store.read_or_empty(CHAMPION_MASTERY),
-        updates.withColumnRenamed("id", "update_id"),
-        key,
-        lambda versions: latest_per_key(versions, key, "updated_at", arrival="update_id"),
-    )
-    return store.replace(CHAMPION_MASTERY, merged)
+    newest = partial(latest_per_key, key=CHAMPION_MASTERY.key, time="updated_at", arrival="update_id")
+    upsert_rows(store, CHAMPION_MASTERY, updates.withColumnRenamed("id", "update_id"), newest)
+    return store.read(CHAMPION_MASTERY)
 
 
 def refresh_mastery(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matchloom.game import ROLES, SLOTS
-from matchloom.operators.keys import first_per_key
+from matchloom.functions.matches import all_slots_filled
+from matchloom.game import ROLES
 from matchloom.operators.skew import salted_lookup
 from matchloom.plans import views
 from matchloom.plans.players.context import hot_players
@@ -27,32 +27,29 @@ def player_skill_ratings(spark: SparkSession, data_dir: str, step: float = 32.0)
     store = Store(spark, data_dir)
     hot = hot_players(store)
     rating = F.coalesce("rating", F.lit(START_RATING))
-    side = F.expr("IF(team_id = 100, 1, -1)")
-    advantage = side * F.sum(side * rating).over(Window.partitionBy("match_id")) / len(ROLES)
-    surprise = (F.col("win") - 1 / (1 + F.pow(F.lit(10.0), -advantage / TENFOLD_ODDS))).alias("surprise")
+    side = F.expr(f"IF(slot < {len(ROLES)}, 1, -1)")
+    advantage = side * F.sum(side * rating).over(Window.partitionBy("first_row")) / len(ROLES)
+    result = F.expr(f"IF(slot < {len(ROLES)}, team_100_win, 1 - team_100_win)")
+    surprise = (result - 1 / (1 + F.pow(F.lit(10.0), -advantage / TENFOLD_ODDS))).alias("surprise")
     moved = F.coalesce(F.max("rating"), F.lit(START_RATING)) + step * F.coalesce(F.avg("surprise"), F.lit(0.0))
+    totals = [F.expr("coalesce(max(games), 0) + count(surprise) AS games"), moved.alias("rating")]
 
     ratings = report_frame(spark, [], "puuid string, games bigint, rating double")
     with Scratch(spark) as scratch:
-        rows = scratch.table(_rated_rows(store), partition_by=["patch_order"])
-        for (patch,) in sorted(rows.select("patch_order").distinct().collect()):
-            played = salted_lookup(rows.where(f"patch_order = {patch}"), ratings, ["puuid"], hot, "match_id")
-            results = played.select("puuid", F.lit(1).alias("games"), surprise).where("puuid IS NOT NULL")
-            ratings = scratch.table(
-                ratings.unionByName(results, allowMissingColumns=True)
-                .groupBy("puuid")
-                .agg(F.sum("games").alias("games"), moved.alias("rating"))
-            )
+        games = scratch.table(_rated_games(store), partition_by=["patch_order"])
+        for (patch,) in sorted(games.select("patch_order").distinct().collect()):
+            rows = games.where(f"patch_order = {patch}").selectExpr("*", "posexplode(players) AS (slot, puuid)")
+            results = salted_lookup(rows, ratings, ["puuid"], hot, "first_row").select("puuid", surprise)
+            merged = ratings.unionByName(results.where("puuid IS NOT NULL"), allowMissingColumns=True)
+            ratings = scratch.table(merged.groupBy("puuid").agg(*totals))
         return materialize(ratings)
 
 
-def _rated_rows(store: Store) -> DataFrame:
-    """Exactly ten rows for every full, decided game of known patch, which bounds the window per match."""
-    picks = views.slot_picks(store).where("patch_order IS NOT NULL")
+def _rated_games(store: Store) -> DataFrame:
+    """The full, decided games of known patch with their ten ``players``, which bounds the window per game."""
     return (
-        first_per_key(picks, ["match_id", "team_id", "role"], ["id"])
-        .withColumn("slots", F.count("*").over(Window.partitionBy("match_id")))
-        .where(F.col("slots") == len(SLOTS))
-        .select("match_id", "team_id", "puuid", "win", "patch_order")
-        .hint("rebalance", "patch_order")
+        views.decided_lineups(store, "puuid")
+        .where(all_slots_filled("champions") & F.col("patch_order").isNotNull())
+        .selectExpr("first_row", "puuid AS players", "team_100_win", "patch_order")
+        .repartitionByRange("patch_order", "first_row")
     )

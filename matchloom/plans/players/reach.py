@@ -14,7 +14,7 @@ _SKETCH_BITS = 14
 
 def _dated_rows(store: Store) -> DataFrame:
     rows = store.read(PLAYER_STATS).join(views.matches(store), "match_id")
-    return rows.where("puuid IS NOT NULL AND patch IS NOT NULL")
+    return rows.where("puuid IS NOT NULL AND patch_order IS NOT NULL")
 
 
 def approx_active_players(spark: SparkSession, data_dir: str) -> DataFrame:

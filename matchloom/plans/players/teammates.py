@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchloom.functions.matches import is_pick
+from matchloom.functions.matches import is_pick, team_won
 from matchloom.game import ROLES
 from matchloom.operators.graph import connected_components, hop_counts
 from matchloom.operators.pairs import recurring_pairs
@@ -37,7 +37,7 @@ def duo_partners(spark: SparkSession, data_dir: str, min_games: int = 3) -> Data
     store = Store(spark, data_dir)
     with Scratch(spark) as scratch:
         rows = individual_rows(store, scratch).join(views.decided_matches(store), "match_id")
-        pairs = _regular_teammates(rows.withColumn("win", F.expr("int(team_id = winner)")), min_games, scratch)
+        pairs = _regular_teammates(rows.withColumn("win", team_won()), min_games, scratch)
         return materialize(pairs).selectExpr(
             "low AS puuid_a", "high AS puuid_b", "groups AS games", "weight AS wins", "weight / groups AS winrate"
         )

@@ -7,6 +7,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from matchloom.functions.times import to_epoch_millis
+from matchloom.plans import views
+from matchloom.schema import MATCH_INFO
 from matchloom.sources.store import Store
 
 GAMES_BY_TIER = """
@@ -34,10 +36,13 @@ GAMES_BY_TIER = """
 def run_sql(store: Store, text: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
     """Run Spark SQL with every table of the store visible under its name, as a temporary view.
 
+    The view ``matches`` is the match table with each match's ``patch``, ``patch_order`` and ``winner``.
     ``:name`` markers are bound to ``parameters`` as values, which are never read as SQL.
     """
     for table in store.tables():
         store.read(table).createOrReplaceTempView(table.name)
+    if store.has(MATCH_INFO):
+        views.matches(store).createOrReplaceTempView("matches")
     return store.spark.sql(text, args=dict(parameters or {}))
 
 

@@ -88,14 +88,15 @@ def purge_old_matches(
     store = open_target(spark, data_dir, target)
     tables = (MATCH_INFO, *MATCH_CHILDREN)
     frames = {(table, "before"): store.read(table) for table in tables}
-    outdated = (patch_order("game_version") < keep_from).eqNullSafe(True)
-    doomed = store.read(MATCH_INFO).where(outdated).select("match_id")
+    doomed = store.read(MATCH_INFO).where(patch_order("game_version") < keep_from).select("match_id")
 
-    def without_doomed(child: Table) -> Change:
-        return store.stage(child, store.read(child).join(doomed, "match_id", "left_anti"), replace=True)
+    def without_doomed(table: Table) -> Change:
+        touched = store.read_with_files(table).join(doomed, "match_id", "left_semi")
+        return store.stage_rewrite(table, touched, lambda rows: rows.join(doomed, "match_id", "left_anti"))
 
-    store.commit(*concurrently(spark, without_doomed, MATCH_CHILDREN))
-    store.replace(MATCH_INFO, store.read(MATCH_INFO).where(~outdated))
+    *children, matches = concurrently(spark, without_doomed, [*MATCH_CHILDREN, MATCH_INFO])
+    store.commit(*children)
+    store.commit(matches)
 
     counts = count_all(frames | {(table, "after"): store.read(table) for table in tables})
     lines = [(table.name, counts[table, "before"], counts[table, "after"]) for table in tables]

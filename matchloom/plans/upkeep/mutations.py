@@ -1,10 +1,12 @@
-"""UPDATE and DELETE for stored tables, with the constraints that a database would enforce.
+"""Updates, deletes and upserts, with the constraints that a database would enforce.
+
+Only the files that hold affected rows are rewritten, so a small correction to a large table stays cheap.
 
 A statement that would break a constraint is refused whole, and a row whose condition is null is not selected.
 A subquery in a condition reaches the row through the table's name, as in ``F.col("match_info.match_id").outer()``.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -12,8 +14,10 @@ from pyspark.sql import functions as F
 
 from matchloom.operators.constraints import first_missing
 from matchloom.operators.keys import count_all, union_all, without_keys
+from matchloom.operators.skew import splittable
 from matchloom.schema import Table, children_of
-from matchloom.sources.store import Store
+from matchloom.sources.store import FILE, Store
+from matchloom.workspace import Scratch
 
 
 class Outcome(NamedTuple):
@@ -37,29 +41,33 @@ def update_rows(store: Store, table: Table, where: Column, assignments: Mapping[
     if unknown := set(assignments) - set(types):
         raise ValueError(f"cannot assign to {sorted(unknown)} in {table.name}")
     identity = ["id"] if table.serial else list(table.key or table.columns)
-    rows = store.read(table).alias(table.name)
-    marked = rows.withColumns({"_selected": where.eqNullSafe(True), "_was": F.struct(*identity)})
-    after = marked.withColumns(
-        {
-            name: F.when(F.col("_selected"), value.cast(types[name])).otherwise(F.col(name))
-            for name, value in assignments.items()
-        }
-    )
-    broken = _violations(store, table, after, set(assignments))
-    outcome = Outcome(**count_all({"matched": after.where("_selected"), "violations": broken}))
-    if outcome.applied and outcome.matched:
-        store.replace(table, after)
+
+    def updated(rows: DataFrame) -> DataFrame:
+        marked = rows.alias(table.name).withColumns({"_selected": where.eqNullSafe(True), "_was": F.struct(*identity)})
+        return marked.withColumns(
+            {
+                name: F.when(F.col("_selected"), value.cast(types[name])).otherwise(F.col(name))
+                for name, value in assignments.items()
+            }
+        )
+
+    after = updated(store.read_with_files(table))
+    with Scratch(store.spark) as scratch:
+        selected = scratch.table(after.where("_selected").select(FILE, "_was", *sorted({*table.required, *table.key})))
+        broken = _violations(store, table, after, selected, set(assignments))
+        outcome = Outcome(**count_all({"matched": selected, "violations": broken}))
+        if outcome.applied and outcome.matched:
+            store.commit(store.stage_rewrite(table, selected, updated))
     return outcome
 
 
-def _violations(store: Store, table: Table, after: DataFrame, assigned: set[str]) -> DataFrame:
+def _violations(store: Store, table: Table, after: DataFrame, selected: DataFrame, assigned: set[str]) -> DataFrame:
     """The selected rows that break a constraint, each once. Keys that are not assigned need no check."""
-    selected = after.where("_selected")
     found = [selected.where(first_missing(table.required).isNotNull())]
     key = list(table.key)
     if assigned & set(key):
-        shared_keys = after.groupBy(*key).count().where("count > 1")
-        found.append(selected.join(shared_keys.hint("rebalance"), key, "left_semi"))
+        shared_keys = after.join(selected, key, "left_semi").groupBy(*key).count().where("count > 1")
+        found.append(selected.join(splittable(shared_keys), key, "left_semi"))
         if children_of(table):
             rekeyed = selected.where(F.col("_was") != F.struct(*key)).select("_was", "_was.*")
             found.append(_referred_to(store, table, rekeyed))
@@ -77,10 +85,26 @@ def _referred_to(store: Store, parent: Table, rows: DataFrame) -> DataFrame:
 
 def delete_rows(store: Store, table: Table, where: Column) -> Outcome:
     """Remove the rows where ``where`` is true. Nothing cascades: a row with children is a violation."""
-    rows = store.read(table).alias(table.name)
-    selected = rows.where(where)
-    blocked = _referred_to(store, table, selected) if children_of(table) else selected.limit(0)
-    outcome = Outcome(**count_all({"matched": selected, "violations": blocked}))
-    if outcome.applied and outcome.matched:
-        store.replace(table, rows.where(~where.eqNullSafe(True)))
+    with Scratch(store.spark) as scratch:
+        selected = scratch.table(store.read_with_files(table).alias(table.name).where(where).select(FILE, *table.key))
+        blocked = _referred_to(store, table, selected) if children_of(table) else selected.limit(0)
+        outcome = Outcome(**count_all({"matched": selected, "violations": blocked}))
+        if outcome.applied and outcome.matched:
+            spared = ~where.eqNullSafe(True)
+            store.commit(store.stage_rewrite(table, selected, lambda rows: rows.alias(table.name).where(spared)))
     return outcome
+
+
+def upsert_rows(store: Store, table: Table, updates: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
+    """Fold ``updates``, which have the table's columns, into the table by its natural key.
+
+    ``merge`` reduces rows to one per key and must accept its own output. Rows of other keys bypass it.
+    """
+    key = list(table.key)
+    keys = updates.select(*key).distinct()
+
+    def merged(stored: DataFrame) -> DataFrame:
+        versions = stored.join(keys, key, "left_semi").unionByName(updates)
+        return stored.join(keys, key, "left_anti").unionByName(merge(versions))
+
+    store.commit(store.stage_rewrite(table, store.read_with_files(table).join(keys, key, "left_semi"), merged))

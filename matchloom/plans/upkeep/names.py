@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from matchloom.game import BAN_SLOTS
 from matchloom.operators.keys import first_per_key, union_all
 from matchloom.schema import PLAYER_STATS, TEAM_STATS, Table
-from matchloom.sources.store import Store, open_target
+from matchloom.sources.store import FILE, Change, Store, open_target
 from matchloom.workspace import concurrently, materialize
 
 
@@ -37,7 +37,7 @@ NAME_CELLS = {
 
 def _cell_rows(rows: DataFrame, cells: list[NameCell]) -> DataFrame:
     values = ", ".join(f"'{cell.column}', '{cell.kind}', {cell.id_sql}, {cell.column}" for cell in cells)
-    return rows.selectExpr("id", f"stack({len(cells)}, {values}) AS (column_name, kind, named_id, name)")
+    return rows.selectExpr("id", FILE, f"stack({len(cells)}, {values}) AS (column_name, kind, named_id, name)")
 
 
 def _usual_names(cell_rows: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def _usual_names(cell_rows: DataFrame) -> DataFrame:
 
 def champion_names(store: Store) -> DataFrame:
     """``named_id`` and ``name`` of every picked champion whose name was seen."""
-    return _usual_names(_cell_rows(store.read(PLAYER_STATS), [CHAMPION_CELL])).drop("kind")
+    return _usual_names(_cell_rows(store.read_with_files(PLAYER_STATS), [CHAMPION_CELL])).drop("kind")
 
 
 def fill_names(rows: DataFrame, cells: list[NameCell], names: DataFrame) -> DataFrame:
@@ -69,19 +69,16 @@ def resolve_names(spark: SparkSession, data_dir: str, target: str | None = None)
     A name that is present stays, even if it is misspelled.
     """
     store = open_target(spark, data_dir, target)
-    cells = union_all(
-        _cell_rows(store.read(table), table_cells).withColumn("table_name", F.lit(table.name))
-        for table, table_cells in NAME_CELLS.items()
-    )
+    cells = {table: _cell_rows(store.read_with_files(table), NAME_CELLS[table]) for table in NAME_CELLS}
     # Once written, the names have a known, small size, and the wide tables are filled without a shuffle.
-    names = materialize(_usual_names(cells))
+    names = materialize(_usual_names(union_all(cells.values())))
 
-    def rewrite(table: Table):
-        return store.stage(table, fill_names(store.read(table), NAME_CELLS[table], names), replace=True)
+    def filled(table: Table) -> DataFrame:
+        blank = cells[table].where("name IS NULL").drop("name")
+        return blank.join(names, ["kind", "named_id"]).withColumn("table_name", F.lit(table.name))
+
+    def rewrite(table: Table) -> Change:
+        return store.stage_rewrite(table, filled(table), lambda rows: fill_names(rows, NAME_CELLS[table], names))
 
     store.commit(*concurrently(spark, rewrite, NAME_CELLS))
-    return (
-        cells.where("name IS NULL")
-        .join(names.withColumnRenamed("name", "filled_name"), ["kind", "named_id"])
-        .select("table_name", "id", "column_name", "filled_name")
-    )
+    return union_all(map(filled, NAME_CELLS)).selectExpr("table_name", "id", "column_name", "name AS filled_name")

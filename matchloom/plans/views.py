@@ -6,17 +6,18 @@ from pyspark.sql import functions as F
 from matchloom.functions.matches import (
     all_slots_filled,
     ban_ids,
-    first_per_slot,
     in_slot,
     is_pick,
     match_defect,
     patch_name,
     patch_order,
     slot_number,
+    team_won,
     winning_team,
 )
 from matchloom.functions.times import known_millis
 from matchloom.game import ROLES, SLOTS
+from matchloom.operators.slots import pivot_slots
 from matchloom.schema import MATCH_INFO, PLAYER_STATS, TEAM_STATS
 from matchloom.sources.store import Store
 
@@ -43,7 +44,7 @@ def decided_matches(store: Store) -> DataFrame:
 def picks(store: Store) -> DataFrame:
     """The player rows of both teams in decided matches, with their match's columns and a 0/1 ``win``."""
     rows = store.read(PLAYER_STATS).where(is_pick()).join(decided_matches(store), "match_id")
-    return rows.withColumn("win", F.expr("int(team_id = winner)"))
+    return rows.withColumn("win", team_won())
 
 
 def slot_picks(store: Store) -> DataFrame:
@@ -64,16 +65,8 @@ def lineups(players: DataFrame, *figures: str) -> DataFrame:
     slot have several rows, the lowest id holds it, as in a load. ``first_row`` is the match's lowest id,
     which serves as a compact number for the match.
     """
-    return (
-        players.where(in_slot())
-        .withColumn("slot", slot_number())
-        .groupBy("match_id")
-        .agg(
-            first_per_slot("champion_id", "id").alias("champions"),
-            *(first_per_slot(figure, "id").alias(figure) for figure in figures),
-            F.min("id").alias("first_row"),
-        )
-    )
+    rows = players.where(in_slot()).withColumns({"slot": slot_number(), "champions": F.col("champion_id")})
+    return pivot_slots(rows, ["match_id"], "id", ["champions", *figures])
 
 
 def decided_lineups(store: Store, *figures: str) -> DataFrame:

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchloom.functions.json_text import typed_variant_sql, with_json_object
-from matchloom.functions.matches import all_slots_filled, first_per_slot, in_slot, slot_number
+from matchloom.functions.matches import all_slots_filled, in_slot, slot_number
 from matchloom.game import METRICS, SLOTS, timeline_column
 from matchloom.operators.keys import first_per_key
+from matchloom.operators.slots import pivot_slots
 from matchloom.schema import MATCH_EVENTS, MATCH_INFO, PLAYER_STATS, TEAM_STATS, Field, Table, optional
 from matchloom.workspace import spread
 
@@ -41,19 +42,51 @@ def parse(feed: DataFrame, **lists: Sequence[Field]) -> DataFrame:
     ``match_id`` is null exactly if the delivery is unreadable. Lists and entry fields that are not asked for
     are checked for syntax but not built, which saves most of the work on a long payload.
     """
-    members = [field.name for field in MATCH_FIELDS] + list(lists)
-    schema = f"struct<{', '.join(f'{name}: variant' for name in members)}>"
-    return with_json_object(spread(feed, "id"), "payload", schema, "game").selectExpr(
+    # Reading entries straight into integers is several times faster than going through variants, but one
+    # mistyped value spoils the whole parse. Only those payloads are read a second time, value by value.
+    typed = {name: _list_type(fields, keep_integers=True) for name, fields in lists.items()}
+    rows = with_json_object(spread(feed, "id"), "payload", _payload_type(typed), "quick")
+    rows = rows.withColumn("retried", F.expr("IF(quick IS NULL, payload, NULL)"))
+    rows = with_json_object(rows, "retried", _payload_type(dict.fromkeys(lists, "variant")), "careful")
+
+    def match_value(field: Field) -> str:
+        return typed_variant_sql(f"coalesce(quick.{field.name}, careful.{field.name})", field.type)
+
+    def list_value(name: str, fields: Sequence[Field]) -> str:
+        loose = f"try_cast(careful.{name} AS {_list_type(fields, keep_integers=False)})"
+        return f"""coalesce(
+            transform(quick.{name}, entry -> {_typed_entry(fields, keep_integers=True)}),
+            transform({loose}, entry -> {_typed_entry(fields, keep_integers=False)})
+        )"""
+
+    return rows.selectExpr(
         *("id AS delivery_id", "received_at", "found_via", "payload"),
-        *(f"{typed_variant_sql(f'game.{field.name}', field.type)} AS {field.name}" for field in MATCH_FIELDS),
-        *(f"{_typed_list_sql(f'game.{name}', fields)} AS {name}" for name, fields in lists.items()),
+        *(f"{match_value(field)} AS {field.name}" for field in MATCH_FIELDS),
+        *(f"{list_value(name, fields)} AS {name}" for name, fields in lists.items()),
     )
 
 
-def _typed_list_sql(variant: str, fields: Sequence[Field]) -> str:
-    loose = ", ".join(f"{field.name}: variant" for field in fields)
-    typed = ", ".join(f"{typed_variant_sql(f'entry.{field.name}', field.type)} AS {field.name}" for field in fields)
-    return f"transform(try_cast({variant} AS array<struct<{loose}>>), entry -> struct({typed}))"
+def _payload_type(lists: dict[str, str]) -> str:
+    members = {field.name: "variant" for field in MATCH_FIELDS} | lists
+    return f"struct<{', '.join(f'{name}: {type_}' for name, type_ in members.items())}>"
+
+
+def _is_variant(field: Field, keep_integers: bool) -> bool:
+    # Asked for a string, the parser would turn any value into text, so strings always go through variants.
+    return field.type == "string" or not keep_integers
+
+
+def _list_type(fields: Sequence[Field], keep_integers: bool) -> str:
+    members = (f"{field.name}: {'variant' if _is_variant(field, keep_integers) else field.type}" for field in fields)
+    return f"array<struct<{', '.join(members)}>>"
+
+
+def _typed_entry(fields: Sequence[Field], keep_integers: bool) -> str:
+    def value(field: Field) -> str:
+        member = f"entry.{field.name}"
+        return typed_variant_sql(member, field.type) if _is_variant(field, keep_integers) else member
+
+    return f"struct({', '.join(f'{value(field)} AS {field.name}' for field in fields)})"
 
 
 def first_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -75,26 +108,14 @@ def timeline_rows(games: DataFrame) -> DataFrame:
         for metric in METRICS
         for slot, (team, role) in enumerate(SLOTS)
     )
-    return (
-        entries(games, "frames")
-        .where(in_slot() & F.col("minute").isNotNull())
-        .withColumn("slot", slot_number())
-        .groupBy("match_id", "delivery_id", "minute")
-        .agg(
-            F.min("entry_no").alias("entry_no"),
-            *(first_per_slot(metric, "entry_no").alias(metric) for metric in METRICS),
-        )
-        .selectExpr("match_id", "delivery_id", "entry_no", "minute", *cells)
-    )
+    frames = entries(games, "frames").where(in_slot() & F.col("minute").isNotNull()).withColumn("slot", slot_number())
+    minutes = pivot_slots(frames, ["match_id", "delivery_id", "minute"], "entry_no", METRICS)
+    return minutes.selectExpr("match_id", "delivery_id", "first_row AS entry_no", "minute", *cells)
 
 
 def drafts(games: DataFrame) -> DataFrame:
     """``match_id``, ``delivery_id`` and per-slot ``champions`` of the games that fill all ten slots."""
-    return (
-        entries(games, "players")
-        .where(in_slot() & F.col("champion_id").isNotNull())
-        .withColumn("slot", slot_number())
-        .groupBy("match_id", "delivery_id")
-        .agg(first_per_slot("champion_id", "entry_no").alias("champions"))
-        .where(all_slots_filled("champions"))
-    )
+    picks = entries(games, "players").where(in_slot() & F.col("champion_id").isNotNull())
+    picks = picks.withColumns({"slot": slot_number(), "champions": F.col("champion_id")})
+    lineups = pivot_slots(picks, ["match_id", "delivery_id"], "entry_no", ["champions"])
+    return lineups.where(all_slots_filled("champions")).drop("first_row")

@@ -1,6 +1,7 @@
 """Small-file operations on any file system that the cluster's Hadoop configuration knows."""
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +17,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def from_uri(uri: str) -> str:
+    """The location of a file, as Spark reports it, in the spelling of ``qualified``."""
+    return unquote(uri).replace(":///", ":/", 1)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location)
@@ -54,7 +60,7 @@ def write_new_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):
         system.delete(draft, False)
-        raise FileExistsError(path)
+        raise FileExistsError(path) if system.exists(location) else OSError(f"cannot create {path}")
 
 
 class OwnFolder:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from matchloom.functions.matches import is_pick
+from matchloom.functions.matches import is_pick, team_won
 from matchloom.functions.rates import record
 from matchloom.operators.keys import first_per_key, without_keys
 from matchloom.plans import views
@@ -45,7 +45,7 @@ def add_to_totals(store: Store, feed_rows: DataFrame) -> None:
         entries = entries.where(is_pick()).dropna(subset=["position", "champion_id"])
         picks = first_per_key(entries, ["match_id", "team_id", "position"], ["entry_no"])
         merged = (
-            _totals(picks.withColumn("win", F.expr("int(team_id = winner)")))
+            _totals(picks.withColumn("win", team_won()))
             .withColumn("new_games", F.col("games_played"))
             .unionByName(store.read(CHAMPION_TOTALS))
             .groupBy(*CHAMPION_TOTALS.key)

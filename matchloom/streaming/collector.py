@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from matchloom.operators.constraints import first_missing, new_rows
 from matchloom.operators.keys import union_all, without_keys
+from matchloom.operators.skew import splittable
 from matchloom.schema import (
     COLLECTION_PROGRESS,
     MATCH_EVENTS,
@@ -53,8 +54,8 @@ def ingest(store: Store, feed_rows: DataFrame, watch_list: DataFrame | None = No
         deliveries = scratch.table(parsed.withColumn("payload", F.expr("IF(match_id IS NULL, payload, NULL)")))
         readable = deliveries.where("match_id IS NOT NULL")
         wanted = readable if watch_list is None else _with_watched_players(readable, watch_list)
-        unknown = without_keys(wanted, store.read_or_empty(MATCH_INFO), MATCH_INFO.key)
-        games = scratch.table(feed.first_deliveries(unknown).withColumn("collected_at", F.col("received_at")))
+        unknown = without_keys(feed.first_deliveries(wanted), store.read_or_empty(MATCH_INFO), MATCH_INFO.key)
+        games = scratch.table(unknown.withColumn("collected_at", F.col("received_at")))
         unreadable = deliveries.where("match_id IS NULL").select(FEED_QUARANTINE.columns).distinct()
         additions = {
             MATCH_INFO: games,
@@ -90,7 +91,7 @@ def _with_watched_players(deliveries: DataFrame, watch_list: DataFrame) -> DataF
         .groupBy("delivery_id")
         .agg(F.count_distinct("puuid").alias("watched_players"))
     )
-    return deliveries.join(watched.hint("rebalance"), "delivery_id")
+    return deliveries.join(splittable(watched), "delivery_id")
 
 
 def start_collector(store: Store, landing: Landing, watch_list: DataFrame | None = None) -> StreamingQuery:

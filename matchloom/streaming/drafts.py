@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from matchloom.functions.matches import all_slots_filled, first_per_slot, in_slot, slot_number
+from matchloom.functions.matches import all_slots_filled, in_slot, slot_number
 from matchloom.game import ROLES
-from matchloom.models.draft import DraftModel, fit_logistic_draft
+from matchloom.models.draft import DraftModel, DraftTrainer
 from matchloom.models.registry import DRAFT_MODEL, Registry
 from matchloom.operators.keys import without_keys
+from matchloom.operators.slots import pivot_slots
 from matchloom.plans import views
 from matchloom.schema import MATCH_FEED, MATCH_INFO, PLAYER_STATS, Table, optional, required
 from matchloom.sources import feed
@@ -45,23 +46,19 @@ def assemble_drafts(store: Store, player_rows: DataFrame) -> None:
     size = len(ROLES)
     arrived = player_rows.where(in_slot()).select("match_id", slot_number(), "champion_id", "id")
     with Scratch(store.spark) as scratch:
-        merged = scratch.table(
-            store.read_or_empty(WAITING_PICKS)
-            .union(arrived)
-            .groupBy("match_id")
-            .agg(*(first_per_slot(name, "row_id").alias(f"{name}s") for name in ("champion_id", "row_id")))
-        )
-        drafts = without_keys(merged, store.read_or_empty(COMPLETE_DRAFTS), ["match_id"])
-        complete = drafts.where(all_slots_filled("champion_ids")).selectExpr(
+        picks = store.read_or_empty(WAITING_PICKS).union(arrived)
+        merged = pivot_slots(picks, ["match_id"], "row_id", ["champion_id", "row_id"])
+        drafts = without_keys(scratch.table(merged), store.read_or_empty(COMPLETE_DRAFTS), ["match_id"])
+        complete = drafts.where(all_slots_filled("champion_id")).selectExpr(
             "match_id",
-            f"slice(champion_ids, 1, {size}) AS team_100_champions",
-            f"slice(champion_ids, {size + 1}, {size}) AS team_200_champions",
+            f"slice(champion_id, 1, {size}) AS team_100_champions",
+            f"slice(champion_id, {size + 1}, {size}) AS team_200_champions",
         )
         waiting = (
-            drafts.where(~all_slots_filled("champion_ids"))
-            .select("match_id", "row_ids", F.posexplode("champion_ids").alias("slot", "champion_id"))
+            drafts.where(~all_slots_filled("champion_id"))
+            .selectExpr("match_id", "posexplode(arrays_zip(champion_id, row_id)) AS (slot, pick)")
+            .select("match_id", "slot", "pick.*")
             .where("champion_id IS NOT NULL")
-            .withColumn("row_id", F.expr("row_ids[slot]"))
         )
         store.commit(store.stage(COMPLETE_DRAFTS, complete), store.stage(WAITING_PICKS, waiting, replace=True))
 
@@ -110,7 +107,7 @@ def stream_score_drafts(
     registry = Registry(store)
     if registry.serving(DRAFT_MODEL) is None:
         with Scratch(spark) as scratch:
-            games = scratch.table(views.clean_games(store).select("champions", "label"))
-            registry.publish(DRAFT_MODEL, fit_logistic_draft(games))
+            games = scratch.table(views.clean_games(store).select("patch_order", "champions", "label"))
+            registry.publish(DRAFT_MODEL, DraftTrainer(games, scratch).fit())
     backfill(store, LIVE_SCORES.name, store.read(MATCH_FEED), start_scoring, waves)
     return store.read_or_empty(LIVE_SCORES).where("probability IS NOT NULL")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from matchloom.schema import Table
-from matchloom.sources.store import Store
+from matchloom.sources.store import LOCAL, Store
 
 DEFAULT_WAVES = 2
 
@@ -57,7 +57,7 @@ def backfill(
     repeated backfill begins after it.
     """
     landing = Landing(f"{store.root}/landing/{name}")
-    progress = f"backfilled:{name}"
+    progress = f"{LOCAL}backfilled:{name}"
 
     def remaining() -> DataFrame:
         done = store.note(progress)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from matchloom.operators.keys import upsert
+from matchloom.plans.upkeep.mutations import upsert_rows
 from matchloom.schema import RANK_OBSERVATIONS, Table, optional, required
 from matchloom.sources.store import Store, open_target
 from matchloom.streaming.landing import DEFAULT_WAVES, Landing, backfill
@@ -33,7 +33,7 @@ def upsert_ranks(store: Store, sightings: DataFrame) -> None:
         *("puuid", "tier AS current_tier", "rank AS current_rank", "lp AS current_lp"),
         *("recorded_at AS first_seen_at", "recorded_at AS last_updated_at", "id AS observation_id"),
     )
-    store.replace(CURRENT_RANKS, upsert(store.read_or_empty(CURRENT_RANKS), updates, CURRENT_RANKS.key, _newest))
+    upsert_rows(store, CURRENT_RANKS, updates, _newest)
 
 
 def start_current_ranks(store: Store, landing: Landing) -> StreamingQuery:
