@@ -49,6 +49,11 @@ def split_orphans(
     return rows.join(absent, list(key), "left_anti"), rows.join(absent, list(key), "left_semi")
 
 
+def next_id(stored: DataFrame) -> int:
+    """The first id that is free above a serial table's rows."""
+    return (stored.agg(F.max("id")).first()[0] or 0) + 1
+
+
 def new_rows(
     rows: DataFrame, table: Table, stored: DataFrame, order: Sequence[str], scratch: Scratch
 ) -> DataFrame:
@@ -67,6 +72,5 @@ def new_rows(
         places = winners if set(table.key) <= set(table.required) else winners.unionByName(places.where(~keyed))
     places = places.select(*order)
     if table.serial:
-        last_id = stored.agg(F.max("id")).first()[0] or 0
-        places = number_rows(places, order, "id", scratch, start=last_id + 1)
+        places = number_rows(places, order, "id", scratch, start=next_id(stored))
     return rows.join(places, list(order))

@@ -21,7 +21,7 @@ def timeline_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     The first readable delivery of a game counts, whether or not the game is stored.
     """
     deliveries = feed.parse(Store(spark, data_dir).read(MATCH_FEED), frames=feed.LISTS["frames"])
-    return feed.timeline_rows(feed.first_deliveries(deliveries)).drop("delivery_id", "entry_no")
+    return feed.timeline_rows(feed.first_deliveries(deliveries)).drop("entry_no")
 
 
 def with_team_gold(timeline: DataFrame) -> DataFrame:

@@ -96,26 +96,27 @@ def first_deliveries(deliveries: DataFrame) -> DataFrame:
 
 
 def entries(games: DataFrame, name: str, *kept: str) -> DataFrame:
-    """The entries of list ``name`` as rows; ``delivery_id`` and ``entry_no`` give their order of arrival."""
-    listed = games.select("match_id", "delivery_id", *kept, F.posexplode(name).alias("entry_no", "entry"))
-    return listed.select("match_id", "delivery_id", *kept, "entry_no", "entry.*")
+    """The entries of list ``name`` as rows, with their ``entry_no``, their match and its ``kept`` columns."""
+    listed = games.select("match_id", *kept, F.posexplode(name).alias("entry_no", "entry"))
+    return listed.select("match_id", *kept, "entry_no", "entry.*")
 
 
-def timeline_rows(games: DataFrame) -> DataFrame:
+def timeline_rows(games: DataFrame, *kept: str) -> DataFrame:
     """The frames of ``games`` as timeline rows. Of several frames for one slot and minute, the first wins whole."""
     cells = (
         f"{metric}[{slot}] AS {timeline_column(team, role, metric)}"
         for metric in METRICS
         for slot, (team, role) in enumerate(SLOTS)
     )
-    frames = entries(games, "frames").where(in_slot() & F.col("minute").isNotNull()).withColumn("slot", slot_number())
-    minutes = pivot_slots(frames, ["match_id", "delivery_id", "minute"], "entry_no", METRICS)
-    return minutes.selectExpr("match_id", "delivery_id", "first_row AS entry_no", "minute", *cells)
+    frames = entries(games, "frames", *kept).where(in_slot() & F.col("minute").isNotNull())
+    group = ["match_id", *kept, "minute"]
+    minutes = pivot_slots(frames.withColumn("slot", slot_number()), group, "entry_no", METRICS)
+    return minutes.selectExpr(*group, "first_row AS entry_no", *cells)
 
 
 def drafts(games: DataFrame) -> DataFrame:
     """``match_id``, ``delivery_id`` and per-slot ``champions`` of the games that fill all ten slots."""
-    picks = entries(games, "players").where(in_slot() & F.col("champion_id").isNotNull())
+    picks = entries(games, "players", "delivery_id").where(in_slot() & F.col("champion_id").isNotNull())
     picks = picks.withColumns({"slot": slot_number(), "champions": F.col("champion_id")})
     lineups = pivot_slots(picks, ["match_id", "delivery_id"], "entry_no", ["champions"])
     return lineups.where(all_slots_filled("champions")).drop("first_row")

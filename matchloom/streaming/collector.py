@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from matchloom.operators.constraints import first_missing, new_rows
-from matchloom.operators.keys import union_all, without_keys
+from matchloom.operators.constraints import new_rows, next_id
+from matchloom.operators.keys import first_per_key, union_all, without_keys
+from matchloom.operators.numbering import number_rows
 from matchloom.operators.skew import splittable
 from matchloom.schema import (
     COLLECTION_PROGRESS,
@@ -26,7 +27,7 @@ from matchloom.schema import (
     required,
 )
 from matchloom.sources import feed
-from matchloom.sources.store import Change, Store, open_target
+from matchloom.sources.store import Store, open_target
 from matchloom.streaming.landing import DEFAULT_WAVES, Landing, backfill
 from matchloom.workspace import Scratch, concurrently
 
@@ -55,32 +56,44 @@ def ingest(store: Store, feed_rows: DataFrame, watch_list: DataFrame | None = No
         readable = deliveries.where("match_id IS NOT NULL")
         wanted = readable if watch_list is None else _with_watched_players(readable, watch_list)
         unknown = without_keys(feed.first_deliveries(wanted), store.read_or_empty(MATCH_INFO), MATCH_INFO.key)
-        games = scratch.table(unknown.withColumn("collected_at", F.col("received_at")))
+        games = number_rows(unknown, ["delivery_id"], "game_no", scratch, start=0)
         unreadable = deliveries.where("match_id IS NULL").select(FEED_QUARANTINE.columns).distinct()
         additions = {
-            MATCH_INFO: games,
+            MATCH_INFO: games.withColumn("collected_at", F.col("received_at")),
+            **_child_rows(store, games),
             COLLECTED_GAMES: games,
-            TEAM_STATS: feed.entries(games, "teams"),
-            PLAYER_STATS: feed.entries(games, "players"),
-            MATCH_EVENTS: feed.entries(games, "events"),
-            MATCH_TIMELINE: feed.timeline_rows(games),
             FEED_QUARANTINE: without_keys(unreadable, store.read_or_empty(FEED_QUARANTINE), ["delivery_id"]),
         }
         if watch_list is None:
-            additions[COLLECTION_PROGRESS] = (
-                readable.where("found_via IS NOT NULL")
-                .selectExpr("delivery_id", "0 AS entry_no", "found_via AS puuid", "received_at AS processed_at")
-                .distinct()
-            )
-
-        def stage(table: Table) -> Change:
-            rows = additions[table]
-            if table.serial:
-                complete = rows.where(first_missing(table.required).isNull())
-                rows = new_rows(complete, table, store.read_or_empty(table), ["delivery_id", "entry_no"], scratch)
-            return store.stage(table, rows)
-
-        store.commit(*concurrently(store.spark, stage, additions))
+            finders = readable.where("found_via IS NOT NULL")
+            finders = finders.selectExpr("delivery_id", "found_via AS puuid", "received_at AS processed_at").distinct()
+            progress = store.read_or_empty(COLLECTION_PROGRESS)
+            additions[COLLECTION_PROGRESS] = new_rows(finders, COLLECTION_PROGRESS, progress, ["delivery_id"], scratch)
+        store.append_all(additions)
+
+
+def _child_rows(store: Store, games: DataFrame) -> dict[Table, DataFrame]:
+    """The rows that new, numbered games add to each child table.
+
+    Every game gets a block of ids as long as the batch's longest list. That leaves gaps, but the ids follow the
+    order of arrival without the entries being sorted.
+    """
+    lists = {TEAM_STATS: "teams", PLAYER_STATS: "players", MATCH_EVENTS: "events", MATCH_TIMELINE: "frames"}
+    block = games.agg(F.max(F.greatest(*map(F.size, lists.values())))).first()[0] or 0
+
+    def rows_for(table: Table) -> DataFrame:
+        stored = store.read_or_empty(table)
+        if table == MATCH_TIMELINE:
+            rows = feed.timeline_rows(games, "game_no")
+        else:
+            rows = feed.entries(games, lists[table], "game_no").dropna(subset=table.required)
+        if table.key:
+            # A stored row of a new game can only be an orphan that was waiting for its match.
+            waiting = stored.join(games, "match_id", "left_semi")
+            rows = first_per_key(rows, table.key, ["entry_no"]).join(waiting, list(table.key), "left_anti")
+        return rows.withColumn("id", F.expr(f"{next_id(stored)} + game_no * {block} + entry_no"))
+
+    return dict(zip(lists, concurrently(store.spark, rows_for, lists)))
 
 
 def _with_watched_players(deliveries: DataFrame, watch_list: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """Drafts as they come in: assembling them from single picks, and scoring landed games."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from matchloom.functions.matches import all_slots_filled, in_slot, slot_number

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from matchloom.schema import Table
 from matchloom.sources.store import LOCAL, Store
+from matchloom.workspace import spread
 
 DEFAULT_WAVES = 2
 
@@ -68,6 +69,6 @@ def backfill(
     if last is None:
         return
     for cut in [*sorted({cut for cut in cuts[:-1] if cut < last}), last]:
-        remaining().where(F.col("id") <= cut).write.mode("append").parquet(landing.path)
+        spread(remaining().where(F.col("id") <= cut), "id").write.mode("append").parquet(landing.path)
         start(store, landing).awaitTermination()
         store.commit(notes={progress: cut})

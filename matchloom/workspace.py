@@ -15,8 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from matchloom.sources import files
 from matchloom.sources.files import OwnFolder
 
+# A task with less compressed input than this costs more to start than it saves.
+MIN_TASK_BYTES = 256 * 1024
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -73,13 +77,14 @@ def task_count(spark: SparkSession) -> int:
 
 
 def spread(rows: DataFrame, by: str) -> DataFrame:
-    """Share rows among all cores ahead of costly per-row work, if they come from too few files to do so."""
-    if rows.isStreaming:
+    """Share rows among more tasks ahead of costly per-row work, if they come from fewer files than there are cores."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    inputs = [] if rows.isStreaming else rows.inputFiles()
+    if len(inputs) >= cores:
         return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    # A micro-batch does not name its files, but it has a partition for each.
-    inputs = len(rows.inputFiles()) or rows.rdd.getNumPartitions()
-    return rows.repartition(cores, by) if inputs < cores else rows
+    tasks = min(cores, sum(files.size(spark, files.from_uri(uri)) for uri in inputs) // MIN_TASK_BYTES)
+    return rows.repartition(tasks, by) if tasks > len(inputs) else rows
 
 
 def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -101,7 +101,8 @@ def _players(dice: random.Random, match_id: str) -> list[dict]:
         row["player_name"], row["player_tagline"] = dice.choices(["Ana", "이름", "", None], k=2)
         row["puuid"] = _mostly(dice, row["puuid"], *[HOT_PLAYER] * 9, None, chance=0.42)
         row["position"] = spelling.get(row["position"], row["position"])
-    extra = [{**rows[0], "puuid": None, **change} for change in ({"team_id": 0}, {"position": ""}, {"position": " mid"})]
+    strays = [{"team_id": 0}, {"position": ""}, {"position": " mid"}]
+    extra = [{**rows[0], "puuid": None, **stray} for stray in strays]
     return _mostly(dice, rows, rows[1:], rows[5:], rows + extra)
 
 
@@ -213,7 +214,7 @@ def _feed(dice: random.Random) -> list[dict]:
         }
         chance = dice.choice([0, 0.04])
         lists = {name: [spoiled(entry, chance) for entry in entries] for name, entries in lists.items()}
-        lists = {name: _mostly(dice, entries, None, "none", {}, [3, None, [], *entries]) for name, entries in lists.items()}
+        lists = {name: _mostly(dice, items, None, "none", {}, [3, None, [], *items]) for name, items in lists.items()}
         return spoiled({**_match(dice, match_id), "collected_at": "ignored"}, 0.05) | lists
 
     wanted = ["m1", "m2", "orphan", "new ", *(f"new{number}" for number in range(25))]
@@ -234,7 +235,8 @@ def _source_rows(dice: random.Random, matches: list[dict], players: list[dict])
         for name, value in row.items():
             odd = moments if isinstance(value, datetime) else texts if isinstance(value, str) else numbers
             if dice.random() > 0.04:
-                loose[name] = _mostly(dice, str(value) if isinstance(value, date) else value, *odd, chance=0.4 / len(row))
+                written = str(value) if isinstance(value, date) else value
+                loose[name] = _mostly(dice, written, *odd, chance=0.4 / len(row))
         return loose | _mostly(dice, {}, {"id": "anything"}, {"id": 7}, {"Match_id": "x", "zeta": None})
 
     ids = [*MATCH_IDS[:8], "orphan", *(f"old{number}" for number in range(12))]

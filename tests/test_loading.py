@@ -73,7 +73,8 @@ def test_values_convert_strictly(store_of, type_):
     cases = CONVERSIONS[type_]
     store = store_of(source_rows=[source_row("t", f'{{"value" : {literal}}}') for literal in cases])
     rows = typed_rows(store.read(SOURCE_ROWS), Table("t", optional(type_, "value")), NOON)
-    found = [REFUSED if reason == "bad_type" else value for _, reason, value in rows_of(rows, "row_no", "reason", "value")]
+    judged = rows_of(rows, "row_no", "reason", "value")
+    found = [REFUSED if reason == "bad_type" else value for _, reason, value in judged]
     assert dict(zip(cases, found, strict=True)) == cases
 
 
@@ -164,7 +165,8 @@ def test_database_files_are_read_whole_and_in_order(spark, tmp_path, rows_per_sp
         ('odd "name', {"k": "이름"}),
         *(("t", {"v": value}) for value in [1, "1", 1.5, None, [1], "last", "", ""]),
     ]
-    assert rows_of(profile_database_files(source, ["t", "unused", "absent"])) == [("t", "v", 8, 1, 5), ("unused", "w", 0, 0, 0)]
+    profile = profile_database_files(source, ["t", "unused", "absent"])
+    assert rows_of(profile) == [("t", "v", 8, 1, 5), ("unused", "w", 0, 0, 0)]
 
 
 def test_database_files_load_into_core_and_summary_tables(spark, tmp_path):

@@ -31,7 +31,8 @@ HOT = HotKeys("key", {"h": 9, "w": 2})
 
 
 def history_frame(spark, events):
-    return report_frame(spark, [(place, *event) for place, event in enumerate(events)], "id long, key string, time long")
+    rows = [(place, *event) for place, event in enumerate(events)]
+    return report_frame(spark, rows, "id long, key string, time long")
 
 
 def test_hot_keys_are_found_and_spread_over_tasks(spark):
@@ -95,7 +96,8 @@ def test_numbers_are_consecutive_over_many_tasks_however_the_order_is_spread(spa
 
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     chain = random.Random(1).sample(range(300), 300)
-    links = [*zip(chain, chain[1:]), *((leaf, 1500) for leaf in range(1000, 1500)), (2000, 2001), (2001, 2002), (2000, 2002)]
+    hub = [(leaf, 1500) for leaf in range(1000, 1500)]
+    links = [*zip(chain, chain[1:]), *hub, *combinations(range(2000, 2003), 2)]
     found = connected_components(report_frame(spark, map(sorted, links), "low int, high int"))
     assert rows_of(found) == [(node, node // 1000 * 1000) for node in sorted({node for link in links for node in link})]
 
@@ -129,7 +131,8 @@ def test_two_giant_groups_are_not_paired_up(spark):
 
 @pytest.mark.parametrize("values", [["a"], ["a", "b"]])
 def test_the_first_row_of_a_slot_wins_with_its_nulls(spark, values):
-    rows = report_frame(spark, [(1, 0, 5, 7, 7), (1, 0, 4, None, 8), (1, 9, 6, 3, 9)], "g int, slot int, n int, a int, b int")
+    picks = [(1, 0, 5, 7, 7), (1, 0, 4, None, 8), (1, 9, 6, 3, 9)]
+    rows = report_frame(spark, picks, "g int, slot int, n int, a int, b int")
     assert rows_of(pivot_slots(rows, ["g"], "n", values), "first_row", "a") == [(4, [None] * 9 + [3])]
 
 

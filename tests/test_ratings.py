@@ -29,7 +29,9 @@ PLAYER_MEANS = """
 """
 
 
-@pytest.mark.parametrize("job", [lane_strength_ratings, player_skill_ratings, recommend_champions, cluster_player_styles])
+@pytest.mark.parametrize(
+    "job", [lane_strength_ratings, player_skill_ratings, recommend_champions, cluster_player_styles]
+)
 def test_empty_tables_give_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).isEmpty()
 

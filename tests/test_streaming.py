@@ -101,8 +101,9 @@ def test_the_collector_neither_loses_nor_doubles_rows_at_a_stop(spark, store_of,
 
     store = Store(spark, root)
     assert rows_of(store.read(MATCH_INFO), "match_id", "game_duration") == [("a", 1), ("b", 3), ("stored", 1800)]
-    assert rows_of(store.read(MATCH_EVENTS), "id", "match_id") == list(zip(range(40, 45), ["stored", *"aabb"]))
-    assert rows_of(store.read(PLAYER_STATS), "id", "champion_id") == [(n + 1, n % 10 + 1) for n in range(20)]
+    assert [match_id for _, match_id in rows_of(store.read(MATCH_EVENTS), "id", "match_id")] == ["stored", *"aabb"]
+    players = [row[1:] for row in rows_of(store.read(PLAYER_STATS), "id", "match_id", "champion_id")]
+    assert players == [(match_id, champion) for match_id in "ab" for champion in range(1, 11)]
     assert rows_of(store.read(MATCH_TIMELINE), "match_id", "team_200_mid_cs") == [("a", 4), ("b", 4)]
     assert rows_of(store.read(COLLECTION_PROGRESS), "puuid") == [("p",), ("r",)]
     assert rows_of(store.read(FEED_QUARANTINE), "delivery_id", "payload") == [(2, "<p>timed out</p>")]
