@@ -75,6 +75,6 @@ def match_defect() -> Column:
     )
 
 
-def predicted_winner() -> Column:
-    """100 if ``probability`` is at least a half, else 200. Nine decimals keep float noise from tipping a tie."""
-    return F.expr("IF(round(probability, 9) >= 0.5, 100, 200) AS predicted_winner")
+def predicted_winner(probability: Column) -> Column:
+    """Team 100 if its chance is at least a half, else team 200."""
+    return F.when(probability >= 0.5, 100).otherwise(200).alias("predicted_winner")

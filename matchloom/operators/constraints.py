@@ -37,6 +37,13 @@ def first_missing(columns: Sequence[str]) -> Column:
     return F.expr("CASE " + " ".join(f"WHEN `{name}` IS NULL THEN '{name}'" for name in sorted(columns)) + " END")
 
 
+def orphan_counts(rows: DataFrame, parents: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each ``key`` of ``rows`` that ``parents`` lack, with its ``count`` of rows. One row per key is shuffled."""
+    family = rows.select(*key, F.lit(False).alias("is_parent")).union(parents.select(*key, F.lit(True)))
+    counts = family.groupBy(*key).agg(F.count("*").alias("count"), F.bool_or("is_parent").alias("has_parent"))
+    return counts.where("NOT has_parent").drop("has_parent")
+
+
 def split_orphans(
     rows: DataFrame, parents: DataFrame, key: Sequence[str], scratch: Scratch
 ) -> tuple[DataFrame, DataFrame]:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchloom.operators.keys import union_all
+from matchloom.operators.skew import splittable
 from matchloom.workspace import Scratch, materialize
 
 
@@ -13,37 +14,37 @@ def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, its smallest node, for every node of the links ``(low, high)``, low < high.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
-    Beyond" (2014). They never add links, and they fold a chain in a logarithmic number of steps. Both sides
-    of every join are written tables, which lets adaptive execution split the partition of a giant hub.
+    Beyond" (2014). They never add links, and they fold a chain in a logarithmic number of steps. Neighbours are
+    never listed: a minimum is aggregated and joined back, in a join that may split a giant hub.
     """
     with Scratch(links.sparkSession) as scratch:
-
-        def smallest_neighbours(edges: DataFrame) -> DataFrame:
-            smallest = F.min("low").alias("smallest")
-            return scratch.table(edges.groupBy(F.col("high").alias("node")).agg(smallest))
-
         edges = scratch.table(links.select("low", "high"))
         while not _is_forest_of_stars(edges):
-            # Large star: the higher end of a link moves on to the smallest neighbour of its lower end.
-            edges = scratch.table(
-                edges.join(smallest_neighbours(edges), F.col("low") == F.col("node"), "left").select(
-                    F.coalesce("smallest", "low").alias("low"), "high"
-                )
-            )
-            # Small star: a node's lower neighbours, and the node itself, link to the smallest of them.
-            edges = scratch.table(
-                edges.join(smallest_neighbours(edges), F.col("high") == F.col("node"))
-                .selectExpr("smallest AS low", "IF(low = smallest, high, low) AS high")
-                .distinct()
-            )
+            edges = scratch.table(_small_star(_large_star(edges)))
         members = edges.select(F.explode(F.array("low", "high")).alias("node"), F.col("low").alias("component"))
         return materialize(members.distinct())
 
 
+def _smallest_neighbours(edges: DataFrame) -> DataFrame:
+    return splittable(edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("smallest")))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """The higher end of each link moves on to the smallest neighbour of its lower end."""
+    moved = edges.join(_smallest_neighbours(edges), F.col("low") == F.col("node"), "left")
+    return moved.selectExpr("coalesce(smallest, low) AS low", "high")
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Each node and its lower neighbours link to the smallest among them."""
+    moved = edges.join(_smallest_neighbours(edges), F.col("high") == F.col("node"))
+    return moved.selectExpr("smallest AS low", "IF(low = smallest, high, low) AS high").distinct()
+
+
 def _is_forest_of_stars(edges: DataFrame) -> bool:
     """Whether every node that links to a lower one has no other link."""
     ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
-    return ends.groupBy("node").agg(F.expr("any(is_high) AND count(*) > 1").alias("inner")).where("`inner`").isEmpty()
+    return ends.groupBy("node").agg(F.expr("any(is_high) AND count(*) > 1 AS unsettled")).where("unsettled").isEmpty()
 
 
 def hop_counts(memberships: DataFrame, sources: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from matchloom.plans.modelling import datasets
 from matchloom.schema import MATCH_FEED, Table, optional, required, stamped
 from matchloom.sources import feed
 from matchloom.sources.store import Change, Store, open_target
-from matchloom.streaming.collector import COLLECTED_GAMES, ingest
+from matchloom.streaming.collector import Collector
 from matchloom.workspace import Scratch, concurrently, report_frame
 
 BASELINES = {"side_prior": fit_side_prior, "champion_odds": fit_champion_odds}
@@ -42,7 +42,8 @@ def write_scores(store: Store, model_names: Sequence[str], drafts: DataFrame) ->
     registry = Registry(store)
 
     def stage(name: str) -> Change:
-        scores = registry.load_serving(name).score(drafts).select("*", predicted_winner())
+        # Nine decimals keep float noise from tipping a tie.
+        scores = registry.load_serving(name).score(drafts).select("*", predicted_winner(F.round("probability", 9)))
         return store.stage(score_table(name), scores, replace=True)
 
     store.commit(*concurrently(store.spark, stage, model_names))
@@ -110,9 +111,7 @@ class ModelRefresh:
         return self._store.read_or_empty(REFRESH_STAGES).where(F.col("cycle") == self._cycle)
 
     def _collect(self) -> tuple[int, None]:
-        before = Store(self._store.spark, self._store.root)
-        ingest(self._store, self._store.read(MATCH_FEED))
-        return self._store.added_since(before, COLLECTED_GAMES).count(), None
+        return Collector(self._store).ingest(self._store.read(MATCH_FEED)), None
 
     def _export(self) -> tuple[int, None]:
         datasets.write_export(datasets.game_vectors(self._store), self._store)

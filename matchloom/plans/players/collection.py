@@ -128,9 +128,9 @@ def choose_games_to_collect(
 
 
 def _present(store: Store) -> int:
-    """The start of the newest game, ignoring any that claims to have begun after it was collected."""
-    credible = views.matches(store).where(F.col("start_ms") * 1000 <= epoch_micros("collected_at"))
-    return credible.agg(F.max("start_ms")).first()[0] or 0
+    """The start of the newest game, preferring those that are known to have begun before they were collected."""
+    credible = F.when(F.col("start_ms") * 1000 <= epoch_micros("collected_at"), F.col("start_ms"))
+    return views.matches(store).agg(F.coalesce(F.max(credible), F.max("start_ms"), F.lit(0))).first()[0]
 
 
 def _latest_known(column: str, *order: str) -> Column:

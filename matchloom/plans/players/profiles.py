@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from matchloom.functions.rates import record
 from matchloom.functions.times import known_millis, utc_timestamp
-from matchloom.operators.constraints import conform, new_rows
+from matchloom.operators.constraints import new_rows
 from matchloom.operators.keys import latest_per_key, without_keys
 from matchloom.plans import views
 from matchloom.plans.upkeep.mutations import upsert_rows
@@ -57,16 +57,15 @@ def summoner_profiles(spark: SparkSession, data_dir: str, target: str | None = N
         )
     )
     ranks = store.read(RANK_OBSERVATIONS).groupBy("puuid").agg(_latest_sighting().alias("seen"))
-    profiles = materialize(
-        appearances.join(ranks, "puuid", "left").selectExpr(
-            *("puuid", "named.player_name", "named.player_tagline"),
-            *("seen.tier AS current_tier", "seen.rank AS current_rank", "seen.lp AS current_lp"),
-            *("total_games_tracked", "first_seen_at", "last_seen_at"),
-        )
+    profiles = appearances.join(ranks, "puuid", "left").selectExpr(
+        *("puuid", "named.player_name", "named.player_tagline"),
+        *("seen.tier AS current_tier", "seen.rank AS current_rank", "seen.lp AS current_lp"),
+        *("total_games_tracked", "first_seen_at", "last_seen_at"),
     )
-    others = store.read_or_empty(SUMMONERS).join(profiles, "puuid", "left_anti")
-    store.replace(SUMMONERS, others.unionByName(conform(profiles, SUMMONERS)))
-    return profiles
+    rebuilt = store.stage(SUMMONERS, profiles, replace=True)
+    others = store.read_or_empty(SUMMONERS).join(store.staged(rebuilt), "puuid", "left_anti")
+    store.commit(rebuilt, store.stage(SUMMONERS, others))
+    return store.staged(rebuilt).select(profiles.columns)
 
 
 def rank_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchloom.operators.constraints import first_missing
+from matchloom.operators.constraints import first_missing, orphan_counts
 from matchloom.operators.keys import union_all
 from matchloom.schema import CORE_TABLES, Table
 from matchloom.sources.store import Store
@@ -16,7 +16,7 @@ def audit_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     ``required`` counts rows without a required value and ``parent`` those without their parent.
     ``natural_key`` and ``unique_id`` count the rows beyond the first of each key or id.
     """
-    store = Store(spark, data_dir)
+    store = Store.existing(spark, data_dir)
     return union_all(
         broken.selectExpr(f"'{table.name}' AS table_name", f"'{rule}' AS rule", "coalesce(sum(count), 0) AS violations")
         for table in CORE_TABLES
@@ -38,8 +38,5 @@ def _violations(store: Store, table: Table) -> dict[str, DataFrame]:
     if table.key:
         found["natural_key"] = repeats(*table.key)
     if table.parent:
-        key = table.parent.key
-        children = rows.select(*key, F.lit(False).alias("is_parent"))
-        family = children.union(store.read_or_empty(table.parent).select(*key, F.lit(True)))
-        found["parent"] = family.groupBy(*key).agg(F.expr("IF(any(is_parent), 0, count(*)) AS count"))
+        found["parent"] = orphan_counts(rows, store.read_or_empty(table.parent), table.parent.key)
     return found

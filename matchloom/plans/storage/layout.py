@@ -8,7 +8,7 @@ from matchloom.operators.keys import union_all
 from matchloom.operators.profile import value_counts
 from matchloom.schema import MASTERY_UPDATES, MATCH_EVENTS, MATCH_INFO, MATCH_TIMELINE, PLAYER_STATS, TEAM_STATS, Table
 from matchloom.sources.store import Change, Store, open_target
-from matchloom.workspace import concurrently, report_frame
+from matchloom.workspace import concurrently, report_frame, task_count
 
 
 class Layout(NamedTuple):
@@ -64,3 +64,22 @@ def cluster_tables(spark: SparkSession, data_dir: str, target: str | None = None
         union_all(cells(table, layout.lookups) for table, layout in LAYOUTS.items()),
         report_frame(spark, columns, "table_name string, column_name string"),
     ).toDF("table_name", "column_name", "row_count", "null_rows", "distinct_keys", "largest_key_rows")
+
+
+def colocate_match_tables(
+    spark: SparkSession, data_dir: str, target: str | None = None, buckets: int | None = None
+) -> DataFrame:
+    """Bucket the match tables alike, and list the rows and matches that each holds afterwards.
+
+    Nearly every job joins or groups by match. Paying for that shuffle once here spares it to all that run
+    before the tables next change. Events stay as they are, because nothing limits their rows per match.
+    """
+    store = open_target(spark, data_dir, target)
+    tables = (MATCH_INFO, TEAM_STATS, PLAYER_STATS, MATCH_TIMELINE)
+    store.commit(*concurrently(spark, lambda table: store.stage_buckets(table, buckets or task_count(spark)), tables))
+    return union_all(
+        store.read(table).selectExpr(
+            f"'{table.name}' AS table_name", "count(*) AS row_count", "count(DISTINCT match_id) AS matches"
+        )
+        for table in tables
+    )

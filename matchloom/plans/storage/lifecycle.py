@@ -35,7 +35,7 @@ def table_counts_and_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
     That is the largest id, or 1 in an empty table. A table that was never created counts as empty.
     """
-    store = Store(spark, data_dir)
+    store = Store.existing(spark, data_dir)
     return union_all(
         store.read_or_empty(table).selectExpr(
             f"'{table.name}' AS table_name",

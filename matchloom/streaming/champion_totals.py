@@ -1,5 +1,7 @@
 """Each champion's games and wins per patch, kept current without recounting history."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -67,5 +69,5 @@ def stream_champion_totals(
     """Stream the feed into the champion totals, and return them; ``new_games`` are the picks from the stream."""
     store = open_target(spark, data_dir, target)
     _count_stored_games_once(store)
-    backfill(store, CHAMPION_TOTALS.name, store.read(MATCH_FEED), start_champion_totals, waves)
+    backfill(store, CHAMPION_TOTALS.name, store.read(MATCH_FEED), partial(start_champion_totals, store), waves)
     return store.read(CHAMPION_TOTALS).withColumn("winrate", F.expr("wins / games_played"))

@@ -4,16 +4,13 @@ Games arrive months late as a matter of course, so there is no watermark. The st
 memory: a game is new if the match table lacks it, and each batch enters all tables in one commit.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from matchloom.operators.constraints import new_rows, next_id
+from matchloom.operators.constraints import new_rows, next_id, orphan_counts
 from matchloom.operators.keys import first_per_key, union_all, without_keys
 from matchloom.operators.numbering import number_rows
-from matchloom.operators.skew import splittable
 from matchloom.schema import (
     COLLECTION_PROGRESS,
     MATCH_EVENTS,
@@ -40,78 +37,106 @@ COLLECTED_GAMES = Table(
 
 FEED_QUARANTINE = Table("feed_quarantine", _DELIVERY + optional("string", "found_via", "payload"))
 
-ALL_GAMES, WATCHED_GAMES = "collector", "watched_collector"
+# The payload's list from which each child table is filled.
+_LISTS = {TEAM_STATS: "teams", PLAYER_STATS: "players", MATCH_EVENTS: "events", MATCH_TIMELINE: "frames"}
 
 
-def ingest(store: Store, feed_rows: DataFrame, watch_list: DataFrame | None = None) -> None:
-    """Store each new game of ``feed_rows`` from its first readable delivery, and quarantine unreadable ones.
+class Collector:
+    """Stores each new game from its first readable delivery, and quarantines unreadable deliveries.
 
     List entries that lack a required value or repeat a natural key are dropped. The players through whom
     games were found are marked as processed. With a ``watch_list`` of puuids, only deliveries in which one of
     them plays count, and nobody is marked, because nobody's games are then stored in full.
+
+    The large child tables are read once, at the start; after that a batch reads only match ids and progress.
     """
-    with Scratch(store.spark) as scratch:
-        parsed = feed.parse(feed_rows, **feed.LISTS)
-        deliveries = scratch.table(parsed.withColumn("payload", F.expr("IF(match_id IS NULL, payload, NULL)")))
-        readable = deliveries.where("match_id IS NOT NULL")
-        wanted = readable if watch_list is None else _with_watched_players(readable, watch_list)
-        unknown = without_keys(feed.first_deliveries(wanted), store.read_or_empty(MATCH_INFO), MATCH_INFO.key)
-        games = number_rows(unknown, ["delivery_id"], "game_no", scratch, start=0)
-        unreadable = deliveries.where("match_id IS NULL").select(FEED_QUARANTINE.columns).distinct()
-        additions = {
-            MATCH_INFO: games.withColumn("collected_at", F.col("received_at")),
-            **_child_rows(store, games),
-            COLLECTED_GAMES: games,
-            FEED_QUARANTINE: without_keys(unreadable, store.read_or_empty(FEED_QUARANTINE), ["delivery_id"]),
-        }
-        if watch_list is None:
-            finders = readable.where("found_via IS NOT NULL")
-            finders = finders.selectExpr("delivery_id", "found_via AS puuid", "received_at AS processed_at").distinct()
-            progress = store.read_or_empty(COLLECTION_PROGRESS)
-            additions[COLLECTION_PROGRESS] = new_rows(finders, COLLECTION_PROGRESS, progress, ["delivery_id"], scratch)
-        store.append_all(additions)
-
-
-def _child_rows(store: Store, games: DataFrame) -> dict[Table, DataFrame]:
-    """The rows that new, numbered games add to each child table.
-
-    Every game gets a block of ids as long as the batch's longest list. That leaves gaps, but the ids follow the
-    order of arrival without the entries being sorted.
-    """
-    lists = {TEAM_STATS: "teams", PLAYER_STATS: "players", MATCH_EVENTS: "events", MATCH_TIMELINE: "frames"}
-    block = games.agg(F.max(F.greatest(*map(F.size, lists.values())))).first()[0] or 0
 
-    def rows_for(table: Table) -> DataFrame:
-        stored = store.read_or_empty(table)
+    def __init__(self, store: Store, watch_list: DataFrame | None = None):
+        self.name = "collector" if watch_list is None else "watched_collector"
+        self._store = store
+        self._watch_list = watch_list
+        children = [store.read_or_empty(table) for table in _LISTS]
+        self._next_ids = dict(zip(_LISTS, concurrently(store.spark, next_id, children)))
+        keyed = union_all(store.read_or_empty(table).select("match_id") for table in _LISTS if table.key)
+        self._has_orphans = not orphan_counts(keyed, store.read_or_empty(MATCH_INFO), MATCH_INFO.key).isEmpty()
+
+    def start(self, landing: Landing) -> StreamingQuery:
+        """Start ingesting the deliveries that land."""
+        return landing.start(landing.read(self._store.spark, MATCH_FEED), self._store, self.name, self.ingest)
+
+    def ingest(self, feed_rows: DataFrame) -> int:
+        """Store one batch of deliveries in one commit, and return the number of games that were new."""
+        with Scratch(self._store.spark) as scratch:
+            deliveries = scratch.table(
+                feed.parse(feed_rows, **feed.LISTS)
+                .withColumn("payload", F.expr("IF(match_id IS NULL, payload, NULL)"))
+                .withColumn("copy_no", F.monotonically_increasing_id())
+            )
+            readable = deliveries.where("match_id IS NOT NULL")
+            games = self._new_games(readable, scratch)
+            count, longest = games.agg(F.count("*"), F.max(F.greatest(*map(F.size, _LISTS.values())))).first()
+            block = longest or 0
+            additions = {
+                MATCH_INFO: games.withColumn("collected_at", F.col("received_at")),
+                **{table: self._child_rows(table, games, block) for table in _LISTS},
+                COLLECTED_GAMES: games,
+                FEED_QUARANTINE: self._newly_unreadable(deliveries),
+            }
+            if self._watch_list is None:
+                additions[COLLECTION_PROGRESS] = self._newly_processed(readable, scratch)
+            self._store.append_all(additions)
+        self._next_ids = {table: first + count * block for table, first in self._next_ids.items()}
+        return count
+
+    def _new_games(self, readable: DataFrame, scratch: Scratch) -> DataFrame:
+        """The first qualifying delivery of each game that is not stored, with its ``game_no`` in order of arrival.
+
+        The choice is made on a few key columns, so the long lists are not shuffled for it.
+        """
+        offers = readable.select("match_id", "delivery_id", "copy_no")
+        if self._watch_list is not None:
+            offers = (
+                readable.select(*offers.columns, F.explode(F.array_distinct("players.puuid")).alias("puuid"))
+                .join(self._watch_list, "puuid", "left_semi")
+                .groupBy(offers.columns)
+                .agg(F.count("*").alias("watched_players"))
+            )
+        unknown = without_keys(feed.first_deliveries(offers), self._store.read_or_empty(MATCH_INFO), MATCH_INFO.key)
+        chosen = number_rows(unknown.drop("match_id"), ["delivery_id"], "game_no", scratch, start=0)
+        return readable.join(chosen.drop("delivery_id"), "copy_no")
+
+    def _child_rows(self, table: Table, games: DataFrame, block: int) -> DataFrame:
+        """The rows that new games add to a child table.
+
+        Every game has a ``block`` of ids, as many as the batch's longest list needs. That leaves gaps, but the
+        ids follow the order of arrival without the entries being sorted.
+        """
         if table == MATCH_TIMELINE:
             rows = feed.timeline_rows(games, "game_no")
         else:
-            rows = feed.entries(games, lists[table], "game_no").dropna(subset=table.required)
-        if table.key:
-            # A stored row of a new game can only be an orphan that was waiting for its match.
-            waiting = stored.join(games, "match_id", "left_semi")
-            rows = first_per_key(rows, table.key, ["entry_no"]).join(waiting, list(table.key), "left_anti")
-        return rows.withColumn("id", F.expr(f"{next_id(stored)} + game_no * {block} + entry_no"))
-
-    return dict(zip(lists, concurrently(store.spark, rows_for, lists)))
-
-
-def _with_watched_players(deliveries: DataFrame, watch_list: DataFrame) -> DataFrame:
-    """The deliveries that list a watched player, with the number of different ones as ``watched_players``."""
-    watched = (
-        deliveries.select("delivery_id", F.explode("players.puuid").alias("puuid"))
-        .join(watch_list, "puuid", "left_semi")
-        .groupBy("delivery_id")
-        .agg(F.count_distinct("puuid").alias("watched_players"))
-    )
-    return deliveries.join(splittable(watched), "delivery_id")
+            rows = feed.entries(games, _LISTS[table], "game_no").dropna(subset=table.required)
+            rows = first_per_key(rows, table.key, ["entry_no"]) if table.key else rows
+        if table.key and self._has_orphans:
+            # A new game's key can only be taken by an orphan that was waiting for its match.
+            waiting = self._store.read_or_empty(table).join(games, "match_id", "left_semi")
+            rows = rows.join(waiting, list(table.key), "left_anti")
+        return rows.withColumn("id", F.expr(f"{self._next_ids[table]} + game_no * {block} + entry_no"))
+
+    def _newly_unreadable(self, deliveries: DataFrame) -> DataFrame:
+        unreadable = deliveries.where("match_id IS NULL").select(FEED_QUARANTINE.columns).distinct()
+        return without_keys(unreadable, self._store.read_or_empty(FEED_QUARANTINE), ["delivery_id"])
+
+    def _newly_processed(self, readable: DataFrame, scratch: Scratch) -> DataFrame:
+        finders = readable.where("found_via IS NOT NULL").selectExpr(
+            "delivery_id", "copy_no", "found_via AS puuid", "received_at AS processed_at"
+        )
+        progress = self._store.read_or_empty(COLLECTION_PROGRESS)
+        return new_rows(finders, COLLECTION_PROGRESS, progress, ["delivery_id", "copy_no"], scratch)
 
 
 def start_collector(store: Store, landing: Landing, watch_list: DataFrame | None = None) -> StreamingQuery:
     """Start ingesting the deliveries that land, all of them or those with a player on ``watch_list``."""
-    name = ALL_GAMES if watch_list is None else WATCHED_GAMES
-    deliveries = landing.read(store.spark, MATCH_FEED)
-    return landing.start(deliveries, store, name, lambda batch: ingest(store, batch, watch_list))
+    return Collector(store, watch_list).start(landing)
 
 
 def collect_matches_stream(
@@ -120,7 +145,8 @@ def collect_matches_stream(
     """Stream the feed into the match tables, and list the added games with the rows written for each."""
     store = open_target(spark, data_dir, target)
     before = Store(spark, store.root)
-    backfill(store, ALL_GAMES, store.read(MATCH_FEED), start_collector, waves)
+    collector = Collector(store)
+    backfill(store, collector.name, store.read(MATCH_FEED), collector.start, waves)
 
     counted = {"team": TEAM_STATS, "player": PLAYER_STATS, "timeline": MATCH_TIMELINE, "event": MATCH_EVENTS}
     added = union_all(
@@ -151,6 +177,6 @@ def collect_watched_players_stream(
     """
     store = open_target(spark, data_dir, target)
     before = Store(spark, store.root)
-    watched = store.read(COLLECTION_PROGRESS) if watch_list is None else watch_list
-    backfill(store, WATCHED_GAMES, store.read(MATCH_FEED), partial(start_collector, watch_list=watched), waves)
+    collector = Collector(store, store.read(COLLECTION_PROGRESS) if watch_list is None else watch_list)
+    backfill(store, collector.name, store.read(MATCH_FEED), collector.start, waves)
     return store.added_since(before, COLLECTED_GAMES)

@@ -1,5 +1,7 @@
 """Drafts as they come in: assembling them from single picks, and scoring landed games."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -74,7 +76,7 @@ def stream_complete_drafts(
     """Stream the player rows through the draft assembly, and return each full draft, in role order."""
     store = open_target(spark, data_dir, target)
     picks = store.read(PLAYER_STATS).select("id", *PLAYER_STATS.required)
-    backfill(store, COMPLETE_DRAFTS.name, picks, start_draft_assembly, waves)
+    backfill(store, COMPLETE_DRAFTS.name, picks, partial(start_draft_assembly, store), waves)
     return store.read_or_empty(COMPLETE_DRAFTS)
 
 
@@ -108,5 +110,5 @@ def stream_score_drafts(
         with Scratch(spark) as scratch:
             games = scratch.table(views.clean_games(store).select("patch_order", "champions", "label"))
             registry.publish(DRAFT_MODEL, DraftTrainer(games, scratch).fit())
-    backfill(store, LIVE_SCORES.name, store.read(MATCH_FEED), start_scoring, waves)
+    backfill(store, LIVE_SCORES.name, store.read(MATCH_FEED), partial(start_scoring, store), waves)
     return store.read_or_empty(LIVE_SCORES).where("probability IS NOT NULL")

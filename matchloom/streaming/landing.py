@@ -48,9 +48,7 @@ class Landing:
         )
 
 
-def backfill(
-    store: Store, name: str, rows: DataFrame, start: Callable[[Store, Landing], StreamingQuery], waves: int
-) -> None:
+def backfill(store: Store, name: str, rows: DataFrame, start: Callable[[Landing], StreamingQuery], waves: int) -> None:
     """Feed a backlog of ``rows`` through the stream ``name``, in the order of their ``id``.
 
     A table's files are in no particular order, so the rows land in ``waves`` ranges of ids of about equal size,
@@ -70,5 +68,5 @@ def backfill(
         return
     for cut in [*sorted({cut for cut in cuts[:-1] if cut < last}), last]:
         spread(remaining().where(F.col("id") <= cut), "id").write.mode("append").parquet(landing.path)
-        start(store, landing).awaitTermination()
+        start(landing).awaitTermination()
         store.commit(notes={progress: cut})

@@ -1,5 +1,7 @@
 """The collector's health, day by day."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,14 +22,14 @@ COLLECTION_DAYS = Table(
 def daily_figures(feed_rows: DataFrame) -> DataFrame:
     """Deliveries, unreadable ones, different games and late deliveries per day of receipt, in batch or stream.
 
-    A delivery is late if it came more than a day after its game began. A stream cannot count distinct values,
-    so each delivery is split into two facts, itself and its game on that day, and one deduplication removes
-    the repeats of both. There is no watermark: a straggler still counts for its own day.
+    A readable delivery is late if it came more than a day after its game began. A stream cannot count distinct
+    values, so each delivery is split into two facts, itself and its game on that day, and one deduplication
+    removes the repeats of both. There is no watermark: a straggler still counts for its own day.
     """
     late = epoch_micros("received_at") > (known_millis("game_creation") + DAY_MS) * 1000
     return (
         feed.parse(feed_rows)
-        .withColumn("is_late", late)
+        .withColumn("is_late", late & F.col("match_id").isNotNull())
         .selectExpr(
             "date(received_at) AS received_day",
             """stack(
@@ -59,5 +61,5 @@ def stream_collection_monitor(
 ) -> DataFrame:
     """Stream the feed through the collection monitor, and return its daily figures as written."""
     store = open_target(spark, data_dir, target)
-    backfill(store, COLLECTION_DAYS.name, store.read(MATCH_FEED), start_monitor, waves)
+    backfill(store, COLLECTION_DAYS.name, store.read(MATCH_FEED), partial(start_monitor, store), waves)
     return store.read_or_empty(COLLECTION_DAYS)

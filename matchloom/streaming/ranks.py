@@ -1,5 +1,7 @@
 """Every player's current rank, from ladder sightings that arrive in any order."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -47,5 +49,5 @@ def stream_current_ranks(
 ) -> DataFrame:
     """Stream the rank observations into the table of current ranks, and return it."""
     store = open_target(spark, data_dir, target)
-    backfill(store, CURRENT_RANKS.name, store.read(RANK_OBSERVATIONS), start_current_ranks, waves)
+    backfill(store, CURRENT_RANKS.name, store.read(RANK_OBSERVATIONS), partial(start_current_ranks, store), waves)
     return store.read_or_empty(CURRENT_RANKS).drop("observation_id")

@@ -219,6 +219,7 @@ def _feed(dice: random.Random) -> list[dict]:
 
     wanted = ["m1", "m2", "orphan", "new ", *(f"new{number}" for number in range(25))]
     payloads = [game(match_id) for match_id in wanted * 2] + _damaged(json.dumps(game("damaged")))
+    payloads += [{"match_id": match_id, "game_creation": 1} for match_id in (None, 7, "ancient")]
     return [
         delivery(0, payload, received_at=_moment(dice) or NOON, found_via=dice.choice(["p1", "p9", "p10", None]))
         for payload in dice.sample(payloads, len(payloads))

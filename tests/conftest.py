@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from matchloom.session import build_session
 from matchloom.sources.store import Store
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import with_settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -59,6 +59,5 @@ def store_of(spark, tmp_path_factory) -> Callable[..., Store]:
 @pytest.fixture
 def without_broadcast(spark) -> Iterator[None]:
     """Makes small tables take the join paths of large ones."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    with with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield

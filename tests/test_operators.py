@@ -19,7 +19,7 @@ from matchloom.operators.skew import HotKeys, broadcast_if_small, find_hot_keys,
 from matchloom.operators.slots import pivot_slots
 from matchloom.sources import files
 from matchloom.workspace import Scratch, report_frame, scratch_folder
-from tests.support import rows_of
+from tests.support import rows_of, with_settings
 
 pytestmark = pytest.mark.usefixtures("without_broadcast")
 
@@ -42,12 +42,9 @@ def test_hot_keys_are_found_and_spread_over_tasks(spark):
 
     lookup = rows.groupBy("key").count()
     assert rows_of(salted_lookup(rows, lookup, ["key"], hot)) == rows_of(rows.join(lookup, "key", "left"))
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
+    with with_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         joined = salted_lookup(rows, lookup, ["key"], hot).withColumn("task", F.spark_partition_id())
         per_task = Counter(task for key, task, _ in rows_of(joined, "key", "task", "count") if key == "hot")
-    finally:
-        spark.conf.unset("spark.sql.adaptive.enabled")
     assert len(per_task) > 2 and max(per_task.values()) < 1_800
 
 
@@ -85,12 +82,9 @@ def test_recent_rows_are_strictly_earlier_across_periods(spark, events, depth):
 
 
 def test_numbers_are_consecutive_over_many_tasks_however_the_order_is_spread(spark):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
+    with with_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         rows = spark.range(500).selectExpr("IF(id < 499, -id * id, 9000000000000000000) AS place").repartition(5)
         numbered = rows_of(number_rows(rows, ["place"], "number", Scratch(spark), start=41))
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert [number for _, number in numbered] == list(range(41, 541))
 
 

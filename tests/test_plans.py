@@ -5,6 +5,12 @@ import re
 import pytest
 
 from matchloom.catalog import all_jobs
+from matchloom.operators.skew import splittable
+from matchloom.plans.champions.pairs import counter_picks
+from matchloom.plans.storage.layout import colocate_match_tables
+from matchloom.schema import PLAYER_STATS
+from matchloom.sources.store import Store
+from tests.support import rows_of, with_settings
 
 pytestmark = pytest.mark.usefixtures("without_broadcast")
 
@@ -27,10 +33,14 @@ SHUFFLE_BUDGETS = {
 }
 
 
+def shuffles(plan):
+    return len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE))
+
+
 @pytest.fixture
 def plan_of(spark, sample_dir, capsys):
-    def explained(name):
-        all_jobs()[name](spark, sample_dir).explain("formatted")
+    def explained(name, folder=sample_dir):
+        all_jobs()[name](spark, folder).explain("formatted")
         return capsys.readouterr().out
 
     return explained
@@ -39,7 +49,7 @@ def plan_of(spark, sample_dir, capsys):
 @pytest.mark.parametrize("name", SHUFFLE_BUDGETS)
 def test_jobs_keep_their_shuffle_budget_and_stay_in_the_jvm(plan_of, name):
     plan = plan_of(name)
-    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) <= SHUFFLE_BUDGETS[name]
+    assert shuffles(plan) <= SHUFFLE_BUDGETS[name]
     assert not re.search("Cartesian|Broadcast|Python|SinglePartition", plan)
 
 
@@ -55,3 +65,30 @@ def test_lineups_read_five_of_the_player_columns(plan_of):
 
 def test_latest_rows_are_chosen_before_the_shuffle(plan_of):
     assert len(re.findall(r"row_number\(\), 1, Partial", plan_of("player_context"))) == 2
+
+
+def test_colocated_tables_are_joined_without_a_shuffle_until_they_change(spark, sample_dir, plan_of, tmp_path):
+    root = str(tmp_path / "it's a store")
+    colocate_match_tables(spark, sample_dir, root)
+    assert (shuffles(plan_of("match_detail", root)), shuffles(plan_of("champion_role_counts", root))) == (0, 1)
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
+    expected = rows_of(counter_picks(spark, sample_dir))
+    assert rows_of(counter_picks(spark, root)) == expected
+
+    store = Store(spark, root)
+    store.append(PLAYER_STATS, store.read(PLAYER_STATS).limit(0))
+    assert shuffles(plan_of("match_detail", root)) > 0
+    assert rows_of(counter_picks(spark, root)) == expected
+
+
+def test_a_join_into_a_splittable_aggregate_has_its_hot_partition_split(spark, capsys):
+    rows = spark.range(60_000, numPartitions=8).selectExpr("id", "IF(id % 10 < 9, -1, id % 50) AS key")
+    small_limits = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    with with_settings(spark, small_limits):
+        joined = rows.join(splittable(rows.groupBy("key").count()), "key", "left")
+        assert len(joined.collect()) == 60_000
+        joined.explain()
+    assert "skew=true" in capsys.readouterr().out
