@@ -17,10 +17,10 @@ from matchloom.plans.loading.migrate import load_database_files
 from matchloom.plans.storage.adhoc import run_sql
 from matchloom.plans.storage.lifecycle import start_store
 from matchloom.plans.storage.publish import publish
-from matchloom.plans.upkeep.mutations import Outcome, delete_rows, update_rows
 from matchloom.schema import CORE_TABLES, SOURCE_ROWS, SUMMARY_TABLES, TABLES
 from matchloom.session import build_session
 from matchloom.sources.jdbc import Database
+from matchloom.sources.mutations import Outcome, delete_rows, update_rows
 from matchloom.sources.snapshot import restore_snapshot
 from matchloom.sources.sqlite import SqliteFiles
 from matchloom.sources.store import Store
@@ -77,7 +77,8 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load SQLite files or a table of source rows."""
     store, now = Store(spark, args.store), datetime.now(UTC)
     if args.sqlite:
-        report = load_database_files(SqliteFiles(spark, args.sqlite), store, now)
+        source = SqliteFiles(spark, args.sqlite, renames=dict(args.rename), ignored=args.ignore)
+        report = load_database_files(source, store, now)
     else:
         rows = spark.read.schema(SOURCE_ROWS.ddl).parquet(args.source_rows)
         with Scratch(spark) as scratch:
@@ -167,7 +168,10 @@ def _parser() -> argparse.ArgumentParser:
     command(_start).add_argument("--snapshot")
     command(_restore).add_argument("snapshot")
 
-    source = command(_load).add_mutually_exclusive_group(required=True)
+    load = command(_load)
+    load.add_argument("--rename", type=_assignment, action="append", default=[], metavar="SQLITE_NAME=NAME")
+    load.add_argument("--ignore", action="append", default=[], metavar="TABLE.COLUMN")
+    source = load.add_mutually_exclusive_group(required=True)
     source.add_argument("--sqlite", metavar="PATTERN")
     source.add_argument("--source-rows", metavar="PATH")
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from matchloom.functions.times import timestamp_sql
 from matchloom.operators.keys import first_per_key, without_keys
 from matchloom.operators.numbering import number_rows
+from matchloom.operators.skew import broadcast_if_small
 from matchloom.schema import Default, Field, Table
 from matchloom.workspace import Scratch
 
@@ -49,10 +50,9 @@ def split_orphans(
 ) -> tuple[DataFrame, DataFrame]:
     """The rows whose ``key`` is in ``parents``, and the others.
 
-    Only keys are shuffled to find the absent parents. Those are normally few, and once they are written the
-    optimizer can see that and spare the wide rows a shuffle.
+    Only keys are shuffled to find the absent parents. If those are few, as is normal, the wide rows stay put.
     """
-    absent = scratch.table(without_keys(rows.select(*key).distinct(), parents, key))
+    absent = broadcast_if_small(scratch.table(without_keys(rows.select(*key).distinct(), parents, key)))
     return rows.join(absent, list(key), "left_anti"), rows.join(absent, list(key), "left_semi")
 
 

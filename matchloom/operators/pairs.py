@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchloom.operators.keys import top_per_key
+from matchloom.operators.skew import broadcast_if_small
 from matchloom.workspace import Scratch
 
 
@@ -20,6 +21,7 @@ def recurring_pairs(memberships: DataFrame, min_groups: int, usual_size: int, sc
     if swollen.isEmpty():
         meetings = _listed_meetings(memberships)
     else:
+        swollen = broadcast_if_small(swollen)
         listed = scratch.table(_listed_meetings(memberships.join(swollen, "group", "left_anti")))
         crowds = scratch.table(memberships.join(swollen, "group"))
         meetings = listed.unionByName(_crowd_meetings(crowds, listed, min_groups))

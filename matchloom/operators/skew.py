@@ -81,6 +81,6 @@ def splittable(aggregate: DataFrame) -> DataFrame:
     return aggregate.hint("rebalance")
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Hint a written table of narrow rows for broadcast if its row count allows; otherwise it is shuffled."""
-    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
+def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Hint a written table for broadcast if its row count allows; otherwise joins with it are shuffled."""
+    return F.broadcast(table) if table.count() <= max_rows else table

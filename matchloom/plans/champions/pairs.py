@@ -151,6 +151,6 @@ def frequent_champion_sets(
         .where((F.col("games") >= min_games) & (F.col("games") * one_lineup_in >= lineup_count))
         .select(
             F.concat_ws(",", *(F.col(member).cast("string") for member in members)).alias("champions"),
-            *("set_size", "games", F.expr("wins / games AS winrate")),
+            "set_size", "games", F.expr("wins / games AS winrate"),
         )
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from matchloom.functions.matches import ban_ids, is_pick, team_won
 from matchloom.functions.times import utc_timestamp
 from matchloom.game import BAN_SLOTS
-from matchloom.operators.skew import find_hot_keys, salted_lookup
+from matchloom.operators.skew import broadcast_if_small, find_hot_keys, salted_lookup
 from matchloom.plans import views
 from matchloom.schema import MATCH_INFO, PATCHES, PLAYER_STATS, TEAM_STATS
 from matchloom.sources.store import Store
@@ -21,7 +21,7 @@ def match_patch_times(spark: SparkSession, data_dir: str) -> DataFrame:
     started_at = utc_timestamp(F.col("start_ms"))
     return (
         views.matches(store)
-        .join(store.read(PATCHES), "patch", "left")
+        .join(broadcast_if_small(store.read(PATCHES)), "patch", "left")
         .select(
             "match_id",
             "patch",
@@ -48,8 +48,8 @@ def match_detail(spark: SparkSession, data_dir: str) -> DataFrame:
         store.read(PLAYER_STATS)
         .join(views.matches(store).join(bans, "match_id", "left"), "match_id")
         .select(
-            *("id", "match_id", "team_id", "position", "champion_id", "puuid"),
-            *("patch", "region", "source_elo", "game_duration"),
+            "id", "match_id", "team_id", "position", "champion_id", "puuid",
+            "patch", "region", "source_elo", "game_duration",
             F.when(is_pick(), team_won()).alias("win"),
             F.expr("get(filter(teams, team -> team.team_id = team_id), 0).bans").alias("team_bans"),
         )

@@ -87,7 +87,7 @@ def team_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(views.matches(store).select("match_id", "winner"), "match_id", "left")
         .join(from_events, team, "left")
         .select(
-            *("id", *team, F.when(is_pick(), team_won()).alias("win")),
+            "id", *team, F.when(is_pick(), team_won()).alias("win"),
             *from_events.drop(*team).columns,
             *TEAM_STATS.without("id", *team).columns,
         )

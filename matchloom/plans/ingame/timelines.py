@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchloom.functions.ingame import lane_lead, team_total
-from matchloom.functions.matches import in_slot, slot_number
+from matchloom.functions.matches import in_slot
 from matchloom.game import ROLES, SLOTS, timeline_column
 from matchloom.plans import views
 from matchloom.schema import MATCH_FEED, MATCH_TIMELINE, PLAYER_STATS
@@ -53,28 +53,34 @@ def lane_leads(spark: SparkSession, data_dir: str, minutes: tuple[int, ...] = (1
     """
     store = Store(spark, data_dir)
     metrics = ("gold", "xp", "cs")
+    lanes = [
+        F.struct(F.lit(role).alias("role"), *(lane_lead(role, metric).alias(metric) for metric in metrics))
+        for role in ROLES
+    ]
+    # Summed per lane first, so that a player row meets one row per minute even if timeline rows repeat.
     leads = (
         store.read(MATCH_TIMELINE)
         .where(F.col("minute").isin(*minutes))
-        .select(
-            "match_id",
-            "minute",
-            *(F.array(*(lane_lead(role, metric) for role in ROLES)).alias(metric) for metric in metrics),
+        .select("match_id", "minute", F.inline(F.array(*lanes)))
+        .dropna(subset=metrics)
+        .groupBy("match_id", "role", "minute")
+        .agg(
+            F.count("*").alias("readings"),
+            *(F.sum(metric).alias(metric) for metric in metrics),
+            F.expr("count_if(gold > 0) AS team_100_ahead"),
+            F.expr("count_if(gold < 0) AS team_200_ahead"),
         )
     )
-    own_leads = {name: F.expr(f"{name}[slot % {len(ROLES)}] * IF(team_id = 100, 1, -1)") for name in metrics}
     return (
         store.read(PLAYER_STATS)
         .where(in_slot())
-        .withColumn("slot", slot_number())
-        .join(leads, "match_id")
-        .withColumns(own_leads)
-        .dropna(subset=metrics)
-        .groupBy("champion_id", F.col("position").alias("role"), "minute")
+        .withColumnRenamed("position", "role")
+        .join(leads, ["match_id", "role"])
+        .groupBy("champion_id", "role", "minute")
         .agg(
-            F.count("*").alias("games"),
-            *(F.avg(metric).alias(f"{metric}_lead") for metric in metrics),
-            F.expr("avg(int(gold > 0)) AS ahead_share"),
+            F.sum("readings").alias("games"),
+            *(F.expr(f"sum(IF(team_id = 100, {name}, -{name})) / sum(readings) AS {name}_lead") for name in metrics),
+            F.expr("sum(IF(team_id = 100, team_100_ahead, team_200_ahead)) / sum(readings) AS ahead_share"),
         )
     )
 

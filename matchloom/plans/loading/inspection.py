@@ -135,7 +135,7 @@ def _conflicts(table: Table, valid: DataFrame, store: Store) -> DataFrame:
         valid.join(winners, key)
         .where("row_no IS DISTINCT FROM winner_row_no")
         .selectExpr(
-            *("row_no", f"'{table.name}' AS table_name", "match_id", "winner_row_no"),
+            "row_no", f"'{table.name}' AS table_name", "match_id", "winner_row_no",
             f"size(array_intersect(array({differing}), named)) AS differing_columns",
         )
     )

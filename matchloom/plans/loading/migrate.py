@@ -87,8 +87,8 @@ def load_player_stats(
     loader = Loader(store, store.read(SOURCE_ROWS), load_time, Scratch(spark))
     loader.load(MATCH_INFO)
     return loader.load(PLAYER_STATS).accepted.select(
-        *("row_no", "id", "match_id", "team_id", "position", "champion_id"),
-        *("kills", "deaths", "gold_earned", "enemy_champion_immobilizations", "puuid"),
+        "row_no", "id", "match_id", "team_id", "position", "champion_id",
+        "kills", "deaths", "gold_earned", "enemy_champion_immobilizations", "puuid",
     )
 
 

@@ -130,7 +130,7 @@ def _draft_facts(games: DataFrame) -> DataFrame:
         facts += [(team, "matchup", roles, slot, views.enemy_slot(slot)) for roles, slot in enumerate(slots)]
     listed = ", ".join(f"struct{fact}" for fact in facts)
     return games.selectExpr("*", f"inline(array({listed})) AS (team_id, kind, roles, a, b)").selectExpr(
-        *("match_id", "team_id", "patch_order", "kind", "roles", "champions[a] AS a", "champions[b] AS b"),
+        "match_id", "team_id", "patch_order", "kind", "roles", "champions[a] AS a", "champions[b] AS b",
         "IF(team_id = 100, label, 1 - label) AS win",
     )
 

@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 from matchloom.functions.rates import PRIOR_WINS, record
 from matchloom.game import ROLES, SLOTS
+from matchloom.operators.skew import broadcast_if_small
 from matchloom.plans import views
 from matchloom.plans.modelling.datasets import HOLDOUT_FROM, dated_drafts, split_by_patch
 from matchloom.sources.store import Store
 from matchloom.workspace import materialize
 
+# Five rows per champion, each as long as the roster: about 16 MB at this count.
+_MAX_BROADCAST_RECORDS = 2_000
+
 
 def _related_slots(slot: int) -> list[int]:
     """The four allies of a slot in role order, and then its lane opponent."""
@@ -41,7 +45,7 @@ def _candidate_records(training: DataFrame, role: str) -> DataFrame:
         .agg(F.expr("map_from_entries(collect_list(struct(candidate, struct(games, wins)))) AS seen"))
         .withColumn("candidates", records.agg(F.sort_array(F.collect_set("candidate"))).scalar())
         .selectExpr(
-            *("relation", "other", "candidates"),
+            "relation", "other", "candidates",
             *(f"transform(candidates, id -> coalesce(seen[id].{name}, 0)) AS {name}" for name in ("games", "wins")),
         )
     )
@@ -65,8 +69,9 @@ def suggest_last_pick(
     records = materialize(_candidate_records(training, role))
     games = games.join(views.banned_champions(store), "match_id", "left")
     open_slot = SLOTS.index((team, role))
+    lookup = broadcast_if_small(records, _MAX_BROADCAST_RECORDS)
     for relation, slot in enumerate(_related_slots(open_slot)):
-        known = records.where(F.col("relation") == relation).selectExpr(
+        known = lookup.where(F.col("relation") == relation).selectExpr(
             *(f"{name} AS {name}_{relation}" for name in ("other", "games", "wins"))
         )
         games = games.join(known, F.expr(f"champions[{slot}] = other_{relation}"), "left")

@@ -116,7 +116,7 @@ def choose_games_to_collect(
         top_per_key(due, ["region", "tier"], [F.desc("expected_games"), "puuid"], players_per_ladder)
         .join(coverage, ["region", "tier"], "left")
         .select(
-            *("puuid", "region", "tier", "place"),
+            "puuid", "region", "tier", "place",
             F.expr("IF(fetched_ms IS NULL, 'new', 'stale') AS reason"),
             F.lit(RANKED_QUEUE).alias("queue_id"),
             utc_timestamp(F.col("since_ms")).alias("games_since"),

@@ -10,7 +10,6 @@ from matchloom.functions.times import known_millis, utc_timestamp
 from matchloom.operators.constraints import new_rows
 from matchloom.operators.keys import latest_per_key, without_keys
 from matchloom.plans import views
-from matchloom.plans.upkeep.mutations import upsert_rows
 from matchloom.schema import (
     CHAMPION_MASTERY,
     MASTERY_UPDATES,
@@ -20,6 +19,7 @@ from matchloom.schema import (
     SUMMONER_ROLE_STATS,
     SUMMONERS,
 )
+from matchloom.sources.mutations import upsert_rows
 from matchloom.sources.store import Store, open_target
 from matchloom.workspace import Scratch, materialize
 
@@ -58,9 +58,9 @@ def summoner_profiles(spark: SparkSession, data_dir: str, target: str | None = N
     )
     ranks = store.read(RANK_OBSERVATIONS).groupBy("puuid").agg(_latest_sighting().alias("seen"))
     profiles = appearances.join(ranks, "puuid", "left").selectExpr(
-        *("puuid", "named.player_name", "named.player_tagline"),
-        *("seen.tier AS current_tier", "seen.rank AS current_rank", "seen.lp AS current_lp"),
-        *("total_games_tracked", "first_seen_at", "last_seen_at"),
+        "puuid", "named.player_name", "named.player_tagline",
+        "seen.tier AS current_tier", "seen.rank AS current_rank", "seen.lp AS current_lp",
+        "total_games_tracked", "first_seen_at", "last_seen_at",
     )
     rebuilt = store.stage(SUMMONERS, profiles, replace=True)
     others = store.read_or_empty(SUMMONERS).join(store.staged(rebuilt), "puuid", "left_anti")
@@ -111,7 +111,7 @@ def refresh_mastery(spark: SparkSession, data_dir: str, target: str | None = Non
     """Keep the latest mastery figures per player and champion; a late, older row never replaces a newer one."""
     store = open_target(spark, data_dir, target)
     return upsert_mastery(store, store.read(MASTERY_UPDATES)).select(
-        *("puuid", "champion_id", "champion_level", "champion_points", "tokens_earned"),
+        "puuid", "champion_id", "champion_level", "champion_points", "tokens_earned",
         utc_timestamp(known_millis("last_play_time")).alias("last_played_at"),
         "updated_at",
     )

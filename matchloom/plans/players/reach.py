@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from matchloom.functions.matches import patch_name
 from matchloom.operators.keys import top_per_key
 from matchloom.plans import views
 from matchloom.schema import PLAYER_STATS
@@ -28,7 +29,7 @@ def approx_active_players(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("patch_order", "patch", "region")
         .agg(F.count("*").alias("player_rows"), F.hll_sketch_agg(F.xxhash64("puuid"), _SKETCH_BITS).alias("seen"))
         .select(
-            *("patch", "region", "player_rows"),
+            "patch", "region", "player_rows",
             F.hll_sketch_estimate("seen").alias("players"),
             F.hll_sketch_estimate(F.hll_union_agg("seen").over(so_far)).alias("players_so_far"),
         )
@@ -41,11 +42,11 @@ def approx_heavy_accounts(spark: SparkSession, data_dir: str, one_row_in: int =
     Counts are combined before the shuffle, which makes them cheap enough to be exact. No more than
     ``one_row_in`` accounts can reach the share, so only that many per patch are held against its total.
     """
-    counts = _dated_rows(Store(spark, data_dir)).groupBy("patch", "puuid").agg(F.count("*").alias("estimated_rows"))
-    totals = counts.groupBy("patch").agg(F.sum("estimated_rows").alias("patch_rows"))
+    counts = _dated_rows(Store(spark, data_dir)).groupBy("patch_order", "puuid").count()
+    totals = counts.groupBy("patch_order").agg(F.sum("count").alias("patch_rows"))
     return (
-        top_per_key(counts, ["patch"], [F.desc("estimated_rows"), "puuid"], one_row_in)
-        .join(totals, "patch")
-        .where(F.col("estimated_rows") * one_row_in >= F.col("patch_rows"))
-        .select("patch", "puuid", "patch_rows", "estimated_rows")
+        top_per_key(counts, ["patch_order"], [F.desc("count"), "puuid"], one_row_in)
+        .join(totals, "patch_order")
+        .where(F.col("count") * one_row_in >= F.col("patch_rows"))
+        .select(patch_name().alias("patch"), "puuid", "patch_rows", F.col("count").alias("estimated_rows"))
     )

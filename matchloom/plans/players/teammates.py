@@ -7,7 +7,7 @@ from matchloom.functions.matches import is_pick, team_won
 from matchloom.game import ROLES
 from matchloom.operators.graph import connected_components, hop_counts
 from matchloom.operators.pairs import recurring_pairs
-from matchloom.operators.skew import find_hot_keys, salted_lookup
+from matchloom.operators.skew import broadcast_if_small, find_hot_keys, salted_lookup
 from matchloom.plans import views
 from matchloom.schema import COLLECTION_PROGRESS, PLAYER_STATS
 from matchloom.sources.store import Store
@@ -18,11 +18,11 @@ def individual_rows(store: Store, scratch: Scratch) -> DataFrame:
     """The player rows whose puuid stands for one person.
 
     A puuid with several rows in one match is shared by many accounts and would connect everyone to everyone.
-    There are few of them; written down, they are removed from the large table without shuffling it.
+    There are normally few, and then they are removed from the large table without shuffling it.
     """
     named = store.read(PLAYER_STATS).where("puuid IS NOT NULL")
     shared = scratch.table(named.groupBy("puuid", "match_id").count().where("count > 1").select("puuid").distinct())
-    return named.join(shared, "puuid", "left_anti")
+    return named.join(broadcast_if_small(shared), "puuid", "left_anti")
 
 
 def _regular_teammates(rows: DataFrame, min_games: int, scratch: Scratch) -> DataFrame:

@@ -1,5 +1,6 @@
 """A user's own SQL over the tables of a store."""
 
+import re
 from collections.abc import Mapping
 from datetime import datetime
 from typing import Any
@@ -8,9 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchloom.functions.times import to_epoch_millis
 from matchloom.plans import views
+from matchloom.plans.games.detail import match_detail, player_rates, team_shares, unnest_bans
+from matchloom.plans.ingame.events import team_summary
+from matchloom.plans.ingame.timelines import team_gold
 from matchloom.schema import MATCH_INFO
 from matchloom.sources.store import Store
 
+# The jobs whose columns are derived rather than stored. Each becomes a view when a statement names it.
+DERIVED_VIEWS = (match_detail, player_rates, team_shares, unnest_bans, team_summary, team_gold)
+
 GAMES_BY_TIER = """
     WITH chosen AS (
         SELECT match_id, source_elo, game_duration
@@ -36,13 +43,16 @@ GAMES_BY_TIER = """
 def run_sql(store: Store, text: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
     """Run Spark SQL with every table of the store visible under its name, as a temporary view.
 
-    The view ``matches`` is the match table with each match's ``patch``, ``patch_order`` and ``winner``.
-    ``:name`` markers are bound to ``parameters`` as values, which are never read as SQL.
+    ``matches`` is the match table with ``patch``, ``patch_order`` and ``winner``, and the ``DERIVED_VIEWS`` go by
+    their jobs' names. ``:name`` markers are bound to ``parameters`` as values, which are never read as SQL.
     """
-    for table in store.tables():
-        store.read(table).createOrReplaceTempView(table.name)
-    if store.has(MATCH_INFO):
-        views.matches(store).createOrReplaceTempView("matches")
+    visible = {table.name: store.read(table) for table in store.tables()}
+    words = set(re.findall(r"\w+", text.lower()))
+    if "matches" in words and store.has(MATCH_INFO):
+        visible["matches"] = views.matches(store)
+    visible |= {job.__name__: job(store.spark, store.root) for job in DERIVED_VIEWS if job.__name__ in words}
+    for name, rows in visible.items():
+        rows.createOrReplaceTempView(name)
     return store.spark.sql(text, args=dict(parameters or {}))
 
 

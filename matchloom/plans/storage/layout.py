@@ -3,6 +3,7 @@
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchloom.operators.keys import union_all
 from matchloom.operators.profile import value_counts
@@ -39,9 +40,14 @@ LAYOUTS = {
 
 def stage_clustered(store: Store, table: Table, layout: Layout) -> Change:
     """Rewrite a table in ``layout``, which also merges the small files that appends leave behind."""
-    # The row's own identity ends the range key, so a hot value is cut across files like any other range.
-    ranges = [*layout.ranged, "id" if table.serial else table.key[0]]
-    rows = store.read(table).repartitionByRange(*ranges).sortWithinPartitions(*layout.sorted_by, *ranges)
+    # A row's place in the scan ends the range key, so a hot value, or a heap of copies, is cut across files.
+    ranges = [*layout.ranged, "_place"]
+    rows = (
+        store.read(table)
+        .withColumn("_place", F.monotonically_increasing_id())
+        .repartitionByRange(*ranges)
+        .sortWithinPartitions(*layout.sorted_by, *ranges)
+    )
     filters = {f"parquet.bloom.filter.enabled#{name}": "true" for name in layout.filtered}
     return store.stage(table, rows, replace=True, **filters, **{"parquet.bloom.filter.adaptive.enabled": "true"})
 

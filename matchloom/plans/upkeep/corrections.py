@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from matchloom.functions.matches import patch_order, tidy_code
 from matchloom.game import MIN_GAME_SECONDS, POSITION_ALIASES, ROLES, TEAMS
 from matchloom.operators.keys import count_all
-from matchloom.plans.upkeep.mutations import delete_rows, update_rows
 from matchloom.schema import MATCH_CHILDREN, MATCH_EVENTS, MATCH_INFO, PLAYER_STATS, Table
+from matchloom.sources.mutations import delete_rows, update_rows
 from matchloom.sources.store import Change, open_target
 from matchloom.workspace import concurrently, report_frame
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from matchloom.game import BAN_SLOTS
 from matchloom.operators.keys import first_per_key, union_all
+from matchloom.operators.skew import broadcast_if_small
 from matchloom.schema import PLAYER_STATS, TEAM_STATS, Table
 from matchloom.sources.store import FILE, Change, Store, open_target
 from matchloom.workspace import concurrently, materialize
@@ -41,9 +42,13 @@ def _cell_rows(rows: DataFrame, cells: list[NameCell]) -> DataFrame:
 
 
 def _usual_names(cell_rows: DataFrame) -> DataFrame:
-    """The ``name`` most often seen for each ``kind`` and ``named_id``; the first in text order on a tie."""
+    """The ``name`` most often seen for each ``kind`` and ``named_id``; the first in text order on a tie.
+
+    The result is written and counted, so that wide tables can be filled from it without a shuffle.
+    """
     votes = cell_rows.dropna(subset=["named_id", "name"]).groupBy("kind", "named_id", "name").count()
-    return first_per_key(votes, ["kind", "named_id"], [F.desc("count"), "name"]).drop("count")
+    usual = first_per_key(votes, ["kind", "named_id"], [F.desc("count"), "name"]).drop("count")
+    return broadcast_if_small(materialize(usual))
 
 
 def champion_names(store: Store) -> DataFrame:
@@ -70,8 +75,7 @@ def resolve_names(spark: SparkSession, data_dir: str, target: str | None = None)
     """
     store = open_target(spark, data_dir, target)
     cells = {table: _cell_rows(store.read_with_files(table), NAME_CELLS[table]) for table in NAME_CELLS}
-    # Once written, the names have a known, small size, and the wide tables are filled without a shuffle.
-    names = materialize(_usual_names(union_all(cells.values())))
+    names = _usual_names(union_all(cells.values()))
 
     def filled(table: Table) -> DataFrame:
         blank = cells[table].where("name IS NULL").drop("name")

@@ -60,7 +60,7 @@ def parse(feed: DataFrame, **lists: Sequence[Field]) -> DataFrame:
         )"""
 
     return rows.selectExpr(
-        *("id AS delivery_id", "received_at", "found_via", "payload"),
+        "id AS delivery_id", "received_at", "found_via", "payload",
         *(f"{match_value(field)} AS {field.name}" for field in MATCH_FIELDS),
         *(f"{list_value(name, fields)} AS {name}" for name, fields in lists.items()),
     )

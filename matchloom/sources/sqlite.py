@@ -7,14 +7,16 @@ and no collector may be writing to them.
 import json
 import sqlite3
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import closing
+from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from matchloom.schema import SOURCE_ROWS
 from matchloom.sources import files
@@ -23,7 +25,16 @@ from matchloom.workspace import materialize, report_frame
 # The task functions below travel with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_SPLIT_DDL = "path string, table_name string, columns array<string>, first_rowid bigint, row_no bigint, size bigint"
+# A split is a run of one table's rows: the query that reads it, and the number of its first row.
+_SPLITS = pa.schema(
+    {
+        "path": pa.string(),
+        "table_name": pa.string(),
+        "columns": pa.list_(pa.string()),
+        "query": pa.string(),
+        "row_no": pa.int64(),
+    }
+)
 
 # Each file numbers its rows within a range of its own, so files need not know each other's sizes.
 _ROWS_PER_FILE = 2**40
@@ -31,9 +42,20 @@ _ROWS_PER_BATCH = 10_000
 
 
 class SqliteFiles:
-    """The database files that match ``pattern``. Their tables and columns are discovered from the files."""
-
-    def __init__(self, spark: SparkSession, pattern: str, rows_per_split: int = 500_000):
+    """The database files that match ``pattern``. Their tables and columns are discovered from the files.
+
+    Collectors of other versions name things differently. ``renames`` maps their table and column names to the
+    store's, and ``ignored`` lists as ``table.column``, under the new names, what is not to be read at all.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        pattern: str,
+        rows_per_split: int = 500_000,
+        renames: Mapping[str, str] | None = None,
+        ignored: Collection[str] = (),
+    ):
         paths = files.glob(spark, pattern)
         if not paths:
             raise FileNotFoundError(pattern)
@@ -41,7 +63,8 @@ class SqliteFiles:
             raise ValueError(f"SQLite can only open files on mounted storage, not {pattern}")
         numbered = [(path.removeprefix("file:"), place * _ROWS_PER_FILE + 1) for place, path in enumerate(paths)]
         listing = report_frame(spark, numbered, "path string, row_no bigint")
-        self._splits = materialize(listing.mapInArrow(lambda rows: _plan_splits(rows, rows_per_split), _SPLIT_DDL))
+        plan = partial(_plan_splits, rows_per_split=rows_per_split, renames=dict(renames or {}), ignored=set(ignored))
+        self._splits = materialize(listing.mapInArrow(plan, from_arrow_schema(_SPLITS)))
 
     def columns(self, tables: Sequence[str] | None = None) -> DataFrame:
         """Every ``table_name`` and ``column_name`` that a scan would read from some file."""
@@ -70,36 +93,42 @@ def _quoted(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 
 
-def _plan_splits(listing: Iterator[pa.RecordBatch], rows_per_split: int) -> Iterator[pa.RecordBatch]:
-    """Cut every table of every file into runs of equally many rows, however its row ids are spread."""
-    schema = pa.schema(
-        [("path", pa.string()), ("table_name", pa.string()), ("columns", pa.list_(pa.string()))]
-        + [(name, pa.int64()) for name in ("first_rowid", "row_no", "size")]
-    )
+def _plan_splits(
+    listing: Iterator[pa.RecordBatch], rows_per_split: int, renames: dict[str, str], ignored: set[str]
+) -> Iterator[pa.RecordBatch]:
+    """The splits of every table in the listed files."""
+    catalog = "SELECT name, NOT wr FROM pragma_table_list WHERE type = 'table' AND name NOT GLOB 'sqlite_*'"
     for file in (row for batch in listing for row in batch.to_pylist()):
         splits, row_no = [], file["row_no"]
         with _connect(file["path"]) as database:
-            catalog = "SELECT name, wr FROM pragma_table_list WHERE type = 'table' AND name NOT GLOB 'sqlite_*'"
-            for table, without_rowid in sorted(database.execute(catalog)):
+            for table, has_rowid in sorted(database.execute(catalog)):
+                table_name = renames.get(table, table)
                 found = database.execute("SELECT name FROM pragma_table_info(?) WHERE name != 'id'", [table])
-                columns = [name for (name,) in found]
-                for first_rowid, size in _runs(database, _quoted(table), without_rowid, rows_per_split):
-                    splits.append(dict(zip(schema.names, (file["path"], table, columns, first_rowid, row_no, size))))
+                names = {name: renames.get(name, name) for (name,) in found}
+                names = {old: new for old, new in names.items() if f"{table_name}.{new}" not in ignored}
+                select = f"SELECT {', '.join(map(_quoted, names)) or 'NULL'} FROM {_quoted(table)}"
+                split = {"path": file["path"], "table_name": table_name, "columns": list(names.values())}
+                for clause, size in _runs(database, _quoted(table), has_rowid, rows_per_split):
+                    splits.append({**split, "query": f"{select} {clause}", "row_no": row_no})
                     row_no += size
-        yield pa.RecordBatch.from_pylist(splits, schema)
+        yield pa.RecordBatch.from_pylist(splits, _SPLITS)
+
 
+def _runs(database: sqlite3.Connection, table: str, has_rowid: bool, length: int) -> Iterator[tuple[str, int]]:
+    """The SQL clause and size of each run of ``length`` rows, however the row ids are spread.
 
-def _runs(database: sqlite3.Connection, table: str, without_rowid: bool, length: int) -> Iterator[tuple]:
-    """The first row id and the size of each run. A table without row ids can only be read in one piece."""
+    A table without row ids can only be read in one piece.
+    """
     (total,) = database.execute(f"SELECT count(*) FROM {table}").fetchone()
-    if without_rowid or total == 0:
-        yield None, total
+    if total == 0 or not has_rowid:
+        yield "", total
         return
     rowid = -(2**63)
     for done in range(0, total, length):
         seek = f"SELECT _rowid_ FROM {table} WHERE _rowid_ >= ? ORDER BY _rowid_ LIMIT 1 OFFSET ?"
         (rowid,) = database.execute(seek, [rowid, length if done else 0]).fetchone()
-        yield rowid, min(length, total - done)
+        size = min(length, total - done)
+        yield f"WHERE _rowid_ >= {rowid} ORDER BY _rowid_ LIMIT {size}", size
 
 
 def _read_splits(splits: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,11 +136,8 @@ def _read_splits(splits: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     to_json = json.JSONEncoder(default=list, ensure_ascii=False, separators=(",", ":")).encode
     for split in (row for batch in splits for row in batch.to_pylist()):
         columns, row_no = split["columns"], split["row_no"]
-        query = f"SELECT {', '.join(map(_quoted, columns)) or 'NULL'} FROM {_quoted(split['table_name'])}"
-        if split["first_rowid"] is not None:
-            query += f" WHERE _rowid_ >= {split['first_rowid']} ORDER BY _rowid_ LIMIT {split['size']}"
         with _connect(split["path"]) as database:
-            cursor = database.execute(query)
+            cursor = database.execute(split["query"])
             while rows := cursor.fetchmany(_ROWS_PER_BATCH):
                 yield pa.record_batch(
                     {

@@ -158,7 +158,7 @@ def collect_matches_stream(
         .join(store.added_since(before, MATCH_INFO), "match_id")
         .join(counts, "match_id", "left")
         .selectExpr(
-            *("match_id", "delivery_id", "collected_at", "game_duration", "team_100_win"),
+            "match_id", "delivery_id", "collected_at", "game_duration", "team_100_win",
             *(f"coalesce({kind}_rows, 0) AS {kind}_rows" for kind in counted),
         )
     )

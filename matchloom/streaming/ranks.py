@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from matchloom.plans.upkeep.mutations import upsert_rows
 from matchloom.schema import RANK_OBSERVATIONS, Table, optional, required
+from matchloom.sources.mutations import upsert_rows
 from matchloom.sources.store import Store, open_target
 from matchloom.streaming.landing import DEFAULT_WAVES, Landing, backfill
 
@@ -32,8 +32,8 @@ def _newest(ranks: DataFrame) -> DataFrame:
 def upsert_ranks(store: Store, sightings: DataFrame) -> None:
     """Fold rank observations into the current ranks; an older sighting never replaces a newer one."""
     updates = sightings.selectExpr(
-        *("puuid", "tier AS current_tier", "rank AS current_rank", "lp AS current_lp"),
-        *("recorded_at AS first_seen_at", "recorded_at AS last_updated_at", "id AS observation_id"),
+        "puuid", "tier AS current_tier", "rank AS current_rank", "lp AS current_lp",
+        "recorded_at AS first_seen_at", "recorded_at AS last_updated_at", "id AS observation_id",
     )
     upsert_rows(store, CURRENT_RANKS, updates, _newest)
 

@@ -21,6 +21,8 @@ from matchloom.sources.files import OwnFolder
 # A task with less compressed input than this costs more to start than it saves.
 MIN_TASK_BYTES = 256 * 1024
 
+MAX_CONCURRENT_JOBS = 8
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -88,9 +90,8 @@ def spread(rows: DataFrame, by: str) -> DataFrame:
 
 
 def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Run the independent Spark jobs of ``work`` for all items at once, so small tables fill idle cores."""
-    items = list(items)
-    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
+    """Run the independent Spark jobs of ``work`` for the items side by side, so that they fill idle cores."""
+    with ThreadPoolExecutor(max_workers=MAX_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [job.result() for job in running]
 

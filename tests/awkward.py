@@ -180,7 +180,7 @@ def _sighting(dice: random.Random) -> dict:
 def _site_reading(dice: random.Random) -> dict:
     texts = {"champion_name": "A", "other_champion_name": "B", "role": "top", "other_role": "mid", "site_grade": "S"}
     texts |= {"region": "kr", "tier": "diamond_plus", "patch": dice.choice(["15.2", "15.10", "17.1"])}
-    return {name: _mostly(dice, text, None, text.upper() + " ") for name, text in texts.items()} | {
+    return {name: _mostly(dice, text, None, text.upper(), f"{text} ") for name, text in texts.items()} | {
         "kind": dice.choice(["champion", "synergy", "matchup", "matchup", "Matchup"]),
         "champion_id": dice.choice([1, 2, 99]),
         "other_champion_id": dice.choice([1, 2, 3, None]),

@@ -172,8 +172,8 @@ def test_database_files_are_read_whole_and_in_order(spark, tmp_path, rows_per_sp
 def test_database_files_load_into_core_and_summary_tables(spark, tmp_path):
     sqlite_file(
         tmp_path / "collector.db",
-        """CREATE TABLE match_info (match_id, game_duration);
-        INSERT INTO match_info VALUES ('a', '1800'), ('b', x'00');
+        """CREATE TABLE games (match_id, seconds, minutes);
+        INSERT INTO games VALUES ('a', '1800', 30), ('b', x'00', NULL);
         CREATE TABLE champion_mastery (id INTEGER PRIMARY KEY, puuid, champion_id);
         INSERT INTO champion_mastery VALUES (70, 'unlisted', 1);
         CREATE TABLE champion_synergies (
@@ -184,7 +184,9 @@ def test_database_files_load_into_core_and_summary_tables(spark, tmp_path):
         INSERT INTO patches VALUES ('15.1', 1);""",
     )
     store = Store(spark, str(tmp_path / "store"))
-    report = load_database_files(SqliteFiles(spark, f"{tmp_path}/*.db"), store, NOON)
+    renames = {"games": "match_info", "seconds": "game_duration"}
+    source = SqliteFiles(spark, f"{tmp_path}/*.db", renames=renames, ignored=["match_info.minutes"])
+    report = load_database_files(source, store, NOON)
     assert rows_of(report.where("status != 'skip'"), "table_name", "inserted", "rejected") == [
         ("champion_mastery", 1, 0),
         ("champion_synergies", 1, 0),
@@ -192,5 +194,6 @@ def test_database_files_load_into_core_and_summary_tables(spark, tmp_path):
         ("patches", 0, 1),
     ]
     assert len(report.collect()) == 15
+    assert rows_of(store.read(MATCH_INFO), "match_id", "game_duration") == [("a", 1800)]
     assert rows_of(store.read(CHAMPION_MASTERY), "puuid", "tokens_earned") == [("unlisted", 0)]
     assert rows_of(store.read(CHAMPION_SYNERGIES), "winrate", "tier", "source") == [(0.52, "diamond_plus", "site")]

@@ -10,7 +10,6 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from matchloom.operators import skew
 from matchloom.operators.graph import connected_components, hop_counts
 from matchloom.operators.history import as_of_join, with_recent
 from matchloom.operators.numbering import number_rows
@@ -48,10 +47,9 @@ def test_hot_keys_are_found_and_spread_over_tasks(spark):
     assert len(per_task) > 2 and max(per_task.values()) < 1_800
 
 
-def test_only_a_counted_small_table_is_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 5)
-    small, large = spark.range(5), spark.range(6)
-    assert broadcast_if_small(small) is not small and broadcast_if_small(large) is large
+def test_only_a_counted_small_table_is_broadcast(spark):
+    table = spark.range(5)
+    assert broadcast_if_small(table, max_rows=5) is not table and broadcast_if_small(table, max_rows=4) is table
 
 
 @few_examples

@@ -85,6 +85,21 @@ def test_a_rewrite_touches_only_the_files_with_affected_rows(spark, tmp_path):
     assert all(path.startswith(str(tmp_path / "copied")) for path in local_files(copied.read(PATCHES)))
 
 
+def test_a_rewrite_keeps_the_columns_of_partition_folders(spark, tmp_path):
+    rows = patches(spark, "a", "b").withColumn("data_version", F.upper("patch"))
+    rows.write.partitionBy("data_version").parquet(str(tmp_path / "patches.parquet"))
+    store = Store(spark, str(tmp_path))
+    touched = store.read_with_files(PATCHES).where("patch = 'a'")
+    store.commit(store.stage_rewrite(PATCHES, touched, lambda rows: rows.where("patch != 'a'")))
+    assert rows_of(store.read(PATCHES), "patch", "data_version") == [("b", "B")]
+
+
+def test_a_table_file_that_arrives_later_is_found(spark, tmp_path):
+    Store(spark, str(tmp_path)).create(MATCH_INFO)
+    write_rows(tmp_path / "patches.parquet", "patches", [{"patch": "a"}])
+    assert stored_patches(spark, str(tmp_path)) == ["a"]
+
+
 def test_a_snapshot_restores_every_value(spark, awkward_dir, tmp_path):
     live = Store(spark, awkward_dir)
     tables = [table for table in CORE_TABLES if live.has(table)]
@@ -132,6 +147,13 @@ def test_sql_parameters_are_values_and_never_sql(store_of):
     assert rows_of(run_sql(store, text, {"region": "x' OR '1' = '1"})) == [("b", "15.1")]
 
 
+def test_sql_reaches_derived_columns_through_views(store_of):
+    player = {**lineup("a")[0], "kills": 3, "deaths": 0, "assists": 4}
+    store = store_of(match_info=[match("a")], player_stats=[player])
+    text = "SELECT position, kda FROM player_stats JOIN player_rates USING (id)"
+    assert rows_of(run_sql(store, text)) == [("top", 7.0)]
+
+
 def test_the_audit_finds_each_kind_of_violation(spark, store_of):
     top = lineup("a")[0]
     players = [top, top, {**top, "id": 1, "position": None}, {**top, "match_id": "a "}]
