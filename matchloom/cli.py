@@ -6,7 +6,7 @@ import logging
 import os
 from collections.abc import Sequence
 from datetime import UTC, datetime
-from typing import Any
+from typing import Any, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,12 +55,14 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a job."""
-    _deliver(catalog.all_jobs()[args.job](spark, args.store, **_values(args.set)), args)
+    job = catalog.all_jobs()[args.job]
+    types = get_type_hints(job)
+    _deliver(job(spark, args.store, **{name: _value(text, types.get(name)) for name, text in args.set}), args)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run Spark SQL over the store's tables."""
-    _deliver(run_sql(Store(spark, args.store), args.text, _values(args.set)), args)
+    _deliver(run_sql(Store(spark, args.store), args.text, {name: _value(text) for name, text in args.set}), args)
 
 
 def _start(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -133,16 +135,16 @@ def _assignment(text: str) -> tuple[str, str]:
     return name, value
 
 
-def _values(assignments: Sequence[tuple[str, str]]) -> dict[str, Any]:
-    """Each value as JSON if it is that, else as text."""
-
-    def parsed(value: str) -> Any:
-        try:
-            return json.loads(value)
-        except json.JSONDecodeError:
-            return value
-
-    return {name: parsed(value) for name, value in assignments}
+def _value(text: str, expected: Any = None) -> Any:
+    """A setting as the ``expected`` text or time. Anything else is read as JSON if it is that, else as text."""
+    if expected is datetime:
+        return datetime.fromisoformat(text)
+    if expected in (str, str | None):
+        return text
+    try:
+        return json.loads(text)
+    except json.JSONDecodeError:
+        return text
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -18,8 +18,10 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
-        # The tests run many small queries, for which the optimizing compiler costs more than it saves.
+        # The tests run many small queries, which gain nothing from an optimizing compiler or large pages.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:+UseSerialGC -XX:ReservedCodeCacheSize=512m",
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.ui.explainMode": "simple",
         # A zone with daylight saving time shows up any job that depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
     }

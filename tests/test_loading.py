@@ -78,6 +78,19 @@ def test_values_convert_strictly(store_of, type_):
     assert dict(zip(cases, found, strict=True)) == cases
 
 
+def test_the_first_reason_and_the_first_column_are_reported(store_of):
+    cases = {
+        '{"match_id": "a"} trailing': ("malformed", None),
+        '{"zeta": 1, "Match_id": "a", "map_id": "x"}': ("unknown_column", "Match_id"),
+        '{"queue_id": true, "map_id": "x"}': ("bad_type", "map_id"),
+        '{"match_id": null}': ("missing_required", "match_id"),
+        '{"match_id": "a", "match_id": "a", "id": []}': (None, None),
+    }
+    store = store_of(source_rows=[source_row("match_info", text) for text in cases])
+    judged = rows_of(typed_rows(store.read(SOURCE_ROWS), MATCH_INFO, NOON), "row_json", "reason", "column_name")
+    assert {text: tuple(verdict) for text, *verdict in judged} == cases
+
+
 def test_stored_rows_win_and_then_the_first_valid_one(store_of):
     offered = [("a", 2000), ("b", "bad"), ("b", 1200), ("b", 1300)]
     source = [source_row("match_info", {"match_id": key, "game_duration": value}) for key, value in offered]
