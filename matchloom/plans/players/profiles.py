@@ -65,7 +65,7 @@ def summoner_profiles(spark: SparkSession, data_dir: str, target: str | None = N
     rebuilt = store.stage(SUMMONERS, profiles, replace=True)
     others = store.read_or_empty(SUMMONERS).join(store.staged(rebuilt), "puuid", "left_anti")
     store.commit(rebuilt, store.stage(SUMMONERS, others))
-    return store.staged(rebuilt).select(profiles.columns)
+    return store.staged(rebuilt).select(*(F.col(name).cast(type_) for name, type_ in profiles.dtypes))
 
 
 def rank_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -97,14 +97,21 @@ def duck_frame(folder: str, statement: str) -> pd.DataFrame:
 
 
 def assert_same(found: pa.Table, expected: pa.Table) -> None:
-    """Equal columns and rows, in any order; floats may differ by the noise of summing in another order."""
-    assert found.column_names == expected.column_names
+    """Equal columns, types and rows, in any order; floats may differ by the noise of summing in another order."""
+    assert _columns(found) == _columns(expected)
     assert found.num_rows == expected.num_rows
     ours, theirs = (_in_order(zip(*(column.to_pylist() for column in table.columns))) for table in (found, expected))
     for row, wanted in zip(ours, theirs):
         assert all(map(_same_value, row, wanted)), f"{row} != {wanted}"
 
 
+def _columns(table: pa.Table) -> list[tuple]:
+    """Names and types, without the engines' differing labels for the elements of a list."""
+    return [
+        (field.name, [field.type.value_type] if pa.types.is_list(field.type) else field.type) for field in table.schema
+    ]
+
+
 def _same_value(found, expected) -> bool:
     if isinstance(found, float) and expected is not None:
         return math.isclose(found, expected, rel_tol=1e-9, abs_tol=1e-12)
