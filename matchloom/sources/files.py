@@ -55,12 +55,16 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_new_text(spark: SparkSession, path: str, text: str) -> None:
+    write_new(spark, path, text.encode())
+
+
+def write_new(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a file that readers see whole or not at all. An existing file is never replaced."""
     system, location = _locate(spark, path)
     _, draft = _locate(spark, f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
     stream = system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):

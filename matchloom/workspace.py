@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import io
 import itertools
 import tempfile
+import threading
+import zipfile
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
+from pathlib import Path
 from typing import TypeVar
 
 import pyarrow as pa
@@ -26,6 +30,9 @@ MAX_CONCURRENT_JOBS = 8
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_shipping = threading.Lock()
+_shipped_to: set[str] = set()
+
 
 @cache
 def _local_root() -> str:
@@ -73,6 +80,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     return Scratch(rows.sparkSession).table(rows)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Free the executors' disks of the shuffles behind tables that have been written.
+
+    Spark removes a shuffle's files only once the garbage collector has noticed that nothing refers to it.
+    """
+    spark._jvm.System.gc()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let the Python workers of this application import the library, even where it is not installed."""
+    with _shipping:
+        if spark.sparkContext.applicationId in _shipped_to:
+            return
+        package, archive = Path(__file__).parent, io.BytesIO()
+        with zipfile.ZipFile(archive, "w") as bundle:
+            for module in package.rglob("*.py"):
+                bundle.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        path = files.qualified(spark, f"{scratch_folder(spark, 'library').path}/{package.name}.zip")
+        if bundle.namelist():
+            files.write_new(spark, path, archive.getvalue())
+            spark.sparkContext.addPyFile(path)
+        _shipped_to.add(spark.sparkContext.applicationId)
+
+
 def task_count(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
