@@ -83,8 +83,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 def release_shuffles(spark: SparkSession) -> None:
     """Free the executors' disks of the shuffles behind tables that have been written.
 
-    Spark removes a shuffle's files only once the garbage collector has noticed that nothing refers to it.
+    Spark removes a shuffle's files only once the garbage collector has noticed that nothing refers to it. The
+    last query is still referred to by Spark's listeners, so an empty one takes its place first.
     """
+    spark.range(0).collect()
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
     spark._jvm.System.gc()
 
 
