@@ -1,5 +1,8 @@
 """Token ids for whole batches of texts, encoding each distinct word only once."""
 
+import itertools
+import re
+import struct
 from functools import lru_cache
 
 import numpy as np
@@ -15,6 +18,15 @@ ID_TYPE = np.dtype("<u4")
 MAX_CACHED_WORDS = 600_000
 MAX_CACHED_WORD_BYTES = 48
 
+# The marks that are encoded apart from the word before them.
+MARKS = ",.:;!?"
+
+# Latin, Greek and Cyrillic letters after at most one space, which a byte-level tokenizer never splits.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]+")
+
+# Byte-level vocabularies spell the bytes that are not printable as the characters from U+0100 on.
+_BYTE_SPELLING = dict(zip([*range(0x21), *range(0x7F, 0xA1), 0xAD], itertools.count(0x100)))
+
 
 class WordEncoder:
     """Gives the same ids as ``Tokenizer.encode(text, add_special_tokens=False)``.
@@ -27,6 +39,7 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
         self._by_word = _keeps_words_apart(self._tokenizer)
         self._known: dict[bytes, bytes] = {}
 
@@ -36,7 +49,7 @@ class WordEncoder:
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[offsets] = True
         if self._by_word:
-            is_cut[_word_ends(data)] = True
+            is_cut[_word_ends(data)] = is_cut[_marks_after_letters(data)] = True
         cuts = np.flatnonzero(is_cut)
         words = byte_slices(data, cuts).dictionary_encode()
         known = self._known.get
@@ -45,11 +58,17 @@ class WordEncoder:
         return ids.view(ID_TYPE), ends[np.searchsorted(cuts, offsets)] // ID_TYPE.itemsize
 
     def _learn(self, word: bytes) -> bytes:
-        encoding = self._tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
+        text = word.decode(errors="replace")
+        if self._by_word and _PLAIN_WORD.fullmatch(text):
+            found = [token.id for token in self._model.tokenize(word.decode("latin-1").translate(_BYTE_SPELLING))]
+        else:
+            found = self._tokenizer.encode(text, add_special_tokens=False).ids
+        ids = struct.pack(f"<{len(found)}I", *found)
         if len(word) <= MAX_CACHED_WORD_BYTES:
             if len(self._known) >= MAX_CACHED_WORDS:
-                self._known.clear()
+                # The words that were met first tend to be the common ones.
+                for _ in range(MAX_CACHED_WORDS // 4):
+                    self._known.popitem()
             self._known[word] = ids
         return ids
 
@@ -68,7 +87,7 @@ def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
         and isinstance(splitter, ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(token.rstrip or token.content.split() != [token.content] for token in added)
+        and all(not token.rstrip and re.fullmatch(rf"<[^\s{MARKS}]+>", token.content) for token in added)
     )
 
 
@@ -81,3 +100,9 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
     blanks = blanks[blanks >= 3]
     third = data[blanks - 3]
     return blanks[(data[blanks - 1] > 0x20) & (data[blanks - 2] != 0xC2) & ((third < 0xE1) | (third > 0xE3))]
+
+
+def _marks_after_letters(data: np.ndarray) -> np.ndarray:
+    marks = np.flatnonzero(np.logical_or.reduce([data[1:] == mark for mark in MARKS.encode()])) + 1
+    before = data[marks - 1] | 0x20
+    return marks[(before >= ord("a")) & (before <= ord("z"))]
