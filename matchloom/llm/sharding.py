@@ -43,7 +43,7 @@ def assign_shards(rows: DataFrame, key: str, weights: Mapping[int, float], seed:
     Rows with equal keys, null included, share a shard but get slots of their own, spread over it by their content.
     Columns already named ``shard`` or ``slot`` are replaced. No rows give no rows.
     """
-    row = F.col("row")
+    rows, row = rows.drop("shard", "slot"), F.col("row")
     hashable = [row[name] for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
     drawn = rows.select(F.struct("*").alias("row")).withColumns(
         {"shard": shard_of(row[key], weights, seed), "draw": F.xxhash64(F.lit(seed), *hashable)}
@@ -57,8 +57,7 @@ def assign_shards(rows: DataFrame, key: str, weights: Mapping[int, float], seed:
     )
     place = F.row_number().over(Window.partitionBy("shard", "stripe").orderBy("draw")) - 1
     placed = striped.withColumn("place", place).join(splittable(starts), ["shard", "stripe"])
-    others = [row[name].alias(name) for name in rows.columns if name.lower() not in ("shard", "slot")]
-    return placed.select(*others, "shard", (F.col("first_slot") + F.col("place")).alias("slot"))
+    return placed.select("row.*", "shard", (F.col("first_slot") + F.col("place")).alias("slot"))
 
 
 def moved_rows(
