@@ -14,14 +14,7 @@ from matchloom.llm.batches import chunks, flat_bytes, offsets_of, owners_of, ran
 from matchloom.llm.suffix_anchors import lead_length
 
 RUNS = pa.schema(
-    {
-        "text_id": pa.int64(),
-        "start": pa.int32(),
-        "windows": pa.int32(),
-        "offset": pa.int32(),
-        "context": pa.binary(),
-        "edge_lead": pa.binary(),
-    }
+    {"text_id": pa.int64(), "start": pa.int32(), "windows": pa.int32(), "offset": pa.int32(), "context": pa.binary()}
 )
 
 
@@ -67,11 +60,11 @@ def cut_runs(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
                 context = text[start : start + windows + length - 1]
                 first = firsts.setdefault(context, start)
                 if first == start:
-                    rows.append((text_id, start, windows, offset, context, None))
+                    rows.append((text_id, start, windows, offset, context))
                 else:
                     repeated[first : first + windows] = repeated[start : start + windows] = True
             edges = np.flatnonzero(np.diff(repeated, prepend=False, append=False)).reshape(-1, 2)
-            rows += [(text_id, start, end - start, None, None, None) for start, end in edges.tolist()]
+            rows += [(text_id, start, end - start, None, None) for start, end in edges.tolist()]
         yield _batch(rows)
 
 
@@ -124,7 +117,7 @@ class _Bucket:
                 unsettled[firsts] = True
             yield self._finer_runs(np.flatnonzero(unsettled & at_edge), shift, finer_stride)
         columns = (self._text_ids, self._positions - farthest, farthest - nearest + 1)
-        yield _batch([(*found, None, None, None) for found in np.stack(columns, axis=1)[farthest >= 0].tolist()])
+        yield _batch([(*found, None, None) for found in np.stack(columns, axis=1)[farthest >= 0].tolist()])
 
     def _equal_windows(self, reach: int) -> tuple[np.ndarray, np.ndarray]:
         """Of the runs with a window at ``reach``: one for each distinct window, and all whose window recurs."""
@@ -141,9 +134,8 @@ class _Bucket:
             anchor = self._anchors[run]
             nearest, farthest = max(self._nearest[run], shift), min(self._farthest[run], shift + finer_stride - 1)
             context = self._data[anchor - farthest : anchor - nearest + self._length].tobytes()
-            lead = self._data[anchor : anchor + lead_length(self._length, self._stride)].tobytes()
             start = self._positions[run] - farthest
-            rows.append((self._text_ids[run], start, farthest - nearest + 1, farthest - shift, context, lead))
+            rows.append((self._text_ids[run], start, farthest - nearest + 1, farthest - shift, context))
         return _batch(rows)
 
 

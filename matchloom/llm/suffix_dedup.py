@@ -2,8 +2,9 @@
 
 Only anchored suffixes whose leading bytes recur are sorted, which loses no repeat (see ``suffix_anchors``). Sampled
 splitters deal them into buckets by those bytes, and each bucket is sorted by multikey quicksort. Splitters also cut
-through equal leads, so a passage that a third of the corpus shares fills many buckets. The leads at the buckets'
-edges are then compared. What crosses a boundary is sorted again with a longer lead, which is the whole window at last.
+through equal leads, so a passage that a third of the corpus shares fills many buckets. The suffixes at the buckets'
+edges are then compared on a longer lead. Those that still agree across a boundary are sorted again, until the lead is
+the whole window. Within a bucket bytes are compared; leads across buckets, and whole texts, by their SHA-256.
 """
 
 import math
@@ -11,7 +12,7 @@ from collections.abc import Iterable, Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -94,24 +95,25 @@ def _runs_with_recurring_leads(sketches: DataFrame) -> DataFrame:
 
 def _sort_and_compare(runs: DataFrame, length: int, stride: int, bucket_rows: int, scratch: Scratch) -> DataFrame:
     """``text_id``, ``start`` and number of ``windows`` of all stretches whose bytes are repeated."""
-    spark = runs.sparkSession
+
+    def lead(stride: int) -> Column:
+        return F.substring("context", F.col("offset") + 1, lead_length(length, stride))
+
+    tasks = task_count(runs.sparkSession)
     findings, unsettled = [runs.where("offset IS NULL")], runs.where("offset IS NOT NULL")
-    while stride and (count := unsettled.count()):
-        buckets = max(math.ceil(count / bucket_rows), min(task_count(spark), math.ceil(50 * count / bucket_rows)))
-        lead = F.substring("context", F.col("offset") + 1, lead_length(length, stride))
-        sort = partial(sort_bucket, length, stride, max(1, stride // REFINEMENT))
+    while stride > 1 and (count := unsettled.count()):
+        buckets = max(math.ceil(count / bucket_rows), min(tasks, math.ceil(50 * count / bucket_rows)))
+        finer_stride = max(1, stride // REFINEMENT)
         outcome = scratch.table(
-            unsettled.drop("edge_lead", "bucket")
-            .repartitionByRange(buckets, lead, "text_id", "start")
-            .mapInArrow(sort, from_arrow_schema(RUNS))
-            .withColumn("bucket", F.spark_partition_id())
+            unsettled.repartitionByRange(buckets, lead(stride), "text_id", "start")
+            .mapInArrow(partial(sort_bucket, length, stride, finer_stride), from_arrow_schema(RUNS))
+            .withColumns({"bucket": F.spark_partition_id(), "lead": F.unhex(F.sha2(lead(finer_stride), 256))})
         )
         findings.append(outcome.where("offset IS NULL"))
-        # A bucket has two edges, which bounds the leads that are broadcast.
         edges = outcome.where("offset IS NOT NULL")
-        crossing = edges.groupBy("edge_lead").agg(F.expr("min(bucket) < max(bucket) AS crosses")).where("crosses")
-        unsettled = edges.join(F.broadcast(crossing), "edge_lead", "left_semi")
-        stride = 0 if stride == 1 else max(1, stride // REFINEMENT)
+        crossing = edges.groupBy("lead").agg(F.expr("min(bucket) < max(bucket) AS crosses")).where("crosses")
+        unsettled = scratch.table(edges.join(splittable(crossing), "lead", "left_semi").select(RUNS.names))
+        stride = finer_stride
     # With a stride of one the lead is the whole window, so whatever still crosses a boundary is repeated.
     return union_all(found.select("text_id", "start", "windows") for found in [*findings, unsettled])
 
