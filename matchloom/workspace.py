@@ -9,11 +9,13 @@ import threading
 import zipfile
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from functools import cache
 from pathlib import Path
 from typing import TypeVar
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -87,7 +89,9 @@ def release_shuffles(spark: SparkSession) -> None:
     last query is still referred to by Spark's listeners, so an empty one takes its place first.
     """
     spark.range(0).collect()
-    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    # Busy listeners only put the cleaning off until the next collection.
+    with suppress(Py4JJavaError):
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
     spark._jvm.System.gc()
 
 
@@ -100,7 +104,7 @@ def ship_library(spark: SparkSession) -> None:
         with zipfile.ZipFile(archive, "w") as bundle:
             for module in package.rglob("*.py"):
                 bundle.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        path = files.qualified(spark, f"{scratch_folder(spark, 'library').path}/{package.name}.zip")
+        path = files.qualified(spark, f"{scratch_folder(spark, package.name).path}.zip")
         if bundle.namelist():
             files.write_new(spark, path, archive.getvalue())
             spark.sparkContext.addPyFile(path)
