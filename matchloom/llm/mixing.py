@@ -23,12 +23,16 @@ from matchloom.workspace import Scratch, materialize, report_frame, ship_library
 MAX_SOURCES = 100_000
 
 MAX_NEWTON_STEPS = 200
+MAX_STEP_LENGTH = 2.0
 TOLERANCE = 1e-7
 
-# The traits are held by a penalty, so that the targets can be met even where the traits cannot. About this share
-# of their drift remains.
+# The traits are held by a penalty on the tilt, so that the targets can be met even where the traits cannot. About
+# this share of their drift remains.
 TRAIT_SLACK = 0.01
 
+# Beyond this tilt per standard deviation the penalty rises steeply, so a hopeless trait cannot drive rates to extremes.
+FREE_TILT = 1.0
+
 # A rate at its limit has no curvature. This much of it keeps Newton's system solvable.
 CAPPED_CURVATURE = 1e-3
 
@@ -183,7 +187,7 @@ class _Dual:
         for _ in range(MAX_NEWTON_STEPS):
             if np.all(np.abs(here.gradient) <= TOLERANCE * scales):
                 return terms
-            trial = terms + damping * here.step
+            trial = terms + damping * here.step / max(1.0, np.abs(here.step).max() / MAX_STEP_LENGTH)
             there = self._slope(trial)
             if there.value <= here.value + 1e-12 * self._words:
                 terms, here, damping = trial, there, min(1.0, 4 * damping)
@@ -208,15 +212,15 @@ class _Dual:
         """The Hessian is diagonal in the sources, so they are eliminated and only the traits need a dense solve."""
         count = len(self._sources)
         potential, first, second = self._sums(terms)
-        tilts, penalty = terms[count:], TRAIT_SLACK * self._words
+        penalty, pull, stiffness = self._words * _tilt_penalty(terms[count:])
         by_source = np.where(self._free, first[:, 0] - self._targets, 0.0)
-        by_trait = first[:, 1:].sum(axis=0) + penalty * tilts
+        by_trait = first[:, 1:].sum(axis=0) + pull
         inverse = np.where(self._free, 1 / np.maximum(second[:, 0, 0], 1e-9), 0.0)
         coupling = second[:, 0, 1:]
-        reduced = second[:, 1:, 1:].sum(axis=0) + penalty * np.eye(len(tilts)) - (coupling.T * inverse) @ coupling
+        reduced = second[:, 1:, 1:].sum(axis=0) + np.diag(stiffness) - coupling.T * inverse @ coupling
         trait_step = np.linalg.solve(reduced, coupling.T @ (inverse * by_source) - by_trait)
         source_step = -inverse * (by_source + coupling @ trait_step)
-        value = potential - terms[:count] @ self._targets + penalty * (tilts @ tilts) / 2
+        value = potential - terms[:count] @ self._targets + penalty.sum()
         return _Slope(value, np.concatenate([by_source, by_trait]), np.concatenate([source_step, trait_step]))
 
     def _sums(self, terms: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
@@ -241,6 +245,13 @@ class _Dual:
         return table[:, 0].sum(), table[:, 1 : 1 + width], table[:, 1 + width :].reshape(-1, width, width)
 
 
+def _tilt_penalty(tilts: np.ndarray) -> np.ndarray:
+    """The penalty on each tilt, and its first and second derivative."""
+    excess = np.maximum(np.abs(tilts) - FREE_TILT, 0)
+    gentle = TRAIT_SLACK * np.array([tilts**2 / 2, tilts, np.ones_like(tilts)])
+    return gentle + np.array([excess**3, 3 * excess**2 * np.sign(tilts), 6 * excess])
+
+
 def _queued(rated: DataFrame) -> DataFrame:
     """Add ``priority`` and ``stripe``: the place in the queue for one more copy, null for a whole-numbered rate.
 
