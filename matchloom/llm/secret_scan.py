@@ -41,6 +41,9 @@ _MIXED = re.compile(r"(?=.*[0-9]).*[A-Za-z]|(?>.*?[a-z][A-Z]){3}")
 # p-values are counted in this many bins. A token in the lowest has failed the battery and is never reported.
 P_BINS = 200
 
+# Hardly any structured token reaches this bin.
+CLEAR_BIN = 40
+
 _CANDIDATE = pa.struct({"span": SPAN, "token_hash": pa.int64(), "stratum": pa.string(), "p_bin": pa.int32()})
 _SCANNED = pa.schema({"doc_id": pa.int64(), "matches": pa.list_(SPAN), "candidates": pa.list_(_CANDIDATE)})
 
@@ -72,18 +75,20 @@ def scan_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
 def lowest_accepted_bins(candidates: DataFrame, false_discovery_rate: float) -> DataFrame:
     """Per ``stratum``, the lowest ``p_bin`` from which the estimated share of structured tokens is within the rate.
 
-    Random tokens spread evenly over the bins, while structured ones crowd the low bins. So the upper half tells how
-    many random tokens each bin holds (Storey 2002), and any excess over that, and over sampling noise, is false.
-    A token counts once, however often it was copied.
+    Random tokens spread evenly over the bins, while structured ones crowd the low bins. So the clear bins tell how
+    many random tokens each bin holds (Storey 2002), and any excess over that is false. A stratum whose whole excess
+    is within sampling noise has no structured tokens to guard against. A token counts once, however often copied.
     """
     stratum = Window.partitionBy("stratum")
-    upper_half = F.sum(F.when(F.col("p_bin") >= P_BINS // 2, F.col("count")).otherwise(0)).over(stratum)
-    random_per_bin = (upper_half + 1 + 2 * F.sqrt(upper_half)) / (P_BINS // 2)
+    clear = F.sum(F.when(F.col("p_bin") >= CLEAR_BIN, F.col("count")).otherwise(0)).over(stratum)
+    random_per_bin, noise_per_bin = (count / (P_BINS - CLEAR_BIN) for count in (clear + 1, 2 * F.sqrt(clear)))
+    crowded = F.sum("count").over(stratum) > (random_per_bin + noise_per_bin) * P_BINS
     reported = F.sum("count").over(stratum.orderBy(F.desc("p_bin")))
+    false_share = F.when(crowded, 1 - random_per_bin * (P_BINS - F.col("p_bin")) / reported).otherwise(0.0)
     return (
         candidates.groupBy("stratum", "p_bin")
         .agg(F.count_distinct("token_hash").alias("count"))
-        .withColumn("false_share", 1 - random_per_bin * (P_BINS - F.col("p_bin")) / reported)
+        .withColumn("false_share", false_share)
         .where((F.col("p_bin") > 0) & (F.col("false_share") <= false_discovery_rate))
         .groupBy("stratum")
         .agg(F.min("p_bin").alias("p_bin"))
