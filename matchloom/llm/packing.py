@@ -82,7 +82,7 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Put the items, longest first, each into the fullest bin with room: their bins and offsets, and the bins' fills."""
+    """Put each item, longest first, into the fullest bin with room: their bins and offsets, and the bins' fills."""
     bins, offsets = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64)
     fills: list[int] = []
     rooms: list[tuple[int, int]] = []
@@ -143,7 +143,7 @@ def _pools(batches: Iterable[pa.RecordBatch], tokens: int) -> Iterator[pa.Table]
 
 
 def _merge_tree(items: DataFrame, packing: Packing) -> DataFrame:
-    """For each underfull bin ``item`` of a given ``length``: the ``bin`` in which it ends up, and its ``shift`` there."""
+    """For each underfull bin ``item`` of a given ``length``: the ``bin`` where it ends up, and its ``shift`` there."""
     with Scratch(items.sparkSession) as scratch:
         items = scratch.table(items)
         branches = max(1, math.ceil(items.count() / (packing.fan_in * packing.rising_bins)))

@@ -6,7 +6,6 @@ The model is fitted once on a bounded sample. Scanning is then one pass over the
 import itertools
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa

@@ -93,7 +93,8 @@ def iban_remainder(account: str) -> int:
 def propose(text: str, known: list[Span]) -> list[Span]:
     """The matches of the loose formats, without those that the ``known`` spans cover anyway."""
     kinds = _possible_kinds(text)
-    found = {Span(*match.span(), kind) for kind, form in LOOSE_PATTERNS if kind in kinds for match in form.finditer(text)}
+    patterns = [(kind, pattern) for kind, pattern in LOOSE_PATTERNS if kind in kinds]
+    found = {Span(*match.span(), kind) for kind, pattern in patterns for match in pattern.finditer(text)}
     covered = Coverage(len(text), known)
     return sorted(span for span in found if not covered.contains(span))
 
@@ -101,7 +102,8 @@ def propose(text: str, known: list[Span]) -> list[Span]:
 def features(text: str, span: Span) -> list[float]:
     """Numbers that describe the format of a candidate and the words and signs around it."""
     start, end, kind = span
-    value, before, after = text[start:end], text[max(0, start - CONTEXT_LENGTH) : start], text[end : end + CONTEXT_LENGTH]
+    value = text[start:end]
+    before, after = text[max(0, start - CONTEXT_LENGTH) : start], text[end : end + CONTEXT_LENGTH]
     groups = _DIGIT_RUN.findall(value) or [""]
     digits = "".join(groups)
     earlier, later = _LETTER_RUN.findall(before.lower())[::-1], _LETTER_RUN.findall(after.lower())

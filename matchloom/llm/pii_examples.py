@@ -20,7 +20,13 @@ from matchloom.workspace import ship_library
 PERSONAL_FORMATS = {
     "email": ("* [at] * [dot] com", "*.*(at)*.org", "* at * dot net", "*## @ *.com", "* {at} * {dot} * {dot} edu"),
     "ip": ("2001:db8:^^^^:^^^^:^^^^:^^^:^^^^:^^^^", "2001:db8::^^^^:^^^^", "2a0#:^^^^:^^^::^^"),
-    "card": ("4### #### #### ####", "5###-####-####-####", "%###############", "37## ###### #####", "4###.####.####.####"),
+    "card": (
+        "4### #### #### ####",
+        "5###-####-####-####",
+        "%###############",
+        "37## ###### #####",
+        "4###.####.####.####",
+    ),
     "phone": ("(%##) ###-####", "%##-###-####", "%##.###.####", "0# ## ## ## ##", "0### #######", "0##/#######"),
     "ssn": ("###-##-####", "### ## ####"),
     "iban": ("DE00 #### #### #### #### ##", "GB00ABCD##############", "ES00 #### #### #### #### ####"),
@@ -33,12 +39,14 @@ AMBIGUOUS_FORMATS = {
     "birthdate": ("19##-0%-1#", "2#.0%.19##", "0%/1#/200#"),
 }
 
-HARMLESS_FORMATS = (
-    *("978-#-###-#####-#", "1############", "%############", "%######", "%#######", "%#################", "%####-####"),
-    *("19##-20##", "20##-0%-1#", "20##-0%-1# 1#:3#:2#", "1#:4#:0#", "%.#.##", "%.##.####.###", "%#.######", "%.##########"),
-    *("% ### ###", "%.###.###", "$%######", "%# %# %# %# %# %# %# %#", "19## 19## 20## 20##", "0000 0000 0000 0000 0"),
-    *("AB##############", "*-#######", "%##.%###.##.###", "(19##) %##-%##", "* @ %.##", "^^:^^:^^:^^:^^:^^"),
-)
+HARMLESS_FORMATS = {
+    "reference": ("978-#-###-#####-#", "%######", "%#######", "%####-####", "AB##############", "*-#######"),
+    "long_number": ("1############", "%############", "%#################", "%#.######", "%.##########"),
+    "time": ("19##-20##", "20##-0%-1#", "20##-0%-1# 1#:3#:2#", "1#:4#:0#"),
+    "technical": ("%.#.##", "%.##.####.###", "%##.%###.##.###", "^^:^^:^^:^^:^^:^^"),
+    "amount": ("% ### ###", "%.###.###", "$%######", "* @ %.##"),
+    "table_row": ("%# %# %# %# %# %# %# %#", "19## 19## 20## 20##", "0000 0000 0000 0000 0"),
+}
 
 FILLER_WORDS = ("a", "and", "at", "for", "in", "is", "it", "me", "my", "number", "of", "on", "our", "the", "to", "us")
 
@@ -58,7 +66,7 @@ def _examples(seed: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Recor
 
 
 def _example(chance: random.Random) -> dict:
-    formats = chance.choices([PERSONAL_FORMATS, AMBIGUOUS_FORMATS, {None: HARMLESS_FORMATS}], [4, 2, 4])[0]
+    formats = chance.choices([PERSONAL_FORMATS, AMBIGUOUS_FORMATS, HARMLESS_FORMATS], [4, 2, 4])[0]
     kind = chance.choice(list(formats))
     value = _with_check_digits(kind, _filled(chance.choice(formats[kind]), chance), chance)
     announced = chance.random() < 0.6
@@ -68,7 +76,7 @@ def _example(chance: random.Random) -> dict:
     lead = [chance.choice([cue, cue.title(), f"{cue}:"]), *chance.choices(FILLER_WORDS, k=chance.randrange(3))]
     before = "".join(f"{word} " for word in _words(chance) + (lead if announced else []))
     after = chance.choice(["", "", ".", ","]) + "".join(f" {word}" for word in _words(chance))
-    spans = [Span(len(before), len(before) + len(value), kind)] if kind else []
+    spans = [Span(len(before), len(before) + len(value), kind)] if kind in CUES else []
     return {"text": before + value + after, "spans": spans}
 
 

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from matchloom.llm.batches import chunks, flat_bytes, offsets_of, owners_of, ranges
+from matchloom.llm.batches import chunks, flat_bytes, owners_of, ranges
 from matchloom.llm.suffix_anchors import lead_length
 
 RUNS = pa.schema(

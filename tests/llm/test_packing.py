@@ -75,8 +75,9 @@ def test_all_tokens_are_packed_once(spark, tokenizer, rows):
 
 def test_only_a_document_beyond_the_capacity_is_cut(spark):
     docs = documents(spark, [(size, " a" * (size - 1)) for size in (7, 8, 9, 16)])
-    pieces = pack_documents(docs, standard_tokenizer(), Packing(capacity=8)).select("doc_id", "piece", "start", "length")
-    assert sorted(pieces.collect()) == [(7, 0, 0, 7), (8, 0, 0, 8), (9, 0, 0, 1), (9, 1, 1, 8), (16, 0, 0, 8), (16, 1, 8, 8)]
+    pieces = pack_documents(docs, standard_tokenizer(), Packing(capacity=8))
+    found = sorted(pieces.select("doc_id", "piece", "start", "length").collect())
+    assert found == [(7, 0, 0, 7), (8, 0, 0, 8), (9, 0, 0, 1), (9, 1, 1, 8), (16, 0, 0, 8), (16, 1, 8, 8)]
 
 
 def test_underfull_bins_of_many_tasks_merge_through_several_levels(spark, tokenizer):

@@ -14,7 +14,7 @@ from matchloom.llm.pii_candidates import propose, strict_matches
 from matchloom.llm.pii_examples import made_up_examples
 from tests.llm.support import documents, records, unordered
 
-SCRAPS = ["a", "_", "@", "a@b.c", ".", ".", "-", " ", "+", "(", "1", "0", "255", "256", "1.2.3", "4111", "1111" * 3, "٣"]
+SCRAPS = [*"a_@..- +(10٣", "a@b.c", "255", "256", "1.2.3", "4111", "1111" * 3]
 
 REDACTIONS = {
     "Call me on (415) 555-0134 tomorrow.": "Call me on <phone> tomorrow.",

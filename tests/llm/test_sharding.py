@@ -35,8 +35,8 @@ def test_shards_fill_in_proportion_to_their_weights(spark):
 
 
 def test_a_new_shard_takes_only_its_share_and_only_into_itself(spark):
-    moved = Counter(row.to_shard for row in moved_rows(spark.range(34_000), "id", *map(equal_shards, (16, 17))).collect())
-    assert moved == pytest.approx({16: 2_000}, rel=0.08)
+    moved = moved_rows(spark.range(34_000), "id", equal_shards(16), equal_shards(17))
+    assert Counter(row.to_shard for row in moved.collect()) == pytest.approx({16: 2_000}, rel=0.08)
 
 
 def test_a_removed_shard_gives_up_only_its_own_rows(spark):
