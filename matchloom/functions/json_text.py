@@ -4,6 +4,8 @@ On its own, ``from_json`` forgives single quotes, text after the closing brace a
 Input that needs such forgiveness is damaged, so these helpers do not.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,19 +15,23 @@ _STRICT = {
     "columnNameOfCorruptRecord": "damaged",
 }
 
+# The names of an envelope's two members. They are random, so that no text can imitate them.
+_OPENING, _CLOSING = uuid.uuid4().hex[:12], uuid.uuid4().hex[:12]
+
 
 def with_json_object(rows: DataFrame, text: str, schema: str, name: str) -> DataFrame:
     """Add column ``name``: column ``text`` parsed as ``schema``, null unless it is one complete JSON object."""
-    # The text is parsed inside an envelope, whose last member is only reached if nothing trails the object.
+    # The text is parsed inside an envelope. Anything that trails the object breaks that, or adds to its members.
     envelope = F.from_json(
-        F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}')),
-        f"items array<{schema}>, closed boolean, damaged string",
+        F.concat(F.lit(f'{{"members":{{"{_OPENING}":['), text, F.lit(f'],"{_CLOSING}":null}}}}')),
+        f"members map<string, array<{schema}>>, damaged string",
         _STRICT,
     )
-    whole = f"{name}.closed AND {name}.damaged IS NULL AND size({name}.items) = 1"
+    items = f"{name}.members['{_OPENING}']"
+    intact = f"{name}.damaged IS NULL AND map_keys({name}.members) = array('{_OPENING}', '{_CLOSING}')"
     # Filters are not pushed through a generator, so later ones reuse this parse instead of repeating it.
     parsed = rows.withColumn(name, F.explode(F.array(envelope)))
-    return parsed.withColumn(name, F.expr(f"CASE WHEN {whole} THEN {name}.items[0] END"))
+    return parsed.withColumn(name, F.expr(f"CASE WHEN {intact} AND size({items}) = 1 THEN {items}[0] END"))
 
 
 def typed_variant_sql(variant: str, type_: str) -> str:

@@ -6,7 +6,7 @@ into an infinite float. These conversions give null for everything that is not p
 
 # Accepted spellings.
 _INTEGER = r"^ *[+-]?[0-9]+ *\z"
-_REAL = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
+_REAL = r"^ *[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)? *\z"
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _DATE = rf"^{_DAY}\z"
 _TIMESTAMP = rf"^{_DAY}[ T][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\.[0-9]{{1,6}})?\z"
@@ -14,15 +14,20 @@ _TIMESTAMP = rf"^{_DAY}[ T][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\.[0-9]{{1,6}})?\z"
 # What the JSON parser makes of values that are not strings when it is asked for text.
 _MAYBE_NO_STRING = r'^([\[{]|(true|false|-?[0-9][0-9.E-]*|"-?Infinity")\z)'
 
+# A JSON string, or a number outside of any string.
+_STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?[0-9][0-9.eE+-]*+)'
+
 
 def converted_text_sql(type_: str, text: str, name: str, document: str) -> str:
     """SQL for the canonical text of one member of a JSON object as ``type_``, null if it does not convert.
 
     ``text`` is the member's parsed text, ``name`` its name and ``document`` the object's source, all as SQL.
     Parsing loses whether a value was quoted and how a number was spelled (15.10 is not patch 15.1). In the
-    few cases where that matters, the bare literal is looked up in the source.
+    few cases where that matters, the source is parsed again with each number as "15.10|" and each string as
+    "|text". What precedes the bar is then the bare literal, and empty for a string.
     """
-    literal = rf"""regexp_extract({document}, concat('"', {name}, r'"\s*:\s*([^",}}\s]*)'), 1)"""
+    marked = f"""regexp_replace({document}, r'{_STRING_OR_NUMBER}', '"$2|$1"')"""
+    literal = f"substring_index(from_json({marked}, 'map<string, string>')['|' || {name}], '|', 1)"
     match type_:
         case "smallint" | "int" | "bigint":
             value = f"""CASE
