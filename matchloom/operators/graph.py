@@ -5,8 +5,8 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchloom.operators.keys import union_all
-from matchloom.operators.skew import splittable
+from matchloom.operators.skew import MAX_BROADCAST_ROWS, splittable
+from matchloom.sources import files
 from matchloom.workspace import Scratch, materialize
 
 
@@ -51,19 +51,33 @@ def hop_counts(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """``node`` and ``hops`` to the nearest of the ``sources``; null hops for a node that none can reach.
 
     ``memberships`` has ``node`` and ``group``, and nodes in one group are one hop apart. The search goes from
-    nodes to groups and back, so it never lists the pairs of a group, and it drops reached nodes as it goes.
+    nodes to groups and back, so it never lists the pairs of a group. A step writes only its frontier, and while
+    that is small the memberships are scanned but not shuffled. They are rewritten only once half of them are done.
     """
-    with Scratch(memberships.sparkSession) as scratch:
-        unreached = scratch.table(memberships.select("node", "group"))
-        found = unreached.join(sources, "node", "left_semi")
-        levels = []
+    spark = memberships.sparkSession
+    with Scratch(spark) as scratch:
+        listed = scratch.table(memberships.select("node", "group"))
+        degrees = scratch.table(listed.groupBy("node").agg(F.count("*").alias("degree")))
+        active = scratch.table(listed.join(degrees, "node"))
+        rows, done, levels = active.count(), 0, []
+        found, previous = degrees.join(sources, "node", "left_semi"), degrees.limit(0)
+
+        def reached() -> DataFrame:
+            return spark.read.schema(frontier.schema).parquet(*levels)
+
         for hops in itertools.count():
-            frontier = scratch.table(found.select("node").distinct())
-            if frontier.isEmpty():
-                break
-            levels.append(frontier.withColumn("hops", F.lit(hops)))
-            groups = unreached.join(frontier, "node", "left_semi").select("group")
-            unreached = scratch.table(unreached.join(frontier, "node", "left_anti"))
-            found = unreached.join(groups, "group", "left_semi")
-        levels.append(unreached.select("node", F.lit(None).cast("int").alias("hops")).distinct())
-        return materialize(union_all(levels))
+            frontier = scratch.table(found.select("node", "degree", F.lit(hops).alias("hops")).distinct())
+            levels += map(files.from_uri, frontier.inputFiles())
+            # The frontier's memberships bound both its nodes and its groups.
+            (weight,) = frontier.agg(F.sum("degree")).first()
+            if weight is None:
+                return materialize(degrees.join(reached(), "node", "left").select("node", "hops"))
+            hinted = F.broadcast if weight <= MAX_BROADCAST_ROWS else lambda side: side
+            groups = active.join(hinted(frontier), "node", "left_semi").select("group")
+            done += weight
+            if 2 * done > rows:
+                active, rows, done = scratch.table(active.join(reached(), "node", "left_anti")), rows - done, 0
+            # A neighbour that was reached before lies in this frontier or in the last.
+            neighbours = active.join(hinted(groups), "group", "left_semi")
+            found = neighbours.join(hinted(frontier), "node", "left_anti").join(previous, "node", "left_anti")
+            previous = hinted(frontier)

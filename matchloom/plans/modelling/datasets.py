@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from matchloom.functions.matches import ban_ids
 from matchloom.functions.rates import record
 from matchloom.game import BAN_SLOTS, ROLES, SLOTS, TEAMS
-from matchloom.operators.skew import broadcast_if_small
+from matchloom.operators.skew import MAX_BROADCAST_ROWS, broadcast_if_small
 from matchloom.plans import views
 from matchloom.schema import TEAM_STATS, Table, optional, required
 from matchloom.sources.store import LOCAL, Store
@@ -37,6 +37,9 @@ _CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignore
 
 _CURRENT_EXPORT = f"{LOCAL}current_export"
 
+# A rate takes twelve bytes, so this many take about 120 MB. Eighty champions and thirty patches give three million.
+_MAX_BROADCAST_RATES = 10_000_000
+
 
 def dated_drafts(store: Store) -> DataFrame:
     """The clean games of known patch, reduced to what a draft model may see, as a written table."""
@@ -140,6 +143,9 @@ def draft_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A game's past is all clean games of strictly earlier patches, because rates from its own patch would hold
     its own result. Whatever was never seen counts 0.5.
+
+    The rates of all patches share one row per fact. That table is bounded by the roster and is broadcast, so a
+    team's facts are looked up and averaged where they arise.
     """
     facts = _draft_facts(dated_drafts(Store(spark, data_dir)))
     fact = ["kind", "roles", "a", "b"]
@@ -149,13 +155,17 @@ def draft_features(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(*record())
         .select(*fact, "patch_order", (F.sum("wins").over(earlier) / F.sum("games").over(earlier)).alias("rate"))
         .where("rate IS NOT NULL")
+        .groupBy(*fact)
+        .agg(F.map_from_entries(F.collect_list(F.struct("patch_order", "rate"))).alias("rates"))
     )
+    (most_patches,) = past_rates.agg(F.max(F.size("rates"))).first()
+    lookup = broadcast_if_small(past_rates, min(MAX_BROADCAST_ROWS, _MAX_BROADCAST_RATES // (most_patches or 1)))
     means = {
-        f"{kind}_winrate": F.expr(f"avg(coalesce(rate, 0.5)) FILTER (WHERE kind = '{kind}')")
+        f"{kind}_winrate": F.expr(f"avg(coalesce(rates[patch_order], 0.5)) FILTER (WHERE kind = '{kind}')")
         for kind in ("champion", "synergy", "matchup")
     }
     return (
-        facts.join(broadcast_if_small(past_rates), [*fact, "patch_order"], "left")
+        facts.join(lookup, fact, "left")
         .groupBy("match_id", "team_id", "win")
         .agg(*(mean.alias(name) for name, mean in means.items()))
         .select("match_id", "team_id", *means, "win")

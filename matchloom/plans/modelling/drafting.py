@@ -1,5 +1,6 @@
 """Help during a draft: what to pick last, and which earlier game it resembles."""
 
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,15 +8,19 @@ from pyspark.sql import functions as F
 
 from matchloom.functions.rates import PRIOR_WINS, record
 from matchloom.game import ROLES, SLOTS
-from matchloom.operators.skew import broadcast_if_small
+from matchloom.operators.keys import union_all
+from matchloom.operators.skew import MAX_BROADCAST_ROWS, broadcast_if_small
 from matchloom.plans import views
 from matchloom.plans.modelling.datasets import HOLDOUT_FROM, dated_drafts, split_by_patch
 from matchloom.sources.store import Store
-from matchloom.workspace import materialize
+from matchloom.workspace import Scratch, materialize
 
 # Five rows per champion, each as long as the roster: about 16 MB at this count.
 _MAX_BROADCAST_RECORDS = 2_000
 
+# The sizes of the slot sets that each pass of the search for precedents tries. Few sets are very large or very small.
+_PASSES = (range(7, 11), range(6, 7), range(5, 6), range(4, 5), range(4))
+
 
 def _related_slots(slot: int) -> list[int]:
     """The four allies of a slot in role order, and then its lane opponent."""
@@ -110,36 +115,60 @@ def covering_slot_sets() -> tuple[int, ...]:
     return tuple(chosen)
 
 
-def _signatures(games: DataFrame) -> DataFrame:
-    """For each game and covering set of slots, a ``signature`` of the champions in those slots."""
+def _signatures(drafts: DataFrame, masks: Sequence[int]) -> DataFrame:
+    """For each draft and set of slots, a ``signature`` of the champions in those slots."""
     slots = range(len(SLOTS))
     signature = " ^ ".join(f"IF(mask & {1 << slot} = 0, 0, hash_{slot})" for slot in slots)
     return (
-        games.selectExpr("first_row", *(f"xxhash64({slot}, champions[{slot}]) AS hash_{slot}" for slot in slots))
-        .selectExpr("*", f"explode(array{covering_slot_sets()}) AS mask")
-        .selectExpr("first_row AS game", "mask", f"{signature} AS signature")
+        drafts.selectExpr("game", *(f"xxhash64({slot}, champions[{slot}]) AS hash_{slot}" for slot in slots))
+        .withColumn("mask", F.explode(F.expr(f"array({', '.join(map(str, masks))})")))
+        .selectExpr("game", "mask", f"{signature} AS signature")
     )
 
 
-def approx_similar_drafts(spark: SparkSession, data_dir: str, recent_from: int = HOLDOUT_FROM) -> DataFrame:
-    """For each recent clean game, a past one that shares the most slots with it, or one slot fewer than that.
+def _distinct_drafts(games: DataFrame) -> DataFrame:
+    return games.groupBy("champions").agg(F.min("first_row").alias("game"))
+
 
-    Games are never compared pair by pair. Each is filed under the signatures of ``covering_slot_sets``, and one
-    past game stands for each signature. Whatever slots a game shares with its best precedent, they hold a
-    covering set that is at most one slot smaller, so the largest set with a past game gives the guarantee. An
-    identical draft is always found. Work grows linearly, and popular drafts shrink to one row before the shuffle.
+def _precedents(seekers: DataFrame, count: int, past: DataFrame, masks: Sequence[int]) -> DataFrame:
+    """The ``count`` drafts of ``seekers``, with the past ``precedent`` that fits the largest of the ``masks``, if any.
+
+    The optimizer sizes both sides by their drafts, not their signatures, so every join is told what to do.
     """
-    past, recent = split_by_patch(dated_drafts(Store(spark, data_dir)), recent_from)
-    precedents = _signatures(past).groupBy("signature").agg(F.min("game").alias("precedent"))
+    sought, offered = _signatures(seekers, masks), _signatures(past, masks)
+    if count * len(masks) <= MAX_BROADCAST_ROWS:
+        offered = offered.join(F.broadcast(sought.select("signature")), "signature", "left_semi")
     closest = (
-        _signatures(recent)
-        # The optimizer sizes both sides by their games, not their signatures, and must not broadcast either.
-        .join(precedents.hint("merge"), "signature")
-        .groupBy(F.col("game").alias("first_row"))
+        sought.join(offered.groupBy("signature").agg(F.min("game").alias("precedent")).hint("merge"), "signature")
+        .groupBy("game")
         .agg(F.expr(f"max_by(precedent, shiftleft(bit_count(mask), {len(SLOTS)}) + mask) AS precedent"))
     )
+    return seekers.join(closest, "game", "left")
+
+
+def approx_similar_drafts(spark: SparkSession, data_dir: str, recent_from: int = HOLDOUT_FROM) -> DataFrame:
+    """For each recent clean game, a past one that shares the most slots with it, or one slot fewer than that.
+
+    Games are never compared pair by pair. Each distinct draft is filed under the signatures of
+    ``covering_slot_sets``, and one past game stands for each signature. Whatever slots a game shares with its best
+    precedent, they hold a covering set that is at most one slot smaller, so the largest set with a past game gives
+    the guarantee. Large sets are tried first, and only the drafts that are still without a precedent go on: the
+    longer the past, the sooner the search ends.
+    """
+    past, recent = split_by_patch(dated_drafts(Store(spark, data_dir)), recent_from)
+    with Scratch(spark) as scratch:
+        past_drafts, seekers = (scratch.table(_distinct_drafts(games)) for games in (past, recent))
+        found = [seekers.limit(0).withColumn("precedent", F.col("game"))]
+        for sizes in _PASSES:
+            if not (count := seekers.count()):
+                break
+            masks = [mask for mask in covering_slot_sets() if mask.bit_count() in sizes]
+            tried = scratch.table(_precedents(seekers, count, past_drafts, masks))
+            found.append(tried.where("precedent IS NOT NULL"))
+            seekers = tried.where("precedent IS NULL").drop("precedent")
+        closest = materialize(union_all(found))
     known = past.selectExpr("first_row AS precedent", "match_id AS similar_match_id", "champions AS theirs")
     shared = " + ".join(f"int(champions[{slot}] = theirs[{slot}])" for slot in range(len(SLOTS)))
-    return recent.join(closest.join(known, "precedent"), "first_row", "left").selectExpr(
+    return recent.join(closest.join(known, "precedent"), "champions", "left").selectExpr(
         "match_id", "similar_match_id", f"{shared} AS shared_slots"
     )

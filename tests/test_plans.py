@@ -67,6 +67,11 @@ def test_latest_rows_are_chosen_before_the_shuffle(plan_of):
     assert len(re.findall(r"row_number\(\), 1, Partial", plan_of("player_context"))) == 2
 
 
+def test_draft_facts_are_looked_up_without_being_shuffled(plan_of):
+    plan = plan_of("draft_features")
+    assert shuffles(plan) == 1 and "hashpartitioning(match_id" in plan and "partial_avg" in plan
+
+
 def test_colocated_tables_are_joined_without_a_shuffle_until_they_change(spark, sample_dir, plan_of, tmp_path):
     root = str(tmp_path / "it's a store")
     colocate_match_tables(spark, sample_dir, root)
