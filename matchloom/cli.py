@@ -16,11 +16,12 @@ from matchloom.plans.loading.loader import Loader
 from matchloom.plans.loading.migrate import load_database_files
 from matchloom.plans.storage.adhoc import run_sql
 from matchloom.plans.storage.lifecycle import start_store
-from matchloom.plans.storage.publish import publish
-from matchloom.schema import CORE_TABLES, SOURCE_ROWS, SUMMARY_TABLES, TABLES
+from matchloom.plans.storage.mirror import mirror_tables
+from matchloom.plans.storage.publish import publish, publish_whole
+from matchloom.schema import COLLECTOR_TABLES, CORE_TABLES, SOURCE_ROWS, SUMMARY_TABLES, TABLES
 from matchloom.session import build_session
 from matchloom.sources.jdbc import Database
-from matchloom.sources.mutations import Outcome, delete_rows, update_rows
+from matchloom.sources.mutations import Outcome, delete_rows, insert_rows, update_rows
 from matchloom.sources.snapshot import restore_snapshot
 from matchloom.sources.sqlite import SqliteFiles
 from matchloom.sources.store import Store
@@ -84,11 +85,20 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> int:
     else:
         rows = spark.read.schema(SOURCE_ROWS.ddl).parquet(args.source_rows)
         with Scratch(spark) as scratch:
-            report = Loader(store, rows, now, scratch).load_all(CORE_TABLES + SUMMARY_TABLES)
+            report = Loader(store, rows, now, scratch).load_all(COLLECTOR_TABLES)
     report.show(len(TABLES), truncate=60)
     return 0 if report.where("status = 'failed'").isEmpty() else 1
 
 
+def _insert(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Insert the rows of a SQL query, but for those that would break a constraint."""
+    store = Store(spark, args.store)
+    offered = run_sql(store, args.query).withColumn("source_id", F.monotonically_increasing_id())
+    done = insert_rows(store, TABLES[args.table], offered)
+    print(f"{done.inserted} rows inserted, {done.duplicate} duplicates, {done.rejected} rejected")
+    return 1 if done.rejected else 0
+
+
 def _update(spark: SparkSession, args: argparse.Namespace) -> int:
     """Update rows, unless that would break a constraint."""
     assignments = {column: F.expr(value) for column, value in args.set}
@@ -101,15 +111,28 @@ def _delete(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Append the new rows of core tables to a relational database."""
-    store = Store(spark, args.store)
-    credentials = {name: os.environ[variable] for name, variable in CREDENTIALS.items() if variable in os.environ}
-    database = Database(spark, args.url, credentials, args.batch_size, args.connections)
-    for table in CORE_TABLES:
-        if store.has(table) and (not args.table or table.name in args.table):
+    """Append the new rows of core tables to a relational database, and replace its summary tables."""
+    store, database = Store(spark, args.store), _database(spark, args)
+    for table in filter(store.has, CORE_TABLES + SUMMARY_TABLES):
+        if args.table and table.name not in args.table:
+            continue
+        if table in SUMMARY_TABLES:
+            publish_whole(database, table, store.read(table))
+            print(table.name, f"replaced by {database.count(table)} rows")
+        else:
             print(table.name, publish(database, table, store.read(table)))
 
 
+def _mirror(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Make tables of the store equal to those of a relational database."""
+    mirror_tables(_database(spark, args), args.table, args.store).show(len(TABLES))
+
+
+def _database(spark: SparkSession, args: argparse.Namespace) -> Database:
+    credentials = {name: os.environ[variable] for name, variable in CREDENTIALS.items() if variable in os.environ}
+    return Database(spark, args.url, credentials, args.batch_size, args.connections)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a stream over a landing folder."""
     landing = Landing(args.landing, args.files_per_batch, args.interval)
@@ -177,15 +200,20 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--sqlite", metavar="PATTERN")
     source.add_argument("--source-rows", metavar="PATH")
 
+    insert = command(_insert)
+    insert.add_argument("table", choices=TABLES, metavar="table")
+    insert.add_argument("query")
+
     for change in (command(_update, "COLUMN=SQL"), command(_delete)):
         change.add_argument("table", choices=TABLES, metavar="table")
         change.add_argument("--where", required=True, metavar="SQL")
 
-    mirror = command(_publish)
-    mirror.add_argument("url", help=f"JDBC URL; the login comes from {' and '.join(CREDENTIALS.values())}")
-    mirror.add_argument("--table", action="append", choices=[table.name for table in CORE_TABLES])
-    mirror.add_argument("--batch-size", type=int, default=Database.batch_size)
-    mirror.add_argument("--connections", type=int, default=Database.connections)
+    for handler in (_publish, _mirror):
+        copy, names = command(handler), [table.name for table in COLLECTOR_TABLES]
+        copy.add_argument("url", help=f"JDBC URL; the login comes from {' and '.join(CREDENTIALS.values())}")
+        copy.add_argument("--table", action="append", choices=names, required=handler is _mirror)
+        copy.add_argument("--batch-size", type=int, default=Database.batch_size)
+        copy.add_argument("--connections", type=int, default=Database.connections)
 
     stream = command(_stream)
     stream.add_argument("stream", choices=STREAMS)

@@ -21,9 +21,9 @@ def default_sql(field: Field, load_time: datetime) -> str:
     return f"CAST({'NULL' if field.default is None else repr(field.default)} AS {field.type})"
 
 
-def conform(rows: DataFrame, table: Table) -> DataFrame:
+def conform(rows: DataFrame, table: Table, load_time: datetime | None = None) -> DataFrame:
     """Exactly the table's columns, matched by name, with their types. Absent ones take their defaults."""
-    present, now = set(rows.columns), datetime.now(UTC)
+    present, now = set(rows.columns), load_time or datetime.now(UTC)
 
     def value(field: Field) -> str:
         return f"CAST(`{field.name}` AS {field.type})" if field.name in present else default_sql(field, now)
@@ -61,6 +61,11 @@ def next_id(stored: DataFrame) -> int:
     return (stored.agg(F.max("id")).first()[0] or 0) + 1
 
 
+def with_fresh_ids(rows: DataFrame, start: int = 1) -> DataFrame:
+    """Give computed rows, which have no order, unique ids from ``start``. They have gaps, and cost no shuffle."""
+    return rows.withColumn("id", F.monotonically_increasing_id() + start)
+
+
 def new_rows(
     rows: DataFrame, table: Table, stored: DataFrame, order: Sequence[str], scratch: Scratch
 ) -> DataFrame:

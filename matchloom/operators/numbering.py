@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchloom.workspace import Scratch
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, scratch: Scratch, start: int = 1) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: Sequence[Column | str], name: str, scratch: Scratch, start: int = 1
+) -> DataFrame:
     """Add column ``name``, which counts the rows from ``start`` in ``order``, without gaps.
 
     A range sort gives each task one stretch of the order, which the task numbers by itself. The stretches

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from matchloom.functions.rates import record, smoothed_rate
 from matchloom.game import ROLES, SLOTS, TEAMS
-from matchloom.operators.constraints import conform
+from matchloom.operators.constraints import conform, next_id, with_fresh_ids
 from matchloom.operators.keys import top_per_key
 from matchloom.plans import views
 from matchloom.plans.upkeep.names import champion_names
@@ -37,8 +37,10 @@ def _replace_computed(store: Store, table: Table, pairs: DataFrame, partner: str
             .withColumn(f"{champion}_name", F.expr(f"coalesce(name, string({champion}_id))"))
             .drop("name")
         )
-    computed = conform(named.withColumn("source", F.lit(COMPUTED)), table)
+    table = store.widened(table.in_full_precision())
     others = store.read_or_empty(table).where(~F.col("source").eqNullSafe(COMPUTED))
+    numbered = with_fresh_ids(named, next_id(others) if store.has(table) else 1)
+    computed = conform(numbered.withColumn("source", F.lit(COMPUTED)), table)
     written = store.replace(table, others.unionByName(computed))
     return written.where(F.col("source") == COMPUTED).select(pairs.columns)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from matchloom.functions.rates import record
 from matchloom.game import ROLES
-from matchloom.operators.constraints import conform
+from matchloom.operators.constraints import conform, with_fresh_ids
 from matchloom.operators.keys import latest_per_key
 from matchloom.plans import views
 from matchloom.schema import CHAMPION_PATCH_STATS, SITE_STATS
@@ -17,6 +17,8 @@ COUNTS = ["games_played", "wins", "bans"]
 RATES = ["winrate", "pickrate", "banrate"]
 SITE_COLUMNS = ["site_winrate", "site_pickrate", "site_banrate", "site_grade", "site_updated_at"]
 
+_COMPUTED_TABLE = CHAMPION_PATCH_STATS.widened(*CHAMPION_PATCH_STATS.without(*SITE_COLUMNS).in_full_precision().fields)
+
 
 def _role_counts() -> list[Column]:
     return [F.expr(f"count_if(position = '{role}') AS {role}_games") for role in ROLES]
@@ -60,6 +62,10 @@ def _with_site_figures(own: DataFrame, site: DataFrame) -> DataFrame:
     return own.join(site, KEY, "full").fillna(0, COUNTS + ROLE_COUNTS)
 
 
+def _replace(store: Store, rows: DataFrame) -> DataFrame:
+    return store.replace(_COMPUTED_TABLE, with_fresh_ids(rows))
+
+
 def _stored_site_figures(store: Store) -> DataFrame:
     figures = store.read_or_empty(CHAMPION_PATCH_STATS).select(*KEY, *SITE_COLUMNS)
     return figures.dropna("all", subset=SITE_COLUMNS)
@@ -72,7 +78,7 @@ def refresh_champion_patch_stats(spark: SparkSession, data_dir: str, target: str
     """
     store = open_target(spark, data_dir, target)
     rebuilt = _with_site_figures(champion_rates(store), _stored_site_figures(store))
-    return store.replace(CHAMPION_PATCH_STATS, rebuilt).where("games_played + bans > 0").select(KEY + COUNTS + RATES)
+    return _replace(store, rebuilt).where("games_played + bans > 0").select(KEY + COUNTS + RATES)
 
 
 def merge_site_stats(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -85,7 +91,7 @@ def merge_site_stats(spark: SparkSession, data_dir: str, target: str | None = No
     if store.has(CHAMPION_PATCH_STATS):
         own = store.read(CHAMPION_PATCH_STATS)
     else:
-        own = conform(champion_rates(store), CHAMPION_PATCH_STATS)
+        own = conform(champion_rates(store), _COMPUTED_TABLE)
     readings = (
         store.read(SITE_STATS)
         .where("kind = 'champion' AND patch IS NOT NULL")
@@ -93,7 +99,7 @@ def merge_site_stats(spark: SparkSession, data_dir: str, target: str | None = No
         .unionByName(_stored_site_figures(store), allowMissingColumns=True)
     )
     site = latest_per_key(readings, KEY, "site_updated_at").select(*KEY, *SITE_COLUMNS)
-    merged = store.replace(CHAMPION_PATCH_STATS, _with_site_figures(own.drop(*SITE_COLUMNS), site))
+    merged = _replace(store, _with_site_figures(own.drop(*SITE_COLUMNS), site))
     merged = merged.select(*KEY, "games_played", "winrate", *SITE_COLUMNS)
     return merged.where("games_played > 0").union(merged.where("games_played = 0").join(readings, KEY, "left_semi"))
 

@@ -20,10 +20,15 @@ _COUNTED_OBJECTIVES = ("dragon", "baron", "tower", "inhibitor", "herald")
 def distinct_events(events: DataFrame) -> DataFrame:
     """Rows that differ only in ``id`` as one event, under their lowest id and with their number of ``copies``.
 
-    The event table has no natural key, so every repeated load of a match adds its events again.
+    The event table has no natural key, so every repeated load of a match adds its events again. Derived
+    columns come from the first copy that has them.
     """
     content = [field.name for field in MATCH_EVENTS.data_fields]
-    return events.groupBy(*content).agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    derived = (
+        F.expr(f"min_by({name}, id) FILTER (WHERE {name} IS NOT NULL) AS {name}")
+        for name in events.drop(*MATCH_EVENTS.columns).columns
+    )
+    return events.groupBy(*content).agg(F.min("id").alias("id"), F.count("*").alias("copies"), *derived)
 
 
 def _credited(events: DataFrame) -> DataFrame:
@@ -33,8 +38,9 @@ def _credited(events: DataFrame) -> DataFrame:
 def dedupe_reloaded_events(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Repair the event table after repeated loads, and list its events with the copies that each had."""
     store = open_target(spark, data_dir, target)
-    events = materialize(distinct_events(store.read(MATCH_EVENTS)))
-    store.replace(MATCH_EVENTS, events)
+    table = store.widened(MATCH_EVENTS)
+    events = materialize(distinct_events(store.read(table)))
+    store.replace(table, events)
     return events.select("id", "match_id", "event_type", "timestamp_ms", event_minute().alias("minute"), "copies")
 
 

@@ -96,16 +96,19 @@ def _validate(store: Store, loader: Loader, tables: Sequence[Table]) -> dict[Tab
 def load_quarantine(
     spark: SparkSession, data_dir: str, target: str | None = None, load_time: datetime = CUTOVER_TIME
 ) -> DataFrame:
-    """Set aside every source row that a load would refuse, and list the quarantine with reasons and columns.
+    """Set aside every source row that a load would refuse, and list those rows with reasons and columns.
 
-    The quarantine table keeps each row's original text, so that it can be repaired and offered again.
+    The quarantine table keeps each row's original text, so that it can be repaired and offered again. It also keeps
+    the rows of earlier runs, but the list is always that of the present source.
     """
     store = open_target(spark, data_dir, target)
     with Scratch(spark) as scratch:
         loader = Loader(store, store.read(SOURCE_ROWS), load_time, scratch)
-        rejected = union_all(verdict.rejected for verdict in _validate(store, loader, CORE_TABLES).values())
-        store.append(LOAD_QUARANTINE, loader.not_yet_quarantined(rejected).hint("rebalance"))
-    return store.read(LOAD_QUARANTINE).select("row_no", "table_name", "reason", "column_name")
+        loader.sort_source(CORE_TABLES)
+        verdicts = _validate(store, loader, CORE_TABLES).values()
+        rejected = materialize(union_all(verdict.rejected for verdict in verdicts).hint("rebalance"))
+        store.append(LOAD_QUARANTINE, loader.not_yet_quarantined(rejected))
+    return rejected.select("row_no", "table_name", "reason", "column_name")
 
 
 def load_conflicts(spark: SparkSession, data_dir: str, load_time: datetime = CUTOVER_TIME) -> DataFrame:

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchloom.plans.loading.loader import Loader
 from matchloom.schema import (
+    COLLECTOR_TABLES,
     CORE_TABLES,
     MATCH_EVENTS,
     MATCH_INFO,
     PLAYER_STATS,
     SOURCE_ROWS,
-    SUMMARY_TABLES,
     SUMMONER_ELO_HISTORY,
     SUMMONERS,
     Table,
@@ -45,15 +45,14 @@ def migrate_database(
 
 
 def load_database_files(
-    source: SqliteFiles, store: Store, load_time: datetime, tables: Sequence[Table] = CORE_TABLES + SUMMARY_TABLES
+    source: SqliteFiles, store: Store, load_time: datetime, tables: Sequence[Table] = COLLECTOR_TABLES
 ) -> DataFrame:
     """Load the collectors' SQLite files into ``store``, and return the full report with times and rates.
 
-    The files are read once, into scratch storage where each table's rows can be found without a scan.
+    Derived columns are kept where the files have them.
     """
     with Scratch(store.spark) as scratch:
-        rows = scratch.table(source.scan([table.name for table in tables]), partition_by=["table_name"])
-        return Loader(store, rows, load_time, scratch).load_all(tables)
+        return Loader(store, source.scan([table.name for table in tables]), load_time, scratch).load_all(tables)
 
 
 def migrate_restart(spark: SparkSession, data_dir: str, stop_after: Table = MATCH_EVENTS) -> DataFrame:

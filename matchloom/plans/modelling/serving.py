@@ -1,6 +1,6 @@
 """Putting saved models to work, and keeping them fresh on a schedule."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,10 +9,10 @@ from matchloom.functions.matches import predicted_winner
 from matchloom.models.draft import DraftTrainer, fit_champion_odds, fit_side_prior
 from matchloom.models.metrics import measure
 from matchloom.models.registry import DRAFT_MODEL, Registry
-from matchloom.operators.keys import union_all
+from matchloom.operators.keys import union_all, without_keys
 from matchloom.plans import views
 from matchloom.plans.modelling import datasets
-from matchloom.schema import MATCH_FEED, Table, optional, required, stamped
+from matchloom.schema import ID, MATCH_FEED, Table, optional, required, stamped
 from matchloom.sources import feed
 from matchloom.sources.store import Change, Store, open_target
 from matchloom.streaming.collector import Collector
@@ -30,6 +30,9 @@ REFRESH_STAGES = Table(
     key=("cycle", "stage"),
 )
 
+# The deliveries that some cycle has dealt with, so that the next parses only those that are new.
+REFRESHED_DELIVERIES = Table("refreshed_deliveries", ID, journal=True)
+
 
 def score_table(model_name: str) -> Table:
     """The table that holds one model's latest scores, with the outcome as ``label`` where it was given."""
@@ -84,19 +87,12 @@ class ModelRefresh:
 
     def run(self, stop_after: str | None = None) -> DataFrame:
         """Make one attempt, to the end or to the stage ``stop_after``, and return the cycle's finished stages."""
-        stages: dict[str, Callable[[], tuple[int, float | None]]] = {
-            "collect": self._collect,
-            "export": self._export,
-            "train": self._train,
-            "score": self._score,
-        }
+        stages = {"collect": self._collect, "export": self._export, "train": self._train, "score": self._score}
         attempt = self._begin_attempt()
         finished = {row.stage for row in self._finished().collect()}
         for name, work in stages.items():
             if name not in finished:
-                line = (self._cycle, name, attempt, *work())
-                ddl = REFRESH_STAGES.without("finished_at").ddl
-                self._store.append(REFRESH_STAGES, report_frame(self._store.spark, [line], ddl))
+                work(attempt)
             if name == stop_after:
                 break
         return self._finished().select("stage", "attempt", "games", "auc")
@@ -110,26 +106,35 @@ class ModelRefresh:
     def _finished(self) -> DataFrame:
         return self._store.read_or_empty(REFRESH_STAGES).where(F.col("cycle") == self._cycle)
 
-    def _collect(self) -> tuple[int, None]:
-        return Collector(self._store).ingest(self._store.read(MATCH_FEED)), None
+    def _line(self, stage: str, attempt: int, games: int, auc: float | None = None) -> DataFrame:
+        line = (self._cycle, stage, attempt, games, auc)
+        return report_frame(self._store.spark, [line], REFRESH_STAGES.without("finished_at").ddl)
+
+    def _collect(self, attempt: int) -> None:
+        """Done again, this stage would find no new games. So it is recorded in the very commit that adds them."""
+        unseen = without_keys(self._store.read(MATCH_FEED), self._store.read_or_empty(REFRESHED_DELIVERIES), ["id"])
+        Collector(self._store).ingest(
+            unseen, lambda games: {REFRESH_STAGES: self._line("collect", attempt, games), REFRESHED_DELIVERIES: unseen}
+        )
 
-    def _export(self) -> tuple[int, None]:
+    def _export(self, attempt: int) -> None:
         datasets.write_export(datasets.game_vectors(self._store), self._store)
-        return datasets.read_export(self._store).count(), None
+        self._store.append(REFRESH_STAGES, self._line("export", attempt, datasets.read_export(self._store).count()))
 
-    def _train(self) -> tuple[int, None]:
+    def _train(self, attempt: int) -> None:
         registry = Registry(self._store)
         with Scratch(self._store.spark) as scratch:
             games = scratch.table(datasets.exported_drafts(self._store))
             training, holdout = datasets.split_by_patch(games, self._holdout_from)
             model = DraftTrainer(training, scratch).fit()
             registry.promote_if_better(DRAFT_MODEL, registry.save(DRAFT_MODEL, model), holdout, model.train_games)
-        return model.train_games, None
+        self._store.append(REFRESH_STAGES, self._line("train", attempt, model.train_games))
 
-    def _score(self) -> tuple[int, float | None]:
+    def _score(self, attempt: int) -> None:
         _, holdout = datasets.split_by_patch(datasets.exported_drafts(self._store), self._holdout_from)
         figures = measure(write_scores(self._store, [DRAFT_MODEL], holdout), by="model").first()
-        return (figures.games, figures.auc) if figures else (0, None)
+        games, auc = (figures.games, figures.auc) if figures else (0, None)
+        self._store.append(REFRESH_STAGES, self._line("score", attempt, games, auc))
 
 
 def scheduled_model_refresh(

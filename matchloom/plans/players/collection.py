@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from matchloom.functions.matches import tidy_code
 from matchloom.functions.times import DAY_MS, epoch_micros, utc_timestamp
 from matchloom.game import RANKED_QUEUE
-from matchloom.operators.keys import count_all, top_per_key
+from matchloom.operators.keys import count_all
+from matchloom.operators.numbering import number_rows
+from matchloom.operators.skew import splittable
 from matchloom.plans import views
 from matchloom.schema import COLLECTION_PROGRESS, COLLECTION_STATS, MATCH_INFO, PLAYER_STATS, RANK_OBSERVATIONS
 from matchloom.sources.store import Store, open_target
-from matchloom.workspace import report_frame
+from matchloom.workspace import Scratch, report_frame
 
 
 def pending_players(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,31 +37,34 @@ def collection_stats(spark: SparkSession, data_dir: str, target: str | None = No
     processed = store.read(COLLECTION_PROGRESS).select("puuid").dropna().distinct()
     counts = count_all({"matches_collected": store.read(MATCH_INFO), "players_processed": processed})
     fresh = report_frame(spark, [(key, str(count)) for key, count in counts.items()], COLLECTION_STATS.ddl)
-    refreshed = F.col("key").isin(*counts)
+    refreshed = F.col("stat_key").isin(*counts)
     written = store.replace(COLLECTION_STATS, store.read_or_empty(COLLECTION_STATS).where(~refreshed).union(fresh))
-    return written.where(refreshed).toDF("stat_key", "stat_value")
+    return written.where(refreshed)
 
 
 def choose_games_to_collect(
     spark: SparkSession,
     data_dir: str,
-    players_per_ladder: int = 50,
-    horizon_days: int = 90,
+    players_per_ladder: int | None = None,
+    horizon_days: int | None = None,
     cooldown_days: int = 7,
     half_life_days: float = 30.0,
-    games_per_request: int = 100,
+    games_per_request: int | None = None,
 ) -> DataFrame:
-    """The next fetches for the collector: whose ranked games to ask for, from when on and how many.
+    """The next fetches for the collector: every player who is due, from when on, and in which order.
 
-    *Fresh*: a player is worth the games they are expected to have played since their last fetch, at most
-    ``horizon_days`` back. That is their pace in the stored games, in which a game counts half after
-    ``half_life_days``, times the days not yet covered. Anyone fetched within ``cooldown_days`` waits.
+    *Fresh*: a player is worth the games they are expected to have played since their last fetch, or since the oldest
+    stored game. That is their pace in the stored games, in which a game counts half after ``half_life_days``, times
+    the days not yet covered. Anyone fetched within ``cooldown_days`` waits.
 
-    *Broad*: every ladder, a region and tier, gets its own best ``players_per_ladder``. ``priority`` orders
-    the whole plan: expected games, discounted by the square root of the recent games the ladder already has.
+    *Broad*: ``place`` ranks the players of each ladder, a region and tier. ``priority`` orders the whole plan:
+    expected games, discounted by the square root of the recent games that the ladder already has.
 
-    Shared puuids cannot be fetched and are left out. The present is the start of the newest stored game, so
-    the same data gives the same plan.
+    Nothing is cut unless asked for: a null ``games_since`` or ``max_games`` means all games. A collector with a
+    budget can set ``players_per_ladder``, ``horizon_days`` to look back and ``games_per_request``.
+
+    Shared puuids and players of no known region cannot be fetched and are left out. The present is the start of the
+    newest stored game, so the same data gives the same plan.
     """
     store = Store(spark, data_dir)
     ranked = (
@@ -67,11 +72,11 @@ def choose_games_to_collect(
         .where(F.col("start_ms").isNotNull() & (F.col("queue_id") == RANKED_QUEUE))
         .select("match_id", "start_ms", tidy_code("region").alias("region"), tidy_code("source_elo").alias("tier"))
     )
-    now = _present(store)
-    horizon = now - horizon_days * DAY_MS
-    age_days = F.greatest(now - F.col("start_ms"), F.lit(0)) / DAY_MS
+    first, now = _time_span(store)
+    horizon = F.lit(None if horizon_days is None else now - horizon_days * DAY_MS).cast("bigint")
+    weight = F.pow(F.lit(0.5), F.greatest(now - F.col("start_ms"), F.lit(0)) / DAY_MS / half_life_days)
     # At a steady pace, weights that halve every half-life add up to pace * half-life / ln 2.
-    pace = F.sum(F.pow(F.lit(0.5), age_days / half_life_days)) * F.log(F.lit(2.0)) / half_life_days
+    pace = F.sum(weight) * F.log(F.lit(2.0)) / half_life_days
 
     players = (
         store.read(PLAYER_STATS)
@@ -95,42 +100,39 @@ def choose_games_to_collect(
         .agg(_latest_known("tier", "recorded_at", "id").alias("seen_tier"))
     )
     fetches = store.read(COLLECTION_PROGRESS).groupBy("puuid").agg(
-        F.coalesce(F.floor(F.max(epoch_micros("processed_at")) / 1000), F.lit(horizon)).alias("fetched_ms")
+        F.coalesce(F.floor(F.max(epoch_micros("processed_at")) / 1000), F.lit(0)).alias("fetched_ms")
     )
+    uncovered_days = F.greatest(now - F.greatest("since_ms", F.lit(first)), F.lit(DAY_MS)) / DAY_MS
     due = (
         players.join(tiers, "puuid", "left")
         .join(fetches, "puuid", "left")
+        .where(F.col("fetched_ms").isNull() | (F.col("fetched_ms") <= now - cooldown_days * DAY_MS))
         .withColumn("tier", F.coalesce("seen_tier", "played_tier", F.lit("unknown")))
-        .withColumn("since_ms", F.greatest("fetched_ms", F.lit(horizon)))
-        .where(F.col("since_ms") <= now - cooldown_days * DAY_MS)
-        .withColumn("expected_games", F.round(F.col("games_per_day") * (now - F.col("since_ms")) / DAY_MS, 6))
-        .where("expected_games > 0")
-    )
-    coverage = (
-        ranked.where(F.col("start_ms") >= horizon)
-        .fillna("unknown", ["tier"])
-        .groupBy("region", "tier")
-        .agg(F.count("*").alias("ladder_games"))
+        .withColumn("since_ms", F.greatest(F.nullifzero("fetched_ms"), horizon))
+        .withColumn("expected_games", F.round(F.col("games_per_day") * uncovered_days, 6))
     )
-    return (
-        top_per_key(due, ["region", "tier"], [F.desc("expected_games"), "puuid"], players_per_ladder)
-        .join(coverage, ["region", "tier"], "left")
-        .select(
-            "puuid", "region", "tier", "place",
-            F.expr("IF(fetched_ms IS NULL, 'new', 'stale') AS reason"),
-            F.lit(RANKED_QUEUE).alias("queue_id"),
-            utc_timestamp(F.col("since_ms")).alias("games_since"),
-            F.least(F.ceil(2 * F.col("expected_games")), F.lit(games_per_request)).cast("int").alias("max_games"),
-            "expected_games",
-            F.expr("expected_games / sqrt(1 + coalesce(ladder_games, 0)) AS priority"),
-        )
+    # One ladder may hold a third of all players, so places come from a range sort rather than from a window.
+    scratch, ladder = Scratch(spark), ["region", "tier"]
+    lined_up = number_rows(scratch.table(due), [*ladder, F.desc("expected_games"), "puuid"], "line", scratch)
+    starts = lined_up.groupBy(*ladder).agg(F.min("line").alias("first_line"))
+    coverage = ranked.fillna("unknown", ["tier"]).groupBy(*ladder).agg(F.sum(weight).alias("ladder_games"))
+    plan = lined_up.join(splittable(starts.join(coverage, ladder, "left")), ladder).select(
+        "puuid", *ladder, F.expr("line - first_line + 1 AS place"),
+        F.expr("IF(fetched_ms IS NULL, 'new', 'stale') AS reason"),
+        F.lit(RANKED_QUEUE).alias("queue_id"),
+        utc_timestamp(F.col("since_ms")).alias("games_since"),
+        F.lit(games_per_request).cast("int").alias("max_games"),
+        "expected_games",
+        F.expr("round(expected_games / sqrt(1 + coalesce(ladder_games, 0)), 9) AS priority"),
     )
+    return plan if players_per_ladder is None else plan.where(F.col("place") <= players_per_ladder)
 
 
-def _present(store: Store) -> int:
-    """The start of the newest game, preferring those that are known to have begun before they were collected."""
+def _time_span(store: Store) -> tuple[int, int]:
+    """The starts of the oldest and the newest game, preferring those that began before they were collected."""
     credible = F.when(F.col("start_ms") * 1000 <= epoch_micros("collected_at"), F.col("start_ms"))
-    return views.matches(store).agg(F.coalesce(F.max(credible), F.max("start_ms"), F.lit(0))).first()[0]
+    ends = (F.coalesce(end(credible), end("start_ms"), F.lit(0)) for end in (F.min, F.max))
+    return tuple(views.matches(store).agg(*ends).first())
 
 
 def _latest_known(column: str, *order: str) -> Column:

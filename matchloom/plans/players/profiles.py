@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from matchloom.functions.rates import record
 from matchloom.functions.times import known_millis, utc_timestamp
-from matchloom.operators.constraints import new_rows
+from matchloom.operators.constraints import new_rows, next_id, with_fresh_ids
 from matchloom.operators.keys import latest_per_key, without_keys
 from matchloom.plans import views
 from matchloom.schema import (
@@ -18,6 +18,7 @@ from matchloom.schema import (
     SUMMONER_ELO_HISTORY,
     SUMMONER_ROLE_STATS,
     SUMMONERS,
+    optional,
 )
 from matchloom.sources.mutations import upsert_rows
 from matchloom.sources.store import Store, open_target
@@ -33,7 +34,7 @@ def summoner_role_stats(spark: SparkSession, data_dir: str, target: str | None =
     """Rebuild each player's games and wins per role, over all decided matches."""
     store = open_target(spark, data_dir, target)
     records = views.slot_picks(store).where("puuid IS NOT NULL").groupBy("puuid", "role").agg(*record())
-    return store.replace(SUMMONER_ROLE_STATS, records)
+    return store.replace(SUMMONER_ROLE_STATS.in_full_precision(), with_fresh_ids(records)).drop("id")
 
 
 def summoner_profiles(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -98,13 +99,14 @@ def rank_history(spark: SparkSession, data_dir: str, target: str | None = None)
 
 
 def upsert_mastery(store: Store, updates: DataFrame) -> DataFrame:
-    """Fold fetched mastery figures into the mastery table, and return the table as written.
+    """Fold fetched mastery figures into the mastery table, and return its figures as written.
 
     The table remembers which update each row came from, so the order and grouping of loads do not matter.
     """
-    newest = partial(latest_per_key, key=CHAMPION_MASTERY.key, time="updated_at", arrival="update_id")
-    upsert_rows(store, CHAMPION_MASTERY, updates.withColumnRenamed("id", "update_id"), newest)
-    return store.read(CHAMPION_MASTERY)
+    table = CHAMPION_MASTERY.widened(*optional("bigint", "update_id"))
+    numbered = with_fresh_ids(updates.withColumnRenamed("id", "update_id"), next_id(store.read_or_empty(table)))
+    upsert_rows(store, table, numbered, partial(latest_per_key, key=table.key, time="updated_at", arrival="update_id"))
+    return store.read(table).drop("id")
 
 
 def refresh_mastery(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -41,18 +41,24 @@ GAMES_BY_TIER = """
 
 
 def run_sql(store: Store, text: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
-    """Run Spark SQL with every table of the store visible under its name, as a temporary view.
+    """Run a Spark SQL query with every table of the store visible under its name, as a temporary view.
 
     ``matches`` is the match table with ``patch``, ``patch_order`` and ``winner``, and the ``DERIVED_VIEWS`` go by
     their jobs' names. ``:name`` markers are bound to ``parameters`` as values, which are never read as SQL.
+
+    Only queries are taken, since Spark's own writes would bypass the constraints and the manifest. Any other
+    statement raises ``ParseException``, and the views cannot be written to. ``sources.mutations`` changes rows.
     """
+    text = text.rstrip("; \t\r\n")
+    store.spark._jsparkSession.sessionState().sqlParser().parseQuery(text)
     visible = {table.name: store.read(table) for table in store.tables()}
     words = set(re.findall(r"\w+", text.lower()))
     if "matches" in words and store.has(MATCH_INFO):
         visible["matches"] = views.matches(store)
     visible |= {job.__name__: job(store.spark, store.root) for job in DERIVED_VIEWS if job.__name__ in words}
     for name, rows in visible.items():
-        rows.createOrReplaceTempView(name)
+        # Spark would write through a view of bare files, but not through a projection.
+        rows.select("*").createOrReplaceTempView(name)
     return store.spark.sql(text, args=dict(parameters or {}))
 
 

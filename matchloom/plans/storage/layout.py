@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchloom.operators.keys import union_all
-from matchloom.operators.profile import value_counts
+from matchloom.operators.profile import table_value_counts
 from matchloom.schema import MASTERY_UPDATES, MATCH_EVENTS, MATCH_INFO, MATCH_TIMELINE, PLAYER_STATS, TEAM_STATS, Table
 from matchloom.sources.store import Change, Store, open_target
-from matchloom.workspace import concurrently, report_frame, task_count
+from matchloom.workspace import concurrently, task_count
 
 
 class Layout(NamedTuple):
@@ -40,6 +40,7 @@ LAYOUTS = {
 
 def stage_clustered(store: Store, table: Table, layout: Layout) -> Change:
     """Rewrite a table in ``layout``, which also merges the small files that appends leave behind."""
+    table = store.widened(table)
     # A row's place in the scan ends the range key, so a hot value, or a heap of copies, is cut across files.
     ranges = [*layout.ranged, "_place"]
     rows = (
@@ -59,17 +60,9 @@ def cluster_tables(spark: SparkSession, data_dir: str, target: str | None = None
     """
     store = open_target(spark, data_dir, target)
     store.commit(*concurrently(spark, lambda item: stage_clustered(store, *item), LAYOUTS.items()))
-
-    def cells(table: Table, lookups: tuple[str, ...]) -> DataFrame:
-        values = ", ".join(f"'{name}', string({name})" for name in lookups)
-        stacked = f"stack({len(lookups)}, {values}) AS (column_name, value)"
-        return store.read(table).selectExpr(f"'{table.name}' AS table_name", stacked)
-
-    columns = [(table.name, name) for table, layout in LAYOUTS.items() for name in layout.lookups]
-    return value_counts(
-        union_all(cells(table, layout.lookups) for table, layout in LAYOUTS.items()),
-        report_frame(spark, columns, "table_name string, column_name string"),
-    ).toDF("table_name", "column_name", "row_count", "null_rows", "distinct_keys", "largest_key_rows")
+    lookups = {table.name: store.read(table).select(*layout.lookups) for table, layout in LAYOUTS.items()}
+    counts = table_value_counts(lookups)
+    return counts.toDF("table_name", "column_name", "row_count", "null_rows", "distinct_keys", "largest_key_rows")
 
 
 def colocate_match_tables(

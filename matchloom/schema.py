@@ -11,6 +11,10 @@ from enum import Enum
 from matchloom.game import BAN_SLOTS, METRICS, RANKED_QUEUE, ROLES, SLOTS, timeline_column
 
 
+# Changes of a column's type under which its old Parquet files stay readable.
+_WIDENINGS = {("smallint", "int"), ("smallint", "bigint"), ("int", "bigint"), ("float", "double")}
+
+
 class Default(Enum):
     """Defaults that are only known when rows are written."""
 
@@ -29,12 +33,16 @@ class Field:
 
 @dataclass(frozen=True)
 class Table:
-    """A table. No two rows share a non-null ``key``, and each row carries the key of a ``parent`` row."""
+    """A table. No two rows share a non-null ``key``, and each row carries the key of a ``parent`` row.
+
+    A ``journal`` records what a job has done to other tables, and so has to go back with them in a restore.
+    """
 
     name: str
     fields: tuple[Field, ...]
     key: tuple[str, ...] = ()
     parent: Table | None = None
+    journal: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -62,6 +70,20 @@ class Table:
         """The same table less some columns."""
         return replace(self, fields=tuple(field for field in self.fields if field.name not in columns))
 
+    def widened(self, *fields: Field) -> Table:
+        """The same table with further columns. One that it has already takes the given type if that is wider."""
+        merged = {field.name: field for field in self.fields}
+        for field in fields:
+            known = merged.setdefault(field.name, field)
+            if (known.type, field.type) in _WIDENINGS:
+                merged[field.name] = replace(known, type=field.type)
+        return replace(self, fields=tuple(merged.values()))
+
+    def in_full_precision(self) -> Table:
+        """The same table with 64-bit counts and rates, as the jobs that compute its figures write it."""
+        wider = {"int": "bigint", "float": "double"}
+        return self.widened(*(Field(field.name, wider.get(field.type, field.type)) for field in self.fields))
+
 
 def optional(type_: str, *names: str, default: int | str | Default | None = None) -> tuple[Field, ...]:
     """Nullable columns of one type."""
@@ -194,27 +216,28 @@ SUMMONER_ELO_HISTORY = Table(
     parent=SUMMONERS,
 )
 
-# Summary tables. Jobs rebuild them whole and nothing refers to their rows, so they carry no serial id.
+# Summary tables, which are loaded from old collectors or computed by jobs.
 
 CHAMPION_MASTERY = Table(
     "champion_mastery",
-    required("string", "puuid")
+    ID
+    + required("string", "puuid")
     + required("bigint", "champion_id")
     + optional("int", "champion_level", "champion_points")
     + optional("bigint", "last_play_time")
     + optional("int", "tokens_earned", default=0)
-    + stamped("updated_at")
-    + optional("bigint", "update_id"),
+    + stamped("updated_at"),
     key=("puuid", "champion_id"),
 )
 
 CHAMPION_PATCH_STATS = Table(
     "champion_patch_stats",
-    required("bigint", "champion_id")
+    ID
+    + required("bigint", "champion_id")
     + required("string", "patch")
-    + optional("bigint", "games_played", "wins", "bans", default=0)
-    + optional("double", "winrate", "pickrate", "banrate")
-    + optional("bigint", *(f"{role}_games" for role in ROLES), default=0)
+    + optional("int", "games_played", "wins", "bans", default=0)
+    + optional("float", "winrate", "pickrate", "banrate")
+    + optional("int", *(f"{role}_games" for role in ROLES), default=0)
     + stamped("updated_at")
     + optional("float", "site_winrate", "site_pickrate", "site_banrate")
     + optional("string", "site_grade")
@@ -233,36 +256,38 @@ _PAIR_ORIGIN = (
 
 CHAMPION_SYNERGIES = Table(
     "champion_synergies",
-    required("bigint", "champion_id")
+    ID
+    + required("bigint", "champion_id")
     + required("string", "champion_name")
     + required("bigint", "ally_champion_id")
     + required("string", "ally_champion_name", "role", "ally_role")
-    + optional("bigint", "games_played", "wins", default=0)
-    + optional("double", "winrate")
+    + optional("int", "games_played", "wins", default=0)
+    + optional("float", "winrate")
     + _PAIR_ORIGIN,
 )
 
 CHAMPION_MATCHUPS = Table(
     "champion_matchups",
-    required("bigint", "champion_id")
+    ID
+    + required("bigint", "champion_id")
     + required("string", "champion_name")
     + required("bigint", "enemy_champion_id")
     + required("string", "enemy_champion_name", "role")
-    + optional("bigint", "games_played", "wins", default=0)
-    + optional("double", "winrate", "gold_diff", "kill_diff")
+    + optional("int", "games_played", "wins", default=0)
+    + optional("float", "winrate", "gold_diff", "kill_diff")
     + _PAIR_ORIGIN,
 )
 
 SUMMONER_ROLE_STATS = Table(
     "summoner_role_stats",
-    required("string", "puuid", "role") + optional("bigint", "games", "wins", default=0),
+    ID + required("string", "puuid", "role") + optional("int", "games", "wins", default=0),
     key=("puuid", "role"),
 )
 
 COLLECTION_STATS = Table(
     "collection_stats",
-    required("string", "key") + optional("string", "value"),
-    key=("key",),
+    required("string", "stat_key") + optional("string", "stat_value"),
+    key=("stat_key",),
 )
 
 # Incoming tables. Their id is the order of arrival, and a row delivered twice comes twice.
@@ -311,8 +336,22 @@ SOURCE_ROWS = Table(
     required("bigint", "row_no") + required("string", "table_name") + optional("string", "row_json"),
 )
 
+# Source rows of the collectors that also kept summary tables and derived columns.
+ARCHIVE_ROWS = replace(SOURCE_ROWS, name="archive_rows")
+
 MATCH_CHILDREN = (TEAM_STATS, PLAYER_STATS, MATCH_TIMELINE, MATCH_EVENTS)
 
+# Figures that follow from other rows where those are complete. A store has them only once a load has brought them.
+DERIVED_FIELDS = {
+    TEAM_STATS: optional("smallint", "first_blood", "first_tower", "first_inhibitor")
+    + optional("smallint", "first_dragon", "first_herald", "first_baron")
+    + optional("int", "dragon_kills", "baron_kills", "tower_kills", "inhibitor_kills", "herald_kills", default=0),
+    PLAYER_STATS: optional("float", "damage_per_minute", "damage_taken_percentage", "gold_per_minute")
+    + optional("float", "team_damage_percentage", "kill_participation", "kda"),
+    MATCH_TIMELINE: optional("int", "team_100_gold", "team_200_gold", "gold_diff"),
+    MATCH_EVENTS: optional("int", "minute"),
+}
+
 # The tables that every store has, parents before their children.
 CORE_TABLES = (
     MATCH_INFO,
@@ -335,11 +374,14 @@ SUMMARY_TABLES = (
     COLLECTION_STATS,
 )
 
-INCOMING_TABLES = (MASTERY_UPDATES, RANK_OBSERVATIONS, SITE_STATS, MATCH_FEED, SOURCE_ROWS)
+# All that a collector's database may hold.
+COLLECTOR_TABLES = tuple(table.widened(*DERIVED_FIELDS.get(table, ())) for table in CORE_TABLES + SUMMARY_TABLES)
+
+INCOMING_TABLES = (MASTERY_UPDATES, RANK_OBSERVATIONS, SITE_STATS, MATCH_FEED, SOURCE_ROWS, ARCHIVE_ROWS)
 
 TABLES = {table.name: table for table in CORE_TABLES + SUMMARY_TABLES + INCOMING_TABLES}
 
 
 def children_of(parent: Table) -> list[Table]:
     """The declared tables whose rows refer to ``parent``."""
-    return [table for table in TABLES.values() if table.parent == parent]
+    return [table for table in TABLES.values() if table.parent and table.parent.name == parent.name]

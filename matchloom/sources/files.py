@@ -32,6 +32,13 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getFileStatus(location).getLen()
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A text that changes when the file or folder at ``path`` is replaced or added to."""
+    system, location = _locate(spark, path)
+    content = system.getContentSummary(location)
+    return f"{content.getFileCount()}:{content.getLength()}:{system.getFileStatus(location).getModificationTime()}"
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match ``pattern``, in order."""
     system, location = _locate(spark, pattern)

@@ -1,23 +1,25 @@
-"""Updates, deletes and upserts, with the constraints that a database would enforce.
+"""Inserts, updates, deletes and upserts, with the constraints that a database would enforce.
 
 Only the files that hold affected rows are rewritten, so a small correction to a large table stays cheap.
 
-A statement that would break a constraint is refused whole, and a row whose condition is null is not selected.
+An insert refuses each bad row alone. An update or delete that would break a constraint is refused whole, and a row
+whose condition is null is not selected.
 A subquery in a condition reaches the row through the table's name, as in ``F.col("match_info.match_id").outer()``.
 """
 
 from collections.abc import Callable, Mapping
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchloom.operators.constraints import first_missing
+from matchloom.operators.constraints import conform, first_missing, new_rows, split_orphans
 from matchloom.operators.keys import count_all, union_all, without_keys
 from matchloom.operators.skew import splittable
-from matchloom.schema import Table, children_of
+from matchloom.schema import Field, Table, children_of
 from matchloom.sources.store import FILE, Store
-from matchloom.workspace import Scratch
+from matchloom.workspace import Scratch, materialize
 
 
 class Outcome(NamedTuple):
@@ -31,12 +33,58 @@ class Outcome(NamedTuple):
         return self.violations == 0
 
 
+class Insertion(NamedTuple):
+    """What became of the offered rows.
+
+    ``rows`` has each one's ``source_id`` and ``outcome``, and the table's columns as written if it was inserted.
+    """
+
+    inserted: int
+    duplicate: int
+    rejected: int
+    rows: DataFrame
+
+
+def insert_rows(store: Store, table: Table, offered: DataFrame, load_time: datetime | None = None) -> Insertion:
+    """Append typed rows under the table's constraints, with new ids and with defaults for the columns they lack.
+
+    ``offered`` has a unique ``source_id``, which orders the rows. A row's outcome is the first that applies of
+    ``bad_type``, ``missing_required``, ``orphan``, ``duplicate`` and ``inserted``. Stored rows never change.
+    """
+    table = store.widened(table)
+    types = {field.name: field.type for field in table.data_fields if field.name in offered.columns}
+    if unknown := set(offered.columns) - {"source_id", *types}:
+        raise ValueError(f"cannot insert {sorted(unknown)} into {table.name}")
+    values = {name: F.col(name).try_cast(type_) for name, type_ in types.items()}
+    misfits = (F.col(name).isNotNull() & value.isNull() for name, value in values.items())
+    typed = offered.withColumns({**values, "_misfit": F.array_contains(F.array(F.lit(False), *misfits), True)})
+    fault = F.when(F.col("_misfit"), "bad_type").when(first_missing(table.required).isNotNull(), "missing_required")
+    judged_table = table.without("id").widened(Field("source_id", "bigint"), Field("_misfit", "boolean"))
+
+    with Scratch(store.spark) as scratch:
+        judged = scratch.table(conform(typed, judged_table, load_time).withColumn("outcome", fault))
+        valid, refused = judged.where("outcome IS NULL"), judged.where("outcome IS NOT NULL")
+        if table.parent:
+            valid, orphans = split_orphans(valid, store.read_or_empty(table.parent), table.parent.key, scratch)
+            refused = refused.unionByName(orphans.withColumn("outcome", F.lit("orphan")))
+        fresh = materialize(new_rows(valid, table, store.read_or_empty(table), ["source_id"], scratch))
+        repeated = valid.join(fresh, "source_id", "left_anti").withColumn("outcome", F.lit("duplicate"))
+        skipped = materialize(refused.unionByName(repeated).select("source_id", "outcome"))
+    store.append(table, fresh)
+
+    written = fresh.select("source_id", F.lit("inserted").alias("outcome"), *table.columns)
+    rows = written.unionByName(skipped, allowMissingColumns=True)
+    counts = dict(rows.groupBy("outcome").count().collect())
+    return Insertion(counts.pop("inserted", 0), counts.pop("duplicate", 0), sum(counts.values()), rows)
+
+
 def update_rows(store: Store, table: Table, where: Column, assignments: Mapping[str, Column]) -> Outcome:
     """Assign new values in the rows where ``where`` is true. All assignments read the old row.
 
     A selected row is a violation if it would lack a required value, share its natural key with another row,
     lose its parent, or change a key that children refer to. A value that does not fit its type is an error.
     """
+    table = store.widened(table)
     types = {field.name: field.type for field in table.data_fields}
     if unknown := set(assignments) - set(types):
         raise ValueError(f"cannot assign to {sorted(unknown)} in {table.name}")
@@ -85,6 +133,7 @@ def _referred_to(store: Store, parent: Table, rows: DataFrame) -> DataFrame:
 
 def delete_rows(store: Store, table: Table, where: Column) -> Outcome:
     """Remove the rows where ``where`` is true. Nothing cascades: a row with children is a violation."""
+    table = store.widened(table)
     with Scratch(store.spark) as scratch:
         selected = scratch.table(store.read_with_files(table).alias(table.name).where(where).select(FILE, *table.key))
         blocked = _referred_to(store, table, selected) if children_of(table) else selected.limit(0)
@@ -104,7 +153,7 @@ def upsert_rows(store: Store, table: Table, updates: DataFrame, merge: Callable[
     keys = updates.select(*key).distinct()
 
     def merged(stored: DataFrame) -> DataFrame:
-        versions = stored.join(keys, key, "left_semi").unionByName(updates)
+        versions = stored.join(keys, key, "left_semi").unionByName(updates, allowMissingColumns=True)
         return stored.join(keys, key, "left_anti").unionByName(merge(versions))
 
     store.commit(store.stage_rewrite(table, store.read_with_files(table).join(keys, key, "left_semi"), merged))

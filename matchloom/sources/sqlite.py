@@ -1,29 +1,26 @@
 """A parallel scan of the SQLite files in which collectors keep their tables.
 
-Executors open the files read-only and in place, so they must lie on storage that every executor has mounted,
-and no collector may be writing to them.
+Executors open files on mounted storage in place, read-only and in parallel runs of rows. A file on any other storage
+is fetched whole into one task's memory, which limits it to 2 GB. No collector may be writing to the files.
 """
 
+import itertools
 import json
 import sqlite3
-import sys
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import closing
 from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from matchloom.operators.skew import broadcast_if_small
 from matchloom.schema import SOURCE_ROWS
 from matchloom.sources import files
-from matchloom.workspace import materialize, report_frame
-
-# The task functions below travel with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from matchloom.workspace import materialize, report_frame, ship_library
 
 # A split is a run of one table's rows: the query that reads it, and the number of its first row.
 _SPLITS = pa.schema(
@@ -40,6 +37,9 @@ _SPLITS = pa.schema(
 _ROWS_PER_FILE = 2**40
 _ROWS_PER_BATCH = 10_000
 
+# The queries of one file take some 50 kB.
+_MAX_BROADCAST_FILES = 2_000
+
 
 class SqliteFiles:
     """The database files that match ``pattern``. Their tables and columns are discovered from the files.
@@ -59,12 +59,15 @@ class SqliteFiles:
         paths = files.glob(spark, pattern)
         if not paths:
             raise FileNotFoundError(pattern)
-        if not all(path.startswith("file:") for path in paths):
-            raise ValueError(f"SQLite can only open files on mounted storage, not {pattern}")
-        numbered = [(path.removeprefix("file:"), place * _ROWS_PER_FILE + 1) for place, path in enumerate(paths)]
-        listing = report_frame(spark, numbered, "path string, row_no bigint")
-        plan = partial(_plan_splits, rows_per_split=rows_per_split, renames=dict(renames or {}), ignored=set(ignored))
-        self._splits = materialize(listing.mapInArrow(plan, from_arrow_schema(_SPLITS)))
+        ship_library(spark)
+        self._mounted = all(path.startswith("file:") for path in paths)
+        if self._mounted:
+            self._files = report_frame(spark, [(path, None) for path in paths], "path string, content binary")
+        else:
+            self._files = spark.read.format("binaryFile").load(pattern).select("path", "content")
+        first_rows = {path: place * _ROWS_PER_FILE + 1 for place, path in enumerate(paths)}
+        plan = partial(_plan_splits, first_rows, rows_per_split, dict(renames or {}), set(ignored))
+        self._splits = materialize(self._files.mapInArrow(plan, from_arrow_schema(_SPLITS)))
 
     def columns(self, tables: Sequence[str] | None = None) -> DataFrame:
         """Every ``table_name`` and ``column_name`` that a scan would read from some file."""
@@ -76,15 +79,26 @@ class SqliteFiles:
         A table that no file has gives no rows. Columns named ``id`` are the source's own numbering and are
         left behind.
         """
-        splits = self._of(tables)
-        return splits.repartitionByRange(max(splits.count(), 1), "row_no").mapInArrow(_read_splits, SOURCE_ROWS.ddl)
+        splits, split = self._of(tables), F.struct("row_no", "table_name", "query")
+        if self._mounted:
+            work = splits.repartitionByRange(max(splits.count(), 1), "row_no").withColumn("splits", F.array(split))
+        else:
+            by_file = materialize(splits.groupBy("path").agg(F.collect_list(split).alias("splits")))
+            work = self._files.join(broadcast_if_small(by_file, _MAX_BROADCAST_FILES), "path")
+        return work.mapInArrow(_read_splits, SOURCE_ROWS.ddl)
 
     def _of(self, tables: Sequence[str] | None) -> DataFrame:
         return self._splits if tables is None else self._splits.where(F.col("table_name").isin(*tables))
 
 
-def _connect(path: str) -> closing[sqlite3.Connection]:
-    connection = sqlite3.connect(f"file:{quote(path)}?mode=ro", uri=True)
+def _connect(file: dict) -> closing[sqlite3.Connection]:
+    if file.get("content") is None:
+        connection = sqlite3.connect(f"file:{quote(file['path'].removeprefix('file:'))}?mode=ro", uri=True)
+    else:
+        connection = sqlite3.connect(":memory:")
+        if content := file["content"]:
+            # These two header bytes may ask for a write-ahead log, which a database in memory cannot have.
+            connection.deserialize(content[:18] + b"\x01\x01" + content[20:])
     connection.text_factory = lambda raw: raw.decode(errors="replace")
     return closing(connection)
 
@@ -93,20 +107,42 @@ def _quoted(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 
 
+def _json_sql(names: dict[str, str]) -> str:
+    """SQL by which SQLite itself spells a row as a JSON object, with its columns under new names.
+
+    ``quote`` keeps all digits of a real number. No column type holds a blob, so that travels as a list with its
+    length, which the loader will refuse.
+    """
+    members = []
+    for old, new in names.items():
+        column, label = _quoted(old), json.dumps(new).replace("'", "''")
+        value = f"""CASE typeof({column})
+            WHEN 'real' THEN replace(quote({column}), 'Inf', '9e999')
+            WHEN 'blob' THEN '[' || length({column}) || ']'
+            ELSE json_quote({column})
+        END"""
+        members.append(f"('{',' if members else ''}{label}:' || {value})")
+    return " || ".join(["'{'", *members, "'}'"])
+
+
 def _plan_splits(
-    listing: Iterator[pa.RecordBatch], rows_per_split: int, renames: dict[str, str], ignored: set[str]
+    first_rows: dict[str, int],
+    rows_per_split: int,
+    renames: dict[str, str],
+    ignored: set[str],
+    listing: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """The splits of every table in the listed files."""
     catalog = "SELECT name, NOT wr FROM pragma_table_list WHERE type = 'table' AND name NOT GLOB 'sqlite_*'"
     for file in (row for batch in listing for row in batch.to_pylist()):
-        splits, row_no = [], file["row_no"]
-        with _connect(file["path"]) as database:
+        splits, row_no = [], first_rows[file["path"]]
+        with _connect(file) as database:
             for table, has_rowid in sorted(database.execute(catalog)):
                 table_name = renames.get(table, table)
                 found = database.execute("SELECT name FROM pragma_table_info(?) WHERE name != 'id'", [table])
                 names = {name: renames.get(name, name) for (name,) in found}
                 names = {old: new for old, new in names.items() if f"{table_name}.{new}" not in ignored}
-                select = f"SELECT {', '.join(map(_quoted, names)) or 'NULL'} FROM {_quoted(table)}"
+                select = f"SELECT {_json_sql(names)} FROM {_quoted(table)}"
                 split = {"path": file["path"], "table_name": table_name, "columns": list(names.values())}
                 for clause, size in _runs(database, _quoted(table), has_rowid, rows_per_split):
                     splits.append({**split, "query": f"{select} {clause}", "row_no": row_no})
@@ -131,19 +167,17 @@ def _runs(database: sqlite3.Connection, table: str, has_rowid: bool, length: int
         yield f"WHERE _rowid_ >= {rowid} ORDER BY _rowid_ LIMIT {size}", size
 
 
-def _read_splits(splits: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    # No column type holds a blob, so it travels as a list of bytes, which the loader will refuse.
-    to_json = json.JSONEncoder(default=list, ensure_ascii=False, separators=(",", ":")).encode
-    for split in (row for batch in splits for row in batch.to_pylist()):
-        columns, row_no = split["columns"], split["row_no"]
-        with _connect(split["path"]) as database:
-            cursor = database.execute(split["query"])
-            while rows := cursor.fetchmany(_ROWS_PER_BATCH):
-                yield pa.record_batch(
-                    {
-                        "row_no": pa.array(range(row_no, row_no + len(rows)), pa.int64()),
-                        "table_name": pa.repeat(split["table_name"], len(rows)),
-                        "row_json": [to_json(dict(zip(columns, row))) for row in rows],
-                    }
-                )
-                row_no += len(rows)
+def _read_splits(work: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for file in (row for batch in work for row in batch.to_pylist()):
+        with _connect(file) as database:
+            for split in file["splits"]:
+                texts, row_no = itertools.chain.from_iterable(database.execute(split["query"])), split["row_no"]
+                for rows in itertools.batched(texts, _ROWS_PER_BATCH):
+                    yield pa.record_batch(
+                        {
+                            "row_no": pa.array(range(row_no, row_no + len(rows)), pa.int64()),
+                            "table_name": pa.repeat(split["table_name"], len(rows)),
+                            "row_json": pa.array(rows, pa.string()),
+                        }
+                    )
+                    row_no += len(rows)

@@ -4,6 +4,9 @@ Games arrive months late as a matter of course, so there is no watermark. The st
 memory: a game is new if the match table lacks it, and each batch enters all tables in one commit.
 """
 
+from collections.abc import Callable, Mapping
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,21 +27,42 @@ from matchloom.schema import (
     required,
 )
 from matchloom.sources import feed
-from matchloom.sources.store import Store, open_target
+from matchloom.sources.store import LOCAL, Store, open_target
 from matchloom.streaming.landing import DEFAULT_WAVES, Landing, backfill
 from matchloom.workspace import Scratch, concurrently
 
 _DELIVERY = required("bigint", "delivery_id") + required("timestamp_ntz", "received_at")
 
-# Which delivery each collected game came from.
+# The payload's list from which each child table is filled.
+_LISTS = {TEAM_STATS: "teams", PLAYER_STATS: "players", MATCH_EVENTS: "events", MATCH_TIMELINE: "frames"}
+
+# Which stream and delivery each collected game came from, and the block of ids that its rows got in each table.
 COLLECTED_GAMES = Table(
-    "collected_games", required("string", "match_id") + _DELIVERY + optional("int", "watched_players")
+    "collected_games",
+    required("string", "match_id")
+    + _DELIVERY
+    + optional("int", "watched_players")
+    + required("string", "stream")
+    + required("bigint", "id_block", *(f"{table.name}_id" for table in _LISTS)),
+    journal=True,
 )
 
 FEED_QUARANTINE = Table("feed_quarantine", _DELIVERY + optional("string", "found_via", "payload"))
 
-# The payload's list from which each child table is filled.
-_LISTS = {TEAM_STATS: "teams", PLAYER_STATS: "players", MATCH_EVENTS: "events", MATCH_TIMELINE: "frames"}
+# The natural keys of each keyed child table's orphans, which a new game must not take a second time.
+_ORPHAN_KEYS = {
+    table: Table(f"{table.name}_orphans", tuple(field for field in table.fields if field.name in table.key))
+    for table in _LISTS
+    if table.key
+}
+
+
+class _ChildState(NamedTuple):
+    """What the collector needs to know of a child table, as of one ``revision`` of it."""
+
+    revision: str
+    next_id: int
+    has_orphans: bool
 
 
 class Collector:
@@ -48,25 +72,27 @@ class Collector:
     games were found are marked as processed. With a ``watch_list`` of puuids, only deliveries in which one of
     them plays count, and nobody is marked, because nobody's games are then stored in full.
 
-    The large child tables are read once, at the start; after that a batch reads only match ids and progress.
+    What a batch needs to know of the large child tables is committed with the batch before it. A child table is
+    read only at the very first batch, and after another job has changed it.
     """
 
     def __init__(self, store: Store, watch_list: DataFrame | None = None):
         self.name = "collector" if watch_list is None else "watched_collector"
         self._store = store
         self._watch_list = watch_list
-        children = [store.read_or_empty(table) for table in _LISTS]
-        self._next_ids = dict(zip(_LISTS, concurrently(store.spark, next_id, children)))
-        keyed = union_all(store.read_or_empty(table).select("match_id") for table in _LISTS if table.key)
-        self._has_orphans = not orphan_counts(keyed, store.read_or_empty(MATCH_INFO), MATCH_INFO.key).isEmpty()
 
     def start(self, landing: Landing) -> StreamingQuery:
         """Start ingesting the deliveries that land."""
         return landing.start(landing.read(self._store.spark, MATCH_FEED), self._store, self.name, self.ingest)
 
-    def ingest(self, feed_rows: DataFrame) -> int:
-        """Store one batch of deliveries in one commit, and return the number of games that were new."""
-        with Scratch(self._store.spark) as scratch:
+    def ingest(self, feed_rows: DataFrame, record: Callable[[int], Mapping[Table, DataFrame]] | None = None) -> None:
+        """Store one batch of deliveries in one commit.
+
+        ``record`` is given the number of new games, and returns further rows to append in the same commit.
+        """
+        store = self._store
+        states = dict(zip(_LISTS, concurrently(store.spark, self._child_state, _LISTS)))
+        with Scratch(store.spark) as scratch:
             deliveries = scratch.table(
                 feed.parse(feed_rows, **feed.LISTS)
                 .withColumn("payload", F.expr("IF(match_id IS NULL, payload, NULL)"))
@@ -75,18 +101,44 @@ class Collector:
             readable = deliveries.where("match_id IS NOT NULL")
             games = self._new_games(readable, scratch)
             count, longest = games.agg(F.count("*"), F.max(F.greatest(*map(F.size, _LISTS.values())))).first()
+            # Every game has a block of ids, as many as the batch's longest list needs. That leaves gaps, but the
+            # ids follow the order of arrival without the entries being sorted.
             block = longest or 0
+            first_ids = (f"{states[table].next_id} + game_no * {block} AS {table.name}_id" for table in _LISTS)
+            games = games.selectExpr("*", f"'{self.name}' AS stream", f"{block} AS id_block", *first_ids)
             additions = {
                 MATCH_INFO: games.withColumn("collected_at", F.col("received_at")),
-                **{table: self._child_rows(table, games, block) for table in _LISTS},
+                **{table: self._child_rows(table, games, state) for table, state in states.items()},
                 COLLECTED_GAMES: games,
                 FEED_QUARANTINE: self._newly_unreadable(deliveries),
+                **(record(count) if record else {}),
             }
             if self._watch_list is None:
                 additions[COLLECTION_PROGRESS] = self._newly_processed(readable, scratch)
-            self._store.append_all(additions)
-        self._next_ids = {table: first + count * block for table, first in self._next_ids.items()}
-        return count
+            changes = store.stage_all(additions)
+            notes = {
+                _state_note(table): state._replace(
+                    revision=store.revision(table, changes[table]), next_id=state.next_id + count * block
+                )
+                for table, state in states.items()
+            }
+            store.commit(*changes.values(), notes=notes)
+
+    def collected(self) -> DataFrame:
+        """Every stored game that this stream has added in any of its runs, with the match's columns."""
+        games = self._store.read_or_empty(COLLECTED_GAMES).where(F.col("stream") == self.name)
+        return games.join(self._store.read_or_empty(MATCH_INFO), "match_id")
+
+    def _child_state(self, table: Table) -> _ChildState:
+        store, revision = self._store, self._store.revision(table)
+        if (noted := store.note(_state_note(table))) and noted[0] == revision:
+            return _ChildState(*noted)
+        rows, has_orphans = store.read_or_empty(table), False
+        if table.key:
+            absent = orphan_counts(rows, store.read_or_empty(MATCH_INFO), MATCH_INFO.key)
+            if has_orphans := not absent.isEmpty():
+                store.replace(_ORPHAN_KEYS[table], rows.join(absent, "match_id", "left_semi"))
+        return _ChildState(revision, next_id(rows), has_orphans)
 
     def _new_games(self, readable: DataFrame, scratch: Scratch) -> DataFrame:
         """The first qualifying delivery of each game that is not stored, with its ``game_no`` in order of arrival.
@@ -105,22 +157,18 @@ class Collector:
         chosen = number_rows(unknown.drop("match_id"), ["delivery_id"], "game_no", scratch, start=0)
         return readable.join(chosen.drop("delivery_id"), "copy_no")
 
-    def _child_rows(self, table: Table, games: DataFrame, block: int) -> DataFrame:
-        """The rows that new games add to a child table.
-
-        Every game has a ``block`` of ids, as many as the batch's longest list needs. That leaves gaps, but the
-        ids follow the order of arrival without the entries being sorted.
-        """
+    def _child_rows(self, table: Table, games: DataFrame, state: _ChildState) -> DataFrame:
+        """The rows that new games add to a child table."""
+        first_id = f"{table.name}_id"
         if table == MATCH_TIMELINE:
-            rows = feed.timeline_rows(games, "game_no")
+            rows = feed.timeline_rows(games, first_id)
         else:
-            rows = feed.entries(games, _LISTS[table], "game_no").dropna(subset=table.required)
+            rows = feed.entries(games, _LISTS[table], first_id).dropna(subset=table.required)
             rows = first_per_key(rows, table.key, ["entry_no"]) if table.key else rows
-        if table.key and self._has_orphans:
+        if state.has_orphans:
             # A new game's key can only be taken by an orphan that was waiting for its match.
-            waiting = self._store.read_or_empty(table).join(games, "match_id", "left_semi")
-            rows = rows.join(waiting, list(table.key), "left_anti")
-        return rows.withColumn("id", F.expr(f"{self._next_ids[table]} + game_no * {block} + entry_no"))
+            rows = rows.join(self._store.read(_ORPHAN_KEYS[table]), list(table.key), "left_anti")
+        return rows.withColumn("id", F.col(first_id) + F.col("entry_no"))
 
     def _newly_unreadable(self, deliveries: DataFrame) -> DataFrame:
         unreadable = deliveries.where("match_id IS NULL").select(FEED_QUARANTINE.columns).distinct()
@@ -134,6 +182,10 @@ class Collector:
         return new_rows(finders, COLLECTION_PROGRESS, progress, ["delivery_id", "copy_no"], scratch)
 
 
+def _state_note(table: Table) -> str:
+    return f"{LOCAL}collector:{table.name}"
+
+
 def start_collector(store: Store, landing: Landing, watch_list: DataFrame | None = None) -> StreamingQuery:
     """Start ingesting the deliveries that land, all of them or those with a player on ``watch_list``."""
     return Collector(store, watch_list).start(landing)
@@ -142,25 +194,27 @@ def start_collector(store: Store, landing: Landing, watch_list: DataFrame | None
 def collect_matches_stream(
     spark: SparkSession, data_dir: str, target: str | None = None, waves: int = DEFAULT_WAVES
 ) -> DataFrame:
-    """Stream the feed into the match tables, and list the added games with the rows written for each."""
+    """Stream the feed into the match tables, and list the added games with the rows written for each.
+
+    The list covers all runs into the same ``target``, so a stop or a replay does not change it.
+    """
     store = open_target(spark, data_dir, target)
-    before = Store(spark, store.root)
     collector = Collector(store)
     backfill(store, collector.name, store.read(MATCH_FEED), collector.start, waves)
 
     counted = {"team": TEAM_STATS, "player": PLAYER_STATS, "timeline": MATCH_TIMELINE, "event": MATCH_EVENTS}
-    added = union_all(
-        store.added_since(before, table).selectExpr("match_id", f"'{kind}' AS kind") for kind, table in counted.items()
+    written = union_all(
+        store.read_or_empty(table).selectExpr("match_id", "id", f"'{kind}' AS kind") for kind, table in counted.items()
+    )
+    counts = (
+        F.expr(f"count_if(kind = '{kind}' AND id >= {table.name}_id AND id < {table.name}_id + id_block) {kind}_rows")
+        for kind, table in counted.items()
     )
-    counts = added.groupBy("match_id").agg(*(F.expr(f"count_if(kind = '{kind}') AS {kind}_rows") for kind in counted))
     return (
-        store.added_since(before, COLLECTED_GAMES)
-        .join(store.added_since(before, MATCH_INFO), "match_id")
-        .join(counts, "match_id", "left")
-        .selectExpr(
-            "match_id", "delivery_id", "collected_at", "game_duration", "team_100_win",
-            *(f"coalesce({kind}_rows, 0) AS {kind}_rows" for kind in counted),
-        )
+        collector.collected()
+        .join(written, "match_id", "left")
+        .groupBy("match_id", "delivery_id", "collected_at", "game_duration", "team_100_win")
+        .agg(*counts)
     )
 
 
@@ -176,7 +230,6 @@ def collect_watched_players_stream(
     ``watch_list`` has a ``puuid`` column. By default it is the players who are processed at the start.
     """
     store = open_target(spark, data_dir, target)
-    before = Store(spark, store.root)
     collector = Collector(store, store.read(COLLECTION_PROGRESS) if watch_list is None else watch_list)
     backfill(store, collector.name, store.read(MATCH_FEED), collector.start, waves)
-    return store.added_since(before, COLLECTED_GAMES)
+    return collector.collected().select("match_id", "delivery_id", "received_at", "watched_players")

@@ -1,18 +1,25 @@
 """Landing folders: where streams read from, and how a stored table is fed through one."""
 
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from matchloom.operators.keys import without_keys
 from matchloom.schema import Table
-from matchloom.sources.store import LOCAL, Store
+from matchloom.sources import files
+from matchloom.sources.store import EPOCH, ConcurrentWrite, Store
 from matchloom.workspace import spread
 
 DEFAULT_WAVES = 2
 
+# How often a batch is done again because another job, such as a compaction, changed its tables meanwhile.
+BATCH_RETRIES = 3
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -36,13 +43,22 @@ class Landing:
         """Start handing batches of ``rows`` to ``apply``, going on from where the store's stream ``name`` stopped.
 
         The batch in flight at a stop is handed over again. So ``apply`` must commit once per batch, and a batch
-        that it has seen before must change nothing.
+        that it has seen before must change nothing. Each batch sees the store as other jobs have left it.
         """
+
+        def apply_to_current(batch: DataFrame, _number: int) -> object:
+            for _ in range(BATCH_RETRIES):
+                with suppress(ConcurrentWrite):
+                    store.refresh()
+                    return apply(batch)
+            store.refresh()
+            return apply(batch)
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
-            rows.writeStream.foreachBatch(lambda batch, _number: apply(batch))
+            rows.writeStream.foreachBatch(apply_to_current)
             .outputMode(mode)
-            .option("checkpointLocation", f"{store.root}/_streams/{name}")
+            .option("checkpointLocation", _stream_folder(store, "_streams", name))
             .trigger(**trigger)
             .start()
         )
@@ -52,21 +68,23 @@ def backfill(store: Store, name: str, rows: DataFrame, start: Callable[[Landing]
     """Feed a backlog of ``rows`` through the stream ``name``, in the order of their ``id``.
 
     A table's files are in no particular order, so the rows land in ``waves`` ranges of ids of about equal size,
-    and the stream is started anew for each. The store remembers the last id that went through; a later or
-    repeated backfill begins after it.
+    and the stream is started anew for each. A later or repeated backfill lands the ids that have not landed yet,
+    however low they are.
     """
-    landing = Landing(f"{store.root}/landing/{name}")
-    progress = f"{LOCAL}backfilled:{name}"
-
-    def remaining() -> DataFrame:
-        done = store.note(progress)
-        return rows if done is None else rows.where(F.col("id") > done)
-
+    landing = Landing(_stream_folder(store, "landing", name))
+    if files.exists(store.spark, landing.path):
+        start(landing).awaitTermination()
+        rows = without_keys(rows, store.spark.read.schema("id bigint").parquet(landing.path), ["id"])
     shares = [wave / waves for wave in range(1, waves + 1)]
-    cuts, last = remaining().agg(F.percentile_approx("id", shares), F.max("id")).first()
+    cuts, last = rows.agg(F.percentile_approx("id", shares), F.max("id")).first()
     if last is None:
         return
-    for cut in [*sorted({cut for cut in cuts[:-1] if cut < last}), last]:
-        spread(remaining().where(F.col("id") <= cut), "id").write.mode("append").parquet(landing.path)
+    for after, cut in pairwise([None, *sorted({cut for cut in cuts[:-1] if cut < last}), last]):
+        later = rows if after is None else rows.where(F.col("id") > after)
+        spread(later.where(F.col("id") <= cut), "id").write.mode("append").parquet(landing.path)
         start(landing).awaitTermination()
-        store.commit(notes={progress: cut})
+
+
+def _stream_folder(store: Store, kind: str, name: str) -> str:
+    """A folder for a stream's progress. After a restore it is a new one, since the old progress no longer holds."""
+    return "-".join(filter(None, [f"{store.root}/{kind}/{name}", store.note(EPOCH)]))

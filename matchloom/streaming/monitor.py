@@ -18,8 +18,6 @@ COLLECTION_DAYS = Table(
     key=("received_day",),
 )
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 def daily_figures(feed_rows: DataFrame) -> DataFrame:
     """Deliveries, unreadable ones, different games and late deliveries per day of receipt, in batch or stream.
@@ -50,21 +48,13 @@ def daily_figures(feed_rows: DataFrame) -> DataFrame:
     )
 
 
-def start_monitor(store: Store, landing: Landing, state_partitions: int | None = None) -> StreamingQuery:
+def start_monitor(store: Store, landing: Landing) -> StreamingQuery:
     """Start keeping the table of daily figures, which has one row per day and is rewritten with each batch.
 
-    Every batch saves every partition of the state, so by default there is one per core rather than as many as
-    a batch shuffle would use. The first start fixes their number for good.
+    The state has as many partitions as the session's shuffles. The first start fixes their number for good.
     """
-    spark = store.spark
-    figures = daily_figures(landing.read(spark, MATCH_FEED))
-    usual = spark.conf.get(_PARTITIONS)
-    # A stream copies the session's settings as it starts.
-    spark.conf.set(_PARTITIONS, state_partitions or spark.sparkContext.defaultParallelism)
-    try:
-        return landing.start(figures, store, COLLECTION_DAYS.name, partial(store.replace, COLLECTION_DAYS), "complete")
-    finally:
-        spark.conf.set(_PARTITIONS, usual)
+    figures = daily_figures(landing.read(store.spark, MATCH_FEED))
+    return landing.start(figures, store, COLLECTION_DAYS.name, partial(store.replace, COLLECTION_DAYS), "complete")
 
 
 def stream_collection_monitor(

@@ -1,5 +1,10 @@
-"""Every player's current rank, from ladder sightings that arrive in any order."""
+"""Every player's current rank, from ladder sightings that arrive in any order.
 
+A batch touches players all over the table, so upserting it at once would rewrite nearly every file. Its winners are
+appended to a table of changes instead, and folded in once they are many enough to pay for the rewrite.
+"""
+
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from matchloom.schema import RANK_OBSERVATIONS, Table, optional, required
-from matchloom.sources.mutations import upsert_rows
 from matchloom.sources.store import Store, open_target
 from matchloom.streaming.landing import DEFAULT_WAVES, Landing, backfill
 
@@ -21,6 +25,15 @@ CURRENT_RANKS = Table(
     key=("puuid",),
 )
 
+RANK_CHANGES = replace(CURRENT_RANKS, name="rank_changes", key=())
+
+# Changes are folded in when they amount to this share of the table, or have come in this many batches.
+FOLD_SHARE = 0.25
+FOLD_BATCHES = 500
+
+# The note that holds the rows of the table, the rows of the changes and their number of batches.
+_SIZES = "rank_sizes"
+
 
 def _newest(ranks: DataFrame) -> DataFrame:
     """One row per player. A maximum and a minimum do not care about order, grouping or repeats."""
@@ -30,12 +43,29 @@ def _newest(ranks: DataFrame) -> DataFrame:
 
 
 def upsert_ranks(store: Store, sightings: DataFrame) -> None:
-    """Fold rank observations into the current ranks; an older sighting never replaces a newer one."""
+    """Take rank observations into the current ranks; an older sighting never replaces a newer one."""
     updates = sightings.selectExpr(
         "puuid", "tier AS current_tier", "rank AS current_rank", "lp AS current_lp",
         "recorded_at AS first_seen_at", "recorded_at AS last_updated_at", "id AS observation_id",
     )
-    upsert_rows(store, CURRENT_RANKS, updates, _newest)
+    change = store.stage(RANK_CHANGES, _newest(updates))
+    folded, waiting, batches = store.note(_SIZES, (0, 0, 0))
+    waiting += store.staged(change).count()
+    if waiting < FOLD_SHARE * folded and batches < FOLD_BATCHES:
+        store.commit(change, notes={_SIZES: (folded, waiting, batches + 1)})
+        return
+    table = store.stage(CURRENT_RANKS, _newest(_versions(store).union(store.staged(change))), replace=True)
+    emptied = store.stage(RANK_CHANGES, updates.limit(0), replace=True)
+    store.commit(table, emptied, notes={_SIZES: (store.staged(table).count(), 0, 0)})
+
+
+def current_ranks(store: Store) -> DataFrame:
+    """Each player's current rank, including the changes that are not folded in yet."""
+    return _newest(_versions(store)).select(CURRENT_RANKS.without("observation_id").columns)
+
+
+def _versions(store: Store) -> DataFrame:
+    return store.read_or_empty(CURRENT_RANKS).union(store.read_or_empty(RANK_CHANGES))
 
 
 def start_current_ranks(store: Store, landing: Landing) -> StreamingQuery:
@@ -50,4 +80,4 @@ def stream_current_ranks(
     """Stream the rank observations into the table of current ranks, and return it."""
     store = open_target(spark, data_dir, target)
     backfill(store, CURRENT_RANKS.name, store.read(RANK_OBSERVATIONS), partial(start_current_ranks, store), waves)
-    return store.read_or_empty(CURRENT_RANKS).drop("observation_id")
+    return current_ranks(store)

@@ -48,6 +48,7 @@ def awkward_tables() -> dict[str, list[dict]]:
         "site_stats": [_site_reading(dice) for _ in range(500)],
         "match_feed": _delivered_twice(dice, _feed(dice)),
         "source_rows": _source_rows(dice, matches, players),
+        "archive_rows": [],
     }
 
 

@@ -103,7 +103,7 @@ def test_the_fetch_plan_prefers_active_players_and_thin_ladders(spark, store_of)
         collection_progress=[{"puuid": puuid, "processed_at": time} for puuid, time in fetches.items()],
         rank_observations=[{"puuid": "abroad", "patch": "15.1", "tier": "MASTER"}],
     )
-    plan = choose_games_to_collect(spark, store.root, players_per_ladder=3)
+    plan = choose_games_to_collect(spark, store.root, players_per_ladder=3, horizon_days=90)
     assert rows_of(plan, "region", "tier", "place", "puuid", "reason", "games_since") == [
         ("euw", "master", 1, "abroad", "new", NOON - timedelta(days=90)),
         ("kr", "gold", 1, "busy", "new", NOON - timedelta(days=90)),
@@ -112,10 +112,28 @@ def test_the_fetch_plan_prefers_active_players_and_thin_ladders(spark, store_of)
     ]
     priority = dict(rows_of(plan, "puuid", "priority"))
     assert priority["abroad"] > priority["casual"]
+    assert rows_of(choose_games_to_collect(spark, store.root), "puuid", "games_since", "max_games") == [
+        *((puuid, None, None) for puuid in ("abroad", "busy", "casual", "lapsed")),
+        ("stale", fetches["stale"], None),
+    ]
+
+
+def test_the_default_fetch_plan_holds_every_due_player_however_long_the_gap(spark, store_of):
+    games = {f"m{number}": [f"p{number}.{slot}" for slot in range(10)] for number in range(12)}
+    long_ago = NOON - timedelta(days=400)
+    store = store_of(
+        match_info=[match(key) for key in games],
+        player_stats=[row for key, puuids in games.items() for row in lineup(key, puuids=puuids)],
+        collection_progress=[{"puuid": "p0.0", "processed_at": long_ago}],
+        rank_observations=[],
+    )
+    plan = choose_games_to_collect(spark, store.root)
+    assert rows_of(plan, "place") == [(place,) for place in range(1, 121)]
+    assert rows_of(plan.where("reason = 'stale'"), "puuid", "games_since") == [("p0.0", long_ago)]
 
 
 def test_the_fetch_plan_names_each_individual_at_most_once(spark, folder):
     individuals = set(duck_frame(folder, "-- uses: individuals\nSELECT puuid FROM individuals").puuid)
-    plan = choose_games_to_collect(spark, folder).toPandas()
+    plan = choose_games_to_collect(spark, folder, games_per_request=100).toPandas()
     assert plan.puuid.is_unique and set(plan.puuid) <= individuals and plan.max_games.between(1, 100).all()
     assert plan.empty == (not individuals)

@@ -5,9 +5,10 @@ import sqlite3
 from contextlib import closing
 from datetime import date, datetime
 
+import numpy as np
 import pytest
 
-from matchloom.plans.loading.inspection import profile_database_files
+from matchloom.plans.loading.inspection import load_quarantine, profile_database_files
 from matchloom.plans.loading.loader import LOAD_LOG, LOAD_QUARANTINE, Loader
 from matchloom.plans.loading.migrate import load_database_files, migrate_database
 from matchloom.schema import (
@@ -83,6 +84,9 @@ def test_the_first_reason_and_the_first_column_are_reported(store_of):
         '{"match_id": "a"} trailing': ("malformed", None),
         '{"zeta": 1, "Match_id": "a", "map_id": "x"}': ("unknown_column", "Match_id"),
         '{"queue_id": true, "map_id": "x"}': ("bad_type", "map_id"),
+        '{"id": {"map_id": 5}, "match_id": "n", "map_id": "abc"}': ("bad_type", "map_id"),
+        '{"match_id":"e"}],"x":[1': ("malformed", None),
+        '{"match_id":"e"}]},"members":{"x":[{}': ("malformed", None),
         '{"match_id": null}': ("missing_required", "match_id"),
         '{"match_id": "a", "match_id": "a", "id": []}': (None, None),
     }
@@ -91,6 +95,36 @@ def test_the_first_reason_and_the_first_column_are_reported(store_of):
     assert {text: tuple(verdict) for text, *verdict in judged} == cases
 
 
+def test_a_value_is_found_by_its_parsed_name_and_not_inside_another_value(store_of):
+    text = r'{"match_id": "\\\"game_version\": 9", "map\u005fid": 2.5, "game\u005fversion": 15.10}'
+    rows = typed_rows(store_of(source_rows=[source_row("match_info", text)]).read(SOURCE_ROWS), MATCH_INFO, NOON)
+    assert rows_of(rows, "reason", "map_id", "game_version") == [(None, 3, "15.10")]
+
+
+def test_the_quarantine_list_follows_the_repairs_of_the_source(spark, store_of, tmp_path):
+    def listed(*rows):
+        source = store_of(source_rows=[source_row("match_info", row) for row in rows])
+        return rows_of(load_quarantine(spark, source.root, str(tmp_path)), "row_no", "reason")
+
+    assert listed({"map_id": 1}, {"map_id": "x"}) == [(1, "missing_required"), (2, "bad_type")]
+    assert listed({"map_id": 1, "match_id": "a"}, {"map_id": 2}) == [(2, "missing_required")]
+
+
+def test_a_load_reads_its_source_once(spark, store_of):
+    store = store_of(source_rows=[source_row(name, {"match_id": "a"}) for name in ("match_info", "team_stats")])
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    with Scratch(spark) as scratch:
+        source = store.read(SOURCE_ROWS).mapInArrow(counted, SOURCE_ROWS.ddl)
+        Loader(store, source, NOON, scratch).load_all([MATCH_INFO, TEAM_STATS])
+    assert reads.value == 2
+
+
 def test_stored_rows_win_and_then_the_first_valid_one(store_of):
     offered = [("a", 2000), ("b", "bad"), ("b", 1200), ("b", 1300)]
     source = [source_row("match_info", {"match_id": key, "game_duration": value}) for key, value in offered]
@@ -162,8 +196,8 @@ def test_typed_rows_survive_the_trip_through_source_rows(spark, awkward_dir):
     assert rows_of(typed_rows(source, MATCH_INFO, NOON), *MATCH_INFO.columns) == rows_of(matches)
 
 
-@pytest.mark.parametrize("rows_per_split", [1, 3, 100])
-def test_database_files_are_read_whole_and_in_order(spark, tmp_path, rows_per_split):
+@pytest.mark.parametrize("rows_per_split, mounted", [(1, True), (3, True), (100, True), (3, False)])
+def test_database_files_are_read_whole_and_in_order(spark, tmp_path, rows_per_split, mounted):
     sqlite_file(
         tmp_path / "first #1.db",
         """CREATE TABLE t (id INTEGER PRIMARY KEY AUTOINCREMENT, v);
@@ -172,8 +206,10 @@ def test_database_files_are_read_whole_and_in_order(spark, tmp_path, rows_per_sp
         INSERT INTO "odd ""name" VALUES ('이름');
         CREATE TABLE unused (w);""",
     )
-    sqlite_file(tmp_path / "second.db", "CREATE TABLE t (v); INSERT INTO t VALUES (''), ('');")
-    source = SqliteFiles(spark, f"{tmp_path}/*.db", rows_per_split)
+    with_log = "PRAGMA journal_mode = WAL; CREATE TABLE t (v); INSERT INTO t VALUES (''), ('');"
+    sqlite_file(tmp_path / "second.db", with_log)
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.collectors.link./files", tmp_path.as_uri())
+    source = SqliteFiles(spark, f"{tmp_path if mounted else 'viewfs://collectors/files'}/*.db", rows_per_split)
     assert [(table, json.loads(row)) for _, table, row in rows_of(source.scan())] == [
         ('odd "name', {"k": "이름"}),
         *(("t", {"v": value}) for value in [1, "1", 1.5, None, [1], "last", "", ""]),
@@ -209,4 +245,5 @@ def test_database_files_load_into_core_and_summary_tables(spark, tmp_path):
     assert len(report.collect()) == 15
     assert rows_of(store.read(MATCH_INFO), "match_id", "game_duration") == [("a", 1800)]
     assert rows_of(store.read(CHAMPION_MASTERY), "puuid", "tokens_earned") == [("unlisted", 0)]
-    assert rows_of(store.read(CHAMPION_SYNERGIES), "winrate", "tier", "source") == [(0.52, "diamond_plus", "site")]
+    synergies = rows_of(store.read(CHAMPION_SYNERGIES), "winrate", "tier", "source")
+    assert synergies == [(float(np.float32(0.52)), "diamond_plus", "site")]

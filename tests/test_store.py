@@ -5,8 +5,11 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import functions as F
 
+from matchloom.plans.champions.patch_stats import refresh_champion_patch_stats
+from matchloom.plans.modelling.training import train_draft_model
 from matchloom.plans.storage.adhoc import run_sql
 from matchloom.plans.storage.integrity import audit_constraints
 from matchloom.plans.storage.layout import LAYOUTS, stage_clustered
@@ -14,7 +17,7 @@ from matchloom.plans.storage.lifecycle import start_store
 from matchloom.schema import CORE_TABLES, MATCH_INFO, PATCHES, PLAYER_STATS, SUMMARY_TABLES, TEAM_STATS
 from matchloom.sources import files
 from matchloom.sources.snapshot import IncompleteSnapshot, restore_snapshot, write_snapshot
-from matchloom.sources.store import LOCAL, ConcurrentWrite, MissingTable, Store, open_target
+from matchloom.sources.store import LOCAL, ConcurrentWrite, DivergedTable, MissingTable, Store, open_target
 from tests.support import Stopped, lineup, match, rows_of, stop_at_call, write_rows
 
 
@@ -59,6 +62,37 @@ def test_a_branch_takes_tables_and_notes_and_leaves_its_origin_alone(spark, stor
     assert (branch.note("shared"), branch.note(f"{LOCAL}own")) == (1, None)
 
 
+def test_a_reused_target_reads_the_data_as_it_is_now(spark, tmp_path):
+    data, target = tmp_path / "data", str(tmp_path / "target")
+    for count, key in enumerate("ab", start=1):
+        write_rows(data / "match_info.parquet" / key, "match_info", [match(key, game_version="16.1")])
+        write_rows(data / "player_stats.parquet" / key, "player_stats", lineup(key))
+        assert set(rows_of(refresh_champion_patch_stats(spark, str(data), target), "games_played")) == {(count,)}
+        assert train_draft_model(spark, str(data), target).count() == count
+
+
+def test_a_reused_target_follows_another_origin_and_keeps_only_what_was_written_to_it(spark, store_of, tmp_path):
+    first, second = store_of(patches=[{"patch": "a"}], match_info=[]), store_of(patches=[{"patch": "b"}])
+    first.commit(notes={"followed": 1, "own": 1})
+    second.commit(notes={"followed": 2, "own": 2})
+    target = open_target(spark, first.root, str(tmp_path))
+    target.create(TEAM_STATS)
+    target.commit(notes={"own": 3})
+    target = open_target(spark, second.root, target.root)
+    assert (stored_patches(spark, target.root), target.has(MATCH_INFO), target.has(TEAM_STATS)) == (["b"], False, True)
+    assert (target.note("followed"), target.note("own")) == (2, 3)
+
+
+def test_a_table_that_changed_on_both_sides_is_refused(spark, store_of):
+    origin = store_of(patches=[{"patch": "a"}])
+    target = open_target(spark, origin.root, None)
+    target.append(PATCHES, patches(spark, "b"))
+    assert stored_patches(spark, open_target(spark, origin.root, target.root).root) == ["a", "b"]
+    write_rows(Path(local_files(origin.read(PATCHES))[0]), "patches", [{"patch": "a"}, {"patch": "c"}])
+    with pytest.raises(DivergedTable, match="patches"):
+        open_target(spark, origin.root, target.root)
+
+
 def test_writers_share_a_store_but_not_a_table(spark, store_of):
     first = store_of(patches=[{"patch": "a"}])
     second = Store(spark, first.root)
@@ -147,6 +181,18 @@ def test_sql_parameters_are_values_and_never_sql(store_of):
     assert rows_of(run_sql(store, text, {"region": "x' OR '1' = '1"})) == [("b", "15.1")]
 
 
+@pytest.mark.parametrize("verb", ["INTO", "OVERWRITE"])
+def test_sql_cannot_write_to_a_table(spark, store_of, verb):
+    store = store_of()
+    store.append(PATCHES, patches(spark, "a"))
+    assert run_sql(store, "SELECT * FROM patches;").count() == 1
+    with pytest.raises(ParseException):
+        run_sql(store, f"WITH old AS (SELECT * FROM patches) INSERT {verb} patches SELECT * FROM old")
+    with pytest.raises(AnalysisException):
+        spark.sql(f"INSERT {verb} patches VALUES (NULL, NULL, NULL, NULL, NULL)")
+    assert stored_patches(spark, store.root) == ["a"]
+
+
 def test_sql_reaches_derived_columns_through_views(store_of):
     player = {**lineup("a")[0], "kills": 3, "deaths": 0, "assists": 4}
     store = store_of(match_info=[match("a")], player_stats=[player])

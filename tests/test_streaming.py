@@ -8,22 +8,44 @@ from pyspark.errors import StreamingQueryException
 
 from matchloom.models.draft import DraftModel
 from matchloom.models.registry import DRAFT_MODEL, Registry
+from matchloom.operators.constraints import conform
 from matchloom.plans.storage.integrity import audit_constraints
-from matchloom.schema import COLLECTION_PROGRESS, MATCH_EVENTS, MATCH_INFO, MATCH_TIMELINE, PLAYER_STATS
+from matchloom.plans.storage.layout import LAYOUTS, cluster_tables, stage_clustered
+from matchloom.schema import (
+    COLLECTION_PROGRESS,
+    MATCH_CHILDREN,
+    MATCH_EVENTS,
+    MATCH_FEED,
+    MATCH_INFO,
+    MATCH_TIMELINE,
+    PLAYER_STATS,
+    RANK_OBSERVATIONS,
+)
+from matchloom.sources.snapshot import restore_snapshot, write_snapshot
 from matchloom.sources.store import Store
 from matchloom.statements import statement_for
 from matchloom.streaming.champion_totals import stream_champion_totals
 from matchloom.streaming.collector import (
     COLLECTED_GAMES,
     FEED_QUARANTINE,
+    Collector,
+    collect_matches_stream,
     collect_watched_players_stream,
     start_collector,
 )
 from matchloom.streaming.drafts import WAITING_PICKS, stream_complete_drafts, stream_score_drafts
 from matchloom.streaming.landing import Landing
 from matchloom.streaming.monitor import stream_collection_monitor
-from matchloom.streaming.ranks import CURRENT_RANKS, start_current_ranks, stream_current_ranks
+from matchloom.streaming.ranks import (
+    CURRENT_RANKS,
+    RANK_CHANGES,
+    current_ranks,
+    start_current_ranks,
+    stream_current_ranks,
+    upsert_ranks,
+)
 from tests.support import (
+    NOON,
     Stopped,
     area_under_curve,
     assert_same,
@@ -65,13 +87,15 @@ def test_a_replayed_batch_counts_once(spark, awkward_dir, tmp_path, monkeypatch,
     assert_same(resumed.toArrow(), duck(awkward_dir, statement_for(job)))
 
 
-def test_watched_games_are_stored_once_after_a_stop(spark, awkward_dir, tmp_path, monkeypatch):
+@pytest.mark.parametrize("job", [collect_matches_stream, collect_watched_players_stream])
+def test_a_collector_returns_the_same_games_after_a_stop_and_a_replay(spark, awkward_dir, tmp_path, monkeypatch, job):
     stop_after_batch(monkeypatch, 1)
     with pytest.raises(StreamingQueryException):
-        collect_watched_players_stream(spark, awkward_dir, str(tmp_path))
-    collect_watched_players_stream(spark, awkward_dir, str(tmp_path), waves=1)
-    collected = Store(spark, str(tmp_path)).read(COLLECTED_GAMES)
-    assert_same(collected.toArrow(), duck(awkward_dir, statement_for(collect_watched_players_stream)))
+        job(spark, awkward_dir, str(tmp_path))
+    unbroken = duck(awkward_dir, statement_for(job))
+    for _ in ("resumed", "replayed"):
+        assert_same(job(spark, awkward_dir, str(tmp_path), waves=1).toArrow(), unbroken)
+    assert Store(spark, str(tmp_path)).read(COLLECTED_GAMES).count() == unbroken.num_rows
 
 
 @pytest.mark.parametrize("committed", [False, True])
@@ -146,3 +170,81 @@ def test_live_scores_predict_the_outcomes_in_the_feed(spark, sample_dir):
     outcomes = duck_frame(sample_dir, "-- uses: first_deliveries\nSELECT match_id, team_100_win FROM first_deliveries")
     scored = stream_score_drafts(spark, sample_dir).toPandas().merge(outcomes)
     assert area_under_curve(scored.team_100_win, scored.probability) > 0.65
+
+
+def test_rows_that_arrive_later_under_lower_ids_still_count(spark, tmp_path):
+    picks = [{**row, "id": place} for place, row in enumerate(lineup("a"), start=1)]
+    sightings = [{"id": place, "puuid": f"p{place}", "patch": "1.1"} for place in range(1, 11)]
+    data, target = tmp_path / "data", str(tmp_path / "target")
+    for name, part in {"first": slice(5, None), "second": slice(5)}.items():
+        write_rows(data / "player_stats.parquet" / name, "player_stats", picks[part])
+        write_rows(data / "rank_observations.parquet" / name, "rank_observations", sightings[part])
+        drafts = stream_complete_drafts(spark, str(data), target, waves=1)
+        ranks = stream_current_ranks(spark, str(data), target, waves=1)
+    assert (rows_of(drafts, "match_id"), ranks.count()) == ([("a",)], 10)
+
+
+def test_a_game_that_a_restore_took_away_is_collected_again(spark, store_of, tmp_path):
+    feed = [delivery(1, {"match_id": "a", "players": lineup("a")})]
+    store = store_of(match_info=[], player_stats=[], match_feed=feed)
+    write_snapshot(store, str(tmp_path), [MATCH_INFO, PLAYER_STATS])
+    first = rows_of(collect_matches_stream(spark, store.root, store.root))
+    restore_snapshot(Store(spark, store.root), str(tmp_path))
+    assert Store(spark, store.root).read(MATCH_INFO).isEmpty()
+    assert rows_of(collect_matches_stream(spark, store.root, store.root)) == first
+    assert first == [("a", 1, NOON, None, None, 0, 10, 0, 0)]
+
+
+def test_a_running_collector_survives_compactions_between_and_during_batches(spark, store_of, tmp_path, monkeypatch):
+    store = store_of(**{table.name: [] for table in LAYOUTS})
+    new_games = Collector._new_games
+
+    def compact_meanwhile(*args):
+        monkeypatch.undo()
+        other = Store(spark, store.root)
+        other.commit(stage_clustered(other, PLAYER_STATS, LAYOUTS[PLAYER_STATS]))
+        return new_games(*args)
+
+    def land(key):
+        write_rows(tmp_path / "_draft", "match_feed", [delivery(ord(key), {"match_id": key, "players": lineup(key)})])
+        (tmp_path / "_draft").rename(tmp_path / f"{key}.parquet")
+        query.processAllAvailable()
+
+    query = start_collector(store, Landing(str(tmp_path), interval="100 milliseconds"))
+    try:
+        land("a")
+        cluster_tables(spark, store.root, store.root)
+        monkeypatch.setattr(Collector, "_new_games", compact_meanwhile)
+        land("b")
+    finally:
+        query.stop()
+    players = rows_of(Store(spark, store.root).read(PLAYER_STATS), "id", "match_id")
+    assert players == [*enumerate("a" * 10 + "b" * 10, 1)]
+
+
+def test_a_later_batch_reads_no_child_table_even_with_an_orphan_and_a_new_start(spark, store_of, monkeypatch):
+    feed = [delivery(number, {"match_id": key, "players": lineup(key)}) for number, key in enumerate("ab")]
+    store = store_of(player_stats=lineup("b", range(21, 31))[:1], match_feed=feed)
+    Collector(store).ingest(store.read(MATCH_FEED).where("id = 0"))
+    scan, scanned = Store._scan, []
+    monkeypatch.setattr(Store, "_scan", lambda self, table, parts: scanned.append(table) or scan(self, table, parts))
+    Collector(Store(spark, store.root)).ingest(store.read(MATCH_FEED).where("id = 1"))
+    assert MATCH_INFO in scanned and not set(scanned) & set(MATCH_CHILDREN)
+    players = Store(spark, store.root).read(PLAYER_STATS)
+    assert rows_of(players.where("match_id = 'b'"), "champion_id") == [(number,) for number in (*range(2, 11), 21)]
+    assert players.select("id").distinct().count() == 20
+
+
+def test_a_few_sightings_leave_the_rank_files_alone_and_many_are_folded_in(spark, store_of):
+    def sight(players, lp):
+        rows = spark.range(players).selectExpr(f"id + {lp * 10_000} AS id", "string(id) AS puuid", f"{lp} AS lp")
+        upsert_ranks(store, conform(rows, RANK_OBSERVATIONS))
+        return dict(current_ranks(store).groupBy("current_lp").count().collect())
+
+    store = store_of()
+    sight(2_000, 1)
+    files = store.read(CURRENT_RANKS).inputFiles()
+    assert sight(50, 3) == {1: 1_950, 3: 50}
+    assert store.read(CURRENT_RANKS).inputFiles() == files
+    assert sight(600, 2) == {1: 1_400, 2: 550, 3: 50}
+    assert store.read(RANK_CHANGES).isEmpty()
