@@ -64,7 +64,10 @@ def _combine(contents: DataFrame, rank: Column, salts: int) -> DataFrame:
 
 
 def _with_winners(contents: DataFrame, salts: int) -> DataFrame:
-    """Each row beside its group's winner. Texts join in only if some digest proved to stand for several."""
+    """Each row beside its group's winner. Texts join in only if some digest proved to stand for several.
+
+    The winners are read from files, which lets adaptive execution split the rows of a hot digest among tasks.
+    """
     winners = _combine(contents, F.col("doc_id"), salts).withColumnRenamed("winner", "keep_id")
     if winners.groupBy("digest").count().where("count > 1").isEmpty():
         return contents.join(winners, "digest")

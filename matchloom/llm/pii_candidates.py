@@ -91,12 +91,12 @@ def iban_remainder(account: str) -> int:
 
 
 def propose(text: str, known: list[Span]) -> list[Span]:
-    """The matches of the loose formats, without those that the ``known`` spans cover anyway."""
+    """The matches of the loose formats, but for those that lie within a ``known`` span or cut through one."""
     kinds = _possible_kinds(text)
     patterns = [(kind, pattern) for kind, pattern in LOOSE_PATTERNS if kind in kinds]
     found = {Span(*match.span(), kind) for kind, pattern in patterns for match in pattern.finditer(text)}
     covered = Coverage(len(text), known)
-    return sorted(span for span in found if not covered.contains(span))
+    return sorted(span for span in found if not covered.contains(span) and not covered.is_cut_by(span))
 
 
 def features(text: str, span: Span) -> list[float]:

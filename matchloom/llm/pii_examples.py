@@ -41,7 +41,8 @@ AMBIGUOUS_FORMATS = {
 
 HARMLESS_FORMATS = {
     "reference": ("978-#-###-#####-#", "%######", "%#######", "%####-####", "AB##############", "*-#######"),
-    "long_number": ("1############", "%############", "%#################", "%#.######", "%.##########"),
+    "long_number": ("1############", "%############", "%###############", "%#################"),
+    "fraction": ("%#.######", "%.##########"),
     "time": ("19##-20##", "20##-0%-1#", "20##-0%-1# 1#:3#:2#", "1#:4#:0#"),
     "technical": ("%.#.##", "%.##.####.###", "%##.%###.##.###", "^^:^^:^^:^^:^^:^^"),
     "amount": ("% ### ###", "%.###.###", "$%######", "* @ %.##"),
@@ -68,8 +69,10 @@ def _examples(seed: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Recor
 def _example(chance: random.Random) -> dict:
     formats = chance.choices([PERSONAL_FORMATS, AMBIGUOUS_FORMATS, HARMLESS_FORMATS], [4, 2, 4])[0]
     kind = chance.choice(list(formats))
-    value = _with_check_digits(kind, _filled(chance.choice(formats[kind]), chance), chance)
-    announced = chance.random() < 0.6
+    value, announced = _filled(chance.choice(formats[kind]), chance), chance.random() < 0.6
+    # A mistyped number is personal all the same, but only a word before it can tell.
+    if not announced or chance.random() < 0.7:
+        value = _with_check_digits(kind, value)
     if formats is AMBIGUOUS_FORMATS and not announced:
         kind, announced = None, chance.random() < 0.5
     cue = chance.choice(CUES.get(kind, COUNTER_CUES).split(", "))
@@ -93,9 +96,8 @@ def _filled(form: str, chance: random.Random) -> str:
     return "".join(_word(chance) if mark == "*" else chance.choice(symbols.get(mark, mark)) for mark in form)
 
 
-def _with_check_digits(kind: str | None, value: str, chance: random.Random) -> str:
-    """Most numbers get right check digits. The others stand for typing errors, which are personal all the same."""
-    if kind == "card" and chance.random() < 0.8:
+def _with_check_digits(kind: str | None, value: str) -> str:
+    if kind == "card":
         digits = "".join(filter(str.isdigit, value[:-1]))
         return value[:-1] + next(last for last in string.digits if passes_luhn(digits + last))
     if kind == "iban":

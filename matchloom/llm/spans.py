@@ -33,19 +33,24 @@ class Coverage:
     def overlaps(self, span: Span) -> bool:
         return self._covered.find(1, span.start, span.end) >= 0
 
+    def is_cut_by(self, span: Span) -> bool:
+        return any(self._covered[edge - 1 : edge + 1] == b"\x01\x01" for edge in (span.start, span.end))
+
 
 def redacted(text: Column, spans: Column) -> Column:
     """``text`` with each span replaced by ``<kind>``. Overlapping spans share the first's label; null stays null."""
 
-    def step(done: Column, span: Column) -> Column:
-        gap = F.substring(text, done["end"] + 1, span["start"] - done["end"])
-        longer = F.concat(done["text"], gap, F.lit("<"), span["kind"], F.lit(">"))
-        return F.struct(
-            F.when(span["start"] < done["end"], done["text"]).otherwise(longer).alias("text"),
-            F.greatest(done["end"], span["end"]).alias("end"),
-        )
+    def redact(text: str, spans: list[dict]) -> str:
+        parts, done = [], 0
+        for span in sorted(spans, key=lambda span: span["start"]):
+            if span["start"] >= done:
+                parts += [text[done : span["start"]], f"<{span['kind']}>"]
+            done = max(done, span["end"])
+        return "".join([*parts, text[done:]])
 
-    def finish(done: Column) -> Column:
-        return F.concat(done["text"], F.substr(text, done["end"] + 1))
+    @F.arrow_udf("string")
+    def redact_all(texts: pa.Array, lists: pa.Array) -> pa.Array:
+        rows = zip(texts.to_pylist(), lists.to_pylist())
+        return pa.array([text and redact(text, spans or []) for text, spans in rows], pa.string())
 
-    return F.aggregate(F.sort_array(spans), F.struct(F.lit("").alias("text"), F.lit(0).alias("end")), step, finish)
+    return redact_all(text, spans)

@@ -23,6 +23,7 @@ REDACTIONS = {
     "Wire it to DE89 3704 0044 0532 0130 00 today.": "Wire it to <iban> today.",
     "They were born on 1984-03-12 in Lyon.": "They were born on <birthdate> in Lyon.",
     "Pay by card 3782 822463 10005 please.": "Pay by card <card> please.",
+    "My visa is 4111111111111112, I think.": "My visa is <card>, I think.",
     "😀 login from 2001:db8::8a2e:7334 and 10.0.0.1": "😀 login from <ip> and <ip>",
 }
 HARMLESS = [
@@ -30,6 +31,7 @@ HARMLESS = [
     "The war of 1914-1918 cost 12 500 000 crowns.",
     "ISBN 978-3-161-48410-0, version 2.14.1, pi is 3.1415926535.",
     "Your order 4155550134 has shipped.",
+    "They counted 4111111111111112 grains.",
     "Licensed under the terms of version 2.0.",
 ]
 
