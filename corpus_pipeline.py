@@ -1,4 +1,8 @@
-"""From raw documents to packed training sequences: filter, deduplicate twice, mix and pack."""
+"""From raw documents to packed training sequences: filter, deduplicate twice, mix and pack.
+
+Every stage takes null and repeated ids as ordinary rows, and gives no rows for no rows. All but the last return the
+columns that they are given, whatever their names. Of rows that tie on the id, a deduplication keeps exactly one.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +41,6 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return pack_documents(docs, standard_tokenizer()).withColumn("ids_crc32", F.crc32("ids"))
 
 
-# Every stage gives no rows for no rows, and all but the last keep the columns they are given, whatever their names.
 STAGES = [
     ("quality_rules", filter_by_quality),
     ("exact_dedup", remove_exact_copies),
