@@ -81,6 +81,21 @@ def splittable(aggregate: DataFrame) -> DataFrame:
     return aggregate.hint("rebalance")
 
 
+def perhaps_among(rows: DataFrame, wanted: DataFrame, column: str, expected: int) -> DataFrame:
+    """The ``rows`` whose 64-bit hash in ``column`` is among the ``expected`` many of ``wanted``, and a few others.
+
+    This thins out the large side of a join before its shuffle. The wanted hashes become a Bloom filter of bounded
+    size, with one row per word of bits. If they are too many for it, all rows pass.
+    """
+    words = min(expected // 8 + 1, MAX_BROADCAST_ROWS)
+    if expected > 32 * words:
+        return rows
+    word = F.expr(f"pmod(shiftright({column}, 18), {words})")
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({column}, {shift}) & 63))" for shift in (0, 6, 12))
+    bloom = wanted.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return rows.join(F.broadcast(bloom), (word == F.col("_word")) & F.expr(f"({bits}) & ~_bits = 0"), "left_semi")
+
+
 def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Hint a written table for broadcast if its row count allows; otherwise joins with it are shuffled."""
     return F.broadcast(table) if table.count() <= max_rows else table

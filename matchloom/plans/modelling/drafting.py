@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from matchloom.functions.rates import PRIOR_WINS, record
 from matchloom.game import ROLES, SLOTS
 from matchloom.operators.keys import union_all
-from matchloom.operators.skew import MAX_BROADCAST_ROWS, broadcast_if_small
+from matchloom.operators.skew import broadcast_if_small, perhaps_among
 from matchloom.plans import views
 from matchloom.plans.modelling.datasets import HOLDOUT_FROM, dated_drafts, split_by_patch
 from matchloom.sources.store import Store
@@ -133,11 +133,10 @@ def _distinct_drafts(games: DataFrame) -> DataFrame:
 def _precedents(seekers: DataFrame, count: int, past: DataFrame, masks: Sequence[int]) -> DataFrame:
     """The ``count`` drafts of ``seekers``, with the past ``precedent`` that fits the largest of the ``masks``, if any.
 
-    The optimizer sizes both sides by their drafts, not their signatures, so every join is told what to do.
+    The optimizer sizes both sides by their drafts, not their signatures, and must not broadcast either.
     """
-    sought, offered = _signatures(seekers, masks), _signatures(past, masks)
-    if count * len(masks) <= MAX_BROADCAST_ROWS:
-        offered = offered.join(F.broadcast(sought.select("signature")), "signature", "left_semi")
+    sought = _signatures(seekers, masks)
+    offered = perhaps_among(_signatures(past, masks), sought, "signature", count * len(masks))
     closest = (
         sought.join(offered.groupBy("signature").agg(F.min("game").alias("precedent")).hint("merge"), "signature")
         .groupBy("game")

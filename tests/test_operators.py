@@ -14,7 +14,7 @@ from matchloom.operators.graph import connected_components, hop_counts
 from matchloom.operators.history import as_of_join, with_recent
 from matchloom.operators.numbering import number_rows
 from matchloom.operators.pairs import recurring_pairs
-from matchloom.operators.skew import HotKeys, broadcast_if_small, find_hot_keys, salted_lookup
+from matchloom.operators.skew import HotKeys, broadcast_if_small, find_hot_keys, perhaps_among, salted_lookup
 from matchloom.operators.slots import pivot_slots
 from matchloom.sources import files
 from matchloom.workspace import Scratch, report_frame, scratch_folder
@@ -143,3 +143,9 @@ def test_a_cluster_must_name_its_shared_folder():
     assert scratch_folder(cluster({"spark.checkpoint.dir": "hdfs:/shared"}), "x").path.startswith("hdfs:/shared/x-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(cluster({}), "x")
+
+
+def test_a_bloom_filter_passes_every_wanted_row_and_few_others(spark):
+    rows = spark.range(50_000).selectExpr("id", "xxhash64(id) AS hash")
+    passed = perhaps_among(rows, rows.where("id < 5000"), "hash", 5_000)
+    assert passed.where("id < 5000").count() == 5_000 and passed.count() < 8_000
