@@ -4,16 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchloom.operators.keys import top_per_key
-from matchloom.operators.skew import broadcast_if_small
+from matchloom.operators.skew import broadcast_if_small, splittable
 from matchloom.workspace import Scratch
 
 
-def recurring_pairs(memberships: DataFrame, min_groups: int, usual_size: int, scratch: Scratch) -> DataFrame:
+def recurring_pairs(
+    memberships: DataFrame, min_groups: int, usual_size: int, scratch: Scratch, connect_only: bool = False
+) -> DataFrame:
     """Pairs ``low < high`` that share at least ``min_groups`` groups, with ``groups`` and their summed ``weight``.
 
     ``memberships`` has one row per ``member`` and ``group``, and the group's ``weight``. A group of up to
     ``usual_size`` members yields a fixed handful of pairs. Larger groups count just the same, but their pairs
     are looked up rather than listed, so one swollen group cannot make the work quadratic.
+
+    With ``connect_only``, pairs may be left out if the others connect the same members.
     """
     memberships = scratch.table(memberships)
     sizes = memberships.groupBy("group").agg(F.count("*").alias("size"))
@@ -24,7 +28,7 @@ def recurring_pairs(memberships: DataFrame, min_groups: int, usual_size: int, sc
         swollen = broadcast_if_small(swollen)
         listed = scratch.table(_listed_meetings(memberships.join(swollen, "group", "left_anti")))
         crowds = scratch.table(memberships.join(swollen, "group"))
-        meetings = listed.unionByName(_crowd_meetings(crowds, listed, min_groups))
+        meetings = listed.unionByName(_crowd_meetings(crowds, listed, min_groups, connect_only))
     totals = meetings.groupBy("low", "high").agg(F.count("*").alias("groups"), F.sum("weight").alias("weight"))
     return totals.where(F.col("groups") >= min_groups)
 
@@ -39,7 +43,7 @@ def _listed_meetings(memberships: DataFrame) -> DataFrame:
     )
 
 
-def _crowd_meetings(crowds: DataFrame, listed: DataFrame, min_groups: int) -> DataFrame:
+def _crowd_meetings(crowds: DataFrame, listed: DataFrame, min_groups: int, connect_only: bool) -> DataFrame:
     """One row per pair and large group, for every pair that can reach ``min_groups`` at all.
 
     Such a pair either met in a small group, or shares ``min_groups`` large ones. In that case the smallest
@@ -47,16 +51,28 @@ def _crowd_meetings(crowds: DataFrame, listed: DataFrame, min_groups: int) -> Da
     """
     largest = top_per_key(crowds, ["member"], [F.desc("size"), "group"], min_groups - 1)
     searched = crowds.join(largest, ["member", "group"], "left_anti")
+    candidates = listed.select("low", "high")
+    if connect_only:
+        twins = _twins(crowds)
+        searched = searched.join(twins, F.col("member") == F.col("high"), "left_anti")
+        candidates = candidates.unionByName(twins)
     met_in_crowds = (
         searched.select("group", F.col("member").alias("low"))
         .join(searched.select("group", F.col("member").alias("high")), "group")
         .where("low < high")
     )
     return (
-        listed.select("low", "high")
-        .unionByName(met_in_crowds.select("low", "high"))
+        candidates.unionByName(met_in_crowds.select("low", "high"))
         .distinct()
         .join(crowds.select(F.col("member").alias("low"), "group", "weight"), "low")
         .join(crowds.select(F.col("member").alias("high"), "group"), ["high", "group"], "left_semi")
         .select("low", "high", "weight")
     )
+
+
+def _twins(crowds: DataFrame) -> DataFrame:
+    """Each member ``high`` that is in the very same large groups as an earlier one, and the first of those, ``low``."""
+    groups = F.sha2(F.to_json(F.sort_array(F.collect_list("group"))), 256)
+    members = crowds.groupBy(F.col("member").alias("high")).agg(groups.alias("groups"))
+    firsts = members.groupBy("groups").agg(F.min("high").alias("low"))
+    return members.join(splittable(firsts), "groups").where("low < high").select("low", "high")

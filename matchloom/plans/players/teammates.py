@@ -25,11 +25,11 @@ def individual_rows(store: Store, scratch: Scratch) -> DataFrame:
     return named.join(broadcast_if_small(shared), "puuid", "left_anti")
 
 
-def _regular_teammates(rows: DataFrame, min_games: int, scratch: Scratch) -> DataFrame:
+def _regular_teammates(rows: DataFrame, min_games: int, scratch: Scratch, connect_only: bool = False) -> DataFrame:
     memberships = rows.where(is_pick()).selectExpr(
         "puuid AS member", "concat(team_id, ':', match_id) AS `group`", "win AS weight"
     )
-    return recurring_pairs(memberships, min_games, len(ROLES), scratch)
+    return recurring_pairs(memberships, min_games, len(ROLES), scratch, connect_only)
 
 
 def duo_partners(spark: SparkSession, data_dir: str, min_games: int = 3) -> DataFrame:
@@ -51,7 +51,8 @@ def premade_groups(spark: SparkSession, data_dir: str, min_games: int = 3) -> Da
     store = Store(spark, data_dir)
     with Scratch(spark) as scratch:
         rows = individual_rows(store, scratch).withColumn("win", F.lit(0))
-        members = connected_components(_regular_teammates(rows, min_games, scratch)).toDF("puuid", "group_id")
+        links = _regular_teammates(rows, min_games, scratch, connect_only=True)
+        members = connected_components(links).toDF("puuid", "group_id")
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
     sized = salted_lookup(members, sizes, ["group_id"], find_hot_keys(members, "group_id"), spread_by="puuid")
     return sized.select("puuid", "group_id", "group_size")

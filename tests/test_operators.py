@@ -115,6 +115,12 @@ def test_recurring_pairs_count_swollen_groups_exactly(spark):
     assert rows_of(recurring_pairs(memberships, 3, 3, Scratch(spark))) == sorted(expected)
 
 
+def test_members_of_the_same_giant_groups_are_connected_without_listing_their_pairs(spark):
+    giants = spark.range(80_000).selectExpr("id div 4 AS member", "id % 4 AS `group`", "1 AS weight")
+    links = recurring_pairs(giants.where("`group` > 0 OR member % 2 = 0"), 3, 5, Scratch(spark), connect_only=True)
+    assert rows_of(links, "low", "high") == sorted([(0, 1), *((member % 2, member) for member in range(2, 20_000))])
+
+
 def test_two_giant_groups_are_not_paired_up(spark):
     giants = spark.range(200_000).selectExpr("id div 2 AS member", "id % 2 AS `group`", "1 AS weight")
     couple = spark.range(2).selectExpr("id AS member", "7L AS `group`", "1 AS weight")
