@@ -3,7 +3,7 @@
 import uuid
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchloom.functions.matches import ban_ids
@@ -37,6 +37,9 @@ _CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignore
 
 _CURRENT_EXPORT = f"{LOCAL}current_export"
 
+# Whether some match id of the current export holds a line break. Only then can its files not be split among tasks.
+_SPANS_LINES = f"{LOCAL}export_spans_lines"
+
 # A rate takes twelve bytes, so this many take about 120 MB. Eighty champions and thirty patches give three million.
 _MAX_BROADCAST_RATES = 10_000_000
 
@@ -88,8 +91,10 @@ def game_vectors(store: Store) -> DataFrame:
 def write_export(vectors: DataFrame, output: Store) -> None:
     """Write CSV files with headers to a new folder of ``output``, and then make them its current export."""
     folder = f"{GAME_VECTORS.name}/{uuid.uuid4().hex}"
-    vectors.write.options(**_CSV).csv(f"{output.root}/{folder}")
-    output.commit(notes={_CURRENT_EXPORT: folder})
+    seen = Observation()
+    watched = vectors.observe(seen, F.count_if(F.col("match_id").rlike(r"[\r\n]")).alias("line_breaks"))
+    watched.write.options(**_CSV).csv(f"{output.root}/{folder}")
+    output.commit(notes={_CURRENT_EXPORT: folder, _SPANS_LINES: seen.get["line_breaks"] > 0})
 
 
 def export_folder(output: Store) -> str:
@@ -101,8 +106,8 @@ def export_folder(output: Store) -> str:
 
 def read_export(output: Store) -> DataFrame:
     """The current export with its declared schema; a value that does not fit is an error."""
-    reader = output.spark.read.schema(GAME_VECTORS.ddl).options(**_CSV)
-    return reader.csv(export_folder(output), mode="FAILFAST", multiLine=True).fillna("", ["match_id"])
+    reader = output.spark.read.schema(GAME_VECTORS.ddl).options(**_CSV, multiLine=output.note(_SPANS_LINES, True))
+    return reader.csv(export_folder(output), mode="FAILFAST").fillna("", ["match_id"])
 
 
 def exported_drafts(output: Store) -> DataFrame:
