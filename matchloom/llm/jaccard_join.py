@@ -1,9 +1,7 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles, by signature trees.
 
 Documents with equal sets are folded into one node, and the nodes are dealt into blocks that keep every similar pair
-together. A block is cut into tiles of bounded size. A task takes one tile, or two tiles of a block, builds a
-signature tree over each and traverses both. Pairs never leave the task: it reports each set's number of links, and
-just enough of the links to keep its groups connected.
+together (``jaccard_blocks``). Within the blocks, dual traversals of signature trees find the links (``jaccard_tiles``).
 
 Shingles are compared as 62-bit numbers, and whole sets by a 128-bit digest.
 """
@@ -11,24 +9,18 @@ Shingles are compared as 62-bit numbers, and whole sets by a 128-bit digest.
 from collections.abc import Iterable, Iterator
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchloom.llm.batches import chunks, flat_lists, lists_of, owners_of, ranges
+from matchloom.llm.batches import chunks, lists_of, owners_of
 from matchloom.llm.corpus import doc_id, representatives, row_key, rows_with_keys, whole_text
 from matchloom.llm.jaccard_blocks import Similarity, deal_blocks, sketch
+from matchloom.llm.jaccard_tiles import TILE_SHINGLES, TileSearch
 from matchloom.llm.shingles import shingle_sets
-from matchloom.llm.signature_tree import SetCollection
-from matchloom.operators.graph import connected_components
 from matchloom.operators.skew import splittable
 from matchloom.workspace import Scratch, materialize, release_shuffles, ship_library
 
-# A tile holds about this many shingles. Each set counts for some more, which bounds the pairs of small sets too.
-TILE_SHINGLES = 500_000
-SET_OVERHEAD = 250
-
 
 def jaccard_join(
     docs: DataFrame, similarity: Similarity = Similarity(), tile_shingles: int = TILE_SHINGLES
@@ -71,14 +63,12 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity, tile_shingles: int, c
         classes = representatives(sketches.where("size > 0"), "row_key", "size")
         sets = scratch.table(_with_shingles(classes.join(blocks, "node").drop("digest"), texts, similarity))
         release_shuffles(spark)
-        search = _Search(sets, similarity.percent, tile_shingles, scratch)
-        found, components = search.all_links() if count_links else search.enough_links()
-        links = found.groupBy("node").agg(F.sum("links").alias("links"))
+        components, links = TileSearch(sets, similarity.percent, tile_shingles, count_links, scratch).run()
         verdicts = classes.join(components, "node", "left").join(links, "node", "left").selectExpr(
             "digest", "coalesce(component, node) AS component", "copies - 1 + coalesce(links, 0) AS links"
         )
         return materialize(
-            sketches.join(verdicts, "digest", "left").selectExpr(
+            sketches.join(splittable(verdicts), "digest", "left").selectExpr(
                 "doc_id", "row_key", "size", "coalesce(component, node) AS component", "coalesce(links, 0) AS n_links"
             )
         )
@@ -96,100 +86,3 @@ def _shingle(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Itera
     for chunk in chunks(batches):
         tokens, sizes = shingle_sets(chunk["text"], similarity.width)
         yield chunk.drop_columns("text").append_column("shingles", lists_of(tokens, owners_of(sizes), len(sizes)))
-
-
-class _Search:
-    """Runs the tree traversals over the written table ``sets``, and gives what they found with its components."""
-
-    def __init__(self, sets: DataFrame, percent: int, tile_shingles: int, scratch: Scratch):
-        self._sets, self._percent, self._scratch = sets, percent, scratch
-        self._tile_count = F.ceil(F.sum(F.col("size") + SET_OVERHEAD) / tile_shingles)
-        members = sets.select("node", "size", F.explode("blocks").alias("block"))
-        blocks = members.groupBy("block").agg(F.count("*").alias("members"), self._tile_count.alias("tiles"))
-        shared = blocks.where("members > 1").select("block", F.least("tiles", "members").alias("tiles"))
-        self._members = members.join(splittable(shared), "block")
-
-    def all_links(self) -> tuple[DataFrame, DataFrame]:
-        """Every tile meets every other of its block, so each link is counted exactly once."""
-        found = self._traverse(self._members, _tile("tiles"), F.expr("sequence(0, tiles - 1)"), count_once=True)
-        return found, _components(found)
-
-    def enough_links(self) -> tuple[DataFrame, DataFrame]:
-        """Tiles first meet only their neighbours. Then only the sets outside a block's largest component meet all."""
-        neighbours = F.expr("sequence(greatest(tile - 1, 0), least(tile + 1, tiles - 1))")
-        found = self._traverse(self._members, _tile("tiles"), neighbours)
-        components = _components(found)
-        crowded = self._members.where("tiles > 2")
-        if crowded.isEmpty():
-            return found, components
-        placed = crowded.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        placed = self._scratch.table(placed)
-        groups = placed.groupBy("block", "component").count()
-        largest = groups.groupBy("block").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
-        placed = placed.join(splittable(largest), "block").withColumn("loose", F.expr("component != largest"))
-        loose = placed.where("loose").groupBy("block").agg(self._tile_count.alias("loose_tiles"))
-        tile = F.when(F.col("loose"), _tile("loose_tiles")).otherwise(F.col("loose_tiles") + _tile("tiles"))
-        partners = F.expr("sequence(0, loose_tiles + IF(loose, tiles, 0) - 1)")
-        found = found.unionByName(self._traverse(placed.join(splittable(loose), "block"), tile, partners))
-        return found, _components(found)
-
-    def _traverse(self, members: DataFrame, tile: Column, partners: Column, count_once: bool = False) -> DataFrame:
-        meetings = (
-            members.withColumn("tile", tile)
-            .select("node", "block", "tile", F.explode(partners).alias("partner"))
-            .selectExpr("node", "block", "tile", "least(tile, partner) AS low", "greatest(tile, partner) AS high")
-        )
-        percent = self._percent
-        return self._scratch.table(
-            meetings.join(self._sets, "node")
-            .groupBy("block", "low", "high")
-            .applyInArrow(lambda sets: _link_tiles(sets, percent, count_once), "node long, root long, links long")
-        )
-
-
-def _tile(count: str) -> Column:
-    return F.pmod(F.xxhash64("block", "node"), F.col(count))
-
-
-def _components(found: DataFrame) -> DataFrame:
-    return connected_components(found.where("root < node").selectExpr("root AS low", "node AS high").distinct())
-
-
-def _link_tiles(sets: pa.Table, percent: int, count_once: bool) -> pa.Table:
-    """For each set that links within one or two tiles: its ``root`` there, and the documents it ``links`` with."""
-    sets = sets.sort_by("node")
-    block, low, high = (sets[name][0].as_py() for name in ("block", "low", "high"))
-    nodes, copies, tiles = (sets[name].to_numpy() for name in ("node", "copies", "tile"))
-    shingles, offsets = flat_lists(sets["shingles"])
-    left, right = np.flatnonzero(tiles == low), None if low == high else np.flatnonzero(tiles == high)
-    roots, links = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
-    for ones, others in SetCollection(shingles, np.diff(offsets)).links(left, right, percent):
-        if count_once:
-            here = ~_met_before(sets["blocks"], block, ones, others)
-            ones, others = ones[here], others[here]
-        np.add.at(links, ones, copies[others])
-        np.add.at(links, others, copies[ones])
-        roots = _united(roots, ones, others)
-    return pa.table({"node": nodes, "root": nodes[roots], "links": links}).filter(links > 0)
-
-
-def _met_before(blocks: pa.ChunkedArray, block: int, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Whether each pair also shares a block with a smaller number, where its link is counted instead."""
-    numbers, offsets = flat_lists(blocks)
-    earlier = numbers < block
-    owners = owners_of(np.diff(offsets))[earlier]
-    seats = np.unique(numbers[earlier], return_inverse=True)[1] * len(blocks)
-    counts = np.bincount(owners, minlength=len(blocks))[ones]
-    pairs = owners_of(counts)
-    shared = np.isin(seats[ranges(np.searchsorted(owners, ones), counts)] + others[pairs], seats + owners)
-    return np.bincount(pairs[shared], minlength=len(ones)) > 0
-
-
-def _united(roots: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Join the groups of each pair. Every set points straight at the first set of its group."""
-    while (apart := roots[ones] != roots[others]).any():
-        ones, others = ones[apart], others[apart]
-        np.minimum.at(roots, np.maximum(roots[ones], roots[others]), np.minimum(roots[ones], roots[others]))
-        while not np.array_equal(roots[roots], roots):
-            roots = roots[roots]
-    return roots

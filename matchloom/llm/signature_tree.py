@@ -70,7 +70,8 @@ class SetCollection:
         self._sizes = sizes
         self._marks = np.zeros(np.count_nonzero(holders > 1), bool)
         words = 1 + min(len(self._marks), BITS_PER_TOKEN * self._counts.max(), MAX_BITMAP_BITS) // 64
-        bitmaps, bits = np.zeros((len(sizes), words), np.uint64), self._tokens % (64 * words)
+        bits = np.random.default_rng(0).permutation(len(self._marks))[self._tokens] % (64 * words)
+        bitmaps = np.zeros((len(sizes), words), np.uint64)
         np.bitwise_or.at(bitmaps.ravel(), owners * words + bits // 64, np.uint64(1) << (bits % 64).astype(np.uint64))
         hidden = self._counts - np.bitwise_count(bitmaps).sum(axis=1, dtype=np.int64)
         self._leaves = Level(bitmaps, sizes, sizes, hidden)
@@ -110,7 +111,8 @@ class SetCollection:
             alive = level.take(ones).may_link(other_level.take(others), percent)
             ones, others = ones[alive], others[alive]
             if height:
-                pending += [(height - 1, ones[at : at + step], others[at : at + step]) for at in range(0, len(ones), step)]
+                for first in range(0, len(ones), step):
+                    pending.append((height - 1, ones[first : first + step], others[first : first + step]))
             elif len(ones):
                 yield left[ones], right[others]
 
