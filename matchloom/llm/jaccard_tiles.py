@@ -19,9 +19,10 @@ from matchloom.llm.signature_tree import SetCollection
 from matchloom.operators.graph import connected_components
 from matchloom.operators.keys import union_all
 from matchloom.operators.skew import splittable
-from matchloom.workspace import Scratch
+from matchloom.workspace import Scratch, task_count
 
-# A tile holds about this many shingles. Each set counts for some more, which bounds the pairs of small sets too.
+# A tile holds about this many shingles, or down to a quarter if tasks are idle. Each set counts for some more, which
+# bounds the pairs of small sets too.
 TILE_SHINGLES = 500_000
 SET_OVERHEAD = 250
 
@@ -42,7 +43,10 @@ class TileSearch:
 
     def __init__(self, sets: DataFrame, percent: int, tile_shingles: int, count_links: bool, scratch: Scratch):
         self._sets, self._percent, self._count_links, self._scratch = sets, percent, count_links, scratch
-        self._tile_count = F.least(F.ceil(F.sum(F.col("size") + SET_OVERHEAD) / tile_shingles), F.count("*"))
+        weight = F.sum(F.col("size") + SET_OVERHEAD)
+        fair_share = (sets.agg(weight).first()[0] or 0) / task_count(sets.sparkSession)
+        tile_weight = min(tile_shingles, max(fair_share, tile_shingles / 4))
+        self._tile_count = F.least(F.ceil(weight / tile_weight), F.count("*"))
 
     def run(self) -> Links:
         members = self._sets.select("node", "size", F.explode("blocks").alias("block"))
