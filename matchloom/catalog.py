@@ -3,7 +3,8 @@
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -13,12 +14,16 @@ Job = Callable[..., DataFrame]
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every public function of the job packages whose first parameters are ``spark`` and ``data_dir``."""
-    modules = [
+    """The jobs of all job packages."""
+    return jobs_of(
         importlib.import_module(found.name)
         for package in (plans, streaming)
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
-    ]
+    )
+
+
+def jobs_of(modules: Iterable[ModuleType]) -> dict[str, Job]:
+    """Every public function of the ``modules`` whose first parameters are ``spark`` and ``data_dir``."""
     return {
         name: function
         for module in modules

@@ -27,7 +27,7 @@ from matchloom.sources.sqlite import SqliteFiles
 from matchloom.sources.store import Store
 from matchloom.streaming import champion_totals, collector, drafts, monitor, ranks
 from matchloom.streaming.landing import Landing
-from matchloom.workspace import Scratch
+from matchloom.workspace import Scratch, temporary_results
 
 STREAMS = {
     "collector": collector.start_collector,
@@ -51,7 +51,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("matchloom").setLevel(logging.INFO)
-    return args.handler(SparkSession.getActiveSession() or build_session(), args) or 0
+    spark = SparkSession.getActiveSession() or build_session()
+    with temporary_results(spark):
+        return args.handler(spark, args) or 0
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:

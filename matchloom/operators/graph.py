@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchloom.operators.skew import MAX_BROADCAST_ROWS, splittable
-from matchloom.sources import files
 from matchloom.workspace import Scratch, materialize
 
 
@@ -62,12 +61,13 @@ def hop_counts(memberships: DataFrame, sources: DataFrame) -> DataFrame:
         rows, done, levels = active.count(), 0, []
         found, previous = degrees.join(sources, "node", "left_semi"), degrees.limit(0)
 
-        def reached() -> DataFrame:
-            return spark.read.schema(frontier.schema).parquet(*levels)
+        def reached(since: int = 0) -> DataFrame:
+            return spark.read.schema(level.schema).parquet(*levels[since:])
 
         for hops in itertools.count():
-            frontier = scratch.table(found.select("node", "degree", F.lit(hops).alias("hops")).distinct())
-            levels += map(files.from_uri, frontier.inputFiles())
+            level = found.select("node", "degree", F.lit(hops).alias("hops")).distinct()
+            levels.append(scratch.write(level))
+            frontier = reached(since=hops)
             # The frontier's memberships bound both its nodes and its groups.
             (weight,) = frontier.agg(F.sum("degree")).first()
             if weight is None:

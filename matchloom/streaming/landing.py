@@ -13,7 +13,7 @@ from matchloom.operators.keys import without_keys
 from matchloom.schema import Table
 from matchloom.sources import files
 from matchloom.sources.store import EPOCH, ConcurrentWrite, Store
-from matchloom.workspace import spread
+from matchloom.workspace import spread, temporary_results
 
 DEFAULT_WAVES = 2
 
@@ -46,13 +46,16 @@ class Landing:
         that it has seen before must change nothing. Each batch sees the store as other jobs have left it.
         """
 
+        def attempt(batch: DataFrame) -> object:
+            store.refresh()
+            with temporary_results(store.spark):
+                return apply(batch)
+
         def apply_to_current(batch: DataFrame, _number: int) -> object:
             for _ in range(BATCH_RETRIES):
                 with suppress(ConcurrentWrite):
-                    store.refresh()
-                    return apply(batch)
-            store.refresh()
-            return apply(batch)
+                    return attempt(batch)
+            return attempt(batch)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (

@@ -7,9 +7,10 @@ import itertools
 import tempfile
 import threading
 import zipfile
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import suppress
+from contextlib import contextmanager, suppress
+from contextvars import ContextVar, copy_context
 from functools import cache
 from pathlib import Path
 from typing import TypeVar
@@ -34,6 +35,7 @@ Result = TypeVar("Result")
 
 _shipping = threading.Lock()
 _shipped_to: set[str] = set()
+_temporary: ContextVar[Scratch | None] = ContextVar("temporary", default=None)
 
 
 @cache
@@ -70,16 +72,39 @@ class Scratch:
     def __exit__(self, *_failure) -> None:
         self._folder.remove()
 
-    def table(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Write ``rows`` and return them as read from the files."""
+    def write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        """Write ``rows`` and return their folder."""
         path = f"{self._folder.path}/{next(self._numbers)}"
         rows.write.parquet(path, partitionBy=list(partition_by) or None)
-        return self._spark.read.schema(rows.schema).parquet(path)
+        return path
+
+    def table(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Write ``rows`` and return them as read from the files."""
+        return self._spark.read.schema(rows.schema).parquet(self.write(rows, partition_by))
+
+
+def result_tables(spark: SparkSession) -> Scratch:
+    """The place for tables that are read after their job has returned. Outside ``temporary_results`` they stay."""
+    return _temporary.get() or Scratch(spark)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """A scratch table that stays, for results that are read after the job has returned."""
-    return Scratch(rows.sparkSession).table(rows)
+    """Write ``rows`` among the ``result_tables`` and return them as read from the files."""
+    return result_tables(rows.sparkSession).table(rows)
+
+
+@contextmanager
+def temporary_results(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, the tables behind the DataFrames that jobs have returned within it.
+
+    A job cannot know when its result has been read for the last time, but its caller does.
+    """
+    with Scratch(spark) as scratch:
+        before = _temporary.set(scratch)
+        try:
+            yield
+        finally:
+            _temporary.reset(before)
 
 
 def release_shuffles(spark: SparkSession) -> None:
@@ -130,7 +155,7 @@ def spread(rows: DataFrame, by: str) -> DataFrame:
 def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run the independent Spark jobs of ``work`` for the items side by side, so that they fill idle cores."""
     with ThreadPoolExecutor(max_workers=MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
         return [job.result() for job in running]
 
 
