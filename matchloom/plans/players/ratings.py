@@ -9,13 +9,15 @@ from matchloom.operators.skew import salted_lookup
 from matchloom.plans import views
 from matchloom.plans.players.context import hot_players
 from matchloom.sources.store import Store
-from matchloom.workspace import Scratch, materialize, report_frame
+from matchloom.workspace import Scratch, materialize
 
 START_RATING = 1500.0
 
 # A team that is this many points stronger is expected to win ten games for every one it loses.
 TENFOLD_ODDS = 400
 
+_RATINGS = "puuid string, games bigint, rating double, next_patch int"
+
 
 def player_skill_ratings(spark: SparkSession, data_dir: str, step: float = 32.0) -> DataFrame:
     """Rate players from their results and the strength of both teams, going through the patches in order.
@@ -23,6 +25,9 @@ def player_skill_ratings(spark: SparkSession, data_dir: str, step: float = 32.0)
     All games of a patch use the ratings from its beginning, so they are rated in parallel and the number of
     sequential steps is the number of patches. After each, a rating moves by ``step`` times the player's mean
     of result minus expectation. Only full, decided games count; an unknown player has the starting rating.
+
+    A new rating is addressed to the next patch in which its player appears. So a step shuffles and writes only
+    its own players, and the ratings without an address are the final ones.
     """
     store = Store(spark, data_dir)
     hot = hot_players(store)
@@ -33,16 +38,32 @@ def player_skill_ratings(spark: SparkSession, data_dir: str, step: float = 32.0)
     surprise = (result - 1 / (1 + F.pow(F.lit(10.0), -advantage / TENFOLD_ODDS))).alias("surprise")
     moved = F.coalesce(F.max("rating"), F.lit(START_RATING)) + step * F.coalesce(F.avg("surprise"), F.lit(0.0))
     totals = [F.expr("coalesce(max(games), 0) + count(surprise) AS games"), moved.alias("rating")]
+    steps: list[str] = []
+
+    def ratings_for(patch: int | None) -> DataFrame:
+        written = spark.read.schema(_RATINGS).parquet(*steps)
+        return written.where(F.col("next_patch").eqNullSafe(patch)).drop("next_patch")
 
-    ratings = report_frame(spark, [], "puuid string, games bigint, rating double")
     with Scratch(spark) as scratch:
         games = scratch.table(_rated_games(store), partition_by=["patch_order"])
+        returns = scratch.table(_returns(games), partition_by=["patch_order"])
         for (patch,) in sorted(games.select("patch_order").distinct().collect()):
+            ratings, addresses = ratings_for(patch), returns.where(f"patch_order = {patch}")
             rows = games.where(f"patch_order = {patch}").selectExpr("*", "posexplode(players) AS (slot, puuid)")
             results = salted_lookup(rows, ratings, ["puuid"], hot, "first_row").select("puuid", surprise)
             merged = ratings.unionByName(results.where("puuid IS NOT NULL"), allowMissingColumns=True)
-            ratings = scratch.table(merged.groupBy("puuid").agg(*totals))
-        return materialize(ratings)
+            players = merged.unionByName(addresses, allowMissingColumns=True).groupBy("puuid")
+            rated = players.agg(*totals, F.max("next_patch").alias("next_patch"))
+            # Sorted, so that later steps can skip the pages that are not addressed to them.
+            steps.append(scratch.write(rated.sortWithinPartitions("next_patch")))
+        return materialize(ratings_for(None))
+
+
+def _returns(games: DataFrame) -> DataFrame:
+    """Per ``puuid`` and ``patch_order`` played, the ``next_patch`` played, if any. A window holds one row a patch."""
+    played = games.select(F.explode(F.array_compact("players")).alias("puuid"), "patch_order").distinct()
+    following = F.lead("patch_order").over(Window.partitionBy("puuid").orderBy("patch_order"))
+    return played.withColumn("next_patch", following.cast("int")).where("next_patch IS NOT NULL")
 
 
 def _rated_games(store: Store) -> DataFrame:
