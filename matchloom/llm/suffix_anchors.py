@@ -4,6 +4,9 @@ A *window* is a string of the length that counts as a repeat. Its *anchor* is th
 bytes, whose eight bytes hash lowest (winnowing; Schleimer, Wilkerson and Aiken 2003). Equal windows have their anchors
 at the same offset, so the suffixes there have the same *lead*: their first ``length - stride + 1`` bytes. Neighbouring
 windows mostly share an anchor, and such a *run* of windows is sorted as one suffix.
+
+Text with a short period, such as padding, has a run for every period. Those runs repeat each other, so they are
+reported as one *periodic* stretch, and only the first of them is sorted.
 """
 
 from collections.abc import Iterable, Iterator
@@ -12,9 +15,13 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from matchloom.llm.batches import chunks, flat_bytes, lists_of
+from matchloom.llm.batches import chunks, flat_bytes, lists_of, offsets_of, stretches_of
 
 RUN_LIST = "array<struct<start: int, windows: int, offset: int, lead_hash: long>>"
+STRETCH_LIST = "array<struct<start: int, end: int>>"
+
+# In place of an anchor's offset, this marks the windows of a periodic stretch.
+PERIODIC = -1
 
 # Windows are handled in blocks that fit the processor's cache. The low bits of a hash carry its place in the block.
 BLOCK = 1 << 15
@@ -29,7 +36,7 @@ def lead_length(length: int, stride: int) -> int:
 
 
 def find_runs(length: int, stride: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each ``text`` by its ``runs``, which hold each of its windows exactly once.
+    """Replace each ``text`` by its ``runs``, which hold each of its distinct windows, and its ``periodic`` stretches.
 
     A run has the ``start`` of its first window, its number of ``windows``, and the ``offset`` of the anchor from there.
     """
@@ -41,8 +48,14 @@ def find_runs(length: int, stride: int, batches: Iterable[pa.RecordBatch]) -> It
         owners = np.searchsorted(bounds, starts, side="right") - 1
         inside = starts + length <= bounds[owners + 1]
         fields = [values.astype(np.int32) for values in (starts - bounds[owners], windows, offsets)]
-        runs = pa.StructArray.from_arrays([*fields, hashes], ["start", "windows", "offset", "lead_hash"]).filter(inside)
-        yield chunk.drop_columns("text").append_column("runs", lists_of(runs, owners[inside], chunk.num_rows))
+        runs = pa.StructArray.from_arrays([*fields, hashes], ["start", "windows", "offset", "lead_hash"])
+        stretches = pa.StructArray.from_arrays([fields[0], fields[0] + fields[1] + length - 1], ["start", "end"])
+        anchored, periodic = inside & (offsets != PERIODIC), inside & (offsets == PERIODIC)
+        yield (
+            chunk.drop_columns("text")
+            .append_column("runs", lists_of(runs.filter(anchored), owners[anchored], chunk.num_rows))
+            .append_column("periodic", lists_of(stretches.filter(periodic), owners[periodic], chunk.num_rows))
+        )
 
 
 def _block_runs(data: np.ndarray, first: int, breaks: np.ndarray, length: int, stride: int) -> np.ndarray:
@@ -59,4 +72,28 @@ def _block_runs(data: np.ndarray, first: int, breaks: np.ndarray, length: int, s
     anchors = (lowest[starts] & PLACE_MASK).view(np.int64)
     leads = sliding_window_view(data, lead_length(length, stride) // 8 * 8)[first + anchors].view("<u8") * MULTIPLIER
     hashes = (leads ^ (leads >> 32)) @ np.cumprod(np.full(leads.shape[1], MULTIPLIER))
-    return np.stack([first + starts, np.diff(starts, append=count), anchors - starts, hashes.view(np.int64)])
+    runs = np.stack([first + starts, np.diff(starts, append=count), anchors - starts, hashes.view(np.int64)])
+    alike = np.append(False, (runs[1:, 1:] == runs[1:, :-1]).all(axis=0))
+    if not alike.any():
+        return runs
+    return _folded(runs, _echoes(data, runs, alike & ~np.isin(runs[0], breaks), length))
+
+
+def _echoes(data: np.ndarray, runs: np.ndarray, alike: np.ndarray, length: int) -> np.ndarray:
+    """Of the runs that are ``alike`` in size, anchor and hash to the run before them, those with its very bytes."""
+    starts, windows = runs[:2]
+    echoes = np.zeros_like(alike)
+    for first, end in stretches_of(alike).tolist():
+        period = windows[first]
+        text = data[starts[first - 1] : starts[end - 1] + period + length - 1]
+        mismatches, places = offsets_of(text[period:] != text[:-period]), np.arange(end - first) * period
+        echoes[first:end] = mismatches[places + period + length - 1] == mismatches[places]
+    return echoes
+
+
+def _folded(runs: np.ndarray, echoes: np.ndarray) -> np.ndarray:
+    """The runs that are no echoes, and then one periodic stretch over each run together with its echoes."""
+    firsts, ends = stretches_of(echoes).T
+    starts, windows, offsets, hashes = runs[:, firsts - 1]
+    stretches = np.stack([starts, windows * (ends - firsts + 1), np.full_like(offsets, PERIODIC), hashes])
+    return np.concatenate([runs[:, ~echoes], stretches], axis=1)

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from matchloom.llm.batches import chunks, flat_bytes, owners_of, ranges
+from matchloom.llm.batches import chunks, flat_bytes, owners_of, ranges, stretches_of
 from matchloom.llm.suffix_anchors import lead_length
 
 RUNS = pa.schema(
@@ -50,7 +50,7 @@ def sort_strings(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def cut_runs(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Give the ``runs`` of each ``text`` their contexts.
 
-    Periodic text has a great many runs that are all alike. Those are findings already, and only one is passed on.
+    Runs of one text that have the same bytes are findings already, and only one of them is passed on.
     """
     for chunk in chunks(batches):
         rows = []
@@ -63,8 +63,7 @@ def cut_runs(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
                     rows.append((text_id, start, windows, offset, context))
                 else:
                     repeated[first : first + windows] = repeated[start : start + windows] = True
-            edges = np.flatnonzero(np.diff(repeated, prepend=False, append=False)).reshape(-1, 2)
-            rows += [(text_id, start, end - start, None, None) for start, end in edges.tolist()]
+            rows += [(text_id, start, end - start, None, None) for start, end in stretches_of(repeated).tolist()]
         yield _batch(rows)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from matchloom.llm.batches import chunks
 from matchloom.llm.corpus import doc_id, numbered, representatives, row_key, whole_text
-from matchloom.llm.suffix_anchors import RUN_LIST, find_runs, lead_length
+from matchloom.llm.suffix_anchors import RUN_LIST, STRETCH_LIST, find_runs, lead_length
 from matchloom.llm.suffix_buckets import RUNS, cut_runs, sort_bucket
 from matchloom.operators.keys import union_all
 from matchloom.operators.skew import splittable
@@ -76,7 +76,7 @@ def _sketches(texts: DataFrame, length: int, stride: int) -> DataFrame:
     long_enough = texts.select(
         "row_key", F.unhex(F.sha2("text", 256)).alias("digest"), F.length("text").alias("size"), "text"
     ).where(F.col("size") >= length)
-    schema = f"row_key string, digest binary, size int, runs {RUN_LIST}"
+    schema = f"row_key string, digest binary, size int, runs {RUN_LIST}, periodic {STRETCH_LIST}"
     return numbered(long_enough.mapInArrow(partial(find_runs, length, stride), schema))
 
 
@@ -125,8 +125,9 @@ def _repeats_by_row(sketches: DataFrame, findings: DataFrame, length: int) -> Da
     parts = findings.join(sketches, F.col("text_id") == F.col("node")).selectExpr(
         "row_key", "start", f"start + windows + {length - 1} AS end"
     )
+    periodic = sketches.select("row_key", F.inline("periodic"))
     spans = F.sort_array(F.collect_set(F.struct("start", "end")))
-    return wholes.unionByName(parts).groupBy("row_key").agg(spans.alias("spans"))
+    return union_all([wholes, parts, periodic]).groupBy("row_key").agg(spans.alias("spans"))
 
 
 def _remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,10 +3,12 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from matchloom.llm.suffix_anchors import find_runs
 from matchloom.llm.suffix_buckets import multikey_quicksort
 from matchloom.llm.suffix_dedup import remove_repeated_passages
 from tests.llm.support import documents, prose, records, unordered
@@ -34,6 +36,37 @@ def test_multikey_quicksort_sorts(rows):
     assert keys[multikey_quicksort(keys)].tolist() == sorted(rows)
 
 
+def sketches_of(texts: list[bytes], length: int, stride: int) -> list[dict]:
+    batch = pa.record_batch({"number": range(len(texts)), "text": texts})
+    return pa.Table.from_batches(find_runs(length, stride, [batch])).to_pylist()
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.lists(st.tuples(st.text("ab", max_size=5), st.integers(1, 50)), max_size=4), min_size=1, max_size=3))
+def test_folding_periodic_text_loses_no_window_and_invents_no_repeat(parts):
+    texts = ["".join(unit * times for unit, times in text).ljust(32, "a") for text in parts]
+    for text, sketch in zip(texts, sketches_of([text.encode() for text in texts], 32, 16), strict=True):
+        windows = [text[start : start + 32] for start in range(len(text) - 31)]
+        anchored = {window for run in sketch["runs"] for window in windows[run["start"] :][: run["windows"]]}
+        periodic = {window for span in sketch["periodic"] for window in windows[span["start"] : span["end"] - 31]}
+        assert anchored == set(windows)
+        assert all(windows.count(window) > 1 for window in periodic)
+        assert all(span["end"] <= len(text) for span in sketch["periodic"])
+
+
+@pytest.mark.parametrize("unit", [" ", "é", "la ", "-=-=-+"])
+def test_a_long_periodic_text_has_few_runs(unit):
+    (sketch,) = sketches_of([unit.encode() * 500_000], 400, 256)
+    assert len(sketch["runs"]) + len(sketch["periodic"]) < 500
+
+
+def test_periodic_text_is_matched_with_other_documents_to_the_byte(spark):
+    texts = [f"<{'ab' * 40_000}>", f"[{'ba' * 200}]", f"({'ab' * 199}a)", "c" * 400, "d" * 401, f"{'e' * 399}-" * 2]
+    rows = list(enumerate(texts))
+    found = remove_repeated_passages(documents(spark, rows, partitions=1))
+    assert unordered(records(found)) == unordered(brute_force(rows, 400))
+
+
 def test_removal_equals_brute_force(spark, rows):
     assert unordered(records(remove_repeated_passages(documents(spark, rows)))) == unordered(brute_force(rows, 400))
 
