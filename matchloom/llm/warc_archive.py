@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from matchloom.llm.corpus import whole_text
 from matchloom.llm.warc_records import RECORD_END, base32_sha1, header_block, split_records
+from matchloom.operators.keys import without_keys
 from matchloom.operators.skew import splittable
-from matchloom.workspace import materialize, release_shuffles
+from matchloom.workspace import Scratch, materialize, release_shuffles
 
 PAGE_ID = "Page-ID"
 REFERS_TO_PAGE_ID = "Refers-To-Page-ID"
@@ -21,6 +22,8 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 
 UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 
+_COLLISION = "different payloads have the same address"
+
 
 @dataclass(frozen=True)
 class Archive:
@@ -77,14 +80,29 @@ def store_archive(archive: Archive, path: str) -> None:
     Copies are dropped by comparing their bytes. Raises ValueError if different payloads have one address.
     """
     spark = archive.headers.sparkSession
-    distinct = archive.payloads.where(F.length("payload") > 0).distinct()
-    distinct.write.parquet(f"{path}/payloads", compression="zstd")
+    _distinct_payloads(archive).write.parquet(f"{path}/payloads", compression="zstd")
     release_shuffles(spark)
-    if not _stored_payloads(spark, path).groupBy("address").count().where("count > 1").isEmpty():
-        raise ValueError("different payloads have the same address")
+    _refuse_collisions(_stored_payloads(spark, path))
     archive.headers.write.parquet(f"{path}/headers", compression="zstd")
 
 
+def extend_archive(archive: Archive, path: str) -> None:
+    """Add a later crawl to a stored archive: all its headers, and only the payloads that are not stored yet.
+
+    A payload counts as stored only if the bytes at its address equal it; otherwise ValueError is raised and nothing
+    is written. A call that was stopped can be repeated, but one that finished would add its records a second time.
+    """
+    spark = archive.headers.sparkSession
+    stored = _stored_payloads(spark, path)
+    with Scratch(spark) as scratch:
+        offered = scratch.table(_distinct_payloads(archive))
+        _refuse_collisions(offered)
+        if not stored.join(offered.toDF("address", "offered"), "address").where("payload != offered").isEmpty():
+            raise ValueError(_COLLISION)
+        without_keys(offered, stored, ["address"]).write.parquet(f"{path}/payloads", "append", compression="zstd")
+    archive.headers.write.parquet(f"{path}/headers", "append", compression="zstd")
+
+
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Every original ``record`` of a stored archive. A payload that is missing or was altered fails the job.
 
@@ -98,6 +116,15 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     return whole.union(headers.where("address IS NULL").select(F.concat("header", F.lit(RECORD_END))))
 
 
+def _distinct_payloads(archive: Archive) -> DataFrame:
+    return archive.payloads.where(F.length("payload") > 0).select("address", "payload").distinct()
+
+
+def _refuse_collisions(distinct_payloads: DataFrame) -> None:
+    if not distinct_payloads.groupBy("address").count().where("count > 1").isEmpty():
+        raise ValueError(_COLLISION)
+
+
 def _stored_payloads(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema("address binary, payload binary").parquet(f"{path}/payloads")
 

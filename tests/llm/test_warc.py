@@ -11,7 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchloom.llm.queries import archived_pages
-from matchloom.llm.warc_archive import Archive, archive_pages, archive_records, read_records, store_archive
+from matchloom.llm.warc_archive import (
+    Archive,
+    archive_pages,
+    archive_records,
+    extend_archive,
+    read_records,
+    store_archive,
+)
 from matchloom.llm.warc_records import read_warc_files, write_warc_files
 from matchloom.workspace import report_frame
 from tests.llm.support import documents, records, unordered
@@ -84,6 +91,17 @@ def test_foreign_records_survive_files_and_the_store_byte_for_byte(spark, tmp_pa
     assert contents_of(read_warc_files(spark, str(tmp_path / "out"))) == sorted(FOREIGN)
 
 
+def test_a_later_crawl_adds_all_its_records_but_only_new_payloads(spark, tmp_path):
+    store_archive(archive_records(frame_of(spark, FOREIGN[:2])), str(tmp_path))
+    later = archive_records(frame_of(spark, FOREIGN[2:]))
+    # Deliberately corrupted: other bytes under an address that is stored.
+    with pytest.raises(ValueError, match="same address"):
+        extend_archive(Archive(later.headers, later.payloads.withColumn("payload", F.lit(b"x"))), str(tmp_path))
+    extend_archive(later, str(tmp_path))
+    assert spark.read.parquet(str(tmp_path / "payloads")).count() == 3
+    assert contents_of(read_records(spark, str(tmp_path))) == sorted(FOREIGN)
+
+
 @pytest.mark.parametrize("copies", [0, 1])
 def test_a_missing_or_altered_payload_fails_the_read(spark, tmp_path, copies):
     archive_records(frame_of(spark, [FOREIGN[4], None])).headers.write.parquet(str(tmp_path / "headers"))
