@@ -4,6 +4,9 @@ Every stage takes null and repeated ids as ordinary rows, and gives no rows for
 columns that they are given, whatever their names. Of rows that tie on the id, a deduplication keeps exactly one.
 """
 
+import argparse
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +16,9 @@ from matchloom.llm.mixing import mix_documents
 from matchloom.llm.packing import pack_documents
 from matchloom.llm.quality import drop_low_quality
 from matchloom.llm.queries import STANDARD_RECIPE, standard_tokenizer
-from matchloom.workspace import Scratch, materialize, spread
+from matchloom.session import build_session
+from matchloom.sources import files
+from matchloom.workspace import Scratch, result_tables, spread, temporary_results
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,8 +58,43 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Put the documents in ``sf_dir`` through all stages. Each stage reads what the last one wrote as Parquet."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    *filters, (_, last) = STAGES
     with Scratch(spark) as scratch:
-        for _, stage in filters:
-            docs = scratch.table(stage(spark, docs, sf_dir))
-        return materialize(last(spark, docs, sf_dir))
+        for place, (_, stage) in enumerate(STAGES, start=1):
+            outputs = result_tables(spark) if place == len(STAGES) else scratch
+            with temporary_results(spark):
+                docs = outputs.table(stage(spark, docs, sf_dir))
+    return docs
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, work_dir: str) -> dict[str, str]:
+    """Like ``run``, but keep every stage's output under ``work_dir``, and return those folders by stage.
+
+    A second call goes on after the last stage that was written whole, unless the documents have changed since.
+    Take a new ``work_dir`` after changing a stage.
+    """
+    folder = files.qualified(spark, f"{sf_dir}/documents.parquet")
+    outputs = {}
+    for name, stage in STAGES:
+        revision = hashlib.sha256(f"{folder}:{files.fingerprint(spark, folder)}".encode()).hexdigest()[:16]
+        if marker := files.last_match(spark, f"{work_dir}/{name}-{revision}-*/_SUCCESS"):
+            outputs[name] = marker.removesuffix("/_SUCCESS")
+        else:
+            outputs[name] = files.qualified(spark, files.OwnFolder(spark, work_dir, f"{name}-{revision}").path)
+            with temporary_results(spark):
+                stage(spark, spark.read.parquet(folder), sf_dir).write.parquet(outputs[name])
+        folder = outputs[name]
+    return outputs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="folder that holds documents.parquet")
+    parser.add_argument("work_dir", help="folder for the stages' outputs; a stopped run resumes from it")
+    args = parser.parse_args()
+    spark = build_session("corpus-pipeline")
+    for name, folder in run_resumably(spark, args.corpus, args.work_dir).items():
+        print(f"{name}: {spark.read.parquet(folder).count()} rows in {folder}")
+
+
+if __name__ == "__main__":
+    main()

@@ -1,5 +1,6 @@
 import hashlib
 import zlib
+from collections import Counter
 
 import duckdb
 import pyarrow as pa
@@ -7,9 +8,10 @@ import pytest
 
 import corpus_pipeline
 from matchloom.llm import queries
+from matchloom.llm.__main__ import main
 from matchloom.statements import statement_for
-from tests.llm.support import documents, prose, records
-from tests.support import assert_same
+from tests.llm.support import ODD_ROWS, documents, prose, records, unordered
+from tests.support import Stopped, assert_same
 
 
 @pytest.fixture
@@ -67,3 +69,66 @@ def test_the_pipeline_takes_awkward_and_empty_tables(spark, folder_of, rows):
     pieces = records(corpus_pipeline.run(spark, folder_of(rows)))
     assert bool(pieces) == bool(rows)
     assert all(zlib.crc32(piece["ids"]) == piece["ids_crc32"] for piece in pieces)
+
+
+def through_stage(spark, name: str, rows: list[tuple]) -> list[dict]:
+    docs = documents(spark, rows)
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, "")
+    assert name == "best_fit_packing" or result.dtypes == docs.dtypes
+    return records(result)
+
+
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_a_stage_gives_no_rows_for_no_rows(spark, name):
+    assert through_stage(spark, name, []) == []
+
+
+@pytest.mark.parametrize(
+    "name, kept",
+    [
+        ("quality_rules", [7, 7, 7, None, None, -8, 2**63 - 1]),
+        ("exact_dedup", [2, 3, 5, 6, 7, 7, None, -8, 2**63 - 1, 11, 12]),
+        ("near_dedup", [1, 2, 3, 4, 6, 7, None, None, -8, 2**63 - 1, 11, 12]),
+    ],
+)
+def test_a_filtering_stage_judges_awkward_rows_that_no_stage_has_cleaned(spark, name, kept):
+    assert Counter(row["doc_id"] for row in through_stage(spark, name, ODD_ROWS)) == Counter(kept)
+
+
+def test_mixing_and_packing_take_awkward_rows_that_no_stage_has_cleaned(spark):
+    mixed = Counter(tuple(row.values())[:3] for row in through_stage(spark, "source_mixing", ODD_ROWS))
+    assert {source for *_, source in mixed} == {"a", "b", "é", None}
+    assert all(row[1].strip() and copies <= 3 * ODD_ROWS.count(row) for row, copies in mixed.items())
+    firsts = [row["doc_id"] for row in through_stage(spark, "best_fit_packing", ODD_ROWS) if row["piece"] == 0]
+    assert Counter(firsts) == Counter(doc_id for doc_id, *_ in ODD_ROWS)
+
+
+def test_a_stopped_pipeline_resumes_unless_its_documents_have_changed(spark, folder_of, tmp_path, monkeypatch):
+    calls = []
+
+    def recorded(name):
+        def stage(_spark, docs, _folder):
+            calls.append(name)
+            if len(calls) == 2:
+                raise Stopped(name)
+            return docs
+
+        return name, stage
+
+    def rows_after_run():
+        outputs = corpus_pipeline.run_resumably(spark, folder, str(tmp_path / "work"))
+        return spark.read.parquet(outputs["second"]).count()
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [recorded("first"), recorded("second")])
+    folder = folder_of([(1, "one")])
+    with pytest.raises(Stopped):
+        rows_after_run()
+    assert (rows_after_run(), rows_after_run(), calls) == (1, 1, ["first", "second", "second"])
+    documents(spark, [(2, "two")]).write.parquet(f"{folder}/documents.parquet", "append")
+    assert (rows_after_run(), calls[3:]) == (2, ["first", "second"])
+
+
+def test_the_command_writes_the_whole_result(spark, folder_of, tmp_path):
+    main(["exact_duplicates", folder_of([(1, "Same"), (2, "same")]), str(tmp_path / "result")])
+    written = spark.read.parquet(str(tmp_path / "result")).select("doc_id", "keep_id")
+    assert unordered(records(written)) == unordered([(1, 2), (2, 2)])
