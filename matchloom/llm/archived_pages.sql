@@ -6,10 +6,11 @@ SELECT page_id, strlen(payload) AS payload_bytes,
         ],
         ''
     ) AS payload_digest,
-    CASE WHEN page_id = first_id THEN 'response' ELSE 'revisit' END AS record_type,
-    nullif(first_id, page_id) AS refers_to
+    CASE WHEN place = 1 THEN 'response' ELSE 'revisit' END AS record_type,
+    CASE WHEN place > 1 THEN first_id END AS refers_to
 FROM (
     SELECT page_id, coalesce(html, '') AS payload, CAST(CAST(unhex(sha1(payload)) AS BIT) AS VARCHAR) AS bits,
-        min(page_id) OVER (PARTITION BY coalesce(html, '')) AS first_id
+        min(page_id) OVER (PARTITION BY coalesce(html, '')) AS first_id,
+        row_number() OVER (PARTITION BY coalesce(html, '') ORDER BY page_id NULLS LAST) AS place
     FROM pages
 )

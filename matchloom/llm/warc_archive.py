@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchloom.llm.corpus import whole_text
-from matchloom.llm.warc_records import RECORD_END, base32_sha1, header_block, split_records
+from matchloom.llm.warc_records import RECORD_END, base32_sha1, header_block, header_field, split_records
 from matchloom.operators.keys import without_keys
 from matchloom.operators.skew import splittable
 from matchloom.workspace import Scratch, materialize, release_shuffles
@@ -52,8 +52,8 @@ def archive_pages(pages: DataFrame, min_revisit_bytes: int = 0, date: str = UNKN
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the first by id and URL is a response, and the
     others revisit it. Null html is empty. A null id sorts last and is left out of the header. A null or empty URL is
-    ``about:blank``, and line breaks and spaces in URLs are percent-encoded. Rows that repeat all three columns are
-    one page. Other columns are ignored, and no rows give an empty archive.
+    ``about:blank``, and line breaks and spaces in URLs are percent-encoded. Rows that repeat all three columns each
+    get a record with an id of its own. Other columns are ignored, and no rows give an empty archive.
     """
     payload = whole_text("html").cast("binary")
     page_id = F.col("page_id").cast("long")
@@ -63,11 +63,12 @@ def archive_pages(pages: DataFrame, min_revisit_bytes: int = 0, date: str = UNKN
             F.unhex(F.sha2(payload, 256)).alias("digest"),
             base32_sha1(payload).alias("sha1"),
             F.length(payload).alias("size"),
-        ).distinct()
+            F.monotonically_increasing_id().alias("row"),
+        )
     )
     firsts = summaries.groupBy("digest").agg(F.min("page").alias("first"))
-    revisit = (F.col("page") != F.col("first")) & (F.col("size") >= min_revisit_bytes)
-    headers = summaries.join(splittable(firsts), "digest").select(
+    revisit = F.expr("page != first OR repeat IS NOT NULL") & (F.col("size") >= min_revisit_bytes)
+    headers = _with_repeats(summaries).join(splittable(firsts), "digest").select(
         _page_header(revisit, date).cast("binary").alias("header"),
         F.when(~revisit & (F.col("size") > 0), F.col("digest")).alias("address"),
     )
@@ -104,16 +105,49 @@ def extend_archive(archive: Archive, path: str) -> None:
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Every original ``record`` of a stored archive. A payload that is missing or was altered fails the job.
+    """Every original ``record`` of a stored archive. A payload that is missing or was altered fails the job."""
+    parts = _with_payloads(_stored_headers(spark, path), _stored_payloads(spark, path))
+    return parts.select(F.concat("header", "payload", F.lit(RECORD_END)).alias("record"))
 
-    Both sides of the join come straight from their files, so Spark can split it where one payload has many records.
+
+def replay_pages(spark: SparkSession, path: str) -> DataFrame:
+    """``page_id``, ``url`` and ``payload`` of every response and revisit of a stored archive.
+
+    A revisit gets the payload of the response that it refers to, and null if the archive lacks that record. The
+    id is null where a header names none. A payload that is missing or was altered fails the job.
     """
-    headers = spark.read.schema("header binary, address binary").parquet(f"{path}/headers")
-    joined = headers.where("address IS NOT NULL").join(_stored_payloads(spark, path), "address", "left")
+    warc = F.substring_index(F.col("header").cast("string"), RECORD_END.decode(), 1)
+    page = [
+        header_field(warc, PAGE_ID).try_cast("long").alias("page_id"),
+        header_field(warc, "WARC-Target-URI").alias("url"),
+    ]
+    headers, kind = _stored_headers(spark, path), header_field(warc, "WARC-Type")
+    responses = headers.where(kind == "response").withColumn("found", F.lit(True))
+    originals = responses.select(header_field(warc, "WARC-Record-ID").alias("original"), "address", "found").distinct()
+    revisits = headers.where(kind == "revisit").select(*page, header_field(warc, "WARC-Refers-To").alias("original"))
+    followed = revisits.join(splittable(originals), "original", "left").drop("original")
+    captures = responses.select(*page, "address", "found").unionByName(followed)
+    replayed = _with_payloads(captures, _stored_payloads(spark, path))
+    return replayed.select("page_id", "url", F.when(F.col("found"), F.col("payload")).alias("payload"))
+
+
+def _with_payloads(rows: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Add the verified ``payload`` at each row's ``address``, empty where there is none.
+
+    The payloads come straight from their files, so Spark can split the join where one of them has many rows.
+    """
+    joined = rows.where("address IS NOT NULL").join(payloads, "address", "left")
     damaged = F.raise_error(F.concat(F.lit("missing or damaged payload "), F.hex("address")))
     verified = F.when(address_of(F.col("payload")) == F.col("address"), F.col("payload")).otherwise(damaged)
-    whole = joined.select(F.concat("header", verified, F.lit(RECORD_END)).alias("record"))
-    return whole.union(headers.where("address IS NULL").select(F.concat("header", F.lit(RECORD_END))))
+    bare = rows.where("address IS NULL").withColumn("payload", F.lit(b""))
+    return joined.withColumn("payload", verified).unionByName(bare)
+
+
+def _with_repeats(summaries: DataFrame) -> DataFrame:
+    """Add ``repeat``: null for the first of the written rows with one page and payload, and else the row's number."""
+    repeated = summaries.groupBy("page", "digest").agg(F.min("row").alias("first_row"), F.count("*").alias("rows"))
+    marked = summaries.join(splittable(repeated.where("rows > 1")), ["page", "digest"], "left")
+    return marked.withColumn("repeat", F.when(F.col("row") > F.col("first_row"), F.col("row")))
 
 
 def _distinct_payloads(archive: Archive) -> DataFrame:
@@ -125,6 +159,10 @@ def _refuse_collisions(distinct_payloads: DataFrame) -> None:
         raise ValueError(_COLLISION)
 
 
+def _stored_headers(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema("header binary, address binary").parquet(f"{path}/headers")
+
+
 def _stored_payloads(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema("address binary, payload binary").parquet(f"{path}/payloads")
 
@@ -136,9 +174,9 @@ def _target(url: Column) -> Column:
     return target.alias("target")
 
 
-def _record_id(page: Column) -> Column:
-    """A name-based UUID, so that a rerun or a retried task gives a record the same id."""
-    name = F.md5(F.concat_ws(" ", page["id"], page["target"], F.hex("digest")))
+def _record_id(page: Column, *distinctions: Column) -> Column:
+    """A name-based UUID, so that a rerun or a retried task gives a page the same id."""
+    name = F.md5(F.concat_ws(" ", page["id"], page["target"], F.hex("digest"), *distinctions))
     return F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
@@ -156,7 +194,7 @@ def _page_header(revisit: Column, date: str) -> Column:
     }
     fields = {
         "WARC-Type": F.when(revisit, "revisit").otherwise("response"),
-        "WARC-Record-ID": _record_id(page),
+        "WARC-Record-ID": _record_id(page, F.col("repeat")),
         "WARC-Date": F.lit(date),
         "WARC-Target-URI": page["target"],
         "WARC-Payload-Digest": F.concat(F.lit("sha1:"), "sha1"),

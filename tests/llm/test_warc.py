@@ -17,6 +17,7 @@ from matchloom.llm.warc_archive import (
     archive_records,
     extend_archive,
     read_records,
+    replay_pages,
     store_archive,
 )
 from matchloom.llm.warc_records import read_warc_files, write_warc_files
@@ -57,7 +58,7 @@ def contents_of(frame: DataFrame) -> list[bytes]:
 def test_pages_read_back_as_responses_and_revisits(spark, tmp_path, rows):
     pages_of(spark, rows).write.parquet(str(tmp_path / "pages.parquet"))
     expected, responses = [], {}
-    for page_id, html, _ in sorted(set(rows), key=lambda row: (row[0] is None, row[0] or 0)):
+    for page_id, html, _ in sorted(rows, key=lambda row: (row[0] is None, row[0] or 0)):
         payload = (html or "").encode()
         role = ("revisit", responses[payload]) if payload in responses else ("response", None)
         expected.append((page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *role))
@@ -65,6 +66,26 @@ def test_pages_read_back_as_responses_and_revisits(spark, tmp_path, rows):
     assert unordered(records(archived_pages(spark, str(tmp_path)))) == unordered(expected)
 
 
+def test_every_page_is_replayed_with_its_whole_payload(spark, tmp_path, rows, without_broadcast):
+    store_archive(archive_pages(pages_of(spark, rows)), str(tmp_path))
+    expected = [(page_id, url or "about:blank", (html or "").encode()) for page_id, html, url in rows]
+    assert unordered(records(replay_pages(spark, str(tmp_path)))) == unordered(expected)
+
+
+def test_a_revisit_without_its_response_is_replayed_as_unknown(spark, tmp_path):
+    archive = archive_pages(pages_of(spark, [(1, "same", "x"), (2, "same", "y")]))
+    store_archive(Archive(archive.headers.where("address IS NULL"), archive.payloads), str(tmp_path))
+    assert replay_pages(spark, str(tmp_path)).collect() == [(2, "y", None)]
+
+
+def test_repeated_rows_get_records_with_ids_of_their_own(spark, tmp_path):
+    store_archive(archive_pages(pages_of(spark, [(1, "same", "x"), (2, "same", "y")] * 3)), str(tmp_path))
+    archived = b"".join(contents_of(read_records(spark, str(tmp_path)))).decode()
+    (response,) = re.findall(r"WARC-Type: response\r\nWARC-Record-ID: (\S+)", archived)
+    assert len(set(re.findall(r"WARC-Record-ID: (\S+)", archived))) == 6
+    assert re.findall(r"WARC-Refers-To: (\S+)", archived) == [response] * 5
+
+
 def test_page_records_are_well_formed_and_small_payloads_are_not_revisited(spark, tmp_path):
     rows = [(1, "<p>é</p>", "http://a/\r\nPage-ID: 9"), (2, "<p>é</p>", None), (3, "ok", "x"), (4, "ok", "y")]
     store_archive(archive_pages(pages_of(spark, rows), min_revisit_bytes=3), str(tmp_path))
