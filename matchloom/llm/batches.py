@@ -1,7 +1,7 @@
 """Arrow batches as flat NumPy arrays, in chunks that keep a task's memory small."""
 
 import itertools
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,21 @@ def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterat
                 yield batch.slice(start, end - start)
 
 
+def pools(
+    batches: Iterable[pa.RecordBatch], size: int, weight: Callable[[pa.RecordBatch], int] = len
+) -> Iterator[pa.Table]:
+    """Tables of whole batches, each closed as soon as its ``weight``, by default its rows, has reached ``size``."""
+    pool, held = [], 0
+    for batch in batches:
+        pool.append(batch)
+        held += weight(batch)
+        if held >= size:
+            yield pa.Table.from_batches(pool)
+            pool, held = [], 0
+    if pool:
+        yield pa.Table.from_batches(pool)
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of strings or binaries back to back, and the offsets at which each begins and the last ends."""
     values = values.cast(pa.large_binary())

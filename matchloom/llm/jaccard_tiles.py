@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchloom.llm.batches import flat_lists, owners_of, ranges
+from matchloom.llm.components import linked_groups, united
 from matchloom.llm.signature_tree import SetCollection
-from matchloom.operators.graph import connected_components
 from matchloom.operators.keys import union_all
 from matchloom.operators.skew import splittable
 from matchloom.workspace import Scratch, task_count
@@ -112,7 +112,7 @@ def _tile(count: str) -> Column:
 
 
 def _components(found: DataFrame) -> DataFrame:
-    return connected_components(found.where("root < node").selectExpr("root AS low", "node AS high").distinct())
+    return linked_groups(found.where("root < node").selectExpr("root AS low", "node AS high"))
 
 
 def _link_tiles(sets: pa.Table, percent: int, count_links: bool) -> pa.Table:
@@ -130,7 +130,7 @@ def _link_tiles(sets: pa.Table, percent: int, count_links: bool) -> pa.Table:
         ones, others = ones[new], others[new]
         np.add.at(links, ones, copies[others])
         np.add.at(links, others, copies[ones])
-        roots = _united(roots, ones, others)
+        roots = united(roots, ones, others)
     return pa.table({"node": nodes, "root": nodes[roots], "links": links}).filter(links > 0)
 
 
@@ -144,13 +144,3 @@ def _met_before(blocks: pa.ChunkedArray, block: int, ones: np.ndarray, others: n
     pairs = owners_of(counts)
     shared = np.isin(seats[ranges(np.searchsorted(owners, ones), counts)] + others[pairs], seats + owners)
     return np.bincount(pairs[shared], minlength=len(ones)) > 0
-
-
-def _united(roots: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Join the groups of each pair. Every set points straight at the first set of its group."""
-    while (apart := roots[ones] != roots[others]).any():
-        ones, others = ones[apart], others[apart]
-        np.minimum.at(roots, np.maximum(roots[ones], roots[others]), np.minimum(roots[ones], roots[others]))
-        while not np.array_equal(roots[roots], roots):
-            roots = roots[roots]
-    return roots

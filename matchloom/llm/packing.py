@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchloom.llm.batches import byte_slices, chunks, offsets_of, owners_of, ranges
+from matchloom.llm.batches import byte_slices, chunks, offsets_of, owners_of, pools, ranges
 from matchloom.llm.corpus import doc_id, whole_text
 from matchloom.llm.tokens import ID_TYPE, shared_encoder
 from matchloom.workspace import Scratch, materialize, ship_library
@@ -103,7 +103,8 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
 
 def _pack_partition(definition: str, packing: Packing, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     first_bin = TaskContext.get().partitionId() << 32
-    for pool in _pools((_pieces(chunk, definition, packing) for chunk in chunks(batches)), packing.pool_tokens):
+    pieces = (_pieces(chunk, definition, packing) for chunk in chunks(batches))
+    for pool in pools(pieces, packing.pool_tokens, lambda batch: batch["length"].to_numpy().sum()):
         bins, offsets, fills = best_fit(pool["length"].to_numpy(), packing.capacity)
         underfull = fills[bins] < packing.full_share * packing.capacity
         for name, values in {"sequence_id": first_bin + bins, "offset": offsets, "underfull": underfull}.items():
@@ -130,18 +131,6 @@ def _pieces(chunk: pa.RecordBatch, definition: str, packing: Packing) -> pa.Reco
     )
 
 
-def _pools(batches: Iterable[pa.RecordBatch], tokens: int) -> Iterator[pa.Table]:
-    pool, held = [], 0
-    for batch in batches:
-        pool.append(batch)
-        held += batch["length"].to_numpy().sum()
-        if held >= tokens:
-            yield pa.Table.from_batches(pool)
-            pool, held = [], 0
-    if pool:
-        yield pa.Table.from_batches(pool)
-
-
 def _merge_tree(items: DataFrame, packing: Packing) -> DataFrame:
     """For each underfull bin ``item`` of a given ``length``: the ``bin`` where it ends up, and its ``shift`` there."""
     with Scratch(items.sparkSession) as scratch:
