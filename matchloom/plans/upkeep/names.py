@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from matchloom.game import BAN_SLOTS
 from matchloom.operators.keys import first_per_key, union_all
 from matchloom.operators.skew import broadcast_if_small
-from matchloom.schema import PLAYER_STATS, TEAM_STATS, Table
-from matchloom.sources.store import FILE, Change, Store, open_target
+from matchloom.schema import PLAYER_STATS, TEAM_STATS, Table, required
+from matchloom.sources.store import FILE, LOCAL, Change, Store, open_target
 from matchloom.workspace import concurrently, materialize
 
 
@@ -35,6 +35,11 @@ NAME_CELLS = {
     ],
 }
 
+_CHAMPION_NAMES = Table("champion_names", required("bigint", "named_id") + required("string", "name"))
+
+# The revision of the player table from which the champions' names were last learned, and where they were written.
+_LEARNED_NAMES = f"{LOCAL}champion_names"
+
 
 def _cell_rows(rows: DataFrame, cells: list[NameCell]) -> DataFrame:
     values = ", ".join(f"'{cell.column}', '{cell.kind}', {cell.id_sql}, {cell.column}" for cell in cells)
@@ -42,18 +47,24 @@ def _cell_rows(rows: DataFrame, cells: list[NameCell]) -> DataFrame:
 
 
 def _usual_names(cell_rows: DataFrame) -> DataFrame:
-    """The ``name`` most often seen for each ``kind`` and ``named_id``; the first in text order on a tie.
-
-    The result is written and counted, so that wide tables can be filled from it without a shuffle.
-    """
+    """The ``name`` most often seen for each ``kind`` and ``named_id``; the first in text order on a tie."""
     votes = cell_rows.dropna(subset=["named_id", "name"]).groupBy("kind", "named_id", "name").count()
-    usual = first_per_key(votes, ["kind", "named_id"], [F.desc("count"), "name"]).drop("count")
-    return broadcast_if_small(materialize(usual))
+    return first_per_key(votes, ["kind", "named_id"], [F.desc("count"), "name"]).drop("count")
 
 
 def champion_names(store: Store) -> DataFrame:
-    """``named_id`` and ``name`` of every picked champion whose name was seen."""
-    return _usual_names(_cell_rows(store.read_with_files(PLAYER_STATS), [CHAMPION_CELL])).drop("kind")
+    """``named_id`` and ``name`` of every picked champion whose name was seen.
+
+    The store keeps them, so the player table is scanned for names only after it has changed. They are found through
+    a note rather than as a table, so that jobs which learn them at the same time do not conflict.
+    """
+    revision = store.revision(PLAYER_STATS)
+    learned_from, part = store.note(_LEARNED_NAMES, (None, None))
+    if learned_from != revision:
+        names = _usual_names(_cell_rows(store.read_with_files(PLAYER_STATS), [CHAMPION_CELL]))
+        part = store.stage(_CHAMPION_NAMES, names).part
+        store.commit(notes={_LEARNED_NAMES: (revision, part)})
+    return broadcast_if_small(store.staged(Change(_CHAMPION_NAMES, part, keeps=None)))
 
 
 def fill_names(rows: DataFrame, cells: list[NameCell], names: DataFrame) -> DataFrame:
@@ -75,7 +86,8 @@ def resolve_names(spark: SparkSession, data_dir: str, target: str | None = None)
     """
     store = open_target(spark, data_dir, target)
     cells = {table: _cell_rows(store.read_with_files(table), NAME_CELLS[table]) for table in NAME_CELLS}
-    names = _usual_names(union_all(cells.values()))
+    # The names are written and counted, so that the wide tables can be filled from them without a shuffle.
+    names = broadcast_if_small(materialize(_usual_names(union_all(cells.values()))))
 
     def filled(table: Table) -> DataFrame:
         blank = cells[table].where("name IS NULL").drop("name")
