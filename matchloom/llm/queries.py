@@ -1,6 +1,6 @@
 """Each corpus operator over a whole table, with the standard settings, reported in a form that is easy to audit.
 
-A query takes a session and the folder that holds ``documents.parquet`` and ``pages.parquet``.
+A query takes a session and the folder that holds ``documents.parquet``, ``pages.parquet`` and ``benchmark.parquet``.
 """
 
 import os
@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 from matchloom.llm import pii_candidates, quality, secret_scan, warc_archive
 from matchloom.llm.corpus import doc_id, whole_text
 from matchloom.llm.exact_dedup import find_exact_duplicates
+from matchloom.llm.importance import rank_by_importance
 from matchloom.llm.jaccard_join import jaccard_join
+from matchloom.llm.manifest import proof_digest, write_manifest
 from matchloom.llm.mixing import Recipe, plan_mix
 from matchloom.llm.packing import pack_documents
 from matchloom.llm.pii import find_personal_data, fit_pii_model
 from matchloom.llm.pii_examples import made_up_examples
 from matchloom.llm.sharding import assign_shards, equal_shards, shard_of
 from matchloom.llm.suffix_dedup import remove_repeated_passages
+from matchloom.llm.text_scores import in_fold, score_texts
 from matchloom.llm.warc_records import base32_sha1, header_field, split_records
 from matchloom.workspace import materialize, scratch_folder, spread
 
@@ -135,6 +138,24 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def manifest_report(originals: DataFrame, copies: DataFrame) -> DataFrame:
+    """Write a manifest of the ``originals``, and tell for each row of the ``copies`` whether it is still the same."""
+    manifest = write_manifest(originals, scratch_folder(originals.sparkSession, "manifest").path)
+    proof = proof_digest(F.col("proof")).alias("proof_sha256")
+    return manifest.verify(copies).select("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified")
+
+
+def importance_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document resembles the benchmark, and its rank if it is among the quarter that is drawn."""
+    ranked = rank_by_importance(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    return ranked.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under models that learn from six of every seven documents."""
+    return score_texts(_documents(spark, data_dir), held_out=in_fold(2, 7))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id")
 
