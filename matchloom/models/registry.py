@@ -2,27 +2,34 @@
 
 import json
 import uuid
-from dataclasses import asdict
 from typing import NamedTuple
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchloom.models.comparison import gain_intervals
 from matchloom.models.draft import DraftModel
 from matchloom.models.early_game import EarlyGameModel
 from matchloom.models.metrics import log_loss
+from matchloom.models.pipelines import PipelineDraftModel
+from matchloom.operators.bootstrap import Bootstrap
 from matchloom.schema import Table, optional, required, stamped
 from matchloom.sources import files
+from matchloom.sources.snapshot import ATTACHED
 from matchloom.sources.store import Store
 from matchloom.workspace import report_frame
 
-Model = DraftModel | EarlyGameModel
+Model = DraftModel | EarlyGameModel | PipelineDraftModel
 
-_KINDS = {kind.__name__: kind for kind in (DraftModel, EarlyGameModel)}
+_KINDS = {kind.__name__: kind for kind in (DraftModel, EarlyGameModel, PipelineDraftModel)}
 
 # The names under which the jobs keep their models.
 DRAFT_MODEL, EARLY_GAME_MODEL = "draft", "early_game"
 
+# A bootstrap interval from fewer games than this is too narrow to be trusted.
+MIN_INTERVAL_GAMES = 100
+
 MODEL_RUNS = Table(
     "model_runs",
     required("string", "model")
@@ -32,13 +39,17 @@ MODEL_RUNS = Table(
     + required("bigint", "train_games", "holdout_games")
     + optional("double", "log_loss", "current_log_loss", "train_log_loss", "penalty")
     + required("boolean", "promoted")
+    + optional("double", "gain_low", "gain_high")
     + stamped("recorded_at"),
     key=("model", "run_no"),
 )
 
 
 class Run(NamedTuple):
-    """A model as it was tried. ``log_loss`` is its own on the holdout, ``current_log_loss`` the serving model's."""
+    """A model as it was tried. ``log_loss`` is its own on the holdout, ``current_log_loss`` the serving model's.
+
+    ``gain_low`` and ``gain_high`` bound the second less the first, if the decision asked for an interval.
+    """
 
     location: str
     train_games: int
@@ -48,6 +59,8 @@ class Run(NamedTuple):
     train_log_loss: float | None = None
     penalty: float | None = None
     promoted: bool = False
+    gain_low: float | None = None
+    gain_high: float | None = None
 
 
 class Serving(NamedTuple):
@@ -57,15 +70,15 @@ class Serving(NamedTuple):
     run_no: int | None
 
 
-def _from_document(document: str) -> Model:
-    content = json.loads(document)
-    return _KINDS[content.pop("kind")](**content)
+def _serving_notes(name: str, serving: Serving) -> dict:
+    return {f"serving:{name}": serving, f"{ATTACHED}serving:{name}": json.loads(serving.document).get("pipeline")}
 
 
 class Registry:
     """Model files never change. The serving one is copied into the store's manifest.
 
-    So it switches in one step, and it follows the tables into backups and trial runs.
+    So it switches in one step, and it follows the tables into backups and trial runs. An MLlib pipeline is a folder
+    in MLlib's own format, which its model's file names.
     """
 
     def __init__(self, store: Store):
@@ -73,17 +86,20 @@ class Registry:
 
     def save(self, name: str, model: Model) -> str:
         """Save a new version with its feature encoding, and return its location."""
-        location = f"{self._store.root}/models/{name}/{uuid.uuid4().hex}.json"
-        files.write_new_text(self._store.spark, location, json.dumps({"kind": type(model).__name__, **asdict(model)}))
-        return location
+        stem, content = f"{self._store.root}/models/{name}/{uuid.uuid4().hex}", dict(vars(model))
+        if isinstance(model, PipelineDraftModel):
+            model.pipeline.save(stem)
+            content["pipeline"] = stem
+        files.write_new_text(self._store.spark, f"{stem}.json", json.dumps({"kind": type(model).__name__, **content}))
+        return f"{stem}.json"
 
     def load(self, location: str) -> Model:
-        return _from_document(files.read_text(self._store.spark, location))
+        return self._from_document(files.read_text(self._store.spark, location))
 
     def publish(self, name: str, model: Model) -> None:
         """Save a model and serve it without any comparison."""
         document = files.read_text(self._store.spark, self.save(name, model))
-        self._store.commit(notes={f"serving:{name}": Serving(document, None)})
+        self._store.commit(notes=_serving_notes(name, Serving(document, None)))
 
     def serving(self, name: str) -> Serving | None:
         note = self._store.note(f"serving:{name}")
@@ -92,7 +108,7 @@ class Registry:
     def load_serving(self, name: str) -> Model:
         if (serving := self.serving(name)) is None:
             raise LookupError(f"{self._store.root} serves no model named {name}")
-        return _from_document(serving.document)
+        return self._from_document(serving.document, self._store.note(f"{ATTACHED}serving:{name}"))
 
     def runs(self, name: str) -> DataFrame:
         """The logged runs of one model name."""
@@ -102,19 +118,23 @@ class Registry:
         """Append runs to the log and return their numbers. A promoted run starts serving in the same commit."""
         first = self._store.note(f"runs:{name}", 0) + 1
         numbers = range(first, first + len(runs))
-        serving, lines = self.serving(name), []
+        serving, lines, notes = self.serving(name), [], {f"runs:{name}": numbers.stop - 1}
         for run_no, run in zip(numbers, runs):
             if run.promoted:
                 serving = Serving(files.read_text(self._store.spark, run.location), run_no)
+                notes |= _serving_notes(name, serving)
             lines.append((name, run_no, serving and serving.run_no, *run))
         rows = report_frame(self._store.spark, lines, MODEL_RUNS.without("recorded_at").ddl)
-        self._store.append_all({MODEL_RUNS: rows}, {f"runs:{name}": numbers.stop - 1, f"serving:{name}": serving})
+        self._store.append_all({MODEL_RUNS: rows}, notes)
         return numbers
 
-    def promote_if_better(self, name: str, location: str, holdout: DataFrame, train_games: int) -> int:
+    def promote_if_better(
+        self, name: str, location: str, holdout: DataFrame, train_games: int, confidence: float | None = None
+    ) -> int:
         """Serve the saved candidate if nothing serves yet or its holdout log loss is strictly lower.
 
-        Both models are scored on the same rows in one pass. Returns the number of the logged run.
+        With a ``confidence`` such as 0.95, a gain that could be luck is not enough: its whole interval must lie above
+        0, on at least ``MIN_INTERVAL_GAMES``. Both models are scored on the same rows. Returns the logged run's number.
         """
         serving = self.serving(name)
         scored, figures = self.load(location).score(holdout), [F.count("*"), log_loss()]
@@ -122,4 +142,14 @@ class Registry:
             scored, figures = self.load_serving(name).score(scored, "incumbent"), [*figures, log_loss("incumbent")]
         run = Run(location, train_games, *scored.agg(*figures).first())
         better = serving is None or (run.holdout_games > 0 and run.log_loss < run.current_log_loss)
+        if serving and confidence and run.holdout_games:
+            gain = gain_intervals(scored, bootstrap=Bootstrap(confidence)).first()
+            run = run._replace(gain_low=gain.low, gain_high=gain.high)
+            better = gain.better and gain.games >= MIN_INTERVAL_GAMES
         return self.log_runs(name, run._replace(promoted=better))[0]
+
+    def _from_document(self, document: str, pipeline_folder: str | None = None) -> Model:
+        content = json.loads(document)
+        if "pipeline" in content:
+            content["pipeline"] = PipelineModel.load(pipeline_folder or content["pipeline"])
+        return _KINDS[content.pop("kind")](**content)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from matchloom.functions.matches import predicted_winner
 from matchloom.models.draft import DraftTrainer, fit_champion_odds, fit_side_prior
 from matchloom.models.metrics import measure
+from matchloom.models.pipelines import train_model
 from matchloom.models.registry import DRAFT_MODEL, Registry
 from matchloom.operators.keys import union_all, without_keys
 from matchloom.plans import views
@@ -78,12 +79,24 @@ class ModelRefresh:
 
     Each stage reads what the one before wrote and is recorded when it is done. Running a cycle again, after a
     stop or a failure, goes on with its first unfinished stage.
+
+    ``kind`` trains one of ``pipelines.KINDS`` instead of the plain logistic model. With a ``confidence``, the new
+    model only serves if its gain is beyond luck.
     """
 
-    def __init__(self, store: Store, cycle: str, holdout_from: int = datasets.HOLDOUT_FROM):
+    def __init__(
+        self,
+        store: Store,
+        cycle: str,
+        holdout_from: int = datasets.HOLDOUT_FROM,
+        kind: str | None = None,
+        confidence: float | None = None,
+    ):
         self._store = store
         self._cycle = cycle
         self._holdout_from = holdout_from
+        self._kind = kind
+        self._confidence = confidence
 
     def run(self, stop_after: str | None = None) -> DataFrame:
         """Make one attempt, to the end or to the stage ``stop_after``, and return the cycle's finished stages."""
@@ -126,8 +139,9 @@ class ModelRefresh:
         with Scratch(self._store.spark) as scratch:
             games = scratch.table(datasets.exported_drafts(self._store))
             training, holdout = datasets.split_by_patch(games, self._holdout_from)
-            model = DraftTrainer(training, scratch).fit()
-            registry.promote_if_better(DRAFT_MODEL, registry.save(DRAFT_MODEL, model), holdout, model.train_games)
+            model = train_model(training, self._kind) if self._kind else DraftTrainer(training, scratch).fit()
+            location = registry.save(DRAFT_MODEL, model)
+            registry.promote_if_better(DRAFT_MODEL, location, holdout, model.train_games, self._confidence)
         self._store.append(REFRESH_STAGES, self._line("train", attempt, model.train_games))
 
     def _score(self, attempt: int) -> None:
@@ -143,6 +157,8 @@ def scheduled_model_refresh(
     target: str | None = None,
     cycle: str = "first",
     pause_after: str | None = "export",
+    kind: str | None = None,
+    confidence: float | None = None,
 ) -> DataFrame:
     """Run one refresh cycle, and list its stages with the attempt that finished each and the games it handled.
 
@@ -151,5 +167,5 @@ def scheduled_model_refresh(
     """
     root = open_target(spark, data_dir, target).root
     if pause_after:
-        ModelRefresh(Store(spark, root), cycle).run(stop_after=pause_after)
-    return ModelRefresh(Store(spark, root), cycle).run()
+        ModelRefresh(Store(spark, root), cycle, kind=kind, confidence=confidence).run(stop_after=pause_after)
+    return ModelRefresh(Store(spark, root), cycle, kind=kind, confidence=confidence).run()

@@ -79,6 +79,13 @@ def write_new(spark: SparkSession, path: str, content: bytes) -> None:
         raise FileExistsError(path) if system.exists(location) else OSError(f"cannot create {path}")
 
 
+def copy_folder(spark: SparkSession, source: str, destination: str) -> str:
+    """Copy a small folder to a new ``destination``, which may be on another file system, and return that."""
+    ends = *_locate(spark, source), *_locate(spark, destination)
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*ends, False, False, spark._jsc.hadoopConfiguration())
+    return destination
+
+
 class OwnFolder:
     """A new, uniquely named folder under ``parent``: the only kind of folder that the library removes."""
 
