@@ -40,6 +40,8 @@ _CURRENT_EXPORT = f"{LOCAL}current_export"
 # Whether some match id of the current export holds a line break. Only then can its files not be split among tasks.
 _SPANS_LINES = f"{LOCAL}export_spans_lines"
 
+_FACT = ["kind", "roles", "a", "b"]
+
 # A rate takes twelve bytes, so this many take about 120 MB. Eighty champions and thirty patches give three million.
 _MAX_BROADCAST_RATES = 10_000_000
 
@@ -125,7 +127,7 @@ def export_training_csv(spark: SparkSession, data_dir: str, output: str | None =
     return read_export(destination)
 
 
-def _draft_facts(games: DataFrame) -> DataFrame:
+def draft_facts(games: DataFrame) -> DataFrame:
     """Twenty rows per team, for its five champions, ten pairs of allies and five lanes.
 
     A fact is a ``kind``, the number of its ``roles`` within that kind, and the champions ``a`` and ``b``.
@@ -148,19 +150,22 @@ def draft_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A game's past is all clean games of strictly earlier patches, because rates from its own patch would hold
     its own result. Whatever was never seen counts 0.5.
+    """
+    facts = draft_facts(dated_drafts(Store(spark, data_dir)))
+    earlier = Window.partitionBy(*_FACT).orderBy("patch_order").rowsBetween(Window.unboundedPreceding, -1)
+    rate = F.sum("wins").over(earlier) / F.sum("games").over(earlier)
+    return mean_past_rates(facts, facts.groupBy(*_FACT, "patch_order").agg(*record()).withColumn("rate", rate))
+
+
+def mean_past_rates(facts: DataFrame, rates: DataFrame) -> DataFrame:
+    """Each team's mean ``rate`` by kind of fact, given the ``rates`` that each fact had before each patch.
 
     The rates of all patches share one row per fact. That table is bounded by the roster and is broadcast, so a
     team's facts are looked up and averaged where they arise.
     """
-    facts = _draft_facts(dated_drafts(Store(spark, data_dir)))
-    fact = ["kind", "roles", "a", "b"]
-    earlier = Window.partitionBy(*fact).orderBy("patch_order").rowsBetween(Window.unboundedPreceding, -1)
     past_rates = materialize(
-        facts.groupBy(*fact, "patch_order")
-        .agg(*record())
-        .select(*fact, "patch_order", (F.sum("wins").over(earlier) / F.sum("games").over(earlier)).alias("rate"))
-        .where("rate IS NOT NULL")
-        .groupBy(*fact)
+        rates.where("rate IS NOT NULL")
+        .groupBy(*_FACT)
         .agg(F.map_from_entries(F.collect_list(F.struct("patch_order", "rate"))).alias("rates"))
     )
     (most_patches,) = past_rates.agg(F.max(F.size("rates"))).first()
@@ -170,7 +175,7 @@ def draft_features(spark: SparkSession, data_dir: str) -> DataFrame:
         for kind in ("champion", "synergy", "matchup")
     }
     return (
-        facts.join(lookup, fact, "left")
+        facts.join(lookup, _FACT, "left")
         .groupBy("match_id", "team_id", "win")
         .agg(*(mean.alias(name) for name, mean in means.items()))
         .select("match_id", "team_id", *means, "win")
