@@ -1,7 +1,9 @@
 """A user's own SQL over the tables of a store."""
 
 import re
+import threading
 from collections.abc import Mapping
+from contextlib import ExitStack
 from datetime import datetime
 from typing import Any
 
@@ -18,6 +20,9 @@ from matchloom.sources.store import Store
 # The jobs whose columns are derived rather than stored. Each becomes a view when a statement names it.
 DERIVED_VIEWS = (match_detail, player_rates, team_shares, unnest_bans, team_summary, team_gold)
 
+# Views belong to the whole session, so only one statement at a time may have its own.
+_views_in_use = threading.Lock()
+
 GAMES_BY_TIER = """
     WITH chosen AS (
         SELECT match_id, source_elo, game_duration
@@ -41,13 +46,14 @@ GAMES_BY_TIER = """
 
 
 def run_sql(store: Store, text: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
-    """Run a Spark SQL query with every table of the store visible under its name, as a temporary view.
+    """Run a Spark SQL query with every table of the store visible under its name, and no other store's.
 
     ``matches`` is the match table with ``patch``, ``patch_order`` and ``winner``, and the ``DERIVED_VIEWS`` go by
     their jobs' names. ``:name`` markers are bound to ``parameters`` as values, which are never read as SQL.
 
     Only queries are taken, since Spark's own writes would bypass the constraints and the manifest. Any other
-    statement raises ``ParseException``, and the views cannot be written to. ``sources.mutations`` changes rows.
+    statement raises ``ParseException``. The tables are temporary views only until the query is analysed.
+    ``sources.mutations`` changes rows.
     """
     text = text.rstrip("; \t\r\n")
     store.spark._jsparkSession.sessionState().sqlParser().parseQuery(text)
@@ -56,10 +62,12 @@ def run_sql(store: Store, text: str, parameters: Mapping[str, Any] | None = None
     if "matches" in words and store.has(MATCH_INFO):
         visible["matches"] = views.matches(store)
     visible |= {job.__name__: job(store.spark, store.root) for job in DERIVED_VIEWS if job.__name__ in words}
-    for name, rows in visible.items():
-        # Spark would write through a view of bare files, but not through a projection.
-        rows.select("*").createOrReplaceTempView(name)
-    return store.spark.sql(text, args=dict(parameters or {}))
+    with _views_in_use, ExitStack() as cleanup:
+        for name, rows in visible.items():
+            # Spark would write through a view of bare files, but not through a projection.
+            rows.select("*").createOrReplaceTempView(name)
+            cleanup.callback(store.spark.catalog.dropTempView, name)
+        return store.spark.sql(text, args=dict(parameters or {}))
 
 
 def adhoc_sql_query(

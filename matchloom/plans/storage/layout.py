@@ -1,5 +1,6 @@
 """File layouts that do for Parquet what indexes do for a database."""
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,59 +8,81 @@ from pyspark.sql import functions as F
 
 from matchloom.operators.keys import union_all
 from matchloom.operators.profile import table_value_counts
+from matchloom.operators.z_order import with_z_value
 from matchloom.schema import MASTERY_UPDATES, MATCH_EVENTS, MATCH_INFO, MATCH_TIMELINE, PLAYER_STATS, TEAM_STATS, Table
+from matchloom.sources.partitions import folder_value, partitioned_part
 from matchloom.sources.store import Change, Store, open_target
 from matchloom.workspace import concurrently, task_count
 
+# Some 100 MB of the widest table.
+FILE_ROWS = 2_000_000
+
+# A page is the least that a reader can skip. A small table gets smaller pages than Parquet's, to have this many.
+MIN_PAGES, MIN_PAGE_ROWS, MAX_PAGE_ROWS = 1_000, 100, 20_000
+
 
 class Layout(NamedTuple):
     """Three ways for a reader to skip data, and the lookup columns that each one serves.
 
-    Files cover disjoint ranges of ``ranged``. Inside a file, rows are sorted by ``sorted_by`` first, which
-    gives row groups and pages narrow bounds. Columns in ``filtered`` get a Bloom filter per row group.
+    Each common value of ``partitioned`` has a folder. Within it, rows are sorted by ``clustered``, along a Z curve if
+    there are several, which gives files and pages narrow bounds. Columns in ``filtered`` get Bloom filters.
     """
 
-    ranged: tuple[str, ...]
-    sorted_by: tuple[str, ...] = ()
+    clustered: tuple[str, ...]
+    partitioned: str | None = None
     filtered: tuple[str, ...] = ()
 
     @property
     def lookups(self) -> tuple[str, ...]:
-        return self.ranged + self.sorted_by + self.filtered
+        return (*self.clustered, self.partitioned) if self.partitioned else self.clustered
 
 
 LAYOUTS = {
-    MATCH_INFO: Layout(("region", "game_creation")),
+    MATCH_INFO: Layout(("game_creation",), partitioned="region", filtered=("match_id",)),
     TEAM_STATS: Layout(("match_id",)),
-    PLAYER_STATS: Layout(("match_id",), sorted_by=("champion_id",), filtered=("puuid",)),
+    PLAYER_STATS: Layout(("match_id", "champion_id", "puuid"), filtered=("match_id", "puuid")),
     MATCH_TIMELINE: Layout(("match_id",)),
-    MATCH_EVENTS: Layout(("match_id",), sorted_by=("event_type",)),
+    MATCH_EVENTS: Layout(("match_id",), partitioned="event_type"),
     MASTERY_UPDATES: Layout(("puuid",)),
 }
 
 
-def stage_clustered(store: Store, table: Table, layout: Layout) -> Change:
+def stage_clustered(store: Store, table: Table, layout: Layout, file_rows: int = FILE_ROWS) -> Change:
     """Rewrite a table in ``layout``, which also merges the small files that appends leave behind."""
     table = store.widened(table)
-    # A row's place in the scan ends the range key, so a hot value, or a heap of copies, is cut across files.
-    ranges = [*layout.ranged, "_place"]
-    rows = (
-        store.read(table)
-        .withColumn("_place", F.monotonically_increasing_id())
-        .repartitionByRange(*ranges)
-        .sortWithinPartitions(*layout.sorted_by, *ranges)
-    )
-    filters = {f"parquet.bloom.filter.enabled#{name}": "true" for name in layout.filtered}
-    return store.stage(table, rows, replace=True, **filters, **{"parquet.bloom.filter.adaptive.enabled": "true"})
-
-
-def cluster_tables(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    rows, order = store.read(table), list(layout.clustered)
+    count = rows.count()
+    if len(order) > 1:
+        rows, order = with_z_value(rows, order, "_z", count), ["_z"]
+    folders = [f"_{layout.partitioned}"] if layout.partitioned else []
+    if folders:
+        rows = rows.select("*", folder_value(rows, layout.partitioned, count))
+    # A row's place in the scan ends the sort key, so a hot value, or a heap of copies, is cut across files.
+    key = [*folders, *order, "_place"]
+    tasks = max(1, math.ceil(count / file_rows), min(task_count(store.spark), count // MAX_PAGE_ROWS))
+    rows = rows.withColumn("_place", F.monotonically_increasing_id())
+    rows = rows.repartitionByRange(tasks, *key).sortWithinPartitions(*key).select(*table.columns, *folders)
+    options = {
+        "parquet.page.row.count.limit": str(min(max(count // MIN_PAGES, MIN_PAGE_ROWS), MAX_PAGE_ROWS)),
+        "parquet.bloom.filter.adaptive.enabled": "true",
+        **{f"parquet.bloom.filter.enabled#{name}": "true" for name in layout.filtered},
+    }
+    if not folders:
+        return store.stage(table, rows, replace=True, **options)
+    part = partitioned_part(table, layout.partitioned)
+    rows.write.options(**options).parquet(f"{store.root}/{part}", partitionBy=folders)
+    return Change(table, part, keeps=())
+
+
+def cluster_tables(
+    spark: SparkSession, data_dir: str, target: str | None = None, file_rows: int = FILE_ROWS
+) -> DataFrame:
     """Lay the large tables out for their usual lookups, and describe each lookup column as rewritten.
 
     ``distinct_keys`` and ``largest_key_rows`` tell how selective a lookup is at best and at worst.
     """
     store = open_target(spark, data_dir, target)
-    store.commit(*concurrently(spark, lambda item: stage_clustered(store, *item), LAYOUTS.items()))
+    store.commit(*concurrently(spark, lambda item: stage_clustered(store, *item, file_rows), LAYOUTS.items()))
     lookups = {table.name: store.read(table).select(*layout.lookups) for table, layout in LAYOUTS.items()}
     counts = table_value_counts(lookups)
     return counts.toDF("table_name", "column_name", "row_count", "null_rows", "distinct_keys", "largest_key_rows")

@@ -2,7 +2,9 @@
 
 import json
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+import os
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -15,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchloom.game import SLOTS
 from matchloom.schema import TABLES
+from matchloom.sources.files import from_uri
 from matchloom.statements import with_common_tables
 
 ARROW_TYPES = {
@@ -125,6 +128,33 @@ def area_under_curve(labels: Sequence[int], scores: Sequence[float]) -> float:
     return sum((one > zero) + (one == zero) / 2 for one in ones for zero in zeros) / (len(ones) * len(zeros))
 
 
+def scan_totals(frame: DataFrame) -> Counter:
+    """Run a query without shuffles, and add up the metrics of its file scans, such as ``numOutputRows``."""
+    frame.collect()
+    totals, scans = Counter(), frame._jdf.queryExecution().executedPlan().collectLeaves()
+    for scan in map(scans.apply, range(scans.size())):
+        totals.update({name: scan.metrics().apply(name).value() for name in ("numOutputRows", "numFiles")})
+    return totals
+
+
+@contextmanager
+def unreadable(*frames: DataFrame) -> Iterator[None]:
+    """Blank the files behind some tables of a test's own store for a block, so that any read of them fails."""
+    paths = [Path(from_uri(uri).removeprefix("file:")) for frame in frames for uri in frame.inputFiles()]
+    originals = {path: (path.read_bytes(), path.stat().st_mtime_ns) for path in paths}
+
+    def rewrite(content: Callable[[bytes], bytes]) -> None:
+        for path, (original, modified) in originals.items():
+            path.write_bytes(content(original))
+            os.utime(path, ns=(modified, modified))
+
+    rewrite(lambda original: bytes(len(original)))
+    try:
+        yield
+    finally:
+        rewrite(bytes)
+
+
 @contextmanager
 def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for a block, and then go back to their defaults."""

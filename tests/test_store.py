@@ -12,9 +12,8 @@ from matchloom.plans.champions.patch_stats import refresh_champion_patch_stats
 from matchloom.plans.modelling.training import train_draft_model
 from matchloom.plans.storage.adhoc import run_sql
 from matchloom.plans.storage.integrity import audit_constraints
-from matchloom.plans.storage.layout import LAYOUTS, stage_clustered
 from matchloom.plans.storage.lifecycle import start_store
-from matchloom.schema import CORE_TABLES, MATCH_INFO, PATCHES, PLAYER_STATS, SUMMARY_TABLES, TEAM_STATS
+from matchloom.schema import CORE_TABLES, MATCH_INFO, PATCHES, SUMMARY_TABLES, TEAM_STATS
 from matchloom.sources import files
 from matchloom.sources.snapshot import IncompleteSnapshot, restore_snapshot, write_snapshot
 from matchloom.sources.store import LOCAL, ConcurrentWrite, DivergedTable, MissingTable, Store, open_target
@@ -166,15 +165,6 @@ def test_a_snapshot_that_differs_from_its_manifest_is_not_restored(spark, store_
     assert stored_patches(spark, store.root) == ["b"]
 
 
-def test_clustering_keeps_all_rows_and_sorts_each_file(spark, awkward_dir):
-    store = open_target(spark, awkward_dir, None)
-    clustered = store.staged(stage_clustered(store, PLAYER_STATS, LAYOUTS[PLAYER_STATS]))
-    assert rows_of(clustered) == rows_of(store.read(PLAYER_STATS))
-    for path in local_files(clustered):
-        champions = pq.read_table(path)["champion_id"].to_pylist()
-        assert champions == sorted(champions)
-
-
 def test_sql_parameters_are_values_and_never_sql(store_of):
     store = store_of(match_info=[match("a"), match("b", region="x' OR '1' = '1")])
     text = "SELECT match_id, patch FROM matches WHERE region = :region"
@@ -193,6 +183,13 @@ def test_sql_cannot_write_to_a_table(spark, store_of, verb):
     assert stored_patches(spark, store.root) == ["a"]
 
 
+def test_sql_never_answers_from_the_store_that_was_asked_before(store_of):
+    counted = run_sql(store_of(player_stats=lineup("a")), "SELECT count(*) FROM player_stats")
+    with pytest.raises(AnalysisException, match="player_stats"):
+        run_sql(store_of(patches=[]), "SELECT count(*) FROM player_stats")
+    assert rows_of(counted) == [(10,)]
+
+
 def test_sql_reaches_derived_columns_through_views(store_of):
     player = {**lineup("a")[0], "kills": 3, "deaths": 0, "assists": 4}
     store = store_of(match_info=[match("a")], player_stats=[player])

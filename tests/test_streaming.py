@@ -226,8 +226,8 @@ def test_a_later_batch_reads_no_child_table_even_with_an_orphan_and_a_new_start(
     feed = [delivery(number, {"match_id": key, "players": lineup(key)}) for number, key in enumerate("ab")]
     store = store_of(player_stats=lineup("b", range(21, 31))[:1], match_feed=feed)
     Collector(store).ingest(store.read(MATCH_FEED).where("id = 0"))
-    scan, scanned = Store._scan, []
-    monkeypatch.setattr(Store, "_scan", lambda self, table, parts: scanned.append(table) or scan(self, table, parts))
+    scan, scanned = Store.scan, []
+    monkeypatch.setattr(Store, "scan", lambda self, table, *rest: scanned.append(table) or scan(self, table, *rest))
     Collector(Store(spark, store.root)).ingest(store.read(MATCH_FEED).where("id = 1"))
     assert MATCH_INFO in scanned and not set(scanned) & set(MATCH_CHILDREN)
     players = Store(spark, store.root).read(PLAYER_STATS)
