@@ -1,6 +1,6 @@
 """Choosing, excluding and merging rows by key."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 from typing import TypeVar
 
@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 Name = TypeVar("Name")
 
+# Up to this many keys are written into a filter, which Parquet's statistics and Bloom filters can use.
+MAX_LISTED_KEYS = 500
+
 
 def top_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows of each key by ``order``, with their ``place`` from 1.
@@ -39,6 +42,18 @@ def without_keys(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> Data
     return rows.join(known, list(key), "left_anti")
 
 
+def key_filter(keys: DataFrame, column: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that narrows rows to those whose ``column`` is among the ``keys``.
+
+    A few keys reach the scan as a filter, so that it skips the files without them. Any more are joined.
+    """
+    listed = [key for (key,) in keys.select(column).take(MAX_LISTED_KEYS + 1)]
+    if len(listed) <= MAX_LISTED_KEYS:
+        among = F.col(column).isin(listed)
+        return lambda rows: rows.where(among)
+    return lambda rows: rows.join(keys, column, "left_semi")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, with columns matched by name."""
     return reduce(DataFrame.unionByName, frames)

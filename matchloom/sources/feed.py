@@ -39,18 +39,23 @@ PICK_FIELDS = tuple(field for field in LISTS["players"] if field.required)
 def parse(feed: DataFrame, **lists: Sequence[Field]) -> DataFrame:
     """Feed rows, their id renamed ``delivery_id``, with the payload's match fields and the given lists.
 
-    ``match_id`` is null exactly if the delivery is unreadable. Lists and entry fields that are not asked for
-    are checked for syntax but not built, which saves most of the work on a long payload.
+    ``match_id`` is null exactly if the delivery is unreadable, whichever lists are asked for. The other lists and
+    entry fields are checked for syntax but not built, which saves most of the work on a long payload.
     """
     # Reading entries straight into integers is several times faster than going through variants, but one
     # mistyped value spoils the whole parse. Only those payloads are read a second time, value by value.
     typed = {name: _list_type(fields, keep_integers=True) for name, fields in lists.items()}
     rows = with_json_object(spread(feed, "id"), "payload", _payload_type(typed), "quick")
-    rows = rows.withColumn("retried", F.expr("IF(quick IS NULL, payload, NULL)"))
-    rows = with_json_object(rows, "retried", _payload_type(dict.fromkeys(lists, "variant")), "careful")
+    # No variant holds an object that repeats a member. Such a payload gives its match without the lists.
+    readings = ["quick"]
+    for name, types in {"careful": dict.fromkeys(lists, "variant"), "bare": {}}.items() if lists else ():
+        unread = " AND ".join(f"{reading} IS NULL" for reading in readings)
+        rows = rows.withColumn("retried", F.expr(f"IF({unread}, payload, NULL)"))
+        rows = with_json_object(rows, "retried", _payload_type(types), name)
+        readings.append(name)
 
     def match_value(field: Field) -> str:
-        return typed_variant_sql(f"coalesce(quick.{field.name}, careful.{field.name})", field.type)
+        return typed_variant_sql(f"coalesce({', '.join(f'{name}.{field.name}' for name in readings)})", field.type)
 
     def list_value(name: str, fields: Sequence[Field]) -> str:
         loose = f"try_cast(careful.{name} AS {_list_type(fields, keep_integers=False)})"
@@ -60,7 +65,7 @@ def parse(feed: DataFrame, **lists: Sequence[Field]) -> DataFrame:
         )"""
 
     return rows.selectExpr(
-        "id AS delivery_id", "received_at", "found_via", "payload",
+        "id AS delivery_id", *feed.drop("id").columns,
         *(f"{match_value(field)} AS {field.name}" for field in MATCH_FIELDS),
         *(f"{list_value(name, fields)} AS {name}" for name, fields in lists.items()),
     )

@@ -1,7 +1,7 @@
 """Storing newly landed games.
 
-Games arrive months late as a matter of course, so there is no watermark. The stored tables are the stream's
-memory: a game is new if the match table lacks it, and each batch enters all tables in one commit.
+Games arrive months late as a matter of course, so there is no watermark. A game is new unless the stream's keyed state
+knows it (see ``memory``), and each batch enters all tables in one commit.
 """
 
 from collections.abc import Callable, Mapping
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from matchloom.operators.constraints import new_rows, next_id, orphan_counts
+from matchloom.operators.constraints import next_id, orphan_counts
 from matchloom.operators.keys import first_per_key, union_all, without_keys
 from matchloom.operators.numbering import number_rows
 from matchloom.schema import (
@@ -29,6 +29,7 @@ from matchloom.schema import (
 from matchloom.sources import feed
 from matchloom.sources.store import LOCAL, Store, open_target
 from matchloom.streaming.landing import DEFAULT_WAVES, Landing, backfill
+from matchloom.streaming.memory import Known, Memory, Staged, stored_keys
 from matchloom.workspace import Scratch, concurrently
 
 _DELIVERY = required("bigint", "delivery_id") + required("timestamp_ntz", "received_at")
@@ -57,13 +58,36 @@ _ORPHAN_KEYS = {
 }
 
 
-class _ChildState(NamedTuple):
-    """What the collector needs to know of a child table, as of one ``revision`` of it."""
+class _TableState(NamedTuple):
+    """What the collector needs to know of a table with serial ids, as of one ``revision`` of it."""
 
     revision: str
     next_id: int
     has_orphans: bool
 
+    def after(self, ids: int) -> "_TableState":
+        return self._replace(next_id=self.next_id + ids)
+
+
+class Intake(NamedTuple):
+    """A batch's parsed ``deliveries``, the ``count`` new ``games`` among them, and what those add to the store."""
+
+    store: Store
+    deliveries: DataFrame
+    games: DataFrame
+    count: int
+    additions: dict[Table, DataFrame]
+    states: dict[Table, _TableState]
+
+    def stage(self, further: Mapping[Table, DataFrame]) -> Staged:
+        """Write the additions and the ``further`` rows, for one commit."""
+        changes = self.store.stage_all({**self.additions, **further})
+        notes = {
+            _state_note(table): state._replace(revision=self.store.revision(table, changes[table]))
+            for table, state in self.states.items()
+        }
+        return Staged(list(changes.values()), notes)
+
 
 class Collector:
     """Stores each new game from its first readable delivery, and quarantines unreadable deliveries.
@@ -72,76 +96,96 @@ class Collector:
     games were found are marked as processed. With a ``watch_list`` of puuids, only deliveries in which one of
     them plays count, and nobody is marked, because nobody's games are then stored in full.
 
-    What a batch needs to know of the large child tables is committed with the batch before it. A child table is
-    read only at the very first batch, and after another job has changed it.
+    A stream's batch reads no stored table. It has the known keys from the stream's state, and the next ids from the
+    batch before it. A table is read only at the very first start, and after another job has changed it.
     """
 
-    def __init__(self, store: Store, watch_list: DataFrame | None = None):
-        self.name = "collector" if watch_list is None else "watched_collector"
+    def __init__(self, store: Store, watch_list: DataFrame | None = None, name: str | None = None):
+        self.name = name or ("collector" if watch_list is None else "watched_collector")
         self._store = store
         self._watch_list = watch_list
+        self._keys = {"match_id": [MATCH_INFO], "delivery_id": [FEED_QUARANTINE]}
+        if watch_list is None:
+            self._keys["puuid"] = [COLLECTION_PROGRESS]
 
     def start(self, landing: Landing) -> StreamingQuery:
         """Start ingesting the deliveries that land."""
-        return landing.start(landing.read(self._store.spark, MATCH_FEED), self._store, self.name, self.ingest)
+        rows = landing.read(self._store.spark, MATCH_FEED)
+        return Memory(self._store, self.name, self._keys).start(landing, rows, self._sightings(rows), self._stage)
 
     def ingest(self, feed_rows: DataFrame, record: Callable[[int], Mapping[Table, DataFrame]] | None = None) -> None:
-        """Store one batch of deliveries in one commit.
+        """Store deliveries in one commit, outside any stream, and so by looking their keys up in the tables.
 
         ``record`` is given the number of new games, and returns further rows to append in the same commit.
         """
-        store = self._store
-        states = dict(zip(_LISTS, concurrently(store.spark, self._child_state, _LISTS)))
-        with Scratch(store.spark) as scratch:
-            deliveries = scratch.table(
-                feed.parse(feed_rows, **feed.LISTS)
-                .withColumn("payload", F.expr("IF(match_id IS NULL, payload, NULL)"))
-                .withColumn("copy_no", F.monotonically_increasing_id())
-            )
-            readable = deliveries.where("match_id IS NOT NULL")
-            games = self._new_games(readable, scratch)
-            count, longest = games.agg(F.count("*"), F.max(F.greatest(*map(F.size, _LISTS.values())))).first()
-            # Every game has a block of ids, as many as the batch's longest list needs. That leaves gaps, but the
-            # ids follow the order of arrival without the entries being sorted.
-            block = longest or 0
-            first_ids = (f"{states[table].next_id} + game_no * {block} AS {table.name}_id" for table in _LISTS)
-            games = games.selectExpr("*", f"'{self.name}' AS stream", f"{block} AS id_block", *first_ids)
-            additions = {
-                MATCH_INFO: games.withColumn("collected_at", F.col("received_at")),
-                **{table: self._child_rows(table, games, state) for table, state in states.items()},
-                COLLECTED_GAMES: games,
-                FEED_QUARANTINE: self._newly_unreadable(deliveries),
-                **(record(count) if record else {}),
-            }
-            if self._watch_list is None:
-                additions[COLLECTION_PROGRESS] = self._newly_processed(readable, scratch)
-            changes = store.stage_all(additions)
-            notes = {
-                _state_note(table): state._replace(
-                    revision=store.revision(table, changes[table]), next_id=state.next_id + count * block
-                )
-                for table, state in states.items()
-            }
-            store.commit(*changes.values(), notes=notes)
+        self._stage(feed_rows, stored_keys(self._store, self._keys), record).commit(self._store)
+
+    def take_in(self, feed_rows: DataFrame, known_games: DataFrame, scratch: Scratch) -> Intake:
+        """Parse deliveries, and work out the rows of the games whose ``match_id`` is not among the ``known_games``."""
+        states = dict(zip(_LISTS, concurrently(self._store.spark, self._table_state, _LISTS)))
+        deliveries = scratch.table(
+            feed.parse(feed_rows, **feed.LISTS)
+            .withColumn("payload", F.expr("IF(match_id IS NULL, payload, NULL)"))
+            .withColumn("copy_no", F.monotonically_increasing_id())
+        )
+        games = self._new_games(deliveries.where("match_id IS NOT NULL"), known_games, scratch)
+        count, longest = games.agg(F.count("*"), F.max(F.greatest(*map(F.size, _LISTS.values())))).first()
+        # Every game has a block of ids, as many as the batch's longest list needs. That leaves gaps, but the
+        # ids follow the order of arrival without the entries being sorted.
+        block = longest or 0
+        first_ids = (f"{states[table].next_id} + game_no * {block} AS {table.name}_id" for table in _LISTS)
+        games = games.selectExpr("*", f"'{self.name}' AS stream", f"{block} AS id_block", *first_ids)
+        additions = {
+            MATCH_INFO: games.withColumn("collected_at", F.col("received_at")),
+            **{table: self._child_rows(table, games, state) for table, state in states.items()},
+            COLLECTED_GAMES: games,
+        }
+        moved_on = {table: state.after(count * block) for table, state in states.items()}
+        return Intake(self._store, deliveries, games, count, additions, moved_on)
 
     def collected(self) -> DataFrame:
         """Every stored game that this stream has added in any of its runs, with the match's columns."""
         games = self._store.read_or_empty(COLLECTED_GAMES).where(F.col("stream") == self.name)
         return games.join(self._store.read_or_empty(MATCH_INFO), "match_id")
 
-    def _child_state(self, table: Table) -> _ChildState:
+    def _sightings(self, feed_rows: DataFrame) -> DataFrame:
+        """The keys that each delivery puts into the tables, unless they are there already."""
+        unreadable = "IF(match_id IS NULL, delivery_id, NULL) AS delivery_id"
+        if self._watch_list is None:
+            return feed.parse(feed_rows).selectExpr("match_id", unreadable, "nvl2(match_id, found_via, NULL) AS puuid")
+        return (
+            feed.parse(feed_rows, **feed.LISTS)
+            .withColumn("puuid", F.explode_outer("players.puuid"))
+            .join(self._watch_list.selectExpr("puuid", "true AS watched"), "puuid", "left")
+            .selectExpr("IF(watched, match_id, NULL) AS match_id", unreadable)
+        )
+
+    def _stage(
+        self, feed_rows: DataFrame, known: Known, record: Callable[[int], Mapping[Table, DataFrame]] | None = None
+    ) -> Staged:
+        with Scratch(self._store.spark) as scratch:
+            intake = self.take_in(feed_rows.select(MATCH_FEED.columns), known["match_id"], scratch)
+            unreadable = intake.deliveries.where("match_id IS NULL").select(FEED_QUARANTINE.columns).distinct()
+            further = {FEED_QUARANTINE: without_keys(unreadable, known["delivery_id"], ["delivery_id"])}
+            if self._watch_list is None:
+                state = self._table_state(COLLECTION_PROGRESS)
+                further[COLLECTION_PROGRESS] = _newly_processed(intake.deliveries, known["puuid"], state, scratch)
+                intake.states[COLLECTION_PROGRESS] = state.after(further[COLLECTION_PROGRESS].count())
+            return intake.stage({**further, **(record(intake.count) if record else {})})
+
+    def _table_state(self, table: Table) -> _TableState:
         store, revision = self._store, self._store.revision(table)
         if (noted := store.note(_state_note(table))) and noted[0] == revision:
-            return _ChildState(*noted)
+            return _TableState(*noted)
         rows, has_orphans = store.read_or_empty(table), False
-        if table.key:
+        if table in _ORPHAN_KEYS:
             absent = orphan_counts(rows, store.read_or_empty(MATCH_INFO), MATCH_INFO.key)
             if has_orphans := not absent.isEmpty():
                 store.replace(_ORPHAN_KEYS[table], rows.join(absent, "match_id", "left_semi"))
-        return _ChildState(revision, next_id(rows), has_orphans)
+        return _TableState(revision, next_id(rows), has_orphans)
 
-    def _new_games(self, readable: DataFrame, scratch: Scratch) -> DataFrame:
-        """The first qualifying delivery of each game that is not stored, with its ``game_no`` in order of arrival.
+    def _new_games(self, readable: DataFrame, known_games: DataFrame, scratch: Scratch) -> DataFrame:
+        """The first qualifying delivery of each game that is not known, with its ``game_no`` in order of arrival.
 
         The choice is made on a few key columns, so the long lists are not shuffled for it.
         """
@@ -153,11 +197,11 @@ class Collector:
                 .groupBy(offers.columns)
                 .agg(F.count("*").alias("watched_players"))
             )
-        unknown = without_keys(feed.first_deliveries(offers), self._store.read_or_empty(MATCH_INFO), MATCH_INFO.key)
+        unknown = without_keys(feed.first_deliveries(offers), known_games, MATCH_INFO.key)
         chosen = number_rows(unknown.drop("match_id"), ["delivery_id"], "game_no", scratch, start=0)
         return readable.join(chosen.drop("delivery_id"), "copy_no")
 
-    def _child_rows(self, table: Table, games: DataFrame, state: _ChildState) -> DataFrame:
+    def _child_rows(self, table: Table, games: DataFrame, state: _TableState) -> DataFrame:
         """The rows that new games add to a child table."""
         first_id = f"{table.name}_id"
         if table == MATCH_TIMELINE:
@@ -170,16 +214,14 @@ class Collector:
             rows = rows.join(self._store.read(_ORPHAN_KEYS[table]), list(table.key), "left_anti")
         return rows.withColumn("id", F.col(first_id) + F.col("entry_no"))
 
-    def _newly_unreadable(self, deliveries: DataFrame) -> DataFrame:
-        unreadable = deliveries.where("match_id IS NULL").select(FEED_QUARANTINE.columns).distinct()
-        return without_keys(unreadable, self._store.read_or_empty(FEED_QUARANTINE), ["delivery_id"])
 
-    def _newly_processed(self, readable: DataFrame, scratch: Scratch) -> DataFrame:
-        finders = readable.where("found_via IS NOT NULL").selectExpr(
-            "delivery_id", "copy_no", "found_via AS puuid", "received_at AS processed_at"
-        )
-        progress = self._store.read_or_empty(COLLECTION_PROGRESS)
-        return new_rows(finders, COLLECTION_PROGRESS, progress, ["delivery_id", "copy_no"], scratch)
+def _newly_processed(deliveries: DataFrame, known: DataFrame, state: _TableState, scratch: Scratch) -> DataFrame:
+    """A progress row for each player who is not ``known``, from the first readable delivery that they led to."""
+    finders = deliveries.where("match_id IS NOT NULL AND found_via IS NOT NULL").selectExpr(
+        "delivery_id", "found_via AS puuid", "received_at AS processed_at"
+    )
+    unknown = without_keys(first_per_key(finders, ["puuid"], ["delivery_id"]), known, ["puuid"])
+    return number_rows(unknown, ["delivery_id"], "id", scratch, start=state.next_id)
 
 
 def _state_note(table: Table) -> str:

@@ -7,8 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from matchloom.functions.matches import all_slots_filled, in_slot, slot_number
 from matchloom.game import ROLES
-from matchloom.models.draft import DraftModel, DraftTrainer
-from matchloom.models.registry import DRAFT_MODEL, Registry
+from matchloom.models.draft import DraftTrainer
+from matchloom.models.registry import DRAFT_MODEL, Model, Registry
 from matchloom.operators.keys import without_keys
 from matchloom.operators.slots import pivot_slots
 from matchloom.plans import views
@@ -16,6 +16,7 @@ from matchloom.schema import MATCH_FEED, MATCH_INFO, PLAYER_STATS, Table, option
 from matchloom.sources import feed
 from matchloom.sources.store import Store, open_target
 from matchloom.streaming.landing import DEFAULT_WAVES, Landing, backfill
+from matchloom.streaming.memory import Known, Memory, Staged
 from matchloom.workspace import Scratch
 
 COMPLETE_DRAFTS = Table(
@@ -39,17 +40,19 @@ LIVE_SCORES = Table(
 )
 
 
-def assemble_drafts(store: Store, player_rows: DataFrame) -> None:
+def assemble_drafts(store: Store, player_rows: DataFrame, known: Known) -> Staged:
     """Add player rows to the waiting picks, and move every draft that is now complete to the draft table.
 
-    Picks wait for any length of time, but a finished draft leaves the waiting table, which so stays small.
+    Picks wait for any length of time, but a finished draft leaves the waiting table, which so stays small. A match
+    that is ``known`` but not waiting is complete, and its late rows are dropped.
     """
     size = len(ROLES)
     arrived = player_rows.where(in_slot()).select("match_id", slot_number(), "champion_id", "id")
     with Scratch(store.spark) as scratch:
-        picks = store.read_or_empty(WAITING_PICKS).union(arrived)
-        merged = pivot_slots(picks, ["match_id"], "row_id", ["champion_id", "row_id"])
-        drafts = without_keys(scratch.table(merged), store.read_or_empty(COMPLETE_DRAFTS), ["match_id"])
+        earlier = store.read_or_empty(WAITING_PICKS)
+        merged = pivot_slots(earlier.union(arrived), ["match_id"], "row_id", ["champion_id", "row_id"])
+        finished = known["match_id"].join(earlier, "match_id", "left_anti")
+        drafts = without_keys(scratch.table(merged), finished, ["match_id"])
         complete = drafts.where(all_slots_filled("champion_id")).selectExpr(
             "match_id",
             f"slice(champion_id, 1, {size}) AS team_100_champions",
@@ -61,13 +64,14 @@ def assemble_drafts(store: Store, player_rows: DataFrame) -> None:
             .select("match_id", "slot", "pick.*")
             .where("champion_id IS NOT NULL")
         )
-        store.commit(store.stage(COMPLETE_DRAFTS, complete), store.stage(WAITING_PICKS, waiting, replace=True))
+        return Staged([store.stage(COMPLETE_DRAFTS, complete), store.stage(WAITING_PICKS, waiting, replace=True)])
 
 
 def start_draft_assembly(store: Store, landing: Landing) -> StreamingQuery:
     """Start assembling landed player rows into complete drafts."""
     rows = landing.read(store.spark, PLAYER_STATS).select("id", *PLAYER_STATS.required)
-    return landing.start(rows, store, COMPLETE_DRAFTS.name, lambda batch: assemble_drafts(store, batch))
+    memory = Memory(store, COMPLETE_DRAFTS.name, {"match_id": [COMPLETE_DRAFTS]})
+    return memory.start(landing, rows, rows.where(in_slot()), partial(assemble_drafts, store))
 
 
 def stream_complete_drafts(
@@ -80,21 +84,21 @@ def stream_complete_drafts(
     return store.read_or_empty(COMPLETE_DRAFTS)
 
 
-def score_deliveries(store: Store, feed_rows: DataFrame, model: DraftModel) -> None:
-    """Append the score of every game that is neither stored nor scored, from its first readable delivery."""
+def score_deliveries(store: Store, model: Model, feed_rows: DataFrame, known: Known) -> Staged:
+    """Add the score of every game that is not ``known`` as stored or scored, from its first readable delivery."""
     with Scratch(store.spark) as scratch:
         delivered = scratch.table(feed.first_deliveries(feed.parse(feed_rows, players=feed.PICK_FIELDS)))
-        known = store.read(MATCH_INFO).select("match_id").union(store.read_or_empty(LIVE_SCORES).select("match_id"))
-        games = without_keys(delivered, known, ["match_id"])
+        games = without_keys(delivered, known["match_id"], ["match_id"])
         scores = model.score(feed.drafts(delivered)).select("match_id", "probability")
-        store.append(LIVE_SCORES, games.join(scores, "match_id", "left"))
+        return Staged([store.stage(LIVE_SCORES, games.join(scores, "match_id", "left"))])
 
 
 def start_scoring(store: Store, landing: Landing, model_name: str = DRAFT_MODEL) -> StreamingQuery:
     """Start scoring landed games with the model that the store serves under ``model_name`` at this moment."""
     model = Registry(store).load_serving(model_name)
     deliveries = landing.read(store.spark, MATCH_FEED)
-    return landing.start(deliveries, store, LIVE_SCORES.name, lambda batch: score_deliveries(store, batch, model))
+    memory = Memory(store, LIVE_SCORES.name, {"match_id": [MATCH_INFO, LIVE_SCORES]})
+    return memory.start(landing, deliveries, feed.parse(deliveries), partial(score_deliveries, store, model))
 
 
 def stream_score_drafts(

@@ -23,7 +23,7 @@ BATCH_RETRIES = 3
 
 @dataclass(frozen=True)
 class Landing:
-    """A folder into which Parquet files arrive in order, and the pace at which a stream takes them.
+    """A folder into which files arrive in order, and the pace at which a stream takes them.
 
     A batch holds at most ``files_per_batch`` files. Without an ``interval``, such as ``"1 minute"``, a stream
     works off what has landed and stops.
@@ -61,7 +61,7 @@ class Landing:
         return (
             rows.writeStream.foreachBatch(apply_to_current)
             .outputMode(mode)
-            .option("checkpointLocation", _stream_folder(store, "_streams", name))
+            .option("checkpointLocation", checkpoint_folder(store, name))
             .trigger(**trigger)
             .start()
         )
@@ -74,7 +74,7 @@ def backfill(store: Store, name: str, rows: DataFrame, start: Callable[[Landing]
     and the stream is started anew for each. A later or repeated backfill lands the ids that have not landed yet,
     however low they are.
     """
-    landing = Landing(_stream_folder(store, "landing", name))
+    landing = Landing(stream_folder(store, "landing", name))
     if files.exists(store.spark, landing.path):
         start(landing).awaitTermination()
         rows = without_keys(rows, store.spark.read.schema("id bigint").parquet(landing.path), ["id"])
@@ -88,6 +88,10 @@ def backfill(store: Store, name: str, rows: DataFrame, start: Callable[[Landing]
         start(landing).awaitTermination()
 
 
-def _stream_folder(store: Store, kind: str, name: str) -> str:
+def checkpoint_folder(store: Store, name: str) -> str:
+    return stream_folder(store, "_streams", name)
+
+
+def stream_folder(store: Store, kind: str, name: str) -> str:
     """A folder for a stream's progress. After a restore it is a new one, since the old progress no longer holds."""
     return "-".join(filter(None, [f"{store.root}/{kind}/{name}", store.note(EPOCH)]))
