@@ -26,10 +26,9 @@ def _dated_lineups(store: Store, *figures: str) -> DataFrame:
     return games.withColumnRenamed("source_elo", "tier")
 
 
-def _replace_computed(store: Store, table: Table, pairs: DataFrame, partner: str) -> DataFrame:
-    """Replace the computed rows of a pair table, keeping the site's, and return them as written."""
-    names = champion_names(store)
-    named = pairs
+def with_names(pairs: DataFrame, names: DataFrame, partner: str) -> DataFrame:
+    """Add the names of the champion and its ``partner`` from ``names``, and mark the rows as computed."""
+    named = pairs.withColumn("source", F.lit(COMPUTED))
     for champion in ("champion", partner):
         # The table requires names, so a champion whose name was never seen goes by its id.
         named = (
@@ -37,11 +36,16 @@ def _replace_computed(store: Store, table: Table, pairs: DataFrame, partner: str
             .withColumn(f"{champion}_name", F.expr(f"coalesce(name, string({champion}_id))"))
             .drop("name")
         )
+    return named
+
+
+def _replace_computed(store: Store, table: Table, pairs: DataFrame, partner: str) -> DataFrame:
+    """Replace the computed rows of a pair table, keeping the site's, and return them as written."""
+    named = with_names(pairs, champion_names(store), partner)
     table = store.widened(table.in_full_precision())
     others = store.read_or_empty(table).where(~F.col("source").eqNullSafe(COMPUTED))
     numbered = with_fresh_ids(named, next_id(others) if store.has(table) else 1)
-    computed = conform(numbered.withColumn("source", F.lit(COMPUTED)), table)
-    written = store.replace(table, others.unionByName(computed))
+    written = store.replace(table, others.unionByName(conform(numbered, table)))
     return written.where(F.col("source") == COMPUTED).select(pairs.columns)
 
 

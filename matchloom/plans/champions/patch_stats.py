@@ -8,7 +8,7 @@ from matchloom.game import ROLES
 from matchloom.operators.constraints import conform, with_fresh_ids
 from matchloom.operators.keys import latest_per_key
 from matchloom.plans import views
-from matchloom.schema import CHAMPION_PATCH_STATS, SITE_STATS
+from matchloom.schema import CHAMPION_PATCH_STATS, SITE_STATS, TEAM_STATS
 from matchloom.sources.store import Store, open_target
 
 KEY = list(CHAMPION_PATCH_STATS.key)
@@ -17,7 +17,7 @@ COUNTS = ["games_played", "wins", "bans"]
 RATES = ["winrate", "pickrate", "banrate"]
 SITE_COLUMNS = ["site_winrate", "site_pickrate", "site_banrate", "site_grade", "site_updated_at"]
 
-_COMPUTED_TABLE = CHAMPION_PATCH_STATS.widened(*CHAMPION_PATCH_STATS.without(*SITE_COLUMNS).in_full_precision().fields)
+COMPUTED_TABLE = CHAMPION_PATCH_STATS.widened(*CHAMPION_PATCH_STATS.without(*SITE_COLUMNS).in_full_precision().fields)
 
 
 def _role_counts() -> list[Column]:
@@ -36,39 +36,44 @@ def champion_rates(store: Store) -> DataFrame:
         views.picks(store).where("patch_order IS NOT NULL").groupBy(*KEY).agg(*record("games_played"), *_role_counts())
     )
     banned = (
-        views.banned_champions(store)
+        views.banned_champions(store.read_or_empty(TEAM_STATS))
         .join(games, "match_id")
         .select(F.explode("banned").alias("champion_id"), "patch")
         .groupBy(*KEY)
         .agg(F.count("*").alias("bans"))
     )
-    return (
-        picked.join(banned, KEY, "full")
-        .fillna(0, COUNTS + ROLE_COUNTS)
-        .join(games.groupBy("patch").agg(F.count("*").alias("matches")), "patch")
-        .selectExpr(
-            *KEY,
-            *COUNTS,
-            "try_divide(wins, games_played) AS winrate",
-            "games_played / matches AS pickrate",
-            "bans / matches AS banrate",
-            *ROLE_COUNTS,
-        )
+    counts = picked.join(banned, KEY, "full").fillna(0, COUNTS + ROLE_COUNTS)
+    return with_rates(counts, games.groupBy("patch").agg(F.count("*").alias("matches")))
+
+
+def with_rates(counts: DataFrame, patches: DataFrame) -> DataFrame:
+    """The ``counts`` per champion and patch with their rates, given the ``matches`` of the ``patches``."""
+    return counts.join(patches, "patch").selectExpr(
+        *KEY,
+        *COUNTS,
+        "try_divide(wins, games_played) AS winrate",
+        "games_played / matches AS pickrate",
+        "bans / matches AS banrate",
+        *ROLE_COUNTS,
     )
 
 
+def keeping_site_figures(own: DataFrame, stored: DataFrame) -> DataFrame:
+    """The computed rows ``own``, with the site's figures of the ``stored`` rows that they replace."""
+    return _with_site_figures(own, _site_figures(stored))
+
+
 def _with_site_figures(own: DataFrame, site: DataFrame) -> DataFrame:
     """Both halves of the table side by side. A champion that only the site knows has played no games."""
     return own.join(site, KEY, "full").fillna(0, COUNTS + ROLE_COUNTS)
 
 
 def _replace(store: Store, rows: DataFrame) -> DataFrame:
-    return store.replace(_COMPUTED_TABLE, with_fresh_ids(rows))
+    return store.replace(COMPUTED_TABLE, with_fresh_ids(rows))
 
 
-def _stored_site_figures(store: Store) -> DataFrame:
-    figures = store.read_or_empty(CHAMPION_PATCH_STATS).select(*KEY, *SITE_COLUMNS)
-    return figures.dropna("all", subset=SITE_COLUMNS)
+def _site_figures(stored: DataFrame) -> DataFrame:
+    return stored.select(*KEY, *SITE_COLUMNS).dropna("all", subset=SITE_COLUMNS)
 
 
 def refresh_champion_patch_stats(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -77,7 +82,7 @@ def refresh_champion_patch_stats(spark: SparkSession, data_dir: str, target: str
     The computed figures are replaced; those merged in from the outside site stay.
     """
     store = open_target(spark, data_dir, target)
-    rebuilt = _with_site_figures(champion_rates(store), _stored_site_figures(store))
+    rebuilt = keeping_site_figures(champion_rates(store), store.read_or_empty(CHAMPION_PATCH_STATS))
     return _replace(store, rebuilt).where("games_played + bans > 0").select(KEY + COUNTS + RATES)
 
 
@@ -91,12 +96,12 @@ def merge_site_stats(spark: SparkSession, data_dir: str, target: str | None = No
     if store.has(CHAMPION_PATCH_STATS):
         own = store.read(CHAMPION_PATCH_STATS)
     else:
-        own = conform(champion_rates(store), _COMPUTED_TABLE)
+        own = conform(champion_rates(store), COMPUTED_TABLE)
     readings = (
         store.read(SITE_STATS)
         .where("kind = 'champion' AND patch IS NOT NULL")
         .withColumnRenamed("updated_at", "site_updated_at")
-        .unionByName(_stored_site_figures(store), allowMissingColumns=True)
+        .unionByName(_site_figures(store.read_or_empty(CHAMPION_PATCH_STATS)), allowMissingColumns=True)
     )
     site = latest_per_key(readings, KEY, "site_updated_at").select(*KEY, *SITE_COLUMNS)
     merged = _replace(store, _with_site_figures(own.drop(*SITE_COLUMNS), site))

@@ -12,6 +12,7 @@ from matchloom.operators.keys import union_all
 from matchloom.operators.skew import broadcast_if_small, perhaps_among
 from matchloom.plans import views
 from matchloom.plans.modelling.datasets import HOLDOUT_FROM, dated_drafts, split_by_patch
+from matchloom.schema import TEAM_STATS
 from matchloom.sources.store import Store
 from matchloom.workspace import Scratch, materialize
 
@@ -72,7 +73,7 @@ def suggest_last_pick(
     store = Store(spark, data_dir)
     training, games = split_by_patch(dated_drafts(store), holdout_from)
     records = materialize(_candidate_records(training, role))
-    games = games.join(views.banned_champions(store), "match_id", "left")
+    games = games.join(views.banned_champions(store.read_or_empty(TEAM_STATS)), "match_id", "left")
     open_slot = SLOTS.index((team, role))
     lookup = broadcast_if_small(records, _MAX_BROADCAST_RECORDS)
     for relation, slot in enumerate(_related_slots(open_slot)):

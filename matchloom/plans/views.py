@@ -18,7 +18,7 @@ from matchloom.functions.matches import (
 from matchloom.functions.times import known_millis
 from matchloom.game import ROLES, SLOTS
 from matchloom.operators.slots import pivot_slots
-from matchloom.schema import MATCH_INFO, PLAYER_STATS, TEAM_STATS
+from matchloom.schema import MATCH_INFO, PLAYER_STATS
 from matchloom.sources.store import Store
 
 
@@ -52,9 +52,9 @@ def slot_picks(store: Store) -> DataFrame:
     return picks(store).where(in_slot()).withColumn("role", F.col("position"))
 
 
-def banned_champions(store: Store) -> DataFrame:
+def banned_champions(teams: DataFrame) -> DataFrame:
     """``match_id`` and ``banned``, the different champions that any of its team rows bans: at most the roster."""
-    bans = store.read_or_empty(TEAM_STATS).select("match_id", F.explode(ban_ids()).alias("champion_id"))
+    bans = teams.select("match_id", F.explode(ban_ids()).alias("champion_id"))
     return bans.groupBy("match_id").agg(F.collect_set("champion_id").alias("banned"))
 
 
