@@ -4,6 +4,10 @@ Spark's casts are too generous for a load: they cut 2.5 down to 2, take "2025" f
 into an infinite float. These conversions give null for everything that is not plainly a value of the type.
 """
 
+from matchloom.functions.times import utc_timestamp_sql
+
+_NUMBER_TYPES = ("tinyint", "smallint", "int", "bigint", "float", "double", "decimal")
+
 # Accepted spellings.
 _INTEGER = r"^ *[+-]?[0-9]+ *\z"
 _REAL = r"^ *[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)? *\z"
@@ -18,6 +22,29 @@ _MAYBE_NO_STRING = r'^([\[{]|(true|false|-?[0-9][0-9.E-]*|"-?Infinity")\z)'
 _STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?[0-9][0-9.eE+-]*+)'
 
 
+def converted_value_sql(type_: str, value: str, value_type: str) -> str:
+    """SQL for a ``value`` of Spark's ``value_type`` as ``type_``, null if it does not convert."""
+    is_text, is_number = value_type == "string", value_type.partition("(")[0] in _NUMBER_TYPES
+    cast = f"try_cast({value} AS {type_})"
+    match type_:
+        case "smallint" | "int" | "bigint" if is_number:
+            return f"try_cast(round({value}) AS {type_})"
+        case "smallint" | "int" | "bigint" if is_text:
+            return f"CASE WHEN {value} RLIKE r'{_INTEGER}' THEN {cast} END"
+        case "float" | "double" if is_number or is_text:
+            spelled = f"{value} RLIKE r'{_REAL}'" if is_text else "true"
+            return f"CASE WHEN {spelled} AND abs({cast}) < double('inf') THEN {cast} END"
+        case "date" | "timestamp_ntz" if is_text:
+            return f"CASE WHEN {value} RLIKE r'{_DATE if type_ == 'date' else _TIMESTAMP}' THEN {cast} END"
+        case "timestamp_ntz" if value_type == "timestamp":
+            return utc_timestamp_sql(value)
+        case "timestamp_ntz" if value_type == "date":
+            return cast
+        case "string" if is_number or value_type in ("date", "timestamp_ntz"):
+            return cast
+    return value if value_type == type_ else f"CAST(NULL AS {type_})"
+
+
 def converted_text_sql(type_: str, text: str, name: str, document: str) -> str:
     """SQL for the canonical text of one member of a JSON object as ``type_``, null if it does not convert.
 
@@ -39,12 +66,8 @@ def converted_text_sql(type_: str, text: str, name: str, document: str) -> str:
                 WHEN NOT {text} RLIKE r'{_MAYBE_NO_STRING}' OR {literal} = '' THEN {text}
                 WHEN {literal} RLIKE '^-?[0-9]' THEN {literal}
             END"""
-        case "float" | "double":
-            number = f"try_cast({text} AS {type_})"
-            value = f"CASE WHEN {text} RLIKE r'{_REAL}' AND abs({number}) < double('inf') THEN {number} END"
-        case "date" | "timestamp_ntz":
-            spelling = _DATE if type_ == "date" else _TIMESTAMP
-            value = f"CASE WHEN {text} RLIKE r'{spelling}' THEN try_cast({text} AS {type_}) END"
+        case "float" | "double" | "date" | "timestamp_ntz":
+            value = converted_value_sql(type_, text, "string")
         case _:
             raise ValueError(f"no conversion to {type_}")
     return f"CAST({value} AS string)"

@@ -22,6 +22,11 @@ def utc_timestamp(millis: Column) -> Column:
     return F.expr(_EPOCH) + millis * F.expr("INTERVAL '0.001' SECOND")
 
 
+def utc_timestamp_sql(instant: str) -> str:
+    """SQL for a timestamp with a time zone as one without, in UTC."""
+    return f"({_EPOCH} + unix_micros({instant}) * INTERVAL '0.000001' SECOND)"
+
+
 def epoch_micros(column: str) -> Column:
     return F.expr(f"CAST(CAST({column} - {_EPOCH} AS decimal(20, 6)) * 1000000 AS bigint)")
 

@@ -2,6 +2,8 @@
 
 Only the files that hold affected rows are rewritten, so a small correction to a large table stays cheap.
 
+Values convert as in a load: 2.5 becomes 3, and ``true`` is no number.
+
 An insert refuses each bad row alone. An update or delete that would break a constraint is refused whole, and a row
 whose condition is null is not selected.
 A subquery in a condition reaches the row through the table's name, as in ``F.col("match_info.match_id").outer()``.
@@ -14,6 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchloom.functions.loose_values import converted_value_sql
 from matchloom.operators.constraints import conform, first_missing, new_rows, split_orphans
 from matchloom.operators.keys import count_all, union_all, without_keys
 from matchloom.operators.skew import splittable
@@ -55,7 +58,8 @@ def insert_rows(store: Store, table: Table, offered: DataFrame, load_time: datet
     types = {field.name: field.type for field in table.data_fields if field.name in offered.columns}
     if unknown := set(offered.columns) - {"source_id", *types}:
         raise ValueError(f"cannot insert {sorted(unknown)} into {table.name}")
-    values = {name: F.col(name).try_cast(type_) for name, type_ in types.items()}
+    given = dict(offered.dtypes)
+    values = {name: F.expr(converted_value_sql(type_, f"`{name}`", given[name])) for name, type_ in types.items()}
     misfits = (F.col(name).isNotNull() & value.isNull() for name, value in values.items())
     typed = offered.withColumns({**values, "_misfit": F.array_contains(F.array(F.lit(False), *misfits), True)})
     fault = F.when(F.col("_misfit"), "bad_type").when(first_missing(table.required).isNotNull(), "missing_required")
@@ -81,8 +85,8 @@ def insert_rows(store: Store, table: Table, offered: DataFrame, load_time: datet
 def update_rows(store: Store, table: Table, where: Column, assignments: Mapping[str, Column]) -> Outcome:
     """Assign new values in the rows where ``where`` is true. All assignments read the old row.
 
-    A selected row is a violation if it would lack a required value, share its natural key with another row,
-    lose its parent, or change a key that children refer to. A value that does not fit its type is an error.
+    A selected row is a violation if it would get a value that does not convert, lack a required value, share its
+    natural key with another row, lose its parent, or change a key that children refer to.
     """
     table = store.widened(table)
     types = {field.name: field.type for field in table.data_fields}
@@ -92,16 +96,17 @@ def update_rows(store: Store, table: Table, where: Column, assignments: Mapping[
 
     def updated(rows: DataFrame) -> DataFrame:
         marked = rows.alias(table.name).withColumns({"_selected": where.eqNullSafe(True), "_was": F.struct(*identity)})
-        return marked.withColumns(
-            {
-                name: F.when(F.col("_selected"), value.cast(types[name])).otherwise(F.col(name))
-                for name, value in assignments.items()
-            }
-        )
+        offered = marked.withColumns({f"_{name}": F.when(F.col("_selected"), new) for name, new in assignments.items()})
+        given = dict(offered.dtypes)
+        values = {name: converted_value_sql(types[name], f"`_{name}`", given[f"_{name}"]) for name in assignments}
+        misfit = " OR ".join(f"`_{name}` IS NOT NULL AND ({value}) IS NULL" for name, value in values.items())
+        assigned = {name: F.expr(f"IF(_selected, {value}, `{name}`)") for name, value in values.items()}
+        return offered.withColumns({**assigned, "_misfit": F.expr(misfit or "false")})
 
     after = updated(store.read_with_files(table))
     with Scratch(store.spark) as scratch:
-        selected = scratch.table(after.where("_selected").select(FILE, "_was", *sorted({*table.required, *table.key})))
+        checked = sorted({*table.required, *table.key})
+        selected = scratch.table(after.where("_selected").select(FILE, "_was", "_misfit", *checked))
         broken = _violations(store, table, after, selected, set(assignments))
         outcome = Outcome(**count_all({"matched": selected, "violations": broken}))
         if outcome.applied and outcome.matched:
@@ -111,7 +116,7 @@ def update_rows(store: Store, table: Table, where: Column, assignments: Mapping[
 
 def _violations(store: Store, table: Table, after: DataFrame, selected: DataFrame, assigned: set[str]) -> DataFrame:
     """The selected rows that break a constraint, each once. Keys that are not assigned need no check."""
-    found = [selected.where(first_missing(table.required).isNotNull())]
+    found = [selected.where(F.col("_misfit") | first_missing(table.required).isNotNull())]
     key = list(table.key)
     if assigned & set(key):
         shared_keys = after.join(selected, key, "left_semi").groupBy(*key).count().where("count > 1")
