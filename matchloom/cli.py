@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchloom import catalog
+from matchloom.plans.loading.database_files import load_database_files
 from matchloom.plans.loading.loader import Loader
-from matchloom.plans.loading.migrate import load_database_files
 from matchloom.plans.storage.adhoc import run_sql
+from matchloom.plans.storage.dumps import dump_store
 from matchloom.plans.storage.lifecycle import start_store
 from matchloom.plans.storage.mirror import mirror_tables
 from matchloom.plans.storage.publish import publish, publish_whole
@@ -23,14 +24,16 @@ from matchloom.session import build_session
 from matchloom.sources.jdbc import Database
 from matchloom.sources.mutations import Outcome, delete_rows, insert_rows, update_rows
 from matchloom.sources.snapshot import restore_snapshot
+from matchloom.sources.sql_dump import restore_dump
 from matchloom.sources.sqlite import SqliteFiles
 from matchloom.sources.store import Store
-from matchloom.streaming import champion_totals, collector, drafts, monitor, ranks
+from matchloom.streaming import champion_totals, collector, drafts, monitor, ranks, raw_files
 from matchloom.streaming.landing import Landing
 from matchloom.workspace import Scratch, temporary_results
 
 STREAMS = {
     "collector": collector.start_collector,
+    "raw-collector": raw_files.start_raw_collector,
     "monitor": monitor.start_monitor,
     "champion-totals": champion_totals.start_champion_totals,
     "current-ranks": ranks.start_current_ranks,
@@ -74,8 +77,13 @@ def _start(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _restore(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Replace the tables that a snapshot holds."""
-    restore_snapshot(Store(spark, args.store), args.snapshot)
+    """Replace the tables that a snapshot or a SQL dump holds."""
+    (restore_dump if args.sql else restore_snapshot)(Store(spark, args.store), args.backup)
+
+
+def _dump(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the store's tables as a plain-text SQL dump."""
+    dump_store(Store.existing(spark, args.store), args.folder)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -122,7 +130,8 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
             publish_whole(database, table, store.read(table))
             print(table.name, f"replaced by {database.count(table)} rows")
         else:
-            print(table.name, publish(database, table, store.read(table)))
+            stored = store.widened(table)
+            print(table.name, publish(database, stored, store.read(stored)))
 
 
 def _mirror(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -193,7 +202,11 @@ def _parser() -> argparse.ArgumentParser:
         reader.add_argument("--rows", type=int, default=20, help="rows to print otherwise")
 
     command(_start).add_argument("--snapshot")
-    command(_restore).add_argument("snapshot")
+    command(_dump).add_argument("folder")
+
+    restore = command(_restore)
+    restore.add_argument("backup")
+    restore.add_argument("--sql", action="store_true", help="the backup is a SQL dump, not a snapshot")
 
     load = command(_load)
     load.add_argument("--rename", type=_assignment, action="append", default=[], metavar="SQLITE_NAME=NAME")

@@ -8,21 +8,13 @@ from pyspark.sql import functions as F
 
 from matchloom.functions.json_text import typed_variant_sql, with_json_object
 from matchloom.operators.keys import first_per_key, union_all
-from matchloom.operators.profile import value_counts
 from matchloom.plans.loading.loader import LOAD_QUARANTINE, Loader, Verdict
 from matchloom.plans.loading.migrate import CUTOVER_TIME
 from matchloom.schema import CORE_TABLES, MATCH_CHILDREN, MATCH_INFO, PLAYER_STATS, SOURCE_ROWS, Table
-from matchloom.sources.sqlite import SqliteFiles
 from matchloom.sources.store import Store, open_target
 from matchloom.workspace import Scratch, concurrently, materialize, spread
 
 
-def profile_database_files(source: SqliteFiles, tables: Sequence[str] | None = None) -> DataFrame:
-    """Rows, nulls and distinct values of every column that the collectors' database files hold."""
-    members = F.explode(F.from_json("row_json", "map<string, string>")).alias("column_name", "value")
-    return value_counts(source.scan(tables).select("table_name", members), source.columns(tables)).drop("largest_count")
-
-
 def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of each source table: how their values are typed, and whether the target has them.
 

@@ -1,183 +1,113 @@
-"""A parallel scan of the SQLite files in which collectors keep their tables.
+"""The SQLite files in which collectors keep their tables, on any storage.
 
-Executors open files on mounted storage in place, read-only and in parallel runs of rows. A file on any other storage
-is fetched whole into one task's memory, which limits it to 2 GB. No collector may be writing to the files.
+Files on mounted storage are opened in place and read in parallel by the data source of ``sqlite_source``. A file on any
+other storage is fetched whole into one task's memory, which limits it to 2 GB. No collector may be writing to them.
 """
 
-import itertools
 import json
-import sqlite3
+from collections import Counter, defaultdict
 from collections.abc import Collection, Iterator, Mapping, Sequence
-from contextlib import closing
 from functools import partial
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
-from matchloom.operators.skew import broadcast_if_small
+from matchloom.operators.keys import union_all
 from matchloom.schema import SOURCE_ROWS
 from matchloom.sources import files
-from matchloom.workspace import materialize, report_frame, ship_library
-
-# A split is a run of one table's rows: the query that reads it, and the number of its first row.
-_SPLITS = pa.schema(
-    {
-        "path": pa.string(),
-        "table_name": pa.string(),
-        "columns": pa.list_(pa.string()),
-        "query": pa.string(),
-        "row_no": pa.int64(),
-    }
+from matchloom.sources.sqlite_source import (
+    ABSENT,
+    RESCUED,
+    ROW_NO,
+    ROWS_PER_SPLIT,
+    Naming,
+    TableReader,
+    column_ddl,
+    commonest_type,
+    connect,
+    read_sqlite,
 )
+from matchloom.workspace import report_frame, ship_library
 
-# Each file numbers its rows within a range of its own, so files need not know each other's sizes.
-_ROWS_PER_FILE = 2**40
-_ROWS_PER_BATCH = 10_000
-
-# The queries of one file take some 50 kB.
-_MAX_BROADCAST_FILES = 2_000
+_VOTES = pa.schema({"table_name": pa.string(), "column_name": pa.string(), "type": pa.string(), "votes": pa.int64()})
 
 
 class SqliteFiles:
-    """The database files that match ``pattern``. Their tables and columns are discovered from the files.
+    """The database files that match ``pattern``. ``tables`` has the columns found in them, with their usual types.
 
     Collectors of other versions name things differently. ``renames`` maps their table and column names to the
-    store's, and ``ignored`` lists as ``table.column``, under the new names, what is not to be read at all.
+    store's, and ``ignored`` lists as ``table.column``, under the new names, what is not to be read at all. Columns
+    named ``id`` are the source's own numbering and are always left behind.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         pattern: str,
-        rows_per_split: int = 500_000,
+        rows_per_split: int = ROWS_PER_SPLIT,
         renames: Mapping[str, str] | None = None,
         ignored: Collection[str] = (),
     ):
-        paths = files.glob(spark, pattern)
-        if not paths:
+        self.spark, self._rows_per_split = spark, rows_per_split
+        self._paths, self._naming = files.glob(spark, pattern), Naming(dict(renames or {}), ["id", *ignored])
+        if not self._paths:
             raise FileNotFoundError(pattern)
         ship_library(spark)
-        self._mounted = all(path.startswith("file:") for path in paths)
+        self._mounted = all(path.startswith("file:") for path in self._paths)
         if self._mounted:
-            self._files = report_frame(spark, [(path, None) for path in paths], "path string, content binary")
+            self._files = report_frame(spark, [(path, None) for path in self._paths], "path string, content binary")
         else:
             self._files = spark.read.format("binaryFile").load(pattern).select("path", "content")
-        first_rows = {path: place * _ROWS_PER_FILE + 1 for place, path in enumerate(paths)}
-        plan = partial(_plan_splits, first_rows, rows_per_split, dict(renames or {}), set(ignored))
-        self._splits = materialize(self._files.mapInArrow(plan, from_arrow_schema(_SPLITS)))
-
-    def columns(self, tables: Sequence[str] | None = None) -> DataFrame:
-        """Every ``table_name`` and ``column_name`` that a scan would read from some file."""
-        return self._of(tables).select("table_name", F.explode("columns").alias("column_name")).distinct()
+        self.tables = self._discover()
+
+    def read(self, table: str, types: Mapping[str, str] | None = None, where: Column | str | None = None) -> DataFrame:
+        """A table's columns in the given or their usual ``types``, with ``_row_no``, ``_rescued`` and ``_absent``."""
+        columns = [column_ddl(*column) for column in (self.tables.get(table, {}) if types is None else types).items()]
+        ddl = ", ".join([f"{ROW_NO} bigint", *columns, f"{RESCUED} string", f"{ABSENT} array<string>"])
+        if not self._mounted:
+            reader = TableReader(self._paths, table, StructType.fromDDL(ddl), self._naming, self._rows_per_split)
+            rows = self._files.mapInArrow(partial(_read_contents, reader), ddl)
+            return rows if where is None else rows.where(where)
+        listed = {name: json.dumps(value) for name, value in {"files": self._paths, **vars(self._naming)}.items()}
+        return read_sqlite(self.spark, table, ddl, where, rows_per_split=self._rows_per_split, **listed)
 
     def scan(self, tables: Sequence[str] | None = None) -> DataFrame:
-        """All rows of the named tables, or of all tables, as source rows in the order of files and row ids.
-
-        A table that no file has gives no rows. Columns named ``id`` are the source's own numbering and are
-        left behind.
-        """
-        splits, split = self._of(tables), F.struct("row_no", "table_name", "query")
-        if self._mounted:
-            work = splits.repartitionByRange(max(splits.count(), 1), "row_no").withColumn("splits", F.array(split))
-        else:
-            by_file = materialize(splits.groupBy("path").agg(F.collect_list(split).alias("splits")))
-            work = self._files.join(broadcast_if_small(by_file, _MAX_BROADCAST_FILES), "path")
-        return work.mapInArrow(_read_splits, SOURCE_ROWS.ddl)
-
-    def _of(self, tables: Sequence[str] | None) -> DataFrame:
-        return self._splits if tables is None else self._splits.where(F.col("table_name").isin(*tables))
-
-
-def _connect(file: dict) -> closing[sqlite3.Connection]:
-    if file.get("content") is None:
-        connection = sqlite3.connect(f"file:{quote(file['path'].removeprefix('file:'))}?mode=ro", uri=True)
-    else:
-        connection = sqlite3.connect(":memory:")
-        if content := file["content"]:
-            # These two header bytes may ask for a write-ahead log, which a database in memory cannot have.
-            connection.deserialize(content[:18] + b"\x01\x01" + content[20:])
-    connection.text_factory = lambda raw: raw.decode(errors="replace")
-    return closing(connection)
-
-
-def _quoted(name: str) -> str:
-    return '"' + name.replace('"', '""') + '"'
-
+        """All rows of the named tables, or of all tables, as source rows. A table that no file has gives none."""
+        spelled = F.coalesce(RESCUED, F.lit("{}"))
+        scans = (
+            self.read(table, {}).select(ROW_NO, F.lit(table), spelled).toDF(*SOURCE_ROWS.columns)
+            for table in self.tables
+            if tables is None or table in tables
+        )
+        return union_all([report_frame(self.spark, [], SOURCE_ROWS.ddl), *scans])
+
+    def _discover(self) -> dict[str, dict[str, str]]:
+        ballots = self._files.mapInArrow(partial(_type_votes, self._naming), from_arrow_schema(_VOTES))
+        tables = defaultdict(lambda: defaultdict(Counter))
+        for table, column, type_, votes in ballots.groupBy(_VOTES.names[:-1]).sum("votes").collect():
+            tables[table][column] += Counter({type_: votes})
+        return {
+            table: {column: commonest_type(columns[column]) for column in sorted(filter(None, columns))}
+            for table, columns in tables.items()
+        }
+
+
+def _type_votes(naming: Naming, listing: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The types of each column's first values. Every table and column also has a line without votes."""
+    for file in (row for batch in listing for row in batch.to_pylist()):
+        with connect(**file) as database:
+            for table in naming.tables(database):
+                lines = [(table.name, column, None, 0) for column in [None, *table.columns]]
+                for column in table.columns:
+                    lines += [(table.name, column, *vote) for vote in table.type_votes(database, column).items()]
+                yield pa.record_batch(list(zip(*lines)), schema=_VOTES)
 
-def _json_sql(names: dict[str, str]) -> str:
-    """SQL by which SQLite itself spells a row as a JSON object, with its columns under new names.
 
-    ``quote`` keeps all digits of a real number. No column type holds a blob, so that travels as a list with its
-    length, which the loader will refuse.
-    """
-    members = []
-    for old, new in names.items():
-        column, label = _quoted(old), json.dumps(new).replace("'", "''")
-        value = f"""CASE typeof({column})
-            WHEN 'real' THEN replace(quote({column}), 'Inf', '9e999')
-            WHEN 'blob' THEN '[' || length({column}) || ']'
-            ELSE json_quote({column})
-        END"""
-        members.append(f"('{',' if members else ''}{label}:' || {value})")
-    return " || ".join(["'{'", *members, "'}'"])
-
-
-def _plan_splits(
-    first_rows: dict[str, int],
-    rows_per_split: int,
-    renames: dict[str, str],
-    ignored: set[str],
-    listing: Iterator[pa.RecordBatch],
-) -> Iterator[pa.RecordBatch]:
-    """The splits of every table in the listed files."""
-    catalog = "SELECT name, NOT wr FROM pragma_table_list WHERE type = 'table' AND name NOT GLOB 'sqlite_*'"
+def _read_contents(reader: TableReader, listing: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for file in (row for batch in listing for row in batch.to_pylist()):
-        splits, row_no = [], first_rows[file["path"]]
-        with _connect(file) as database:
-            for table, has_rowid in sorted(database.execute(catalog)):
-                table_name = renames.get(table, table)
-                found = database.execute("SELECT name FROM pragma_table_info(?) WHERE name != 'id'", [table])
-                names = {name: renames.get(name, name) for (name,) in found}
-                names = {old: new for old, new in names.items() if f"{table_name}.{new}" not in ignored}
-                select = f"SELECT {_json_sql(names)} FROM {_quoted(table)}"
-                split = {"path": file["path"], "table_name": table_name, "columns": list(names.values())}
-                for clause, size in _runs(database, _quoted(table), has_rowid, rows_per_split):
-                    splits.append({**split, "query": f"{select} {clause}", "row_no": row_no})
-                    row_no += size
-        yield pa.RecordBatch.from_pylist(splits, _SPLITS)
-
-
-def _runs(database: sqlite3.Connection, table: str, has_rowid: bool, length: int) -> Iterator[tuple[str, int]]:
-    """The SQL clause and size of each run of ``length`` rows, however the row ids are spread.
-
-    A table without row ids can only be read in one piece.
-    """
-    (total,) = database.execute(f"SELECT count(*) FROM {table}").fetchone()
-    if total == 0 or not has_rowid:
-        yield "", total
-        return
-    rowid = -(2**63)
-    for done in range(0, total, length):
-        seek = f"SELECT _rowid_ FROM {table} WHERE _rowid_ >= ? ORDER BY _rowid_ LIMIT 1 OFFSET ?"
-        (rowid,) = database.execute(seek, [rowid, length if done else 0]).fetchone()
-        size = min(length, total - done)
-        yield f"WHERE _rowid_ >= {rowid} ORDER BY _rowid_ LIMIT {size}", size
-
-
-def _read_splits(work: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for file in (row for batch in work for row in batch.to_pylist()):
-        with _connect(file) as database:
-            for split in file["splits"]:
-                texts, row_no = itertools.chain.from_iterable(database.execute(split["query"])), split["row_no"]
-                for rows in itertools.batched(texts, _ROWS_PER_BATCH):
-                    yield pa.record_batch(
-                        {
-                            "row_no": pa.array(range(row_no, row_no + len(rows)), pa.int64()),
-                            "table_name": pa.repeat(split["table_name"], len(rows)),
-                            "row_json": pa.array(rows, pa.string()),
-                        }
-                    )
-                    row_no += len(rows)
+        with connect(**file) as database:
+            for split in reader.splits(database, file["path"]):
+                yield from reader.batches(database, split)

@@ -8,9 +8,10 @@ from datetime import date, datetime
 import numpy as np
 import pytest
 
-from matchloom.plans.loading.inspection import load_quarantine, profile_database_files
+from matchloom.plans.loading.database_files import load_database_files, profile_database_files
+from matchloom.plans.loading.inspection import load_quarantine
 from matchloom.plans.loading.loader import LOAD_LOG, LOAD_QUARANTINE, Loader
-from matchloom.plans.loading.migrate import load_database_files, migrate_database
+from matchloom.plans.loading.migrate import migrate_database
 from matchloom.schema import (
     CHAMPION_MASTERY,
     CHAMPION_SYNERGIES,
