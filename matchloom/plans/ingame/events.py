@@ -10,7 +10,7 @@ from matchloom.functions.ingame import OBJECTIVES, credited_team, event_minute,
 from matchloom.functions.matches import is_pick, team_won
 from matchloom.game import TEAMS
 from matchloom.plans import views
-from matchloom.schema import MATCH_EVENTS, TEAM_STATS
+from matchloom.schema import DERIVED_FIELDS, MATCH_EVENTS, TEAM_STATS
 from matchloom.sources.store import Store, open_target
 from matchloom.workspace import materialize
 
@@ -83,18 +83,20 @@ def team_firsts(spark: SparkSession, data_dir: str) -> DataFrame:
 def team_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every team row with its result, its firsts, its objective counts and its bans.
 
-    Firsts and counts are null for a match without events, and ``win`` is null for an undecided one.
+    A match without events has the firsts and counts that were loaded with it, if any. ``win`` is null for an
+    undecided match.
     """
     store = Store(spark, data_dir)
     team = ["match_id", "team_id"]
     from_events = team_firsts(spark, data_dir).join(team_objectives(spark, data_dir), team)
+    derived = [field.name for field in DERIVED_FIELDS[TEAM_STATS]]
     return (
-        store.read(TEAM_STATS)
+        store.read(TEAM_STATS.widened(*DERIVED_FIELDS[TEAM_STATS]))
         .join(views.matches(store).select("match_id", "winner"), "match_id", "left")
-        .join(from_events, team, "left")
+        .join(from_events.select(*team, F.struct(*derived).alias("logged")), team, "left")
         .select(
             "id", *team, F.when(is_pick(), team_won()).alias("win"),
-            *from_events.drop(*team).columns,
+            *(F.coalesce(f"logged.{name}", name).alias(name) for name in derived),
             *TEAM_STATS.without("id", *team).columns,
         )
     )
