@@ -3,6 +3,10 @@
 Each task tokenizes its documents and packs their pieces by best fit decreasing. Nearly full bins are final at once,
 and their tokens are never shuffled. The other bins become items themselves, and are packed again at every level of
 a merge tree.
+
+Best fit leaves at most one bin of a node half empty, and two fuller bins never merge. So a level of ``n`` nodes leaves
+at most ``n`` items that can still move, and whichever bins of a node they could go to, its ``n`` emptiest others serve
+as well. Only those rise, which keeps the upper nodes small and costs no sequence.
 """
 
 import bisect
@@ -33,9 +37,8 @@ _MOVES = "item long, bin long, shift long, length long, branch long, rises boole
 class Packing:
     """Sequences hold ``capacity`` tokens, and every document ends with ``end_id``.
 
-    A bin is nearly full from ``full_share`` of the capacity. A task packs about ``pool_tokens`` at a time. A node of
-    the merge tree has ``fan_in`` children, each of which hands up its ``rising_bins`` emptiest bins; the fuller ones
-    are final as they are.
+    A bin is nearly full from ``full_share`` of the capacity. A task packs about ``pool_tokens`` at a time. A leaf of
+    the merge tree takes about ``leaf_bins`` underfull bins, and every other node has ``fan_in`` children.
     """
 
     capacity: int = 2048
@@ -43,11 +46,11 @@ class Packing:
     full_share: float = 0.99
     pool_tokens: int = 8_000_000
     fan_in: int = 32
-    rising_bins: int = 1_000
+    leaf_bins: int = 32_000
 
     def __post_init__(self):
-        if self.capacity < 1 or self.fan_in < 2 or self.rising_bins < 1:
-            raise ValueError("capacity and rising_bins must be at least 1, and fan_in at least 2")
+        if self.capacity < 1 or self.fan_in < 2 or self.leaf_bins < 1:
+            raise ValueError("capacity and leaf_bins must be at least 1, and fan_in at least 2")
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, packing: Packing = Packing()) -> DataFrame:
@@ -135,13 +138,13 @@ def _merge_tree(items: DataFrame, packing: Packing) -> DataFrame:
     """For each underfull bin ``item`` of a given ``length``: the ``bin`` where it ends up, and its ``shift`` there."""
     with Scratch(items.sparkSession) as scratch:
         items = scratch.table(items)
-        branches = max(1, math.ceil(items.count() / (packing.fan_in * packing.rising_bins)))
+        branches = max(1, math.ceil(items.count() / packing.leaf_bins))
         items = items.withColumn("branch", F.pmod(F.xxhash64("item"), F.lit(branches)))
         return materialize(_merge_upwards(items, branches, packing, scratch))
 
 
 def _merge_upwards(items: DataFrame, branches: int, packing: Packing, scratch: Scratch) -> DataFrame:
-    moves = items.groupBy("branch").applyInArrow(lambda node: _merge_node(node, packing), _MOVES)
+    moves = items.groupBy("branch").applyInArrow(lambda node: _merge_node(node, branches, packing), _MOVES)
     if branches == 1:
         return moves.select("item", "bin", "shift")
     moves = scratch.table(moves)
@@ -153,14 +156,14 @@ def _merge_upwards(items: DataFrame, branches: int, packing: Packing, scratch: S
     )
 
 
-def _merge_node(node: pa.Table, packing: Packing) -> pa.Table:
-    """Pack one node's items. A merged bin goes by the number of its first item."""
+def _merge_node(node: pa.Table, branches: int, packing: Packing) -> pa.Table:
+    """Pack the items of one of a level's ``branches``. A merged bin goes by the number of its first item."""
     node = node.sort_by("item")
     items = node["item"].to_numpy()
     bins, shifts, fills = best_fit(node["length"].to_numpy(), packing.capacity)
     names = np.empty(len(fills), np.int64)
     names[bins[shifts == 0]] = items[shifts == 0]
     rises = fills < packing.full_share * packing.capacity
-    rises[np.argsort(fills, kind="stable")[packing.rising_bins :]] = False
+    rises[np.argsort(fills, kind="stable")[branches + 1 :]] = False
     moves = {"item": items, "bin": names[bins], "shift": shifts}
     return pa.table({**moves, "length": node["length"], "branch": node["branch"], "rises": rises[bins]})

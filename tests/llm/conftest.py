@@ -1,7 +1,7 @@
 import pyarrow.parquet as pq
 import pytest
 
-from tests.llm.support import ODD_ROWS
+from tests.llm.support import ODD_ROWS, documents
 
 
 @pytest.fixture(scope="session")
@@ -14,3 +14,14 @@ def sample_rows(data_root) -> list[tuple]:
 def rows(request, sample_rows) -> list[tuple]:
     """The sample documents together with awkward ones, or no documents at all."""
     return sample_rows + ODD_ROWS if request.param == "odd" else []
+
+
+@pytest.fixture
+def folder_of(spark, tmp_path):
+    """Writes rows as the ``documents.parquet`` of a new folder."""
+
+    def write(rows, partitions: int = 3) -> str:
+        documents(spark, rows, partitions).write.parquet(str(tmp_path / "documents.parquet"))
+        return str(tmp_path)
+
+    return write

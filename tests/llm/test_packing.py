@@ -1,7 +1,9 @@
 import math
 import os
 import random
+import zlib
 from collections import defaultdict
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -11,8 +13,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from matchloom.llm.packing import Packing, assemble_sequences, best_fit, pack_documents
-from matchloom.llm.queries import standard_tokenizer
+from matchloom.llm.packing import Packing, _merge_node, assemble_sequences, best_fit, pack_documents
+from matchloom.llm.queries import packed_pieces, standard_tokenizer
 from matchloom.llm.tokens import WordEncoder
 from tests.llm.support import documents, prose, records, unordered
 
@@ -64,6 +66,49 @@ def test_best_fit_takes_the_tightest_bin():
     assert (bins.tolist(), offsets.tolist(), fills.tolist()) == ([1, 0, 1, 1, 2], [8, 0, 0, 4, 0], [7, 9, 3])
 
 
+def plain_best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
+    bins = []
+    for length in sorted(lengths, reverse=True):
+        if roomy := [held for held in bins if sum(held) + length <= capacity]:
+            max(roomy, key=sum).append(length)
+        else:
+            bins.append([length])
+    return bins
+
+
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.lists(st.integers(1, 98) | st.integers(51, 75), min_size=1, max_size=30), min_size=2, max_size=6))
+def test_handing_up_only_the_emptiest_bins_costs_no_sequence(leaves):
+    def sequences(merged) -> int:
+        nodes, final = leaves, 0
+        while len(nodes) > 1:
+            outcomes = [merged(lengths, len(nodes)) if lengths else (0, []) for lengths in nodes]
+            final += sum(bins - len(rising) for bins, rising in outcomes)
+            nodes = [[fill for _, rising in pair for fill in rising] for pair in batched(outcomes, 2)]
+        return final + len(plain_best_fit(nodes[0], 100))
+
+    def all_rise(lengths: list[int], _branches: int) -> tuple[int, list[int]]:
+        fills = list(map(sum, plain_best_fit(lengths, 100)))
+        return len(fills), [fill for fill in fills if fill < 99]
+
+    def emptiest_rise(lengths: list[int], branches: int) -> tuple[int, list[int]]:
+        node = pa.table({"item": range(len(lengths)), "length": lengths, "branch": [0] * len(lengths)})
+        bins = _merge_node(node, branches, Packing(100)).group_by(["bin", "rises"]).aggregate([("length", "sum")])
+        return len(bins), bins.filter(bins["rises"])["length_sum"].to_pylist()
+
+    assert sequences(emptiest_rise) == sequences(all_rise)
+
+
+def test_the_query_fills_its_sequences_as_a_plain_packer_does(spark, tokenizer, sample_rows, folder_of):
+    found = packed_pieces(spark, folder_of(sample_rows, partitions=1))
+    later = ("start", "length", "ids_crc32", "sequence_id", "offset")
+    assert found.dtypes == [("doc_id", "bigint"), ("piece", "int"), *((name, "bigint") for name in later)]
+    expected = [(*piece[:4], zlib.crc32(piece[4])) for piece in expected_pieces(tokenizer, sample_rows, 2048)]
+    assert unordered(tuple(row.values())[:5] for row in records(found)) == unordered(expected)
+    fills = sorted(fill for _, fill in found.groupBy("sequence_id").sum("length").collect())
+    assert fills == sorted(map(sum, plain_best_fit([piece[3] for piece in expected], 2048)))
+
+
 def test_all_tokens_are_packed_once(spark, tokenizer, rows):
     packed = pack_documents(documents(spark, rows), standard_tokenizer())
     pieces = records(packed)
@@ -83,7 +128,7 @@ def test_only_a_document_beyond_the_capacity_is_cut(spark):
 def test_underfull_bins_of_many_tasks_merge_through_several_levels(spark, tokenizer):
     chance = random.Random(0)
     rows = [(number, prose(number, chance.randrange(4))) for number in range(40)]
-    packing = Packing(capacity=1_000, fan_in=2, rising_bins=1)
+    packing = Packing(capacity=1_000, fan_in=2, leaf_bins=2)
     pieces = records(pack_documents(documents(spark, rows, partitions=12), standard_tokenizer(), packing))
     assert unordered(list(piece.values())[:5] for piece in pieces) == unordered(expected_pieces(tokenizer, rows, 1_000))
     assert len(checked_sequences(pieces, 1_000)) == 1

@@ -14,15 +14,6 @@ from tests.llm.support import ODD_ROWS, documents, prose, records, unordered
 from tests.support import Stopped, assert_same
 
 
-@pytest.fixture
-def folder_of(spark, tmp_path):
-    def write(rows) -> str:
-        documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
-        return str(tmp_path)
-
-    return write
-
-
 @pytest.mark.parametrize("query", [queries.exact_duplicates, queries.similar_documents, queries.archived_pages])
 def test_query_agrees_with_its_statement(spark, sample_dir, query):
     with duckdb.connect() as connection:
