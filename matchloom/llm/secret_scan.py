@@ -6,6 +6,7 @@ for each encoding and band of lengths, from all tokens of the corpus, to hold th
 
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -32,11 +33,10 @@ MIN_VALUE_LENGTH = 6
 
 RANDOM_KIND = "random"
 
-# Only tokens are tested that mix digits with letters, or change from lower to upper case again and again.
-MIN_TOKEN_LENGTH = 16
+# In a shorter token, a plain word can pass the battery as clearly as a key, so no false share could be estimated.
+MIN_TOKEN_LENGTH = 14
 _TOKEN = re.compile(rf"[A-Za-z0-9+/_-]{{{MIN_TOKEN_LENGTH},}}")
 _TOKEN_PART = re.compile(rf"[A-Za-z0-9]{{{MIN_TOKEN_LENGTH},}}")
-_MIXED = re.compile(r"(?=.*[0-9]).*[A-Za-z]|(?>.*?[a-z][A-Z]){3}")
 
 # p-values are counted in this many bins. A token in the lowest has failed the battery and is never reported.
 P_BINS = 200
@@ -59,8 +59,8 @@ def scan_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
     """For every row: ``doc_id``, the ``matches`` of the known formats, and the ``discoveries`` of the battery.
 
     Both are lists of spans. A match of ``assign`` covers the name as well as the value. Matches of different kinds
-    may overlap, but no discovery lies within a match. A null or empty text has no spans. Null and repeated ids pass
-    through. Other columns are ignored, and no rows give no rows.
+    may overlap, but no discovery lies within a match. A null or empty text has no spans, and a long one is scanned
+    whole. Null and repeated ids pass through. Other columns are ignored, and no rows give no rows.
     """
     ship_library(docs.sparkSession)
     texts = docs.select(doc_id(), whole_text().alias("text"))
@@ -126,12 +126,14 @@ def _candidates(text: str, known: list[Span]) -> Iterator[_Candidate]:
 
 
 def _tested(tokens: Iterable[re.Match], covered: Coverage) -> list[_Candidate]:
-    results = []
-    for token in tokens:
-        span = Span(*token.span(), RANDOM_KIND)
-        if _MIXED.match(token[0]) and not covered.contains(span) and (encoding := infer_encoding(token[0])):
-            stratum = f"{encoding}:{len(token[0]).bit_length()}"
-            p_bin = min(int(randomness(token[0], encoding) * P_BINS), P_BINS - 1)
-            token_hash = xxhash.xxh3_64_intdigest(token[0].encode()) >> 1
-            results.append(_Candidate(span, token_hash, stratum, p_bin))
-    return results
+    spans = ((Span(*token.span(), RANDOM_KIND), _verdict(token[0])) for token in tokens)
+    return [_Candidate(span, *verdict) for span, verdict in spans if verdict and not covered.contains(span)]
+
+
+@lru_cache(maxsize=4_096)
+def _verdict(token: str) -> tuple[int, str, int] | None:
+    """A token's hash, stratum and bin, unless no encoding has all its symbols."""
+    if not (encoding := infer_encoding(token)):
+        return None
+    p_bin = min(int(randomness(token, encoding) * P_BINS), P_BINS - 1)
+    return xxhash.xxh3_64_intdigest(token.encode()) >> 1, f"{encoding}:{len(token).bit_length()}", p_bin

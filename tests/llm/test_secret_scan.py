@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from matchloom.llm import randomness
 from matchloom.llm.randomness import ENCODINGS
-from matchloom.llm.secret_scan import P_BINS, lowest_accepted_bins, scan_secrets
+from matchloom.llm.secret_scan import CLEAR_BIN, MIN_TOKEN_LENGTH, P_BINS, lowest_accepted_bins, scan_secrets
 from matchloom.llm.spans import redacted
 from matchloom.workspace import report_frame
 from tests.llm.support import documents, prose, records, unordered
@@ -82,6 +82,27 @@ def test_random_keys_are_discovered_among_many_names(spark):
     assert hits >= 0.9 * len(flagged)
 
 
+def test_keys_without_a_digit_are_discovered_and_long_words_are_not(spark):
+    chance = random.Random(2)
+    keys = ["".join(chance.choices(ENCODINGS["base32"], k=16)) for _ in range(1_000)]
+    words = ["".join(prose(seed, 4).split()) for seed in range(1_000)]
+    found = records(scan_secrets(documents(spark, enumerate(keys + words))).where("size(discoveries) > 0"))
+    flagged = {row["doc_id"] for row in found}
+    without_digit = {place for place, key in enumerate(keys) if key.isalpha()}
+    assert len(without_digit) > 20 and len(flagged & without_digit) >= 0.9 * len(without_digit)
+    assert sum(doc_id >= len(keys) for doc_id in flagged) <= 2
+
+
+def test_the_shortest_token_is_the_shortest_in_which_no_plain_word_can_look_clearly_random():
+    def best_p_value(length: int) -> float:
+        # Capitals are the hardest case, since they are most of base32.
+        shares = {"A": 26 / 32, "0": 6 / 32}
+        tails = [test("A" * length, shares) for test in (randomness.class_uniformity, randomness.runs)]
+        return randomness.chi_squared_tail(-2 * np.log(tails).sum(), 8)
+
+    assert best_p_value(MIN_TOKEN_LENGTH) < CLEAR_BIN / P_BINS <= best_p_value(MIN_TOKEN_LENGTH - 1)
+
+
 def test_the_bar_rises_only_in_a_stratum_that_structured_tokens_crowd(spark):
     even = [p_bin for p_bin in range(P_BINS) for _ in range(10)]
     strata = {"long": even, "short": even + [p_bin for p_bin in range(20) for _ in range(400)]}
