@@ -73,8 +73,8 @@ def find_personal_data(docs: DataFrame, model: PiiModel) -> DataFrame:
     """For every row: ``doc_id``, the ``matches`` of strict formats, the model's ``discoveries``, and ``redacted`` text.
 
     Matches of different kinds may overlap. Of overlapping candidates the likeliest is taken, and none lies within
-    the matches. A null or empty text has no spans and is redacted to an empty one. Null and repeated ids pass
-    through. Other columns are ignored, and no rows give no rows.
+    the matches. A null or empty text has no spans and is redacted to an empty one, and a long one is scanned whole.
+    Null and repeated ids pass through. Other columns are ignored, and no rows give no rows.
     """
     ship_library(docs.sparkSession)
 

@@ -2,12 +2,14 @@
 
 import ipaddress
 import re
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import regex
 
 from matchloom.llm.spans import Coverage, Span
 
-KINDS = ("email", "ip", "card", "phone", "ssn", "iban", "birthdate")
+KINDS = ("email", "ip", "card", "phone", "ssn", "iban", "birthdate", "name", "address", "id_number")
 
 # Formats that count as personal data wherever they pass ``is_valid``. The look-behinds change no match: they spare
 # a new attempt from every character of a run that has already failed.
@@ -20,50 +22,107 @@ STRICT_PATTERNS = {
 
 _AT = r"(?: ?[\[({<]at[\])}>] ?| at | ?@ ?)"
 _DOT = r"(?: ?[\[({<]dot[\])}>] ?| dot |\.)"
-
-# Generous formats. They overlap each other and match much that is harmless, which the model has to tell apart.
-LOOSE_PATTERNS = (
-    ("email", re.compile(rf"(?<![\w.+-])[\w.+-]{{1,64}}+{_AT}[\w-]{{1,63}}+(?:{_DOT}[\w-]{{2,63}}+){{1,4}}", re.I)),
-    ("ip", re.compile(r"(?<![\w:])[0-9A-Fa-f]{0,4}+(?::[0-9A-Fa-f]{0,4}+){2,7}(?![\w:])")),
-    ("card", re.compile(r"[0-9](?<![0-9]{2})(?:[ .-]?[0-9]){12,18}(?![0-9])")),
-    ("card", re.compile(r"[0-9](?<![0-9]{2})[0-9]{3}(?:[ .-]?[0-9]{4}){3}(?![0-9])")),
-    ("phone", re.compile(r"[+(0-9](?<![0-9+].)(?:[ ./()-]{0,2}[0-9]){6,14}(?![0-9])")),
-    ("phone", re.compile(r"(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])")),
-    ("ssn", re.compile(r"[0-9](?<![0-9]{2})[0-9]{2}([ -]?)[0-9]{2}\1[0-9]{4}(?![0-9])")),
-    ("iban", re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?")),
-    ("birthdate", re.compile(r"[0-9](?<![0-9]{2})[0-9]{0,3}([./-])[0-9]{1,2}\1[0-9]{2,4}(?![0-9])")),
+_DOMAIN = rf"[\w-]{{1,63}}+(?:{_DOT}[\w-]{{2,63}}+){{1,4}}"
+_UPPER, _LOWER = "[A-ZÀ-ÖØ-Þ]", "[a-zß-öø-ÿ]"
+_CAPITALISED = rf"{_UPPER}(?<![\w'-].)(?:'{_UPPER})?{_LOWER}{{1,24}}+(?:-?{_UPPER}{_LOWER}{{1,24}}+)?(?![\w])"
+_PARTICLES = r"(?:(?:[A-Z]\.|da|de|del|der|des|di|du|la|le|van|von) ){0,2}"
+_HOUSE_NUMBER = r"[0-9](?<![\w.,:/-].)[0-9]{0,4}+[A-Za-z]?(?!\w)"
+
+_DIGIT = re.compile("[0-9]")
+
+
+class Generator(NamedTuple):
+    """A generous format. Every match holds a match of ``needs``, so a text without one need not be searched."""
+
+    kind: str
+    pattern: str
+    needs: re.Pattern | None = _DIGIT
+    overlapping: bool = False
+
+    def spans(self, text: str) -> Iterator[Span]:
+        search, start = re.compile(self.pattern).search, 0
+        while match := search(text, start):
+            yield Span(*match.span(), self.kind)
+            start = match.start() + 1 if self.overlapping else match.end()
+
+
+# They overlap each other and match much that is harmless, which the model has to tell apart.
+GENERATORS = (
+    Generator("email", rf"(?i)(?<![\w.+-])[\w.+-]{{1,64}}+{_AT}{_DOMAIN}", re.compile(rf"(?i){_AT}{_DOMAIN}")),
+    Generator("ip", r"(?<![\w:])[0-9A-Fa-f]{0,4}+(?::[0-9A-Fa-f]{0,4}+){2,7}(?![\w:])", re.compile(":")),
+    Generator("card", r"[0-9](?<![0-9]{2})(?:[ .-]?[0-9]){12,18}(?![0-9])"),
+    Generator("card", r"[0-9](?<![0-9]{2})[0-9]{3}(?:[ .-]?[0-9]{4}){3}(?![0-9])"),
+    Generator("phone", r"[+(0-9](?<![0-9+].)(?:[ ./()-]{0,2}[0-9]){6,14}(?![0-9])"),
+    Generator("phone", r"(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])"),
+    Generator("ssn", r"[0-9](?<![0-9]{2})[0-9]{2}([ -]?)[0-9]{2}\1[0-9]{4}(?![0-9])"),
+    Generator("iban", r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?"),
+    Generator("birthdate", r"[0-9](?<![0-9]{2})[0-9]{0,3}([./-])[0-9]{1,2}\1[0-9]{2,4}(?![0-9])"),
+    Generator("name", rf"{_CAPITALISED} {_PARTICLES}{_CAPITALISED}", None, overlapping=True),
+    Generator("name", rf"{_CAPITALISED} {_CAPITALISED} {_CAPITALISED}", None, overlapping=True),
+    Generator("address", rf"{_HOUSE_NUMBER},?(?: {_LOWER}{{3,9}})?(?: {_PARTICLES}{_CAPITALISED}){{1,4}}"),
+    Generator("address", rf"{_CAPITALISED}(?: {_PARTICLES}{_CAPITALISED}){{0,2}},? {_HOUSE_NUMBER}", overlapping=True),
+    Generator("id_number", r"[A-Z0-9](?<![\w-].)(?=[A-Z0-9-]{0,12}[0-9]{2})[A-Z0-9-]{5,18}+(?<!-)(?!\w)"),
 )
 
-# Words that tend to announce each kind of personal data, and words that announce other numbers.
+# Words that tend to announce each kind of personal data, and words that announce other things.
 CUES = {
-    "email": "address, contact, email, mail, reach, send, write",
+    "email": "address, contact, email, mail, reach, reply, send, write",
     "ip": "address, client, from, host, ip, ipv6, login",
     "card": "amex, card, carte, charge, credit, debit, karte, mastercard, tarjeta, visa",
-    "phone": "call, cell, contact, dial, fax, mobile, phone, reach, tel, telefon, teléfono, téléphone, text",
+    "phone": "call, cell, contact, dial, fax, mobile, phone, reach, ring, tel, telefon, teléfono, téléphone, text",
     "ssn": "security, social, ssn, tax, taxpayer",
     "iban": "account, bank, compte, cuenta, iban, konto, transfer, wire",
     "birthdate": "birth, birthday, born, dob, geboren, nacimiento, naissance",
+    "name": (
+        "am, attn, called, colleague, contact, customer, dear, dr, employee, frau, herr, holder, madame, miss, "
+        "monsieur, mr, mrs, ms, name, named, patient, prof, regards, señor, señora, signed, sincerely, tenant, yours"
+    ),
+    "address": "address, adresse, deliver, dirección, home, live, lives, living, moved, resides, ship, wohnt",
+    "id_number": "ausweis, identity, insurance, licence, license, national, pasaporte, passeport, passport, permit",
 }
 COUNTER_CUES = (
     "amount, article, barcode, build, count, date, id, invoice, isbn, item, order, parcel, population, price, "
-    "published, ref, released, score, serial, sku, ticket, time, timestamp, total, tracking, updated, version"
+    "published, ref, released, score, serial, sku, ticket, time, timestamp, total, tracking, updated, version, visit"
 )
+
+# Words that may stand inside a candidate and tell what it is.
+INNER_WORDS = {
+    "street": (
+        "allee, ave, avenida, avenue, blvd, boulevard, calle, chemin, close, court, crescent, drive, gasse, lane, "
+        "paseo, place, platz, plaza, rd, road, rue, square, st, strasse, straße, street, terrace, via, way, weg"
+    ),
+    "no_person": (
+        "agency, bank, center, centre, city, college, committee, company, council, department, foundation, group, "
+        "hospital, inc, institute, license, ltd, manager, new, office, school, service, states, support, team, "
+        "united, university"
+    ),
+    "common": (
+        "a, an, and, are, at, available, for, from, hello, here, hi, in, is, it, look, me, more, my, now, of, on, "
+        "online, or, our, please, that, the, them, this, to, us, we, with, you, your"
+    ),
+    "domain": "biz, co, com, de, edu, es, eu, fr, gov, info, io, it, net, nl, org, uk",
+}
 CONTEXT_LENGTH = 48
 
 _CUE_WORDS = {kind: frozenset(words.split(", ")) for kind, words in CUES.items()}
+_INNER_WORDS = {name: frozenset(words.split(", ")) for name, words in INNER_WORDS.items()}
 _COUNTER_WORDS = frozenset(COUNTER_CUES.split(", "))
 _DIGIT_RUN = re.compile(r"[0-9]+")
 _LETTER_RUN = re.compile(r"[^\W\d_]\w*")
-_SPELLED_ADDRESS = re.compile(r"[\[({<](?:at|dot)[\])}>]| dot ", re.I)
+_SPELLED_ADDRESS = re.compile(r"[\[({<](?:at|dot)[\])}>]", re.I)
+# A trunk or country prefix, an area code in brackets, or the North American grouping.
+_DIALLED = re.compile(r"(?:\(?0|\+|\([0-9]{2,4}\))[0-9]*[ ./)-].*|(?:1[ .-])?[2-9][0-9]{2}([.-])[0-9]{3}\1[0-9]{4}")
+_STREET_FOLLOWS = re.compile(r"(?:, |\n|(?: [a-z]+){1,2} )(?:[0-9]+[a-z]?,? \w|[A-Z][^.\n]{3,30} [0-9])")
+_STREET_ENDINGS = ("allee", "gasse", "platz", "strasse", "straße", "weg")
 
 
 def strict_matches(text: str) -> list[Span]:
     """The valid ones among the leftmost, non-overlapping matches of each strict format."""
-    kinds = _possible_kinds(text)
+    has_digit = _DIGIT.search(text)
     return [
         Span(*match.span(), kind)
         for kind, pattern in STRICT_PATTERNS.items()
-        if kind in kinds
+        if ("@" in text if kind == "email" else has_digit)
         for match in pattern.finditer(text)
         if is_valid(kind, match[0])
     ]
@@ -91,10 +150,9 @@ def iban_remainder(account: str) -> int:
 
 
 def propose(text: str, known: list[Span]) -> list[Span]:
-    """The matches of the loose formats, but for those that lie within a ``known`` span or cut through one."""
-    kinds = _possible_kinds(text)
-    patterns = [(kind, pattern) for kind, pattern in LOOSE_PATTERNS if kind in kinds]
-    found = {Span(*match.span(), kind) for kind, pattern in patterns for match in pattern.finditer(text)}
+    """The matches of the generators, but for those that lie within a ``known`` span or cut through one."""
+    possible = {None} | {needs for needs in {one.needs for one in GENERATORS} - {None} if needs.search(text)}
+    found = {span for generator in GENERATORS if generator.needs in possible for span in generator.spans(text)}
     covered = Coverage(len(text), known)
     return sorted(span for span in found if not covered.contains(span) and not covered.is_cut_by(span))
 
@@ -107,33 +165,35 @@ def features(text: str, span: Span) -> list[float]:
     groups = _DIGIT_RUN.findall(value) or [""]
     digits = "".join(groups)
     earlier, later = _LETTER_RUN.findall(before.lower())[::-1], _LETTER_RUN.findall(after.lower())
+    words = [word for word in _LETTER_RUN.findall(value.lower()) if word not in ("at", "dot")] or [""]
+    streets = _INNER_WORDS["street"] | {word for word in words + later if word.endswith(_STREET_ENDINGS)}
+    previous = before[:-1].rpartition(" ")[2] if before.endswith(" ") else ""
     return [
         *(kind == other for other in KINDS),
-        len(value),
         len(digits),
-        len(set(digits)),
-        int(digits[:1] or -1),
+        len(set(digits)) <= 2,
+        digits.startswith("0"),
         len(groups),
         len(groups[0]),
         len(groups[-1]),
-        min(map(len, groups)),
-        max(map(len, groups)),
         *(value.count(sign) for sign in " .-/(+@"),
         len(_SPELLED_ADDRESS.findall(value)),
         _checks_out(kind, value, digits),
+        words[-1] in _INNER_WORDS["domain"],
+        value[-1].isdigit(),
+        words[0] in streets or words[-1] in streets and (value[0].isdigit() or kind == "name"),
+        *(not own.isdisjoint(words) for own in (_INNER_WORDS["no_person"], _INNER_WORDS["common"], _CUE_WORDS[kind])),
         before[-1:].isalnum() or after[:1].isalnum(),
         before[-2:-1].isdigit() or after[1:2].isdigit(),
+        after[:1] == " " and after[1:2].isupper(),
+        previous.isalpha() and previous.istitle() and previous.lower() not in _CUE_WORDS[kind],
         before.rstrip()[-1:] in ("$", "€", "£", "#", "="),
+        _distance(later, streets),
+        bool(_STREET_FOLLOWS.match(after)) and not streets.isdisjoint(later[:6]),
         *(_distance(words, cues) for words in (earlier, later) for cues in (_CUE_WORDS[kind], _COUNTER_WORDS)),
     ]
 
 
-def _possible_kinds(text: str) -> tuple[str, ...]:
-    """Most texts have no digit and nothing like an address, and need no closer look."""
-    addresses = KINDS[:1] if "@" in text or _SPELLED_ADDRESS.search(text) else ()
-    return addresses + (KINDS[1:] if _DIGIT_RUN.search(text) else ())
-
-
 def _distance(words: list[str], cues: frozenset[str]) -> int:
     return next((place for place, word in enumerate(words) if word in cues), CONTEXT_LENGTH)
 
@@ -144,4 +204,6 @@ def _checks_out(kind: str, value: str, digits: str) -> bool:
             return bool(ipaddress.IPv6Address(value))
         except ValueError:
             return False
+    if kind == "phone":
+        return bool(_DIALLED.fullmatch(value)) and 10 <= len(digits) <= 15 and len(set(digits)) > 2
     return passes_luhn(digits) if kind == "card" else kind == "iban" and iban_remainder(value) == 1

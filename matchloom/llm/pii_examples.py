@@ -1,52 +1,100 @@
-"""Labelled sentences for training the personal-data model where no labelled documents are at hand.
+"""Labelled texts for training the personal-data model where no labelled documents are at hand.
 
-Everything here is made up: the values are random fillings of common formats.
+Made-up values, personal ones and harmless look-alikes, are planted in passages of the corpus itself. Whatever else the
+generators find in those passages counts as harmless, which teaches the model the corpus's own false alarms. The little
+real personal data among it is noise that the trees outvote.
 """
 
 import random
 import string
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from matchloom.llm.pii_candidates import COUNTER_CUES, CUES, iban_remainder, passes_luhn
+from matchloom.llm.corpus import whole_text
+from matchloom.llm.pii_candidates import iban_remainder, passes_luhn
 from matchloom.llm.spans import SPAN, Span
 from matchloom.workspace import ship_library
 
-# In a format, # is a digit, % a digit from 1 to 9, ^ a hexadecimal digit and * a word.
-PERSONAL_FORMATS = {
-    "email": ("* [at] * [dot] com", "*.*(at)*.org", "* at * dot net", "*## @ *.com", "* {at} * {dot} * {dot} edu"),
-    "ip": ("2001:db8:^^^^:^^^^:^^^^:^^^:^^^^:^^^^", "2001:db8::^^^^:^^^^", "2a0#:^^^^:^^^::^^"),
-    "card": (
-        "4### #### #### ####",
-        "5###-####-####-####",
-        "%###############",
-        "37## ###### #####",
-        "4###.####.####.####",
-    ),
-    "phone": ("(%##) ###-####", "%##-###-####", "%##.###.####", "0# ## ## ## ##", "0### #######", "0##/#######"),
-    "ssn": ("###-##-####", "### ## ####"),
-    "iban": ("DE00 #### #### #### #### ##", "GB00ABCD##############", "ES00 #### #### #### #### ####"),
-}
 
-# These are personal only where a word announces it.
-AMBIGUOUS_FORMATS = {
-    "phone": ("%#########", "%##-####"),
-    "ssn": ("#########",),
-    "birthdate": ("19##-0%-1#", "2#.0%.19##", "0%/1#/200#"),
+class Forms(NamedTuple):
+    """Formats that are personal wherever they stand, formats that are so only in one of the ``phrases``, and those.
+
+    Each is a list cut by bars. In a format, # is a digit, % a digit from 1 to 9, ^ a hexadecimal digit, ~ a capital,
+    * a word and & a capitalised word.
+    """
+
+    evident: str
+    ambiguous: str
+    phrases: str
+
+
+PERSONAL = {
+    "email": Forms(
+        "* [at] * [dot] com|*.*(at)*.org|* at * dot net|*## @ *.com|* {at} * {dot} * {dot} edu|*_* AT * DOT de",
+        "* at *.com|*.* at *.org",
+        "Email: {}|You can write to {}|mail me, {}|Contact {} for details|reach me under {}|send it to {}",
+    ),
+    "ip": Forms(
+        "2001:db8:^^^^:^^^^:^^^^:^^^:^^^^:^^^^|2001:db8::^^^^:^^^^|2a0#:^^^^:^^^::^^",
+        "",
+        "login from {}|client {} connected|the host has the address {}",
+    ),
+    "card": Forms(
+        "4### #### #### ####|5###-####-####-####|%###############|37## ###### #####|4###.####.####.####",
+        "",
+        "card number {}|Charge it to {}|my visa is {}|Tarjeta: {}",
+    ),
+    "phone": Forms(
+        "(%##) ###-####|2##-###-####|7##.###.####|0# ## ## ## ##|0### #######|0##/#######|(0##) ###-####|0## ### ## ##",
+        "%#########|%##-####|%## ### ####|%## ## ## ##|%### ####",
+        "Call {}|tel. {}|Phone: {}|text me on {}|my mobile number is {}|Fax {}|you can reach us at {}",
+    ),
+    "ssn": Forms("###-##-####", "#########|### ## ####", "SSN {}|social security number: {}|the taxpayer is {}"),
+    "iban": Forms(
+        "DE00 #### #### #### #### ##|GB00~~~~##############|ES00 #### #### #### #### ####",
+        "",
+        "IBAN {}|transfer it to {}|our bank account is {}",
+    ),
+    "birthdate": Forms(
+        "", "19##-0%-1#|2#.0%.19##|0%/1#/200#|%/%/##", "born on {}|DOB: {}|date of birth {}|my birthday is {}"
+    ),
+    "name": Forms(
+        "",
+        "& &|& &|& & &|& ~. &|& &-&|& van &",
+        "My name is {}|Dear {},|Mr. {} was there|Dr {} said so|signed by {}|Name: {}|our patient {} has|regards, {}|"
+        "{}, {address}|{} lives at {address}|to {}\n{address}",
+    ),
+    "address": Forms(
+        "%## & Street|%# & & Avenue|%### & Rd|% & Lane|&straße %#|&weg %|%# rue de la &|Calle & %#|Via & &, %",
+        "",
+        "I live at {}|Address: {}|ship it to {}|they moved to {} last year",
+    ),
+    "id_number": Forms(
+        "",
+        "~########|~~#######|~###-####-####|%########|########~|~~######~",
+        "passport number {}|Passport: {}|driving licence {}|national insurance no. {}|identity card {}",
+    ),
 }
 
-HARMLESS_FORMATS = {
-    "reference": ("978-#-###-#####-#", "%######", "%#######", "%####-####", "AB##############", "*-#######"),
-    "long_number": ("1############", "%############", "%###############", "%#################"),
-    "fraction": ("%#.######", "%.##########"),
-    "time": ("19##-20##", "20##-0%-1#", "20##-0%-1# 1#:3#:2#", "1#:4#:0#"),
-    "technical": ("%.#.##", "%.##.####.###", "%##.%###.##.###", "^^:^^:^^:^^:^^:^^"),
-    "amount": ("% ### ###", "%.###.###", "$%######", "* @ %.##"),
-    "table_row": ("%# %# %# %# %# %# %# %#", "19## 19## 20## 20##", "0000 0000 0000 0000 0"),
+# Things that only look personal, and the phrases in which they stand.
+HARMLESS = {
+    "978-#-###-#####-#|%######|%####-####|AB##############|*-#######|~~-######|~###~##|%##-###-#####": (
+        "order {} has shipped|Invoice {}|ticket {}|serial number {}|the part is {}|tracking id {}"
+    ),
+    "1############|%############|%###############|%#################": "timestamp {}|barcode {}|they counted {}",
+    "%#.######|%.##########|0.#########|% ### ###|%# ### ###|%.###.###|$%######|* @ %.##": "a total of {}|price {}",
+    "19##-20##|20##-0%-1#|20##-0%-1# 1#:3#:2#|1#:4#:0#|0%.1#.20##|0%/1#/20## 1#:##": "published on {}|until {}",
+    "%.#.##|%.##.####.###|%##.%###.##.###|^^:^^:^^:^^:^^:^^": "version {}|build {}|the device {}",
+    "%# %# %# %# %# %# %# %#|19## 19## 20## 20##|0000 0000 0000 0000 0|%## %## %###|%## %# %###": "Sizes: {}|score {}",
+    "* at the dot *|look at a dot *|* at *.&|* at *.*|us at *.com|online at *.org|* at 1#.##": "we {}|visit {}",
+    "& University|New &|The & &|& Support Team|& &|& & &|& Street|& City Council": "Dear {},|in {}|see {}|from {} to",
+    "Chapter %#|& %|%# & &|%### &|& & 20##|% * &|%# * of &": "see {}|in {}|we moved to {}",
 }
 
 FILLER_WORDS = ("a", "and", "at", "for", "in", "is", "it", "me", "my", "number", "of", "on", "our", "the", "to", "us")
@@ -54,52 +102,81 @@ FILLER_WORDS = ("a", "and", "at", "for", "in", "is", "it", "me", "my", "number",
 _EXAMPLES = pa.schema({"text": pa.string(), "spans": pa.list_(SPAN)})
 
 
-def made_up_examples(spark: SparkSession, count: int = 8_000, seed: int = 0) -> DataFrame:
-    """``count`` sentences as ``text`` with their true ``spans``. About half hold only a harmless look-alike."""
+def sample_passages(docs: DataFrame, count: int = 2_000, length: int = 1_000, seed: int = 0) -> list[str]:
+    """At most ``count`` passages of at most ``length`` characters, each from a random place in a random document."""
+    draw, text = F.xxhash64(F.lit(seed), "doc_id"), whole_text()
+    start = 1 + F.pmod(draw, F.greatest(F.length(text) - length, F.lit(1)))
+    chosen = docs.where(F.pmod(draw, F.lit(max(docs.count(), 1))) < count)
+    passages = chosen.select(F.substring(text, start.cast("int"), length).alias("passage")).distinct()
+    return [passage for (passage,) in passages.orderBy(F.xxhash64("passage")).take(count)]
+
+
+def made_up_examples(
+    spark: SparkSession, count: int = 12_000, seed: int = 0, passages: Sequence[str] = ()
+) -> DataFrame:
+    """``count`` rows of ``text`` with their true ``spans``. Without ``passages``, values stand among random words."""
     ship_library(spark)
-    return spark.range(count).mapInArrow(partial(_examples, seed), from_arrow_schema(_EXAMPLES))
+    return spark.range(count).mapInArrow(partial(_examples, seed, passages), from_arrow_schema(_EXAMPLES))
+
+
+def planted(passage: str, phrase: str, values: Sequence[tuple[str | None, str]], chance: random.Random) -> dict:
+    """The ``passage`` with a ``phrase`` at a random gap between words, and the spans of its personal ``values``.
+
+    The values, each a kind or None and a text, fill the phrase's braces in turn.
+    """
+    gap = passage.rfind(" ", 0, chance.randrange(len(passage) + 1)) + 1
+    text, spans, blanks = passage[:gap], [], iter(values)
+    for words, blank, *_ in string.Formatter().parse(phrase):
+        text += words
+        if blank is not None:
+            kind, value = next(blanks)
+            spans += [Span(len(text), len(text) + len(value), kind)] if kind else []
+            text += value
+    return {"text": text + chance.choice([" ", " ", ". ", ", ", "\n"]) + passage[gap:].lstrip(), "spans": spans}
+
+
+def filled(form: str, chance: random.Random, kind: str | None = None) -> str:
+    """A random value of a format, with right check digits if it is of a ``kind`` that has them."""
+    symbols = {"#": string.digits, "%": string.digits[1:], "^": string.hexdigits[:16], "~": string.ascii_uppercase}
+    words = {"*": _word, "&": lambda chance: _word(chance).title()}
+    value = "".join(words[mark](chance) if mark in words else chance.choice(symbols.get(mark, mark)) for mark in form)
+    if kind == "card":
+        digits = "".join(filter(str.isdigit, value[:-1]))
+        return value[:-1] + next(last for last in string.digits if passes_luhn(digits + last))
+    return f"{value[:2]}{98 - iban_remainder(value):02d}{value[4:]}" if kind == "iban" else value
 
 
-def _examples(seed: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _examples(seed: int, passages: Sequence[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        examples = [_example(random.Random(f"{seed}:{number}")) for number in batch["id"].to_pylist()]
+        examples = [_example(random.Random(f"{seed}:{number}"), passages) for number in batch["id"].to_pylist()]
         yield pa.RecordBatch.from_pylist(examples, _EXAMPLES)
 
 
-def _example(chance: random.Random) -> dict:
-    formats = chance.choices([PERSONAL_FORMATS, AMBIGUOUS_FORMATS, HARMLESS_FORMATS], [4, 2, 4])[0]
-    kind = chance.choice(list(formats))
-    value, announced = _filled(chance.choice(formats[kind]), chance), chance.random() < 0.6
-    # A mistyped number is personal all the same, but only a word before it can tell.
-    if not announced or chance.random() < 0.7:
-        value = _with_check_digits(kind, value)
-    if formats is AMBIGUOUS_FORMATS and not announced:
-        kind, announced = None, chance.random() < 0.5
-    cue = chance.choice(CUES.get(kind, COUNTER_CUES).split(", "))
-    lead = [chance.choice([cue, cue.title(), f"{cue}:"]), *chance.choices(FILLER_WORDS, k=chance.randrange(3))]
-    before = "".join(f"{word} " for word in _words(chance) + (lead if announced else []))
-    after = chance.choice(["", "", ".", ","]) + "".join(f" {word}" for word in _words(chance))
-    spans = [Span(len(before), len(before) + len(value), kind)] if kind in CUES else []
-    return {"text": before + value + after, "spans": spans}
+def _example(chance: random.Random, passages: Sequence[str]) -> dict:
+    def one_of(*lists: str) -> str:
+        return chance.choice([item for items in lists for item in items.split("|") if item])
+
+    filler = " ".join(chance.choice([_word(chance), chance.choice(FILLER_WORDS)]) for _ in range(chance.randrange(16)))
+    passage = chance.choice([filler, *chance.sample(passages, min(2, len(passages)))])
+    if chance.random() < 0.35:
+        forms, phrases = chance.choice(list(HARMLESS.items()))
+        form, phrase = one_of(forms), one_of(phrases, "{}")
+        # After a greeting, nothing could tell two unknown words from a name.
+        return planted(passage, "{}" if form in ("& &", "& & &") else phrase, [(None, filled(form, chance))], chance)
+    kind, (evident, ambiguous, phrases) = chance.choice(list(PERSONAL.items()))
+    form = one_of(evident, ambiguous)
+    if chance.random() < 0.4:
+        is_evident = form in evident.split("|")
+        phrase = "{}" if is_evident or kind == "name" else chance.choice(["{}", one_of(*HARMLESS.values())])
+        return planted(passage, phrase, [(kind if is_evident else None, filled(form, chance, kind))], chance)
+    # A mistyped number is personal all the same, but only the words around it can tell.
+    value = filled(form, chance, kind if chance.random() < 0.7 else None)
+    home = filled(one_of(PERSONAL["address"].evident), chance)
+    # A name follows the word that announces it at once; other values may come a few words later.
+    between = chance.choices(FILLER_WORDS, k=0 if kind == "name" else chance.choice([0, 0, 1, 2]))
+    phrase = one_of(phrases).replace("{}", " ".join([*between, "{}"]))
+    return planted(passage, phrase, [(kind, value), ("address", home)], chance)
 
 
 def _word(chance: random.Random) -> str:
     return "".join(chance.choices(string.ascii_lowercase, k=chance.randint(3, 9)))
-
-
-def _words(chance: random.Random) -> list[str]:
-    return [chance.choice([_word(chance), chance.choice(FILLER_WORDS)]) for _ in range(chance.randrange(8))]
-
-
-def _filled(form: str, chance: random.Random) -> str:
-    symbols = {"#": string.digits, "%": string.digits[1:], "^": string.digits + "abcdef"}
-    return "".join(_word(chance) if mark == "*" else chance.choice(symbols.get(mark, mark)) for mark in form)
-
-
-def _with_check_digits(kind: str | None, value: str) -> str:
-    if kind == "card":
-        digits = "".join(filter(str.isdigit, value[:-1]))
-        return value[:-1] + next(last for last in string.digits if passes_luhn(digits + last))
-    if kind == "iban":
-        return f"{value[:2]}{98 - iban_remainder(value):02d}{value[4:]}"
-    return value

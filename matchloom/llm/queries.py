@@ -18,7 +18,7 @@ from matchloom.llm.manifest import proof_digest, write_manifest
 from matchloom.llm.mixing import Recipe, plan_mix
 from matchloom.llm.packing import pack_documents
 from matchloom.llm.pii import find_personal_data, fit_pii_model
-from matchloom.llm.pii_examples import made_up_examples
+from matchloom.llm.pii_examples import made_up_examples, sample_passages
 from matchloom.llm.sharding import assign_shards, equal_shards, shard_of
 from matchloom.llm.suffix_dedup import remove_repeated_passages
 from matchloom.llm.text_scores import in_fold, score_texts
@@ -114,7 +114,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The personal data in each document, listed by kind."""
-    found = find_personal_data(_documents(spark, data_dir), fit_pii_model(made_up_examples(spark)))
+    docs = _documents(spark, data_dir)
+    found = find_personal_data(docs, fit_pii_model(made_up_examples(spark, passages=sample_passages(docs))))
     return _span_report(found, list(pii_candidates.STRICT_PATTERNS), pii_candidates.KINDS, ("rank", "start"))
 
 

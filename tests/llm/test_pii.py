@@ -1,5 +1,6 @@
 """Every address and number in this module is made up."""
 
+import random
 import re
 
 import numpy as np
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 
 from matchloom.llm import boosting
 from matchloom.llm.pii import PiiModel, find_personal_data, fit_pii_model
-from matchloom.llm.pii_candidates import propose, strict_matches
-from matchloom.llm.pii_examples import made_up_examples
+from matchloom.llm.pii_candidates import GENERATORS, propose, strict_matches
+from matchloom.llm.pii_examples import PERSONAL, filled, made_up_examples, planted, sample_passages
 from tests.llm.support import documents, records, unordered
 
 SCRAPS = [*"a_@..- +(10٣", "a@b.c", "255", "256", "1.2.3", "4111", "1111" * 3]
@@ -25,6 +26,9 @@ REDACTIONS = {
     "Pay by card 3782 822463 10005 please.": "Pay by card <card> please.",
     "My visa is 4111111111111112, I think.": "My visa is <card>, I think.",
     "😀 login from 2001:db8::8a2e:7334 and 10.0.0.1": "😀 login from <ip> and <ip>",
+    "Email me: ann at example.com": "Email me: <email>",
+    "It belongs to Ann Example, 42 Maple Street, Springfield.": "It belongs to <name>, <address>, Springfield.",
+    "My passport number is X1234567.": "My passport number is <id_number>.",
 }
 HARMLESS = [
     "The report was published on 2021-03-12 at 10:45:07.",
@@ -33,12 +37,33 @@ HARMLESS = [
     "Your order 4155550134 has shipped.",
     "They counted 4111111111111112 grains.",
     "Licensed under the terms of version 2.0.",
+    "Look at the dot product",
+    "Results: 512 384 1024",
+    "The Apache License applies in New York and the United States.",
+]
+
+# Kinds, formats and phrases that training never sees. Without a kind, the values are harmless.
+UNSEEN = [
+    ("email", "*-* <at> * <dot> io|*[AT]*.co.uk|*#(at)*(dot)fr", "questions go to {}|please reply to {}|({})"),
+    ("ip", "fe80::^^^^:^^^^:^^^^:^^^^|2607:^^^^:^:^::^^^", "blocked {} for an hour|IPv6: {}"),
+    ("card", "6011.####.####.####|34##-######-#####|30############", "paid with {}|debit no. {}"),
+    ("phone", "0049 3# #######|(02#) #### ####|1-8##-###-####|07### ######", "ring {} after six|Cell {}|or try {}"),
+    ("ssn", "###-## ####|###-##-####", "the form lists {} as the social|Tax no: {}"),
+    ("iban", "FR00 #### #### #### #### #### ###|NL00~~~~##########", "rent goes to {}|Konto {}"),
+    ("birthdate", "1#-0%-19##|19##/0%/2#|%.%.19##", "(born {})|geboren am {}"),
+    ("name", "& O'&|& de la &|&-& &|& Mc&", "Yours sincerely, {}|I am {} and|Mrs {} agreed|a tenant named {}"),
+    ("address", "%#b & Terrace|&gasse %#|%, avenue des & &|Plaza de & %", "the flat at {} is|home: {}|meet at {}"),
+    ("id_number", "~##~~##~#|~~~~~######~~|###-~~-####", "residence permit {}|Ausweis Nr. {}|passport no {} expired"),
+    (None, "%### %### %##|%#.%##.%##|% %## %###|%#-%#-%#|%##/%##/%###", "the readings were {}|Dimensions {}|({})"),
+    (None, "~~~-20##-#####|~#~###~|%#######~|1Z###~~##########", "fixed in {}|model {} costs|parcel {}"),
+    (None, "& Savings Bank|& Research Institute|Figure %#|%# Best &|Room %##", "thanks to {}|as {} shows|called {}"),
+    (None, "arrived at the.&|more at *.net|aim at this dot *|1#-0%-20##", "they {}|{}"),
 ]
 
 
 @pytest.fixture(scope="module")
-def model(spark) -> PiiModel:
-    return fit_pii_model(made_up_examples(spark))
+def model(spark, sample_rows) -> PiiModel:
+    return fit_pii_model(made_up_examples(spark, passages=sample_passages(documents(spark, sample_rows[::2]))))
 
 
 def brute_force(text: str | None) -> list[tuple]:
@@ -78,6 +103,12 @@ def test_a_very_long_run_takes_no_backtracking(run):
     assert all(end - start < 400 for start, end, _ in propose(text, matches))
 
 
+@settings(deadline=None, max_examples=1_000)
+@given(st.lists(st.sampled_from([*SCRAPS, " at ", "(AT)", " dot ", "ab", "Ab ", "::", "AB"]), max_size=12).map("".join))
+def test_what_a_generator_needs_follows_from_its_pattern(text):
+    assert propose(text, []) == sorted({span for generator in GENERATORS for span in generator.spans(text)})
+
+
 def test_matches_equal_brute_force(spark, model, rows):
     found = records(find_personal_data(documents(spark, rows), model))
     matches = [(row["doc_id"], [tuple(span.values()) for span in row["matches"]]) for row in found]
@@ -100,6 +131,23 @@ def test_held_out_examples_are_found_precisely(spark, model):
     assert len((discovered | matched) & truth) >= 0.95 * len(truth)
 
 
+def unseen_examples(passages: list[str]) -> list[dict]:
+    chance, examples = random.Random(0), []
+    for kind, forms, phrases in UNSEEN * 100:
+        value, phrase = filled(chance.choice(forms.split("|")), chance, kind), chance.choice(phrases.split("|"))
+        assert kind is None or phrase not in PERSONAL[kind].phrases.split("|")
+        examples.append(planted(chance.choice(passages), phrase, [(kind, value)], chance))
+    return examples
+
+
+def test_unseen_formats_and_phrases_in_unseen_documents_are_found_precisely(spark, model, sample_rows):
+    examples = unseen_examples([text or "" for _, text, _ in sample_rows[1::2]])
+    found = records(find_personal_data(documents(spark, enumerate(row["text"] for row in examples)), model))
+    truth = {(place, *span) for place, row in enumerate(examples) for span in row["spans"]}
+    discovered = {(row["doc_id"], *span.values()) for row in found for span in row["discoveries"]}
+    assert len(discovered & truth) >= 0.9 * max(len(discovered), len(truth))
+
+
 def test_trees_learn_an_interaction_and_calibration_recovers_the_noise():
     chance = np.random.default_rng(0)
     rows = chance.random((6_000, 3))
