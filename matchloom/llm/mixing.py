@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchloom.llm.corpus import doc_id, uniform, whole_text, word_count
+from matchloom.operators.numbering import number_rows
 from matchloom.operators.skew import broadcast_if_small
-from matchloom.workspace import Scratch, materialize, report_frame, ship_library
+from matchloom.workspace import Scratch, materialize, report_frame, result_tables, ship_library
 
 # One row per source is collected and broadcast, so more sources than this are refused.
 MAX_SOURCES = 100_000
@@ -69,11 +70,11 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """For every row: ``doc_id``, ``source``, ``size`` in words, ``source_size``, ``target``, ``rate`` and ``copies``.
 
     A source's words in the mix miss its target by at most half of one document, and reruns agree. The null source
-    is a source. A null or empty text has size 0 and no copies. Null ids pass through, and repeated rows each count
-    and get equal copies. Other columns are ignored, and no rows give no rows.
+    is a source. A null or empty text has size 0 and no copies, and a long one is counted whole and never cut. Null ids
+    pass through, and repeated rows are rounded one by one. Other columns are ignored, and no rows give no rows.
     """
     sizes = materialize(_measured(docs, recipe).drop("document"))
-    planned = _with_copies(sizes, sizes, recipe)
+    planned = _with_copies(*_with_own_draws(sizes, sizes), recipe)
     return planned.select("doc_id", "source", "size", "source_size", "target", "rate", "copies")
 
 
@@ -81,7 +82,7 @@ def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """Each row, with all its columns, as many times as ``plan_mix`` says. Copies keep their document's id."""
     measured = _measured(docs, recipe)
     with Scratch(docs.sparkSession) as scratch:
-        planned = _with_copies(measured, scratch.table(measured.drop("document")), recipe)
+        planned = _with_copies(*_with_own_draws(measured, scratch.table(measured.drop("document"))), recipe)
     return planned.select(F.inline(F.array_repeat("document", F.col("copies"))))
 
 
@@ -111,6 +112,18 @@ def _measured(docs: DataFrame, recipe: Recipe) -> DataFrame:
     return measured.withColumn("traits", F.array_append("traits", F.log1p("size")))
 
 
+def _with_own_draws(rows: DataFrame, sizes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``rows`` and their written ``sizes``, with a draw of its own for each repeated row. Only those are shuffled."""
+    shared = materialize(sizes.groupBy("draw").count().where("count > 1").select("draw"))
+    if shared.isEmpty():
+        return rows, sizes
+    shared = broadcast_if_small(shared)
+    repeats = rows.join(shared, "draw", "left_semi").withColumn("copy", F.monotonically_increasing_id())
+    numbered = number_rows(repeats, ["draw", "traits", "copy"], "number", result_tables(rows.sparkSession))
+    redrawn = numbered.withColumn("draw", F.xxhash64("draw", "number"))
+    return tuple(own.join(shared, "draw", "left_anti").unionByName(redrawn[own.columns]) for own in (rows, sizes))
+
+
 def _per_source(rows: DataFrame, table: DataFrame) -> DataFrame:
     """Look up a table that has at most one row per source."""
     lookup = F.broadcast(table.withColumnRenamed("source", "looked_up"))

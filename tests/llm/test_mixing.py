@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from matchloom.llm import mixing
 from matchloom.llm.mixing import Recipe, capped_targets, mix_documents, plan_mix
-from matchloom.llm.queries import STANDARD_RECIPE
+from matchloom.llm.queries import STANDARD_RECIPE, source_mix
 from tests.llm.support import documents, records, unordered, words_of
 
 
@@ -69,6 +69,38 @@ def test_rates_are_an_exponential_tilt_that_holds_the_mean_length(spark):
     assert slopes[0] == pytest.approx(slopes[1]) and slopes[0] > 0
 
 
+def test_rates_equal_those_of_a_plain_solver(spark):
+    plan = records(plan_mix(documents(spark, short_and_long(400)), Recipe({"short": 1, "long": 2}, max_copies=99)))
+    sizes, is_long = np.array([(row["size"], row["source"] == "long") for row in plan]).T
+    trait = np.log1p(sizes) - np.average(np.log1p(sizes), weights=sizes)
+    trait /= np.sqrt(np.average(trait**2, weights=sizes))
+    low, high = -1.0, 1.0
+    for _ in range(60):
+        tilt = (low + high) / 2
+        rates = np.exp(tilt * trait)
+        rates *= (sizes.sum() * np.array([1, 2]) / 3 / np.bincount(is_long, sizes * rates))[is_long]
+        drift = (sizes * rates) @ trait / sizes.sum() + mixing.TRAIT_SLACK * tilt
+        low, high = (low, tilt) if drift > 0 else (tilt, high)
+    assert [row["rate"] for row in plan] == pytest.approx(rates, rel=1e-5)
+
+
+def test_repeated_rows_are_rounded_one_by_one(spark):
+    rows = [(1, "w " * 10, "a")] * 200 + [(number, "w " * 10, "b") for number in range(200)]
+    sources = by_source(records(plan_mix(documents(spark, rows), STANDARD_RECIPE)))
+    assert (taken(sources["a"]), taken(sources["b"])) == (1_330, 2_670)
+
+
+def test_the_query_reports_the_words_taken(spark, data_root, sample_rows):
+    found = source_mix(spark, str(data_root / "sf0.001"))
+    assert [type_ for _, type_ in found.dtypes[:5]] == ["bigint", "bigint", "bigint", "double", "bigint"]
+    assert found.columns[:5] == ["doc_id", "size", "source_size", "target", "taken"]
+    plan = records(found)
+    assert {row["doc_id"]: row["size"] for row in plan} == {row[0]: len(words_of(row[1])) for row in sample_rows}
+    assert all(row["taken"] in [copies * row["size"] for copies in range(4)] for row in plan)
+    for own in by_source(plan).values():
+        assert abs(sum(row["taken"] for row in own) - own[0]["target"]) <= max(row["size"] for row in own) / 2 + 1
+
+
 def test_a_further_trait_is_held_and_a_source_without_weight_is_left_out(spark):
     sources = ["a"] * 300 + ["b"] * 100 + ["a"] * 100 + ["b"] * 300
     rows = [(number, "w " * 10, source) for number, source in enumerate(sources)] + [(None, "w", "unwanted")]
