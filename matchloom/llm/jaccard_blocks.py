@@ -15,13 +15,15 @@ import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchloom.llm.batches import chunks, lists_of, offsets_of, owners_of, ranges
 from matchloom.llm.corpus import numbered, representatives
 from matchloom.llm.shingles import SHINGLE_LIMIT, shingle_sets, sort_each
-from matchloom.workspace import Scratch
+from matchloom.operators.keys import union_all
+from matchloom.operators.skew import broadcast_if_small, perhaps_among, splittable
+from matchloom.workspace import Scratch, concurrently
 
 # Shingles that this many texts of one chunk share are counted as boilerplate, and the commonest are sorted last.
 MIN_CHUNK_HOLDERS = 3
@@ -51,31 +53,43 @@ def sketch(texts: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFr
     return scratch.table(numbered(texts.mapInArrow(partial(_sketches, similarity, boilerplate), _SKETCHES)))
 
 
-def deal_blocks(sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """``node`` and its sorted ``blocks``, for the first node of each distinct set that may have a partner.
+def deal_blocks(sketches: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    """``node``, its sorted ``blocks`` and its ``reaches`` there, for each distinct set that may have a partner.
 
     The holders of a prefix token go to the block named after the first of them. So the many tokens that near copies
-    share lead to only a few blocks. The tokens that could swamp a task are the boilerplate, whose list is bounded;
-    their holders are counted by aggregation and never brought together.
+    share lead to only a few blocks. Holders are counted by aggregation, and never brought together.
+
+    Two sets need only meet in the block of the rarest token that their prefixes share. There, the set whose prefix ends
+    first can have none of its rarer tokens in common with the other. A set's *reach* is the largest partner for which
+    the rest would still be enough: of two sets that link, one is within the other's reach in that block.
     """
 
     def postings(part: str) -> DataFrame:
-        sets = representatives(sketches.where(F.size(part) > 0), "size", part)
-        return sets.select("node", "size", F.explode(part).alias("token"))
-
-    leader, holders, token = F.min("node"), F.count("*"), Window.partitionBy("token")
-    rare = postings("rare").withColumns({"block": leader.over(token), "holders": holders.over(token)})
-    crowds = postings("boilerplate").groupBy("token").agg(leader.alias("block"), holders.alias("holders"))
-    shared = rare.unionByName(postings("boilerplate").join(F.broadcast(crowds), "token")).where("holders > 1")
+        return firsts.select("node", "size", F.explode(part).alias("token"))
+
+    def shared(part: str) -> DataFrame:
+        holders = postings(part).groupBy("token").agg(F.min("node").alias("block"), F.count("*").alias("holders"))
+        holders = scratch.table(holders.where("holders > 1"))
+        return perhaps_among(postings(part), holders, "token", holders.count()).join(holders, "token")
+
+    copied = representatives(sketches).where("copies > 1").selectExpr("digest", "node AS first")
+    later_copies = scratch.table(sketches.join(splittable(copied), "digest").where("node > first").select("node"))
+    firsts = sketches.join(broadcast_if_small(later_copies), "node", "left_anti")
+    percent = similarity.percent
+    smallest_partner = f"((size * {percent} + 99) DIV 100)"
     # A set shares at least this many prefix tokens with any partner. The rarest of them is enough to meet by.
-    smallest_partner = f"(size * {similarity.percent} + 99) DIV 100"
-    certain = F.expr(f"({smallest_partner} * {EXTENSION_PERCENT} + 99) DIV 100")
+    certain = f"({smallest_partner} * {EXTENSION_PERCENT} + 99) DIV 100"
+    beyond_prefix = f"{smallest_partner} - (size * {EXTENSION_PERCENT} + 99) DIV 100"
+    overlap = f"{beyond_prefix} + size(shared) + 1 - array_position(shared, block)"
+    reach = f"({overlap}) * {100 + percent} DIV {percent} - size"
     return (
-        shared.groupBy("node", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("holders", "block"))).alias("shared"))
-        .withColumn("needed", (F.size("shared") - certain + 1).cast("int"))
+        union_all(concurrently(sketches.sparkSession, shared, ["rare", "boilerplate"]))
+        .groupBy("node", "size")
+        .agg(F.sort_array(F.collect_list(F.struct("holders", "block")))["block"].alias("shared"))
+        .withColumn("needed", F.expr(f"int(size(shared) - {certain} + 1)"))
         .where("needed > 0")
-        .select("node", F.sort_array(F.array_distinct(F.slice("shared.block", 1, F.col("needed")))).alias("blocks"))
+        .withColumn("blocks", F.sort_array(F.array_distinct(F.slice("shared", 1, F.col("needed")))))
+        .selectExpr("node", "blocks", f"transform(blocks, block -> {reach}) AS reaches")
     )
 
 

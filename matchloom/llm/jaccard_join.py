@@ -28,9 +28,9 @@ def jaccard_join(
     """For every row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``, the other rows it is similar to.
 
     ``component_id`` is the smallest id that links lead to, the row's own included. A text with fewer words than a
-    shingle is one shingle. A null or blank text has none and links with nothing. Rows with null or repeated ids
-    are documents like any other, but a null id names a component only if there is no other. Other columns are
-    ignored, and no rows give no rows.
+    shingle is one shingle. A null or blank text has none and links with nothing, and a long one is compared whole.
+    Rows with null or repeated ids are documents like any other, but a null id names a component only if there is no
+    other. Other columns are ignored, and no rows give no rows.
     """
     members = _grouped_rows(docs, similarity, tile_shingles, count_links=True)
     names = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
@@ -58,7 +58,7 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity, tile_shingles: int, c
     texts = docs.select(doc_id(), row_key(), whole_text().alias("text"))
     with Scratch(spark) as scratch:
         sketches = sketch(texts, similarity, scratch)
-        blocks = scratch.table(deal_blocks(sketches, similarity))
+        blocks = scratch.table(deal_blocks(sketches, similarity, scratch))
         release_shuffles(spark)
         classes = representatives(sketches.where("size > 0"), "row_key", "size")
         sets = scratch.table(_with_shingles(classes.join(blocks, "node").drop("digest"), texts, similarity))
@@ -77,8 +77,9 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity, tile_shingles: int, c
 def _with_shingles(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Whole sets are larger than their texts, so they are made again, and only for the nodes that need them."""
     wanted = texts.drop("doc_id").join(nodes, "row_key").dropDuplicates(["row_key"])
-    return wanted.select("node", "copies", "size", "blocks", "text").mapInArrow(
-        partial(_shingle, similarity), "node long, copies long, size long, blocks array<long>, shingles array<long>"
+    return wanted.select("node", "copies", "size", "blocks", "reaches", "text").mapInArrow(
+        partial(_shingle, similarity),
+        "node long, copies long, size long, blocks array<long>, reaches array<long>, shingles array<long>",
     )
 
 

@@ -4,7 +4,8 @@ A block is cut into tiles. A task takes one tile, or two tiles of a block, build
 Pairs never leave the task: it reports each set's number of links, and just enough links to keep its groups connected.
 
 A block of more than two tiles is mostly one *crowd* of near copies. To find it, each tile meets only its neighbours.
-The members of a crowd need not meet each other again, so after that only the sets outside it meet all the rest.
+The members of a crowd need not meet each other again, so after that only the sets outside it meet the rest, and only
+where the tree over the tiles (``tile_tree``) cannot rule it out.
 """
 
 from typing import NamedTuple
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from matchloom.llm.batches import flat_lists, owners_of, ranges
 from matchloom.llm.components import linked_groups, united
 from matchloom.llm.signature_tree import SetCollection
+from matchloom.llm.tile_tree import in_ordered_tiles, meeting_tiles, tile_signatures
 from matchloom.operators.keys import union_all
 from matchloom.operators.skew import splittable
 from matchloom.workspace import Scratch, task_count
@@ -35,7 +37,7 @@ class Links(NamedTuple):
 
 
 class TileSearch:
-    """A search of the written table ``sets``: ``node``, ``copies``, ``size``, ``blocks`` and ``shingles``.
+    """A search of the written table ``sets``: ``node``, ``copies``, ``size``, ``blocks``, ``reaches``, ``shingles``.
 
     With ``count_links`` a crowd is a clique, whose inner links are counted without being looked at. Without it a
     crowd is a whole component, and the counts mean nothing.
@@ -45,13 +47,22 @@ class TileSearch:
         self._sets, self._percent, self._count_links, self._scratch = sets, percent, count_links, scratch
         weight = F.sum(F.col("size") + SET_OVERHEAD)
         fair_share = (sets.agg(weight).first()[0] or 0) / task_count(sets.sparkSession)
-        tile_weight = min(tile_shingles, max(fair_share, tile_shingles / 4))
-        self._tile_count = F.least(F.ceil(weight / tile_weight), F.count("*"))
+        self._tile_weight = min(tile_shingles, max(fair_share, tile_shingles / 4))
+        self._tile_count = F.least(F.ceil(weight / self._tile_weight), F.count("*"))
 
     def run(self) -> Links:
-        members = self._sets.select("node", "size", F.explode("blocks").alias("block"))
-        blocks = members.groupBy("block").agg(F.count("*").alias("members"), self._tile_count.alias("tiles"))
-        members = members.join(splittable(blocks.where("members > 1").drop("members")), "block")
+        members = self._sets.selectExpr("node", "size", "inline(arrays_zip(blocks, reaches)) AS (block, reach)")
+        blocks = members.groupBy("block").agg(
+            F.count("*").alias("members"),
+            self._tile_count.alias("tiles"),
+            F.min("size").alias("smallest"),
+            F.max("reach").alias("farthest"),
+        )
+        members = (
+            members.join(splittable(blocks.where("members > 1 AND farthest >= smallest")), "block")
+            .where("reach >= smallest OR farthest >= size")
+            .select(*members.columns, "tiles")
+        )
         members = self._scratch.table(members.withColumn("crowd", F.col("node")))
         neighbours = F.expr("sequence(greatest(tile - 1, 0), least(tile + 1, tiles - 1))")
         parts = []
@@ -87,15 +98,15 @@ class TileSearch:
         return close.join(splittable(cliques), "component").selectExpr("node", "root", "documents - copies AS links")
 
     def _meet_outsiders(self, members: DataFrame) -> DataFrame:
-        """Tile each block's largest crowd apart from the other sets, and let only their tiles meet all tiles."""
+        """Tile each block's largest crowd apart from the other sets, whose tiles meet all that may hold a link."""
         sizes = members.groupBy("block", "crowd").count()
         largest = sizes.groupBy("block").agg(F.max(F.struct("count", "crowd"))["crowd"].alias("largest"))
         members = members.join(splittable(largest), "block").withColumn("outside", F.expr("crowd != largest"))
-        members = self._scratch.table(members)
-        outsiders = members.where("outside").groupBy("block").agg(self._tile_count.alias("outer_tiles"))
-        tile = F.when(F.col("outside"), _tile("outer_tiles")).otherwise(F.col("outer_tiles") + _tile("tiles"))
-        partners = F.expr("sequence(0, outer_tiles + IF(outside, tiles, 0) - 1)")
-        return self._traverse(members.join(splittable(outsiders), "block"), tile, partners)
+        members = self._scratch.table(in_ordered_tiles(members, F.col("size") + SET_OVERHEAD, self._tile_weight))
+        pairs = meeting_tiles(self._scratch.table(tile_signatures(members)), self._percent)
+        guests = self._scratch.table(pairs.withColumn("tile", F.explode(F.array_distinct(F.array("low", "high")))))
+        partner = F.expr("array(low + high - tile)")
+        return self._traverse(members.join(guests, ["block", "tile"]), F.col("tile"), partner)
 
     def _traverse(self, members: DataFrame, tile: Column, partners: Column) -> DataFrame:
         meetings = members.withColumn("tile", tile).withColumn("partner", F.explode(partners)).selectExpr(
@@ -126,7 +137,7 @@ def _link_tiles(sets: pa.Table, percent: int, count_links: bool) -> pa.Table:
     for ones, others in SetCollection(shingles, np.diff(offsets)).links(left, right, percent):
         new = crowds[ones] != crowds[others]
         if count_links:
-            new &= ~_met_before(sets["blocks"], block, ones, others)
+            new &= _counted_here(sets, block, ones, others)
         ones, others = ones[new], others[new]
         np.add.at(links, ones, copies[others])
         np.add.at(links, others, copies[ones])
@@ -134,13 +145,19 @@ def _link_tiles(sets: pa.Table, percent: int, count_links: bool) -> pa.Table:
     return pa.table({"node": nodes, "root": nodes[roots], "links": links}).filter(links > 0)
 
 
-def _met_before(blocks: pa.ChunkedArray, block: int, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Whether each pair also shares a block with a smaller number, where its link is counted instead."""
-    numbers, offsets = flat_lists(blocks)
-    earlier = numbers < block
-    owners = owners_of(np.diff(offsets))[earlier]
-    seats = np.unique(numbers[earlier], return_inverse=True)[1] * len(blocks)
-    counts = np.bincount(owners, minlength=len(blocks))[ones]
-    pairs = owners_of(counts)
-    shared = np.isin(seats[ranges(np.searchsorted(owners, ones), counts)] + others[pairs], seats + owners)
-    return np.bincount(pairs[shared], minlength=len(ones)) > 0
+def _counted_here(sets: pa.Table, block: int, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Whether this is the first block in which each pair is sure to meet, because one is within the other's reach."""
+    (numbers, offsets), (reaches, _) = flat_lists(sets["blocks"]), flat_lists(sets["reaches"])
+    so_far, sizes = numbers <= block, sets["size"].to_numpy()
+    owners, numbers, reaches = owners_of(np.diff(offsets))[so_far], numbers[so_far], reaches[so_far]
+    columns = np.unique(numbers, return_inverse=True)[1]
+    seats = owners * len(numbers) + columns
+    counts = np.bincount(owners, minlength=len(sets))[ones]
+    pairs, own = owners_of(counts), ranges(np.searchsorted(owners, ones), counts)
+    wanted = others[pairs] * len(numbers) + columns[own]
+    theirs = np.searchsorted(seats, wanted)
+    in_reach = (reaches[own] >= sizes[others[pairs]]) | (reaches[theirs] >= sizes[ones[pairs]])
+    sure = (seats[theirs] == wanted) & in_reach
+    first_blocks = np.full(len(ones), block + 1)
+    np.minimum.at(first_blocks, pairs[sure], numbers[own[sure]])
+    return first_blocks == block

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from matchloom.llm import signature_tree
+from matchloom.llm import signature_tree, tile_tree
 from matchloom.llm.jaccard_blocks import Similarity
 from matchloom.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from matchloom.llm.jaccard_tiles import TileSearch
@@ -103,7 +103,9 @@ def test_links_are_counted_once_across_blocks_and_tiles(spark, without_broadcast
     assert unordered(records(found)) == unordered(brute_force(rows, similarity)[0])
 
 
-def test_the_links_of_a_crowd_are_counted_without_its_tiles_meeting(spark, monkeypatch):
+@pytest.fixture
+def meetings(monkeypatch) -> list[int]:
+    """For each traversal from now on, the number of sets that it sends to tasks."""
     traverse, meetings = TileSearch._traverse, []
 
     def counted(self, members, tile, partners):
@@ -111,6 +113,27 @@ def test_the_links_of_a_crowd_are_counted_without_its_tiles_meeting(spark, monke
         return traverse(self, members, tile, partners)
 
     monkeypatch.setattr(TileSearch, "_traverse", counted)
+    return meetings
+
+
+def test_pages_that_share_only_a_template_never_meet(spark, meetings):
+    template = prose(0, 200)
+    rows = [(number, f"{template} {prose(1 + number, 35)}") for number in range(600)]
+    assert drop_near_duplicates(documents(spark, rows), tile_shingles=8_000).count() == len(rows)
+    assert sum(meetings) == 0
+
+
+def test_among_templated_pages_only_the_tiles_with_short_pages_meet_the_rest(spark, meetings, monkeypatch):
+    monkeypatch.setattr(tile_tree, "FAN_OUT", 4)
+    template, own_words = prose(0, 200), [2, 9, 17, *[27, 31, 36, 44, 60] * 100]
+    texts = [f"{template} {prose(1 + place, words)}" for place, words in enumerate(own_words)]
+    rows = list(enumerate(texts + [f"{text} too" for text in texts[3::3]]))
+    found = jaccard_join(documents(spark, rows), tile_shingles=8_000)
+    assert unordered(records(found)) == unordered(brute_force(rows)[0])
+    assert sum(meetings) <= 6 * len(rows)
+
+
+def test_the_links_of_a_crowd_are_counted_without_its_tiles_meeting(spark, meetings):
     rows = [(number, f"{prose(0, 60)} page {number}") for number in range(1_500)]
     found = jaccard_join(documents(spark, rows), tile_shingles=15_000)
     assert found.select("component_id", "n_links").distinct().collect() == [(0, 1_499)]
