@@ -28,7 +28,7 @@ def find_exact_duplicates(
 
     Of the rows whose normalized texts are equal, the one with the largest id stays. A null text equals an empty
     one, and a null id is the smallest. Rows that repeat an id within a group all count and get the same verdict.
-    Other columns are ignored, and no rows give no rows.
+    Long texts are compared whole. Other columns are ignored, and no rows give no rows.
     """
     contents = _contents(docs, normalize, digest)
     return _with_winners(contents, salts).select(

@@ -41,7 +41,7 @@ def assign_shards(rows: DataFrame, key: str, weights: Mapping[int, float], seed:
     """Add each row's ``shard``, and its ``slot`` there: a place from 0, without gaps, in a seeded random order.
 
     Rows with equal keys, null included, share a shard but get slots of their own, spread over it by their content.
-    Columns already named ``shard`` or ``slot`` are replaced. No rows give no rows.
+    A long text is hashed whole. Columns already named ``shard`` or ``slot`` are replaced. No rows give no rows.
     """
     rows, row = rows.drop("shard", "slot"), F.col("row")
     hashable = [row[name] for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
@@ -63,7 +63,7 @@ def assign_shards(rows: DataFrame, key: str, weights: Mapping[int, float], seed:
 def moved_rows(
     rows: DataFrame, key: str, before: Mapping[int, float], after: Mapping[int, float], seed: int = 0
 ) -> DataFrame:
-    """The rows that change shard between two layouts, with ``from_shard`` and ``to_shard``."""
+    """The rows that change shard between two layouts, with ``from_shard`` and ``to_shard`` added or replaced."""
     shards = {"from_shard": shard_of(F.col(key), before, seed), "to_shard": shard_of(F.col(key), after, seed)}
     return rows.withColumns(shards).where("from_shard != to_shard")
 

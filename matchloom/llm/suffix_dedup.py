@@ -46,8 +46,9 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400, bucket_bytes: i
 
     A byte of the UTF-8 text goes if it lies in a string of ``length`` bytes that also starts anywhere else in the
     input, the same document included. A cut may fall inside a character, so ``kept`` is binary. A null text is
-    empty, and a text shorter than ``length`` loses nothing. Rows with null or repeated ids are documents like any
-    other, so repeated rows remove each other. Other columns are ignored, and no rows give no rows.
+    empty, a text shorter than ``length`` loses nothing, and a long one is searched whole. Rows with null or repeated
+    ids are documents like any other, so repeated rows remove each other. Other columns are ignored, and no rows give
+    no rows.
     """
     if length < MIN_LENGTH:
         raise ValueError(f"length must be at least {MIN_LENGTH}")

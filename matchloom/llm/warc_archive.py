@@ -53,7 +53,8 @@ def archive_pages(pages: DataFrame, min_revisit_bytes: int = 0, date: str = UNKN
     Of pages with equal payloads of at least ``min_revisit_bytes``, the first by id and URL is a response, and the
     others revisit it. Null html is empty. A null id sorts last and is left out of the header. A null or empty URL is
     ``about:blank``, and line breaks and spaces in URLs are percent-encoded. Rows that repeat all three columns each
-    get a record with an id of its own. Other columns are ignored, and no rows give an empty archive.
+    get a record with an id of its own. A long page is stored whole. Other columns are ignored, and no rows give an
+    empty archive.
     """
     payload = whole_text("html").cast("binary")
     page_id = F.col("page_id").cast("long")

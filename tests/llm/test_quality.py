@@ -5,6 +5,7 @@ import pytest
 
 from matchloom.llm import quality
 from matchloom.llm.quality import BASE_POLICY, CURRENT_POLICY, Policy, mask_of
+from matchloom.llm.queries import quality_ablations, quality_verdicts
 from tests.llm.support import documents, plan_of, prose, records, unordered, words_of
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -104,3 +105,17 @@ def test_the_filter_measures_once_without_python_or_a_shuffle(spark, sample_dir)
     plan = plan_of(quality.drop_low_quality(spark.read.parquet(f"{sample_dir}/documents.parquet")))
     assert plan.count("split(") == 1
     assert not any(node in plan for node in ("Python", "Arrow", "Exchange"))
+
+
+def test_the_queries_report_the_base_verdict_and_agree_with_each_other(spark, data_root, sample_rows):
+    found = quality_verdicts(spark, str(data_root / "sf0.001"))
+    counts = [(name, "bigint") for name in ["doc_id", *MEASURES]]
+    assert found.dtypes[:8] == [*counts, ("base_failed", "boolean"), ("kept", "boolean")]
+    measured = [(doc_id, *measure(text)) for doc_id, text, _ in sample_rows]
+    verdicts = records(found)
+    expected = [(*row, row[1] < 50 or 100 * row[5] > 50 * row[1]) for row in measured]
+    assert unordered(tuple(row.values())[:7] for row in verdicts) == unordered(expected)
+    assert not any(row["base_failed"] and row["kept"] for row in verdicts)
+    trials = records(quality_ablations(spark, str(data_root / "sf0.001")))
+    failing = {rule: sum(row["failure_bits"] & mask_of([rule]) > 0 for row in verdicts) for rule in quality.RULES}
+    assert {row["rule"]: row["failing_documents"] for row in trials} == failing

@@ -1,6 +1,8 @@
+import math
 from collections import Counter, defaultdict
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from matchloom.llm.sharding import assign_shards, equal_shards, moved_rows, shard_of, write_shards
@@ -34,6 +36,20 @@ def test_shards_fill_in_proportion_to_their_weights(spark):
     assert counts == pytest.approx({shard: 10_000 * weight for shard, weight in weights.items()}, rel=0.03)
 
 
+def test_each_key_goes_to_the_highest_bid(spark):
+    weights, keys = {0: 1, 3: 2, 9: 5}, [None, *range(-50, 200)]
+
+    def bid(key: int | None, shard: int) -> float:
+        # Spark hashes each value that is not null with the hash so far as its seed, starting from 42.
+        draw = 42
+        for value in [(7).to_bytes(4, "little"), *([] if key is None else [str(key)]), shard.to_bytes(4, "little")]:
+            draw = xxhash.xxh64_intdigest(value if isinstance(value, bytes) else value.encode(), draw)
+        return -weights[shard] / math.log(((draw >> 12) + 0.5) / 2**52)
+
+    found = documents(spark, [(key, "") for key in keys]).select("doc_id", shard_of(F.col("doc_id"), weights, seed=7))
+    assert dict(found.collect()) == {key: max(weights, key=lambda shard: bid(key, shard)) for key in keys}
+
+
 def test_a_new_shard_takes_only_its_share_and_only_into_itself(spark):
     moved = moved_rows(spark.range(34_000), "id", equal_shards(16), equal_shards(17))
     assert Counter(row.to_shard for row in moved.collect()) == pytest.approx({16: 2_000}, rel=0.08)

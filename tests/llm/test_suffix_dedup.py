@@ -1,3 +1,4 @@
+import hashlib
 import itertools
 import random
 from collections import Counter
@@ -8,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from matchloom.llm.queries import repeated_passages
 from matchloom.llm.suffix_anchors import find_runs
 from matchloom.llm.suffix_buckets import multikey_quicksort
 from matchloom.llm.suffix_dedup import remove_repeated_passages
@@ -96,3 +98,23 @@ def test_hot_passages_in_differing_contexts_are_judged_across_buckets(spark, wit
 def test_too_short_a_length_is_refused(spark):
     with pytest.raises(ValueError):
         remove_repeated_passages(documents(spark, []), length=8)
+
+
+def test_the_query_removes_a_shared_passage_by_its_bytes_and_not_by_its_words(spark, folder_of):
+    passages = {words: prose(words, words) for words in range(51, 71)}
+    rows = [
+        (100 * copy + words, f"{prose(1_000 * copy + words, 90)}{copy}{passage}{copy}{prose(-words * copy - 500, 90)}")
+        for words, passage in passages.items()
+        for copy in (1, 2)
+    ] + [(number, prose(5_000 + number, 200)) for number in range(20)]
+    found = repeated_passages(spark, folder_of(rows))
+    counts = [(name, "bigint") for name in ("doc_id", "n_bytes", "n_removed", "n_spans")]
+    assert found.dtypes == [*counts, ("kept_sha256", "string")]
+    expected = [
+        (doc_id, size, size - len(kept), len(removed), hashlib.sha256(kept).hexdigest())
+        for doc_id, size, removed, kept in brute_force(rows, 400)
+    ]
+    assert unordered(records(found)) == unordered(expected)
+    long_enough = {words for words, passage in passages.items() if len(passage) >= 400}
+    assert 0 < len(long_enough) < len(passages)
+    assert {row[0] for row in expected if row[2]} == {100 * copy + words for words in long_enough for copy in (1, 2)}
