@@ -27,9 +27,8 @@ from matchloom.llm.corpus import doc_id, whole_text
 from matchloom.llm.tokens import ID_TYPE, shared_encoder
 from matchloom.workspace import Scratch, materialize, ship_library
 
-_PIECES = (
-    "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long, underfull boolean"
-)
+_PIECES = """doc_id long, piece int, start long, length long, ids binary, row_id long, sequence_id long, offset long,
+    underfull boolean"""
 _MOVES = "item long, bin long, shift long, length long, branch long, rises boolean"
 
 
@@ -58,15 +57,18 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, packing: Packing = Pack
 
     ``ids`` holds little-endian 32-bit token ids. Only a document longer than the capacity is cut: its first piece
     takes the remainder, and the others are full. A null or empty text is one piece with just the end id. Every row
-    is packed, whether its id is null or repeated. Other columns are ignored, and no rows give no rows.
+    is packed, whether its id is null or repeated, and a last column ``row_id`` tells the pieces of copies apart. Other
+    columns are ignored, and no rows give no rows.
     """
     ship_library(docs.sparkSession)
     pack = partial(_pack_partition, Path(tokenizer_file).read_text(encoding="utf-8"), packing)
-    pieces = materialize(docs.select(doc_id(), whole_text().alias("text")).mapInArrow(pack, _PIECES))
+    texts = docs.select(doc_id(), F.monotonically_increasing_id().alias("row_id"), whole_text().alias("text"))
+    pieces = materialize(texts.mapInArrow(pack, _PIECES))
     underfull = pieces.where("underfull").withColumnRenamed("sequence_id", "item")
     moves = _merge_tree(underfull.groupBy("item").agg(F.sum("length").alias("length")), packing)
     moved = underfull.join(moves, "item").withColumns({"sequence_id": F.col("bin"), "offset": F.expr("offset + shift")})
-    return pieces.where("NOT underfull").unionByName(moved.select(*pieces.columns)).drop("underfull")
+    columns = [*pieces.drop("underfull", "row_id").columns, "row_id"]
+    return pieces.where("NOT underfull").select(columns).unionByName(moved.select(columns))
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -130,6 +132,7 @@ def _pieces(chunk: pa.RecordBatch, definition: str, packing: Packing) -> pa.Reco
             "start": ends - lengths,
             "length": lengths,
             "ids": byte_slices(ids.view(np.uint8), offsets_of(lengths) * ID_TYPE.itemsize).cast(pa.binary()),
+            "row_id": chunk["row_id"].take(owners),
         }
     )
 

@@ -101,7 +101,7 @@ def test_handing_up_only_the_emptiest_bins_costs_no_sequence(leaves):
 
 def test_the_query_fills_its_sequences_as_a_plain_packer_does(spark, tokenizer, sample_rows, folder_of):
     found = packed_pieces(spark, folder_of(sample_rows, partitions=1))
-    later = ("start", "length", "ids_crc32", "sequence_id", "offset")
+    later = ("start", "length", "ids_crc32", "sequence_id", "offset", "row_id")
     assert found.dtypes == [("doc_id", "bigint"), ("piece", "int"), *((name, "bigint") for name in later)]
     expected = [(*piece[:4], zlib.crc32(piece[4])) for piece in expected_pieces(tokenizer, sample_rows, 2048)]
     assert unordered(tuple(row.values())[:5] for row in records(found)) == unordered(expected)
@@ -113,6 +113,7 @@ def test_all_tokens_are_packed_once(spark, tokenizer, rows):
     packed = pack_documents(documents(spark, rows), standard_tokenizer())
     pieces = records(packed)
     assert unordered(list(piece.values())[:5] for piece in pieces) == unordered(expected_pieces(tokenizer, rows, 2048))
+    assert len({(piece["row_id"], piece["piece"]) for piece in pieces}) == len(pieces)
     sequences = checked_sequences(pieces, 2048)
     assert len(sequences) <= math.ceil(1.02 * sum(piece["length"] for piece in pieces) / 2048)
     assert {row["sequence_id"]: row["ids"] for row in records(assemble_sequences(packed))} == sequences
