@@ -1,6 +1,7 @@
 """File layouts that do for Parquet what indexes do for a database."""
 
 import math
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -93,12 +94,13 @@ def colocate_match_tables(
 ) -> DataFrame:
     """Bucket the match tables alike, and list the rows and matches that each holds afterwards.
 
-    Nearly every job joins or groups by match. Paying for that shuffle once here spares it to all that run
-    before the tables next change. Events stay as they are, because nothing limits their rows per match.
+    Nearly every job joins or groups by match. Paying for that shuffle once here spares it to all of them, and
+    inserts, updates and streams keep the buckets. Events stay as they are, because nothing limits their rows per match.
     """
     store = open_target(spark, data_dir, target)
-    tables = (MATCH_INFO, TEAM_STATS, PLAYER_STATS, MATCH_TIMELINE)
-    store.commit(*concurrently(spark, lambda table: store.stage_buckets(table, buckets or task_count(spark)), tables))
+    tables = [store.widened(table) for table in (MATCH_INFO, TEAM_STATS, PLAYER_STATS, MATCH_TIMELINE)]
+    stage = partial(store.stage, replace=True, buckets=buckets or task_count(spark))
+    store.commit(*concurrently(spark, lambda table: stage(table, store.read(table)), tables))
     return union_all(
         store.read(table).selectExpr(
             f"'{table.name}' AS table_name", "count(*) AS row_count", "count(DISTINCT match_id) AS matches"

@@ -4,13 +4,17 @@ Spark only knows about buckets through its catalog. The folder is therefore regi
 the moment of writing or opening it; dropping such an entry leaves the files alone.
 """
 
+import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
 from matchloom.schema import Table
+from matchloom.sources import files
+from matchloom.sources.partitions import read_paths
 
 
 @contextmanager
@@ -22,16 +26,25 @@ def _catalog_entry(spark: SparkSession) -> Iterator[str]:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def write_buckets(rows: DataFrame, path: str, buckets: int) -> None:
+def write_buckets(rows: DataFrame, path: str, buckets: int, **options: str) -> None:
     """Write one sorted file per bucket."""
     writer = rows.repartition(buckets, "match_id").write.bucketBy(buckets, "match_id").sortBy("match_id")
     with _catalog_entry(rows.sparkSession) as name:
-        writer.saveAsTable(name, format="parquet", path=path)
+        writer.saveAsTable(name, format="parquet", path=path, **options)
 
 
-def read_buckets(spark: SparkSession, table: Table, path: str, buckets: int) -> DataFrame:
-    """Open a folder that ``write_buckets`` wrote with the same number of buckets."""
+def read_buckets(spark: SparkSession, table: Table, paths: Sequence[str], buckets: int) -> DataFrame:
+    """Open, as one table, the folders or files that ``write_buckets`` wrote with this number of buckets.
+
+    A table has a single location, so the paths become one pattern. That cannot span two file systems, and the rows
+    are then read without their buckets.
+    """
+    if len({urlsplit(path)[:2] for path in paths}) > 1:
+        return read_paths(spark, table, paths)
+    spelled = [files.escaped(path) for path in paths]
+    common = os.path.commonprefix(spelled).rpartition("/")[0] + "/"
+    pattern = f"{common}{{{','.join(path.removeprefix(common) for path in spelled)}}}"
     with _catalog_entry(spark) as name:
         layout = f"CLUSTERED BY (match_id) SORTED BY (match_id) INTO {buckets} BUCKETS"
-        spark.sql(f"CREATE TABLE {name} ({table.ddl}) USING parquet {layout} LOCATION {{path}}", path=path)
+        spark.sql(f"CREATE TABLE {name} ({table.ddl}) USING parquet {layout} LOCATION {{path}}", path=pattern)
         return spark.table(name)

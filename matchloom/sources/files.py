@@ -1,5 +1,6 @@
 """Small-file operations on any file system that the cluster's Hadoop configuration knows."""
 
+import re
 import uuid
 from urllib.parse import unquote
 
@@ -39,6 +40,11 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return f"{content.getFileCount()}:{content.getLength()}:{system.getFileStatus(location).getModificationTime()}"
 
 
+def escaped(name: str) -> str:
+    """A pattern that matches only ``name``."""
+    return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", name)
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match ``pattern``, in order."""
     system, location = _locate(spark, pattern)

@@ -5,7 +5,6 @@ many tasks. Each line is parsed alone, so one that is cut off spoils no other. A
 and never change afterwards.
 """
 
-import re
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -60,7 +59,7 @@ def start_raw_collector(store: Store, landing: Landing) -> StreamingQuery:
         names = (path.rpartition("/")[2] for path in files.glob(store.spark, f"{landing.path}/[^._]*"))
         backlog = list(batched(sorted(name for name in names if name > (last or "")), landing.files_per_batch))
         for names in backlog[:-1]:
-            spelled = ",".join(re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", name) for name in names)
+            spelled = ",".join(map(files.escaped, names))
             _start(store, Landing(landing.path), f"{{{spelled}}}").awaitTermination()
     return _start(store, landing, "*")
 

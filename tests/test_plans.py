@@ -3,14 +3,18 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from matchloom.catalog import all_jobs
 from matchloom.operators.skew import splittable
 from matchloom.plans.champions.pairs import counter_picks
 from matchloom.plans.storage.layout import colocate_match_tables
 from matchloom.schema import PLAYER_STATS
+from matchloom.sources.mutations import delete_rows
 from matchloom.sources.store import Store
-from tests.support import rows_of, with_settings
+from matchloom.statements import statement_for
+from matchloom.streaming.collector import collect_matches_stream
+from tests.support import assert_same, duck, rows_of, with_settings
 
 pytestmark = pytest.mark.usefixtures("without_broadcast")
 
@@ -72,7 +76,7 @@ def test_draft_facts_are_looked_up_without_being_shuffled(plan_of):
     assert shuffles(plan) == 1 and "hashpartitioning(match_id" in plan and "partial_avg" in plan
 
 
-def test_colocated_tables_are_joined_without_a_shuffle_until_they_change(spark, sample_dir, plan_of, tmp_path):
+def test_colocated_tables_are_joined_without_a_shuffle_also_after_changes(spark, sample_dir, plan_of, tmp_path):
     root = str(tmp_path / "it's a store")
     colocate_match_tables(spark, sample_dir, root)
     assert (shuffles(plan_of("match_detail", root)), shuffles(plan_of("champion_role_counts", root))) == (0, 1)
@@ -81,11 +85,22 @@ def test_colocated_tables_are_joined_without_a_shuffle_until_they_change(spark,
     assert rows_of(counter_picks(spark, root)) == expected
 
     store = Store(spark, root)
-    store.append(PLAYER_STATS, store.read(PLAYER_STATS).limit(0))
-    assert shuffles(plan_of("match_detail", root)) > 0
+    moved = store.read(PLAYER_STATS).where(F.col("match_id") == store.read(PLAYER_STATS).first().match_id)
+    assert delete_rows(store, PLAYER_STATS, F.col("match_id") == moved.first().match_id).applied
+    store.append(PLAYER_STATS, moved)
+    store.append(PLAYER_STATS, moved.limit(0))
+    assert shuffles(plan_of("match_detail", root)) == 0
     assert rows_of(counter_picks(spark, root)) == expected
 
 
+def test_a_running_collector_keeps_the_tables_colocated(spark, sample_dir, plan_of, tmp_path):
+    root = str(tmp_path)
+    colocate_match_tables(spark, sample_dir, root)
+    collected = collect_matches_stream(spark, sample_dir, root, waves=1)
+    assert_same(collected.toArrow(), duck(sample_dir, statement_for(collect_matches_stream)))
+    assert shuffles(plan_of("match_detail", root)) == 0
+
+
 def test_a_join_into_a_splittable_aggregate_has_its_hot_partition_split(spark, capsys):
     rows = spark.range(60_000, numPartitions=8).selectExpr("id", "IF(id % 10 < 9, -1, id % 50) AS key")
     small_limits = {
