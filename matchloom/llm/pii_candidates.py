@@ -194,6 +194,20 @@ def features(text: str, span: Span) -> list[float]:
     ]
 
 
+def is_suggestive(text: str, span: Span) -> bool:
+    """Whether a candidate's format, or a word just before it, is enough to doubt that it is harmless."""
+    start, end, kind = span
+    value, earlier = text[start:end], _LETTER_RUN.findall(text[max(0, start - CONTEXT_LENGTH) : start].lower())
+    words = _LETTER_RUN.findall(value.lower())
+    telling = {
+        "email": _SPELLED_ADDRESS.search(value),
+        "ssn": value.count("-") == 2,
+        "address": any(word in _INNER_WORDS["street"] or word.endswith(_STREET_ENDINGS) for word in words),
+    }
+    announced = not _CUE_WORDS[kind].isdisjoint(earlier[-3:])
+    return announced or bool(telling.get(kind)) or _checks_out(kind, value, "".join(_DIGIT_RUN.findall(value)))
+
+
 def _distance(words: list[str], cues: frozenset[str]) -> int:
     return next((place for place, word in enumerate(words) if word in cues), CONTEXT_LENGTH)
 

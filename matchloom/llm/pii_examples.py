@@ -1,8 +1,8 @@
 """Labelled texts for training the personal-data model where no labelled documents are at hand.
 
 Made-up values, personal ones and harmless look-alikes, are planted in passages of the corpus itself. Whatever else the
-generators find in those passages counts as harmless, which teaches the model the corpus's own false alarms. The little
-real personal data among it is noise that the trees outvote.
+generators find in those passages counts as harmless, which teaches the model the corpus's own false alarms. So that it
+does not learn to overlook real personal data, passages that may hold some are left out, and none is used often.
 """
 
 import random
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from matchloom.llm.corpus import whole_text
-from matchloom.llm.pii_candidates import iban_remainder, passes_luhn
+from matchloom.llm.pii_candidates import iban_remainder, is_suggestive, passes_luhn, propose, strict_matches
 from matchloom.llm.spans import SPAN, Span
 from matchloom.workspace import ship_library
 
@@ -99,6 +99,8 @@ HARMLESS = {
 
 FILLER_WORDS = ("a", "and", "at", "for", "in", "is", "it", "me", "my", "number", "of", "on", "our", "the", "to", "us")
 
+USES_PER_PASSAGE = 3
+
 _EXAMPLES = pa.schema({"text": pa.string(), "spans": pa.list_(SPAN)})
 
 
@@ -108,13 +110,17 @@ def sample_passages(docs: DataFrame, count: int = 2_000, length: int = 1_000, se
     start = 1 + F.pmod(draw, F.greatest(F.length(text) - length, F.lit(1)))
     chosen = docs.where(F.pmod(draw, F.lit(max(docs.count(), 1))) < count)
     passages = chosen.select(F.substring(text, start.cast("int"), length).alias("passage")).distinct()
-    return [passage for (passage,) in passages.orderBy(F.xxhash64("passage")).take(count)]
+    return [
+        passage
+        for (passage,) in passages.orderBy(F.xxhash64("passage")).take(count)
+        if not any(is_suggestive(passage, span) for span in propose(passage, strict_matches(passage)))
+    ]
 
 
 def made_up_examples(
     spark: SparkSession, count: int = 12_000, seed: int = 0, passages: Sequence[str] = ()
 ) -> DataFrame:
-    """``count`` rows of ``text`` with their true ``spans``. Without ``passages``, values stand among random words."""
+    """``count`` rows of ``text`` with their true ``spans``. When the ``passages`` run out, random words follow."""
     ship_library(spark)
     return spark.range(count).mapInArrow(partial(_examples, seed, passages), from_arrow_schema(_EXAMPLES))
 
@@ -148,16 +154,19 @@ def filled(form: str, chance: random.Random, kind: str | None = None) -> str:
 
 def _examples(seed: int, passages: Sequence[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        examples = [_example(random.Random(f"{seed}:{number}"), passages) for number in batch["id"].to_pylist()]
+        examples = []
+        for number in batch["id"].to_pylist():
+            turn = number // USES_PER_PASSAGE
+            examples.append(_example(random.Random(f"{seed}:{number}"), passages[turn] if turn < len(passages) else ""))
         yield pa.RecordBatch.from_pylist(examples, _EXAMPLES)
 
 
-def _example(chance: random.Random, passages: Sequence[str]) -> dict:
+def _example(chance: random.Random, passage: str) -> dict:
     def one_of(*lists: str) -> str:
         return chance.choice([item for items in lists for item in items.split("|") if item])
 
-    filler = " ".join(chance.choice([_word(chance), chance.choice(FILLER_WORDS)]) for _ in range(chance.randrange(16)))
-    passage = chance.choice([filler, *chance.sample(passages, min(2, len(passages)))])
+    filler = [chance.choice([_word(chance), chance.choice(FILLER_WORDS)]) for _ in range(chance.randrange(16))]
+    passage = passage or " ".join(filler)
     if chance.random() < 0.35:
         forms, phrases = chance.choice(list(HARMLESS.items()))
         form, phrase = one_of(forms), one_of(phrases, "{}")

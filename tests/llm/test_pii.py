@@ -148,6 +148,12 @@ def test_unseen_formats_and_phrases_in_unseen_documents_are_found_precisely(spar
     assert len(discovered & truth) >= 0.9 * max(len(discovered), len(truth))
 
 
+def test_passages_that_may_hold_personal_data_are_not_taken_for_harmless(spark):
+    telling = ["or try (415) 555-0134", "it was 078-05-1120", "Dear Ann Example,", "at 42 Maple Street"]
+    harmless = ["Results: 512 384 1024", "a strict match, bo@example.org, teaches nothing"]
+    assert sorted(sample_passages(documents(spark, enumerate(telling + harmless)))) == harmless
+
+
 def test_trees_learn_an_interaction_and_calibration_recovers_the_noise():
     chance = np.random.default_rng(0)
     rows = chance.random((6_000, 3))
