@@ -14,6 +14,7 @@ from matchloom.schema import MATCH_FEED, MATCH_INFO, Table, required
 from matchloom.sources import feed
 from matchloom.sources.store import Store, open_target
 from matchloom.streaming.landing import DEFAULT_WAVES, Landing, backfill
+from matchloom.streaming.memory import Known, Memory, Staged
 from matchloom.workspace import Scratch
 
 _COUNTS = ("games_played", "new_games", "wins")
@@ -38,11 +39,11 @@ def _count_stored_games_once(store: Store) -> None:
         store.append_all({CHAMPION_TOTALS: stored, TOTALLED_GAMES: store.read(MATCH_INFO)})
 
 
-def add_to_totals(store: Store, feed_rows: DataFrame) -> None:
-    """Add the picks of the games that are delivered for the first time. A late game updates its old patch."""
+def add_to_totals(store: Store, feed_rows: DataFrame, known: Known) -> Staged:
+    """Add the picks of the games that are not ``known`` to have been counted. A late game updates its old patch."""
     with Scratch(store.spark) as scratch:
         delivered = scratch.table(feed.first_deliveries(feed.parse(feed_rows, players=feed.PICK_FIELDS)))
-        games = views.with_match_facts(without_keys(delivered, store.read(TOTALLED_GAMES), ["match_id"]))
+        games = views.with_match_facts(without_keys(delivered, known["match_id"], ["match_id"]))
         entries = feed.entries(games.where("winner IS NOT NULL"), "players", "patch", "winner")
         entries = entries.where(is_pick()).dropna(subset=["position", "champion_id"])
         picks = first_per_key(entries, ["match_id", "team_id", "position"], ["entry_no"])
@@ -53,14 +54,15 @@ def add_to_totals(store: Store, feed_rows: DataFrame) -> None:
             .groupBy(*CHAMPION_TOTALS.key)
             .agg(*(F.sum(name).alias(name) for name in _COUNTS))
         )
-        store.commit(store.stage(CHAMPION_TOTALS, merged, replace=True), store.stage(TOTALLED_GAMES, games))
+        return Staged([store.stage(CHAMPION_TOTALS, merged, replace=True), store.stage(TOTALLED_GAMES, games)])
 
 
 def start_champion_totals(store: Store, landing: Landing) -> StreamingQuery:
     """Start keeping the totals, which begin with the games that are stored at the first start."""
     _count_stored_games_once(store)
     deliveries = landing.read(store.spark, MATCH_FEED)
-    return landing.start(deliveries, store, CHAMPION_TOTALS.name, lambda batch: add_to_totals(store, batch))
+    memory = Memory(store, CHAMPION_TOTALS.name, {"match_id": [TOTALLED_GAMES]})
+    return memory.start(landing, deliveries, feed.parse(deliveries), partial(add_to_totals, store))
 
 
 def stream_champion_totals(
