@@ -96,7 +96,8 @@ def apply_correction(store: Store, correction: Correction) -> bool:
             named = union_all([new.select("match_id"), *deleted]).distinct()
 
             def rewritten(old: DataFrame) -> DataFrame:
-                return _with_ids(store, table, old.join(named, "match_id", "left_anti").unionByName(new))
+                merged = old.join(named, "match_id", "left_anti").unionByName(new)
+                return merged if "id" in correction.rows.get(table, new).columns else _with_ids(store, table, merged)
 
             return store.stage_rewrite(table, key_filter(named, "match_id")(store.read_with_files(table)), rewritten)
 
