@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from matchloom.models.comparison import gain_intervals
 from matchloom.models.draft import fit_champion_odds
 from matchloom.models.metrics import log_loss
+from matchloom.models.pair_effects import pair_surpluses, with_effects
 from matchloom.models.pipelines import ModelKind, train_model
 from matchloom.models.registry import Registry, Run
 from matchloom.operators.bootstrap import Bootstrap
@@ -65,6 +66,21 @@ def train_interaction_model(
     return rows.select("model", "match_id", "label", "probability", serving.alias("serving"))
 
 
+def champion_pair_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each pair of allies or lane opponents adds to the log odds, once the strength of all ten is allowed for.
+
+    A pair's plain win rate mostly repeats how strong its two champions are. Here its wins in the clean games of known
+    patch stand against the ``expected_wins`` of an additive model. ``spread`` tells how much pairs of its kind matter
+    at all, and so whether an interaction model has anything to learn.
+    """
+    games = dated_drafts(Store(spark, data_dir))
+    surpluses = materialize(pair_surpluses(train_model(games, ADDITIVE).score(games)))
+    return with_effects(surpluses).selectExpr(
+        "kind", "champion_id", "other_champion_id", "games", "wins", "wins - surplus AS expected_wins",
+        "spread", "effect", "uncertainty",
+    )
+
+
 def record_comparison(
     store: Store, scores: DataFrame, current_model: str, candidate_model: str, bootstrap: Bootstrap = Bootstrap()
 ) -> DataFrame:
