@@ -26,6 +26,9 @@ ESCAPES = {"b": "\b", "f": "\f", "n": "\n", "r": "\r", "t": "\t", "v": "\v"}
 # A dump with more blocks or more lines of statements than this, as one made of INSERT statements, is refused.
 MAX_BLOCKS, MAX_STATEMENT_LINES = 2_000, 200_000
 
+# An escape that gives one byte in octal or in hexadecimal.
+_NUMBERED = r"\\[0-7]{1,3}|\\x\p{XDigit}{1,2}"
+
 _HEADER = r"(?i)^COPY\s.*\sFROM\s+stdin\s*;\s*\z"
 
 
@@ -175,11 +178,21 @@ def _typed(rows: DataFrame, table: Table, columns: list[str]) -> DataFrame:
 def _unescaped(cell: Column) -> Column:
     """A field's text. Between its escaped backslashes, every backslash begins some other escape."""
 
-    def plain(piece: Column) -> Column:
-        numbered = F.when(piece.rlike(r"\\([0-7]|x\p{XDigit})"), F.raise_error("escapes by number are not supported"))
+    def lettered(piece: Column) -> Column:
         for letter, character in ESCAPES.items():
             piece = F.replace(piece, F.lit(f"\\{letter}"), F.lit(character))
-        return numbered.otherwise(F.replace(piece, F.lit("\\")))
+        return F.replace(piece, F.lit("\\"))
+
+    def in_hex(part: Column) -> Column:
+        number = F.when(part.startswith(r"\x"), part.substr(3, 2)).otherwise(F.conv(part.substr(2, 3), 8, 16))
+        byte = F.right(F.concat(F.lit("0"), number), F.lit(2))
+        return F.when(part.rlike(_NUMBERED), byte).otherwise(F.hex(lettered(part)))
+
+    def plain(piece: Column) -> Column:
+        # One character may take several numbered bytes, so such a piece is put together as bytes.
+        parts = F.regexp_extract_all(piece, F.lit(rf"{_NUMBERED}|\\?[^\\]+"), 0)
+        from_bytes = F.validate_utf8(F.unhex(F.array_join(F.transform(parts, in_hex), "")).cast("string"))
+        return F.when(piece.rlike(_NUMBERED), from_bytes).otherwise(lettered(piece))
 
     mended = F.array_join(F.transform(F.split(cell, r"\\\\"), plain), "\\")
     return F.when(~cell.contains("\\"), cell).when(cell != NULL, mended)
