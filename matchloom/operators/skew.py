@@ -87,13 +87,19 @@ def perhaps_among(rows: DataFrame, wanted: DataFrame, column: str, expected: int
     This thins out the large side of a join before its shuffle. The wanted hashes become a Bloom filter of bounded
     size, with one row per word of bits. If they are too many for it, all rows pass.
     """
+    return split_among(rows, wanted, column, expected)[0]
+
+
+def split_among(rows: DataFrame, wanted: DataFrame, column: str, expected: int) -> tuple[DataFrame, DataFrame]:
+    """The rows that ``perhaps_among`` passes, and the rest, which are surely not wanted and can bypass a join."""
     words = min(expected // 8 + 1, MAX_BROADCAST_ROWS)
     if expected > 32 * words:
-        return rows
+        return rows, rows.limit(0)
     word = F.expr(f"pmod(shiftright({column}, 18), {words})")
     bits = " | ".join(f"shiftleft(1L, int(shiftright({column}, {shift}) & 63))" for shift in (0, 6, 12))
     bloom = wanted.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    return rows.join(F.broadcast(bloom), (word == F.col("_word")) & F.expr(f"({bits}) & ~_bits = 0"), "left_semi")
+    passes = (word == F.col("_word")) & F.expr(f"({bits}) & ~_bits = 0")
+    return rows.join(F.broadcast(bloom), passes, "left_semi"), rows.join(F.broadcast(bloom), passes, "left_anti")
 
 
 def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:

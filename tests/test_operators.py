@@ -14,7 +14,14 @@ from matchloom.operators.graph import connected_components, hop_counts
 from matchloom.operators.history import as_of_join, with_recent
 from matchloom.operators.numbering import number_rows
 from matchloom.operators.pairs import recurring_pairs
-from matchloom.operators.skew import HotKeys, broadcast_if_small, find_hot_keys, perhaps_among, salted_lookup
+from matchloom.operators.skew import (
+    HotKeys,
+    broadcast_if_small,
+    find_hot_keys,
+    perhaps_among,
+    salted_lookup,
+    split_among,
+)
 from matchloom.operators.slots import pivot_slots
 from matchloom.sources import files
 from matchloom.workspace import Scratch, report_frame, scratch_folder
@@ -155,3 +162,10 @@ def test_a_bloom_filter_passes_every_wanted_row_and_few_others(spark):
     rows = spark.range(50_000).selectExpr("id", "xxhash64(id) AS hash")
     passed = perhaps_among(rows, rows.where("id < 5000"), "hash", 5_000)
     assert passed.where("id < 5000").count() == 5_000 and passed.count() < 8_000
+
+
+@pytest.mark.parametrize("wanted, expected", [(0, 0), (100, 100), (100, 10**9)])
+def test_a_split_by_bloom_filter_gives_each_row_to_one_side(spark, wanted, expected):
+    rows = spark.range(1_000)
+    perhaps, rest = map(rows_of, split_among(rows, spark.range(wanted), "xxhash64(id)", expected))
+    assert sorted(perhaps + rest) == rows_of(rows) and all(number >= wanted for (number,) in rest)
