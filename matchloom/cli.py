@@ -91,7 +91,9 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> int:
     store, now = Store(spark, args.store), datetime.now(UTC)
     if args.sqlite:
         source = SqliteFiles(spark, args.sqlite, renames=dict(args.rename), ignored=args.ignore)
-        report = load_database_files(source, store, now)
+        report = load_database_files(source, store, now, matches=args.matches)
+    elif args.matches:
+        raise SystemExit("--matches needs --sqlite")
     else:
         rows = spark.read.schema(SOURCE_ROWS.ddl).parquet(args.source_rows)
         with Scratch(spark) as scratch:
@@ -211,6 +213,7 @@ def _parser() -> argparse.ArgumentParser:
     load = command(_load)
     load.add_argument("--rename", type=_assignment, action="append", default=[], metavar="SQLITE_NAME=NAME")
     load.add_argument("--ignore", action="append", default=[], metavar="TABLE.COLUMN")
+    load.add_argument("--matches", metavar="CONDITION", help="load only these matches of the SQLite files")
     source = load.add_mutually_exclusive_group(required=True)
     source.add_argument("--sqlite", metavar="PATTERN")
     source.add_argument("--source-rows", metavar="PATH")

@@ -7,15 +7,16 @@ and go through the loader's conversions, which mend them or tell what is wrong.
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchloom.functions.loose_values import converted_value_sql
 from matchloom.operators.constraints import default_sql
 from matchloom.operators.keys import union_all
 from matchloom.operators.profile import value_counts
+from matchloom.operators.skew import broadcast_if_small
 from matchloom.plans.loading.loader import Loader
-from matchloom.schema import COLLECTOR_TABLES, SOURCE_ROWS, Field, Table
+from matchloom.schema import COLLECTOR_TABLES, MATCH_INFO, SOURCE_ROWS, Field, Table
 from matchloom.sources.sqlite import SqliteFiles
 from matchloom.sources.sqlite_source import ABSENT, RESCUED, ROW_NO
 from matchloom.sources.store import Store
@@ -42,15 +43,21 @@ def profile_database_files(source: SqliteFiles, tables: Sequence[str] | None = N
 
 
 def load_database_files(
-    source: SqliteFiles, store: Store, load_time: datetime, tables: Sequence[Table] = COLLECTOR_TABLES
+    source: SqliteFiles,
+    store: Store,
+    load_time: datetime,
+    tables: Sequence[Table] = COLLECTOR_TABLES,
+    matches: Column | str | None = None,
 ) -> DataFrame:
     """Load the collectors' SQLite files into ``store``, and return the full report with times and rates.
 
-    Derived columns are kept where the files have them.
+    Derived columns are kept where the files have them. With a condition on the ``matches``, only those that pass it
+    are loaded, with their child rows; the others are neither counted nor quarantined. SQLite itself tests the condition,
+    on the values as stored: a time is a text there, and a value of the wrong type or an absent one is null.
     """
     found = [table for table in tables if table.name in source.tables]
     with Scratch(store.spark) as scratch:
-        scans = concurrently(store.spark, lambda table: scratch.table(_converted(source, table, load_time)), found)
+        scans = _scans(source, found, load_time, matches, scratch)
         loose = [rows.where("row_json IS NOT NULL").select(SOURCE_ROWS.columns) for rows in scans]
         sound = {
             table.name: rows.where("row_json IS NULL").drop("table_name", "row_json")
@@ -59,7 +66,28 @@ def load_database_files(
         return Loader(store, union_all([source.scan([]), *loose]), load_time, scratch, sound).load_all(tables)
 
 
-def _converted(source: SqliteFiles, table: Table, load_time: datetime) -> DataFrame:
+def _scans(
+    source: SqliteFiles, tables: Sequence[Table], load_time: datetime, matches: Column | str | None, scratch: Scratch
+) -> list[DataFrame]:
+    """The ``_converted`` rows of each table, as written, without those that belong to other ``matches``."""
+    if matches is None:
+        return concurrently(source.spark, lambda table: scratch.table(_converted(source, table, load_time)), tables)
+    chosen = scratch.table(_converted(source, MATCH_INFO, load_time, matches))
+    # An id that is stored as a number is only in the row's text.
+    match_id = F.coalesce("match_id", F.from_json("row_json", "map<string, string>")["match_id"])
+    ids = broadcast_if_small(chosen.select(match_id.alias("chosen_id")))
+
+    def scan(table: Table) -> DataFrame:
+        if table.name == MATCH_INFO.name:
+            return chosen
+        rows = _converted(source, table, load_time)
+        is_child = table.parent == MATCH_INFO
+        return scratch.table(rows.join(ids, match_id == F.col("chosen_id"), "left_semi") if is_child else rows)
+
+    return concurrently(source.spark, scan, tables)
+
+
+def _converted(source: SqliteFiles, table: Table, load_time: datetime, where: Column | str | None = None) -> DataFrame:
     """A table's rows in its own types and with its defaults. Those that are not plainly sound have a ``row_json``."""
     stored = {field.name: _STORED_AS.get(field.type, field.type) for field in table.data_fields}
 
@@ -75,7 +103,7 @@ def _converted(source: SqliteFiles, table: Table, load_time: datetime) -> DataFr
     faults = [f"`{name}` IS NULL" for name in table.required]
     faults += [f"`{field.name}` IS NOT NULL AND ({value(field)}) IS NULL" for field in converted]
     spelled = f"to_json(struct({', '.join(f'`{name}`' for name in stored)}))"
-    return source.read(table.name, stored).selectExpr(
+    return source.read(table.name, stored, where).selectExpr(
         f"{ROW_NO} AS row_no",
         f"'{table.name}' AS table_name",
         f"coalesce({RESCUED}, IF({' OR '.join(['false', *faults])}, {spelled}, NULL)) AS row_json",

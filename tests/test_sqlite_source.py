@@ -118,3 +118,22 @@ def test_typed_rows_load_exactly_as_their_text_would(spark, tmp_path):
     assert rows_of(report, "rows_read", "inserted", "rejected") == [(3, 2, 1), (4, 3, 1), (7, 3, 3)]
     for table in (*tables, LOAD_QUARANTINE.without("row_json")):
         assert rows_of(typed.read(table)) == rows_of(spelled.read(table))
+
+
+def test_a_load_of_some_matches_takes_their_children_and_passes_over_the_others(spark, tmp_path):
+    sqlite_file(
+        tmp_path / "collector.db",
+        """CREATE TABLE match_info (match_id, region, game_duration);
+        INSERT INTO match_info VALUES ('a', 'kr', 9), ('b', 'euw', 9), (7, 'kr', 9), ('bad', 'kr', 'long'), ('c', 1, 9);
+        CREATE TABLE team_stats (match_id, team_id);
+        INSERT INTO team_stats VALUES ('a', 100), ('b', 100), (7, 100), ('7', 200), ('bad', 100), (NULL, 100);
+        CREATE TABLE champion_patch_stats (champion_id, patch);
+        INSERT INTO champion_patch_stats VALUES (1, '15.1');""",
+    )
+    source, store = SqliteFiles(spark, f"{tmp_path}/*.db"), Store(spark, str(tmp_path / "store"))
+    load_database_files(source, store, NOON, [MATCH_INFO, TEAM_STATS, CHAMPION_PATCH_STATS], matches="region = 'kr'")
+    assert rows_of(store.read(MATCH_INFO), "match_id") == [("7",), ("a",)]
+    assert rows_of(store.read(TEAM_STATS), "match_id", "team_id") == [("7", 100), ("7", 200), ("a", 100)]
+    assert store.read(CHAMPION_PATCH_STATS).count() == 1
+    refused = rows_of(store.read(LOAD_QUARANTINE), "table_name", "reason")
+    assert refused == [("match_info", "bad_type"), ("team_stats", "orphan")]
