@@ -40,6 +40,9 @@ class Leaves:
         spelled = (F.coalesce(F.concat(F.octet_length(text), F.lit(":"), text), F.lit("-")) for text in texts)
         return F.sha2(F.concat(*spelled), 256)
 
+    def columns(self) -> list[Column]:
+        return [F.col(self.group).alias("group"), F.col(self.key).alias("key"), self.digest().alias("digest")]
+
 
 def fold_proof(leaf: Column, proof: Column) -> Column:
     """The root that a leaf and its proof lead to. Checking a record takes no more than this."""
@@ -81,7 +84,7 @@ class Manifest:
         ship_library(self._spark)
         with Scratch(self._spark) as scratch:
             offered = _in_order(records, self._leaves, scratch).drop("row_no")
-            recorded = self._spark.read.parquet(f"{self._path}/leaves").withColumnRenamed("digest", "leaf")
+            recorded = self._recorded().withColumnRenamed("digest", "leaf")
             located = _join_alike(offered, recorded, "group", "key", "occurrence")
             located = materialize(located.join(self.subroots().select("tree", "subroot"), "tree", "left"))
         proven = self._with_proofs(located.where("tree IS NOT NULL"), "groups", self._shape.tiers(self._largest))
@@ -96,6 +99,43 @@ class Manifest:
             )
         )
 
+    def differences(self, records: DataFrame) -> DataFrame:
+        """How a whole copy departs from the dataset. Unlike ``verify``, this also finds the records that it lacks.
+
+        Gives each group and key that differs, with its numbers of rows ``removed`` and ``added``; a changed row is one
+        of each. Nulls equal nulls and repeated rows count one by one, so only a faithful copy gives no rows.
+        """
+        return self._net_changes(self._recorded(), records.select(self._leaves.columns()))
+
+    def changes_since(self, earlier: "Manifest") -> DataFrame:
+        """The ``differences`` of this dataset from an ``earlier`` version, without the records of either.
+
+        Groups that have kept their subroot are passed over.
+        """
+        if self._leaves != earlier._leaves:
+            raise ValueError("the manifests make their leaves differently")
+
+        def unmatched(one: Manifest, other: Manifest) -> DataFrame:
+            same = other.subroots().select("group", "subroot", F.lit(True).alias("kept"))
+            trees = _join_alike(one.subroots(), same, "group", "subroot").where("kept IS NULL").select("tree")
+            return one._recorded().join(broadcast_if_small(materialize(trees)), "tree", "left_semi")
+
+        return self._net_changes(unmatched(earlier, self), unmatched(self, earlier))
+
+    def _recorded(self) -> DataFrame:
+        return self._spark.read.parquet(f"{self._path}/leaves")
+
+    def _net_changes(self, before: DataFrame, after: DataFrame) -> DataFrame:
+        signs = (before, -1), (after, 1)
+        return (
+            union_all(leaves.select("group", "key", "digest", F.lit(sign).alias("sign")) for leaves, sign in signs)
+            .groupBy("group", "key", "digest")
+            .agg(F.sum("sign").alias("net"))
+            .where("net != 0")
+            .groupBy(F.col("group").alias(self._leaves.group), F.col("key").alias(self._leaves.key))
+            .agg(F.expr("sum(greatest(-net, 0)) AS removed"), F.expr("sum(greatest(net, 0)) AS added"))
+        )
+
     def _log(self, part: str) -> DataFrame:
         return self._spark.read.schema(from_arrow_schema(LOG)).parquet(f"{self._path}/log/{part}/*")
 
@@ -177,9 +217,8 @@ def _append_blocks(nodes: DataFrame, shape: Shape, tier: int) -> DataFrame:
 
 def _in_order(records: DataFrame, leaves: Leaves, scratch: Scratch) -> DataFrame:
     """Each record's ``group``, ``key`` and ``digest``, its ``row_no`` in that order, and its key's ``occurrence``."""
-    named = F.col(leaves.group).alias("group"), F.col(leaves.key).alias("key"), leaves.digest().alias("digest")
     # The last column lets the sort cut through a heap of equal rows.
-    digests = scratch.table(records.select(*named, F.monotonically_increasing_id().alias("copy")))
+    digests = scratch.table(records.select(*leaves.columns(), F.monotonically_increasing_id().alias("copy")))
     rows = number_rows(digests, digests.columns, "row_no", scratch, start=0).drop("copy")
     repeated = rows.groupBy("group", "key").agg(F.min("row_no").alias("first_row"), F.count("*").alias("rows"))
     return _join_alike(rows, splittable(repeated.where("rows > 1")), "group", "key").selectExpr(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from matchloom.llm.manifest import TOP_TREE, Leaves, Manifest, write_manifest
 from matchloom.llm.merkle_log import Shape
 from matchloom.llm.queries import manifest_report
-from tests.llm.support import documents, records, unordered
+from tests.llm.support import ODD_ROWS, documents, records, unordered
 
 LEAVES = Leaves(fields=("doc_id", "text", "source"))
 
@@ -97,6 +97,19 @@ def test_a_reopened_manifest_tells_whole_rows_from_changed_and_foreign_ones(spar
     assert unordered(verdicts) == unordered(expected)
 
 
+def test_lost_changed_and_added_rows_are_found_in_a_copy_and_between_two_manifests(spark, tmp_path):
+    same = [row for row in ODD_ROWS if row[2] is not None]
+    before = documents(spark, [*same, (1, "lost", "gone"), (2, "old", "a"), (3, None, None), *[(None, "x", None)] * 3])
+    after = documents(spark, [*same, (1, "found", "new"), (2, "new", "a"), (3, "", None), (None, "x", None)])
+    earlier = write_manifest(before, str(tmp_path / "earlier"), LEAVES)
+    later = write_manifest(after, str(tmp_path / "later"), LEAVES)
+    expected = [("gone", 1, 1, 0), ("new", 1, 0, 1), ("a", 2, 1, 1), (None, 3, 1, 1), (None, None, 2, 0)]
+    assert unordered(records(earlier.differences(after))) == unordered(expected)
+    assert unordered(records(later.changes_since(earlier))) == unordered(expected)
+    assert records(later.differences(after)) == []
+    assert sum(row["removed"] for row in records(later.differences(documents(spark, [])))) == later.records
+
+
 def test_a_lone_record_is_its_own_root(spark):
     docs = documents(spark, [(1, "é\n", None)]).withColumns({"lang": F.lit("fr"), "n_chars": F.lit(2)})
     leaf = digest("1:1", "-", "2:fr", "1:2", "3:é\n")
