@@ -3,10 +3,15 @@
 Junk, other languages and random strings cost many bits per byte, and boilerplate very few. The main model weighs
 context trees over bytes (``context_tree``); a word unigram model with add-one smoothing stands beside it as a
 yardstick. Both count all of their training texts and prune nothing.
+
+Those counts are all that either model needs, and they add up. So a corpus can be counted once, and saved models be
+combined at will.
 """
 
 import hashlib
+import json
 import math
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +23,7 @@ from matchloom.llm.context_tree import MAX_DEPTH, byte_grams, with_code_lengths
 from matchloom.llm.corpus import doc_id, whole_text
 from matchloom.llm.unit_tables import HEAD_UNITS, Lookup, Units, count_units, sum_values
 from matchloom.llm.words import split_words
+from matchloom.sources import files
 from matchloom.workspace import Scratch, concurrently
 
 _DIGEST_BYTES = hashlib.sha256().digest_size
@@ -28,10 +34,23 @@ def in_fold(fold: int, folds: int) -> Column:
     return F.crc32(whole_text("doc_id").cast("binary")) % folds == fold
 
 
-def score_texts(docs: DataFrame, held_out: Column, depth: int = MAX_DEPTH, head_units: int = HEAD_UNITS) -> DataFrame:
-    """Score every row with models that learn from those where ``held_out`` is not true.
+def save_text_model(docs: DataFrame, path: str, depth: int = MAX_DEPTH) -> None:
+    """Save what every ``text`` teaches in the new folder ``path``, for ``score_texts``. It counts only once finished.
+
+    Texts are taken as in ``score_texts``, and no rows give a model that teaches nothing.
+    """
+    texts = docs.select(F.lit(False).alias("held_out"), whole_text().alias("text"))
+    for name, units in _units(depth).items():
+        count_units(texts, units).drop("uses").write.parquet(f"{path}/{name}")
+    files.write_new_text(docs.sparkSession, f"{path}/summary.json", json.dumps({"depth": depth}))
+
+
+def score_texts(
+    docs: DataFrame, held_out: Column, depth: int = MAX_DEPTH, head_units: int = HEAD_UNITS, saved: Sequence[str] = ()
+) -> DataFrame:
+    """Score every row with models that learn from those where ``held_out`` is not true, and from the ``saved`` ones.
 
-    To judge one corpus by another, put both in one frame and hold out the first. A to Z are lower-cased. The result has
+    To judge one corpus by another, save the other's model and hold out all rows. A to Z are lower-cased. The result has
     ``doc_id``, ``held_out`` and:
 
     - ``score``, the log10 probability that the context trees give the text's bytes and its end, and ``bits_per_byte``,
@@ -44,19 +63,23 @@ def score_texts(docs: DataFrame, held_out: Column, depth: int = MAX_DEPTH, head_
     no rows give no rows. ``head_units`` bounds what is broadcast and changes no score.
     """
     spark = docs.sparkSession
+    for path in saved:
+        if json.loads(files.read_text(spark, f"{path}/summary.json"))["depth"] != depth:
+            raise ValueError(f"{path} was not saved with a depth of {depth}")
     texts = docs.select(doc_id(), held_out.eqNullSafe(True).alias("held_out"), whole_text().alias("text"))
-    tokens, grams = Units(_tokens, "binary"), byte_grams(depth)
+    kinds = _units(depth)
     with Scratch(spark) as scratch:
-        counts = [count_units(texts, tokens), count_units(texts, grams)]
+        counts = [_with_saved(count_units(texts, units), name, saved) for name, units in kinds.items()]
         token_counts, gram_counts = concurrently(spark, scratch.table, counts)
         total, distinct = token_counts.selectExpr("coalesce(sum(count), 0)", "count_if(count > 0)").first()
-        unigrams = token_counts.selectExpr(
+        unigrams = token_counts.where("uses > 0").selectExpr(
             "unit", "uses", "1D AS n_tokens", "double(count > 0) AS n_known",
             f"log10((count + 1) / {total + distinct + 1}D) AS base_score",
         )
+        priced = scratch.table(with_code_lengths(gram_counts, depth).where("uses > 0"))
         lookups = [
-            Lookup(tokens, unigrams, ("n_tokens", "n_known", "base_score")),
-            Lookup(grams, scratch.table(with_code_lengths(gram_counts, depth)), ("code_bits",)),
+            Lookup(kinds["tokens"], unigrams, ("n_tokens", "n_known", "base_score")),
+            Lookup(kinds["grams"], priced, ("code_bits",)),
         ]
         sums = sum_values(texts.withColumn("n_bytes", F.octet_length("text")), lookups, head_units)
     return sums.selectExpr(
@@ -65,6 +88,18 @@ def score_texts(docs: DataFrame, held_out: Column, depth: int = MAX_DEPTH, head_
     )
 
 
+def _units(depth: int) -> dict[str, Units]:
+    return {"tokens": Units(_tokens, "binary"), "grams": byte_grams(depth)}
+
+
+def _with_saved(counts: DataFrame, name: str, saved: Sequence[str]) -> DataFrame:
+    """Add the tables ``name`` of the ``saved`` models. A unit that only they know teaches, but has no uses."""
+    if not saved:
+        return counts
+    learnt = counts.sparkSession.read.parquet(*(f"{path}/{name}" for path in saved)).withColumn("uses", F.lit(0))
+    return counts.unionByName(learnt).groupBy("unit").agg(F.sum("uses").alias("uses"), F.sum("count").alias("count"))
+
+
 def _tokens(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """Each text's words, and then the empty string as its end. Long words go by their digest, to keep keys short."""
     words, counts = split_words(texts)

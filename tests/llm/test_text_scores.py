@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchloom.llm.queries import language_model_scores
-from matchloom.llm.text_scores import in_fold, score_texts
+from matchloom.llm.text_scores import in_fold, save_text_model, score_texts
 from tests.llm.support import ODD_ROWS, ascii_lower, documents, prose, records, words_of
 
 
@@ -88,6 +88,21 @@ def test_scores_equal_the_textbook_recursion_however_little_is_broadcast(spark,
     assert_close([tuple(row.values())[:6] for row in found], plain_unigrams(rows))
 
 
+def test_saved_models_together_score_as_one_that_learnt_from_all_their_texts(spark, tmp_path):
+    rows = [(1, None), (1, None), (None, "É a"), *((n, prose(n, 30, vocabulary=60)) for n in range(20, 60))]
+    unseen, training = ([row for row in rows if is_held_out(row[0]) == held] for held in (True, False))
+    parts = {str(tmp_path / "first"): training[:9], str(tmp_path / "rest"): training[9:], str(tmp_path / "none"): []}
+    for path, part in parts.items():
+        save_text_model(documents(spark, part), path)
+    found = records(score_texts(documents(spark, unseen), F.lit(True), head_units=40, saved=list(parts)))
+    trees = PlainTrees([text for _, text in training], 4)
+    assert unseen
+    assert_close([(row["doc_id"], row["score"]) for row in found], [(n, trees.log10(text)) for n, text in unseen])
+    assert_close([tuple(row.values())[:6] for row in found], [row for row in plain_unigrams(rows) if row[1]])
+    with pytest.raises(ValueError, match="depth"):
+        score_texts(documents(spark, unseen), F.lit(True), depth=3, saved=list(parts))
+
+
 def test_a_worked_example(spark):
     # Every node on the way has seen the end once, so each of its eight bits has the chance (1 + 1/2) / (1 + 1).
     (found,) = records(score_texts(documents(spark, [(1, None)]), F.lit(None)))
