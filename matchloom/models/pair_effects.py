@@ -25,8 +25,8 @@ def pair_surpluses(scored: DataFrame) -> DataFrame:
     """Per ``kind``, ``champion_id`` and ``other_champion_id``: ``games``, ``wins``, ``surplus`` and its ``variance``.
 
     ``scored`` has ``champions``, ``label`` and the ``probability`` of an additive model fitted on those very games.
-    Such a fit has taken some of a pair's luck into its two champions' weights, which ``variance`` leaves out. Pairs come
-    in both orders, and a champion is never paired with itself.
+    Such a fit has taken some of a pair's luck into its two champions' weights, which ``variance`` leaves out. Pairs
+    come in both orders, and a champion is never paired with itself.
     """
 
     def pair(kind: str, one: int, other: int) -> str:

@@ -52,8 +52,8 @@ def load_database_files(
     """Load the collectors' SQLite files into ``store``, and return the full report with times and rates.
 
     Derived columns are kept where the files have them. With a condition on the ``matches``, only those that pass it
-    are loaded, with their child rows; the others are neither counted nor quarantined. SQLite itself tests the condition,
-    on the values as stored: a time is a text there, and a value of the wrong type or an absent one is null.
+    are loaded, with their child rows; the others are neither counted nor quarantined. SQLite itself tests the
+    condition, on the values as stored: a time is a text there, and a value of the wrong type or an absent one is null.
     """
     found = [table for table in tables if table.name in source.tables]
     with Scratch(store.spark) as scratch:
