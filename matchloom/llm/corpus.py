@@ -5,6 +5,9 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchloom.operators.skew import split_among
+from matchloom.workspace import materialize
+
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -42,9 +45,18 @@ def uniform(draw: Column) -> Column:
 
 
 def rows_with_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """One row of ``docs``, with all its columns, for each ``row_key`` in ``keys``."""
-    keyed = docs.select(row_key(), F.struct("*").alias("document"))
-    return keyed.join(keys, "row_key", "left_semi").dropDuplicates(["row_key"]).select("document.*")
+    """One row of ``docs``, with all its columns, for each ``doc_id`` and ``row_key`` of theirs that is in ``keys``.
+
+    A row whose id is wanted and is its alone needs no closer look, and stays in its task. So only the ids are shuffled
+    in full, and the texts of the other rows, unless those are too many for a Bloom filter.
+    """
+    ids = docs.select(doc_id(), F.lit(False).alias("wanted")).union(keys.select("doc_id", F.lit(True)))
+    verdicts = ids.groupBy("doc_id").agg(F.expr("bool_or(wanted) AND count_if(NOT wanted) = 1 AS settled"))
+    open_ids = materialize(verdicts.where("NOT settled").select("doc_id"))
+    keyed = docs.select(doc_id(), row_key(), F.struct("*").alias("document"))
+    doubted, settled = split_among(keyed, open_ids, "xxhash64(doc_id)", open_ids.count())
+    chosen = doubted.join(keys.select("row_key"), "row_key", "left_semi").dropDuplicates(["row_key"])
+    return settled.select("document.*").union(chosen.select("document.*"))
 
 
 def numbered(sketches: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ def find_exact_duplicates(
 def drop_exact_duplicates(docs: DataFrame, normalize: TextFunction = ascii_lower, salts: int = SALTS) -> DataFrame:
     """Exactly one row, with all its columns, of each group of ``find_exact_duplicates``, even where ids repeat."""
     winners = _combine(_contents(docs, normalize, sha256), F.struct("doc_id", "row_key"), salts)
-    return rows_with_keys(docs, winners.select("winner.row_key"))
+    return rows_with_keys(docs, winners.select("winner.*"))
 
 
 def _contents(docs: DataFrame, normalize: TextFunction, digest: TextFunction) -> DataFrame:

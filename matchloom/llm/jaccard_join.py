@@ -48,7 +48,7 @@ def drop_near_duplicates(
     """
     members = _grouped_rows(docs, similarity, tile_shingles, count_links=False)
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "row_key"))
-    return rows_with_keys(docs, members.groupBy("component").agg(first["row_key"].alias("row_key")))
+    return rows_with_keys(docs, members.groupBy("component").agg(first.alias("first")).select("first.*"))
 
 
 def _grouped_rows(docs: DataFrame, similarity: Similarity, tile_shingles: int, count_links: bool) -> DataFrame:

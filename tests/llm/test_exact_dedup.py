@@ -49,3 +49,10 @@ def test_dropping_leaves_one_whole_row_of_each_text(spark, rows):
     assert kept.dtypes == docs.dtypes
     expected = [(ids[-1], text) for text, ids in groups_of(rows).items()]
     assert unordered((row["doc_id"], ascii_lower(row["text"])) for row in records(kept)) == unordered(expected)
+
+
+def test_a_row_that_only_shares_its_id_with_a_winner_goes(spark, without_broadcast):
+    lone = [(number, f"text {number}") for number in range(10, 300)]
+    rows = [(1, "own"), (1, "copy"), (2, "COPY"), (None, "copy"), (3, "twice"), (3, "twice"), *lone]
+    kept = records(drop_exact_duplicates(documents(spark, rows)).select("doc_id", "text"))
+    assert unordered(kept) == unordered([(1, "own"), (2, "COPY"), (3, "twice"), *lone])
