@@ -21,7 +21,7 @@ from matchloom.llm.corpus import doc_id, numbered, representatives, row_key, who
 from matchloom.llm.suffix_anchors import RUN_LIST, STRETCH_LIST, find_runs, lead_length
 from matchloom.llm.suffix_buckets import RUNS, cut_runs, sort_bucket
 from matchloom.operators.keys import union_all
-from matchloom.operators.skew import splittable
+from matchloom.operators.skew import perhaps_among, split_among, splittable
 from matchloom.workspace import Scratch, materialize, release_shuffles, ship_library, task_count
 
 MIN_LENGTH = 16
@@ -31,6 +31,8 @@ REFINEMENT = 16
 # A bucket is sorted in memory. It gets about this many bytes of suffixes, or down to a fiftieth if tasks are idle.
 BUCKET_BYTES = 16 << 20
 
+_KEY_HASH = "xxhash64(row_key)"
+
 _CLEANED = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -61,7 +63,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400, bucket_bytes: i
         suspects = scratch.table(_runs_with_recurring_leads(sketches))
         release_shuffles(spark)
         runs = scratch.table(
-            texts.join(suspects, "row_key")
+            perhaps_among(texts, suspects, _KEY_HASH, suspects.count())
+            .join(suspects, "row_key")
             .dropDuplicates(["row_key"])
             .select("text_id", "text", "runs")
             .mapInArrow(partial(cut_runs, length), from_arrow_schema(RUNS))
@@ -70,7 +73,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400, bucket_bytes: i
         findings = _sort_and_compare(runs, length, stride, max(1, bucket_bytes // length), scratch)
         repeats = materialize(_repeats_by_row(sketches, findings, length))
     release_shuffles(spark)
-    return texts.join(repeats, "row_key", "left").mapInArrow(_remove, from_arrow_schema(_CLEANED))
+    return _cleaned(texts, repeats)
 
 
 def _sketches(texts: DataFrame, length: int, stride: int) -> DataFrame:
@@ -131,6 +134,13 @@ def _repeats_by_row(sketches: DataFrame, findings: DataFrame, length: int) -> Da
     return union_all([wholes, parts, periodic]).groupBy("row_key").agg(spans.alias("spans"))
 
 
+def _cleaned(texts: DataFrame, repeats: DataFrame) -> DataFrame:
+    """The texts without their ``repeats``. Those that surely have none are neither shuffled nor handed to Python."""
+    touched, whole = split_among(texts, repeats, _KEY_HASH, repeats.count())
+    cut = touched.join(repeats, "row_key", "left").mapInArrow(_remove, from_arrow_schema(_CLEANED))
+    return cut.union(whole.select("doc_id", F.length("text"), F.array().cast(cut.schema["removed"].dataType), "text"))
+
+
 def _remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
         rows = []
