@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
@@ -14,11 +15,12 @@ from matchloom.models.early_game import EarlyGameModel
 from matchloom.models.metrics import log_loss
 from matchloom.models.pipelines import PipelineDraftModel
 from matchloom.operators.bootstrap import Bootstrap
+from matchloom.operators.keys import union_all
 from matchloom.schema import Table, optional, required, stamped
 from matchloom.sources import files
 from matchloom.sources.snapshot import ATTACHED
 from matchloom.sources.store import Store
-from matchloom.workspace import report_frame
+from matchloom.workspace import Scratch, concurrently, report_frame
 
 Model = DraftModel | EarlyGameModel | PipelineDraftModel
 
@@ -148,6 +150,42 @@ class Registry:
             better = gain.better and gain.games >= MIN_INTERVAL_GAMES
         return self.log_runs(name, run._replace(promoted=better))[0]
 
+    def promote_best(self, name: str, locations: Sequence[str], holdout: DataFrame, confidence: float) -> range:
+        """Let saved candidates challenge the serving model, and serve the best of those that beat it beyond luck.
+
+        Every further challenger is one more chance of a lucky win, so they share the ``confidence``: it holds for all
+        their intervals together. If nothing serves yet, the first candidate does, and the others challenge that one.
+        Returns the numbers of the logged runs, one per candidate.
+        """
+        if not locations:
+            raise ValueError("there must be at least one candidate")
+        spark, vacant = self._store.spark, self.serving(name) is None
+        models = concurrently(spark, self.load, locations)
+        incumbent = models[0] if vacant else self.load_serving(name)
+        challengers = max(len(models) - vacant, 1)
+        bootstrap = Bootstrap(1 - (1 - confidence) / challengers, Bootstrap.replicates * challengers)
+        with Scratch(spark) as scratch:
+            games = scratch.table(incumbent.score(holdout.select("match_id", "champions", "label"), "incumbent"))
+            entries = (model.score(games).withColumn("entry", F.lit(entry)) for entry, model in enumerate(models))
+            scores = scratch.table(union_all(entries).drop("champions"))
+            measured = scores.groupBy("entry").agg(F.count("*"), log_loss(), log_loss("incumbent"))
+            losses = {entry: figures for entry, *figures in measured.collect()}
+            gains = {gain.group: gain for gain in gain_intervals(scores, F.col("entry"), bootstrap).collect()}
+        runs, proven = [], []
+        for entry, (location, model) in enumerate(zip(locations, models)):
+            run = Run(location, model.train_games, *losses.get(entry, (0, None)))
+            if vacant and entry == 0:
+                run = run._replace(current_log_loss=None, promoted=True)
+            elif gain := gains.get(str(entry)):
+                run = run._replace(gain_low=gain.low, gain_high=gain.high)
+                if gain.better and gain.games >= MIN_INTERVAL_GAMES:
+                    proven.append((run.log_loss, entry))
+            runs.append(run)
+        if proven:
+            _, best = min(proven)
+            runs[best] = runs[best]._replace(promoted=True)
+        return self.log_runs(name, *runs)
+
     def _from_document(self, document: str, pipeline_folder: str | None = None) -> Model:
         content = json.loads(document)
         if "pipeline" in content:

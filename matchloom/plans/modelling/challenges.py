@@ -1,5 +1,7 @@
 """Models against each other: a richer kind against the additive one, and a retrained one against the current."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from matchloom.models.comparison import gain_intervals
 from matchloom.models.draft import fit_champion_odds
 from matchloom.models.metrics import log_loss
 from matchloom.models.pair_effects import pair_surpluses, with_effects
-from matchloom.models.pipelines import ModelKind, train_model
+from matchloom.models.pipelines import KINDS, ModelKind, train_model
 from matchloom.models.registry import Registry, Run
 from matchloom.operators.bootstrap import Bootstrap
 from matchloom.plans.modelling.datasets import HOLDOUT_FROM, dated_drafts, split_by_patch
@@ -66,6 +68,33 @@ def train_interaction_model(
     return rows.select("model", "match_id", "label", "probability", serving.alias("serving"))
 
 
+def compare_model_kinds(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    kinds: Sequence[str] = tuple(KINDS),
+    serve_as: str = BEST_DRAFT_MODEL,
+    confidence: float = 0.95,
+    holdout_from: int = HOLDOUT_FROM,
+) -> DataFrame:
+    """Train several kinds of draft model side by side, and serve the best one whose gain is beyond luck.
+
+    Each is saved under the name of its kind, loaded back, and held against the serving model on the later patches.
+    Where none serves yet, the first kind takes that part. The result is the logged run of each kind.
+    """
+    store = open_target(spark, data_dir, target)
+    registry = Registry(store)
+    training, holdout = split_by_patch(dated_drafts(store), holdout_from)
+    locations = concurrently(spark, lambda kind: registry.save(kind, train_model(training, kind)), kinds)
+    numbers = registry.promote_best(serve_as, locations, holdout, confidence)
+    runs = registry.runs(serve_as).where(F.col("run_no") >= numbers.start)
+    return runs.select(
+        F.get(F.lit(list(kinds)), F.col("run_no") - numbers.start).alias("kind"),
+        "run_no", "train_games", "holdout_games", "log_loss", "current_log_loss", "gain_low", "gain_high",
+        F.col("run_no").eqNullSafe(registry.serving(serve_as).run_no).alias("serving"),
+    )
+
+
 def champion_pair_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each pair of allies or lane opponents adds to the log odds, once the strength of all ten is allowed for.
 
