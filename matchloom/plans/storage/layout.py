@@ -1,19 +1,25 @@
-"""File layouts that do for Parquet what indexes do for a database."""
+"""File layouts that do for Parquet what indexes do for a database.
+
+Rows that were laid out together form a *run*. A lookup skips most of every run, so a table need not be a single one.
+"""
 
 import math
+import re
+from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchloom.operators.keys import union_all
+from matchloom.operators.keys import count_all, union_all
 from matchloom.operators.profile import table_value_counts
 from matchloom.operators.z_order import with_z_value
 from matchloom.schema import MASTERY_UPDATES, MATCH_EVENTS, MATCH_INFO, MATCH_TIMELINE, PLAYER_STATS, TEAM_STATS, Table
 from matchloom.sources.partitions import folder_value, partitioned_part
 from matchloom.sources.store import Change, Store, open_target
-from matchloom.workspace import concurrently, task_count
+from matchloom.workspace import concurrently, report_frame, task_count
 
 # Some 100 MB of the widest table.
 FILE_ROWS = 2_000_000
@@ -21,6 +27,12 @@ FILE_ROWS = 2_000_000
 # A page is the least that a reader can skip. A small table gets smaller pages than Parquet's, to have this many.
 MIN_PAGES, MIN_PAGE_ROWS, MAX_PAGE_ROWS = 1_000, 100, 20_000
 
+# A run is left alone while it has more than this many times the rows that are being laid out.
+RUN_RATIO = 4
+
+# With a table's name, the note of its runs and the rows that each was written with.
+_RUNS = "sorted_runs:"
+
 
 class Layout(NamedTuple):
     """Three ways for a reader to skip data, and the lookup columns that each one serves.
@@ -48,10 +60,12 @@ LAYOUTS = {
 }
 
 
-def stage_clustered(store: Store, table: Table, layout: Layout, file_rows: int = FILE_ROWS) -> Change:
-    """Rewrite a table in ``layout``, which also merges the small files that appends leave behind."""
+def stage_clustered(
+    store: Store, table: Table, layout: Layout, file_rows: int = FILE_ROWS, keeps: tuple[str, ...] = ()
+) -> Change:
+    """Rewrite a table in ``layout``, but for the parts that it ``keeps``. That also merges the files of appends."""
     table = store.widened(table)
-    rows, order = store.read(table), list(layout.clustered)
+    rows, order = _rows_outside(store, table, keeps), list(layout.clustered)
     count = rows.count()
     if len(order) > 1:
         rows, order = with_z_value(rows, order, "_z", count), ["_z"]
@@ -69,10 +83,10 @@ def stage_clustered(store: Store, table: Table, layout: Layout, file_rows: int =
         **{f"parquet.bloom.filter.enabled#{name}": "true" for name in layout.filtered},
     }
     if not folders:
-        return store.stage(table, rows, replace=True, **options)
+        return replace(store.stage(table, rows, replace=True, **options), keeps=keeps)
     part = partitioned_part(table, layout.partitioned)
     rows.write.options(**options).parquet(f"{store.root}/{part}", partitionBy=folders)
-    return Change(table, part, keeps=())
+    return Change(table, part, keeps)
 
 
 def cluster_tables(
@@ -83,12 +97,44 @@ def cluster_tables(
     ``distinct_keys`` and ``largest_key_rows`` tell how selective a lookup is at best and at worst.
     """
     store = open_target(spark, data_dir, target)
-    store.commit(*concurrently(spark, lambda item: stage_clustered(store, *item, file_rows), LAYOUTS.items()))
+    _commit_runs(store, concurrently(spark, lambda item: stage_clustered(store, *item, file_rows), LAYOUTS.items()))
     lookups = {table.name: store.read(table).select(*layout.lookups) for table, layout in LAYOUTS.items()}
     counts = table_value_counts(lookups)
     return counts.toDF("table_name", "column_name", "row_count", "null_rows", "distinct_keys", "largest_key_rows")
 
 
+def cluster_new_rows(
+    spark: SparkSession, data_dir: str, target: str | None = None, file_rows: int = FILE_ROWS
+) -> DataFrame:
+    """Lay out only the rows that were written since the last layout, and report how much of each table that took.
+
+    They become a new run, which takes in the earlier ones that are not much larger. So the runs' sizes fall
+    geometrically: a table has only a few, each row is rewritten only a few times as the table grows, and the other
+    runs' files are not opened. A bucketed table keeps its buckets instead, with one file per bucket and run.
+    """
+    store = open_target(spark, data_dir, target)
+    tables = list(filter(store.has, LAYOUTS))
+
+    def stage(table: Table) -> Change | None:
+        keeps = _settled_parts(store, table)
+        if len(keeps) == len(store.parts(table)):
+            return None
+        if not store.buckets(table):
+            return stage_clustered(store, table, LAYOUTS[table], file_rows, keeps)
+        return replace(store.stage(store.widened(table), _rows_outside(store, table, keeps)), keeps=keeps)
+
+    rewritten = _commit_runs(store, list(filter(None, concurrently(spark, stage, tables))))
+    lines = (
+        store.read(table).selectExpr(
+            f"'{table.name}' AS table_name", "count(*) AS row_count",
+            f"{rewritten.get(table.name, 0)}L AS rewritten_rows", f"{len(_runs(store, table))} AS runs",
+        )
+        for table in tables
+    )
+    no_lines = report_frame(spark, [], "table_name string, row_count bigint, rewritten_rows bigint, runs int")
+    return union_all([no_lines, *lines])
+
+
 def colocate_match_tables(
     spark: SparkSession, data_dir: str, target: str | None = None, buckets: int | None = None
 ) -> DataFrame:
@@ -100,10 +146,49 @@ def colocate_match_tables(
     store = open_target(spark, data_dir, target)
     tables = [store.widened(table) for table in (MATCH_INFO, TEAM_STATS, PLAYER_STATS, MATCH_TIMELINE)]
     stage = partial(store.stage, replace=True, buckets=buckets or task_count(spark))
-    store.commit(*concurrently(spark, lambda table: stage(table, store.read(table)), tables))
+    _commit_runs(store, concurrently(spark, lambda table: stage(table, store.read(table)), tables))
     return union_all(
         store.read(table).selectExpr(
             f"'{table.name}' AS table_name", "count(*) AS row_count", "count(DISTINCT match_id) AS matches"
         )
         for table in tables
     )
+
+
+def _rows_outside(store: Store, table: Table, keeps: Sequence[str]) -> DataFrame:
+    table, kept = store.widened(table), set(keeps)
+    return store.scan(table, [part for part in store.parts(table) if part not in kept]) if kept else store.read(table)
+
+
+def _written_as(table: Table, part: str) -> str:
+    """The name of the folder that a part is or lies in. An update leaves a run as its untouched files."""
+    return [part, *re.findall(rf"(?:^|/){table.name}/([0-9a-f]{{32}})", part)][-1]
+
+
+def _runs(store: Store, table: Table, parts: Sequence[str] | None = None) -> dict[str, int]:
+    """The runs to which some ``parts``, or any of the table's, belong."""
+    folders = {_written_as(table, part) for part in (store.parts(table) if parts is None else parts)}
+    return {run: rows for run, rows in store.note(_RUNS + table.name, {}).items() if run in folders}
+
+
+def _settled_parts(store: Store, table: Table) -> tuple[str, ...]:
+    """The parts of those runs that are too large to be merged with the rows outside any run."""
+    runs = _runs(store, table)
+    if fresh := [part for part in store.parts(table) if _written_as(table, part) not in runs]:
+        merged = store.scan(table, fresh).count()
+        while runs and runs[smallest := min(runs, key=runs.get)] <= RUN_RATIO * merged:
+            merged += runs.pop(smallest)
+    return tuple(part for part in store.parts(table) if _written_as(table, part) in runs)
+
+
+def _commit_runs(store: Store, changes: Sequence[Change]) -> dict[str, int]:
+    """Commit each change as a run of its table, and return their rows by table name."""
+    sizes = count_all({change.table.name: store.staged(change) for change in changes})
+    notes = {
+        _RUNS + change.table.name: _runs(store, change.table, change.keeps)
+        | {_written_as(change.table, change.part): sizes[change.table.name]}
+        for change in changes
+    }
+    if changes:
+        store.commit(*changes, notes=notes)
+    return sizes

@@ -5,11 +5,17 @@ from pyspark.sql import functions as F
 
 from matchloom.operators.z_order import with_z_value
 from matchloom.plans.storage.adhoc import run_sql
-from matchloom.plans.storage.layout import LAYOUTS, cluster_tables, stage_clustered
+from matchloom.plans.storage.layout import (
+    LAYOUTS,
+    cluster_new_rows,
+    cluster_tables,
+    colocate_match_tables,
+    stage_clustered,
+)
 from matchloom.schema import MATCH_INFO
 from matchloom.sources.mutations import update_rows
 from matchloom.sources.store import Store
-from tests.support import match, rows_of, scan_totals
+from tests.support import match, rows_of, scan_totals, unreadable
 
 LOOKUPS = [(table, column) for table, layout in LAYOUTS.items() for column in layout.lookups]
 
@@ -60,3 +66,51 @@ def test_plain_sql_opens_only_a_region_s_files_also_after_an_update_and_an_appen
     assert files_opened() == (4, 6)
     stored = [region for _, region in rows_of(store.read(MATCH_INFO), "match_id", "region")]
     assert stored == ["kr", "kr", *regions[2:], "kr"]
+
+
+def append_matches(store: Store, start: int, end: int) -> None:
+    store.refresh()
+    matches = store.spark.range(start, end).selectExpr("string(id) AS match_id", "id AS game_creation", "'kr' region")
+    store.append(MATCH_INFO, matches)
+
+
+def lay_out_matches(store: Store) -> tuple[int, int, int]:
+    report = cluster_new_rows(store.spark, store.root, store.root).where("table_name = 'match_info'")
+    store.refresh()
+    return rows_of(report, "row_count", "rewritten_rows", "runs")[0]
+
+
+def test_new_rows_merge_with_small_runs_and_leave_large_ones_unopened(spark, store_of):
+    store = store_of(match_info=[match(str(number), game_creation=number) for number in range(1_000)])
+    assert lay_out_matches(store) == (1_000, 1_000, 1)
+    large_run = store.read(MATCH_INFO)
+    append_matches(store, 1_000, 1_010)
+    with unreadable(large_run):
+        report = cluster_new_rows(spark, store.root, store.root)
+    assert rows_of(report) == [("match_info", 1_010, 10, 2)]
+    assert lay_out_matches(store) == (1_010, 0, 2)
+    append_matches(store, 1_010, 1_015)
+    assert lay_out_matches(store) == (1_015, 15, 2)
+    assert scan_totals(store.read(MATCH_INFO).where("game_creation = 1012"))["numOutputRows"] == 15
+    append_matches(store, 1_015, 1_250)
+    assert lay_out_matches(store) == (1_250, 1_250, 1)
+    assert rows_of(store.read(MATCH_INFO), "game_creation", "region") == [(number, "kr") for number in range(1_250)]
+
+
+def test_after_an_update_only_the_file_that_it_rewrote_is_laid_out_again(store_of):
+    store = store_of(match_info=[match(str(number), region="euw" if number < 5 else "kr") for number in range(100)])
+    lay_out_matches(store)
+    assert update_rows(store, MATCH_INFO, F.col("match_id") == "1", {"region": F.lit("na")}).applied
+    before = rows_of(store.read(MATCH_INFO))
+    assert lay_out_matches(store) == (100, 5, 2)
+    assert rows_of(store.read(MATCH_INFO)) == before
+
+
+def test_a_bucketed_table_merges_its_appends_and_keeps_its_buckets(spark, store_of):
+    matches = [match(str(number)) for number in range(200)]
+    store = store_of(match_info=matches, team_stats=[], player_stats=[], match_timeline=[])
+    colocate_match_tables(spark, store.root, store.root, buckets=2)
+    append_matches(store, 200, 215)
+    append_matches(store, 215, 230)
+    assert lay_out_matches(store) == (230, 30, 2)
+    assert (store.buckets(MATCH_INFO), len(store.read(MATCH_INFO).inputFiles())) == (2, 4)
