@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchloom import catalog
-from matchloom.plans.loading.database_files import load_database_files
+from matchloom.plans.loading.database_files import load_database_files, load_new_rows
 from matchloom.plans.loading.loader import Loader
 from matchloom.plans.storage.adhoc import run_sql
 from matchloom.plans.storage.dumps import dump_store
@@ -91,9 +91,12 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> int:
     store, now = Store(spark, args.store), datetime.now(UTC)
     if args.sqlite:
         source = SqliteFiles(spark, args.sqlite, renames=dict(args.rename), ignored=args.ignore)
-        report = load_database_files(source, store, now, matches=args.matches)
-    elif args.matches:
-        raise SystemExit("--matches needs --sqlite")
+        if args.new_only:
+            report = load_new_rows(source, store, now)
+        else:
+            report = load_database_files(source, store, now, matches=args.matches)
+    elif args.matches or args.new_only:
+        raise SystemExit("--matches and --new-only need --sqlite")
     else:
         rows = spark.read.schema(SOURCE_ROWS.ddl).parquet(args.source_rows)
         with Scratch(spark) as scratch:
@@ -213,7 +216,9 @@ def _parser() -> argparse.ArgumentParser:
     load = command(_load)
     load.add_argument("--rename", type=_assignment, action="append", default=[], metavar="SQLITE_NAME=NAME")
     load.add_argument("--ignore", action="append", default=[], metavar="TABLE.COLUMN")
-    load.add_argument("--matches", metavar="CONDITION", help="load only these matches of the SQLite files")
+    extent = load.add_mutually_exclusive_group()
+    extent.add_argument("--matches", metavar="CONDITION", help="load only these matches of the SQLite files")
+    extent.add_argument("--new-only", action="store_true", help="go on where the last load with this option ended")
     source = load.add_mutually_exclusive_group(required=True)
     source.add_argument("--sqlite", metavar="PATTERN")
     source.add_argument("--source-rows", metavar="PATH")

@@ -4,7 +4,7 @@ Nearly all rows hold what their columns should, and travel as typed Arrow batche
 and go through the loader's conversions, which mend them or tell what is wrong.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +25,13 @@ from matchloom.workspace import Scratch, concurrently, report_frame
 # How SQLite holds the types that it lacks.
 _STORED_AS = {"float": "double", "date": "string", "timestamp_ntz": "string"}
 
+# With a table's name, the note of how far it has been read in each file.
+_BOOKMARKS = "bookmarks:"
+
+
+class RewrittenSource(RuntimeError):
+    """The new rows of a source table cannot be told from its old ones, and no key would keep those from doubling."""
+
 
 def profile_database_files(source: SqliteFiles, tables: Sequence[str] | None = None) -> DataFrame:
     """Rows, nulls and distinct values of every column that the files hold. Values of all types compare as text."""
@@ -55,6 +62,41 @@ def load_database_files(
     are loaded, with their child rows; the others are neither counted nor quarantined. SQLite itself tests the
     condition, on the values as stored: a time is a text there, and a value of the wrong type or an absent one is null.
     """
+    return _load(source, store, load_time, tables, matches)
+
+
+def load_new_rows(
+    source: SqliteFiles, store: Store, load_time: datetime, tables: Sequence[Table] = COLLECTOR_TABLES
+) -> DataFrame:
+    """Like ``load_database_files``, but only for the files and rows that no earlier call has loaded.
+
+    Each table's bookmarks are committed with its rows and follow them into backups. So a load costs what is new, and
+    neither a rerun nor a stop doubles a row, not even an event, which has no key. Files are known by their paths.
+    Loaded rows that were changed in place are not seen. A table that was rewritten, or has no row ids, is read whole if
+    its natural key makes that safe; otherwise ``RewrittenSource`` is raised before anything is loaded.
+    """
+    bookmarks = {table.name: dict(store.note(_BOOKMARKS + table.name, {})) for table in tables}
+    known = {place: mark for marks in bookmarks.values() for place, mark in marks.items()}
+    ranges = [unread for unread in source.unread(known) if unread.table_name in bookmarks]
+    keyed = {table.name for table in tables if table.key and set(table.key) <= set(table.required)}
+    if unsafe := [unread.place for unread in ranges if unread.overlaps and unread.table_name not in keyed]:
+        raise RewrittenSource(f"cannot tell which rows are new in {', '.join(sorted(unsafe))}")
+    progress = {}
+    for unread in ranges:
+        if unread.digest:
+            bookmarks[unread.table_name][unread.place] = (unread.last, unread.digest)
+            progress[unread.table_name] = {_BOOKMARKS + unread.table_name: bookmarks[unread.table_name]}
+    return _load(source.narrowed(ranges), store, load_time, tables, progress=progress)
+
+
+def _load(
+    source: SqliteFiles,
+    store: Store,
+    load_time: datetime,
+    tables: Sequence[Table],
+    matches: Column | str | None = None,
+    progress: Mapping[str, Mapping] | None = None,
+) -> DataFrame:
     found = [table for table in tables if table.name in source.tables]
     with Scratch(store.spark) as scratch:
         scans = _scans(source, found, load_time, matches, scratch)
@@ -63,7 +105,7 @@ def load_database_files(
             table.name: rows.where("row_json IS NULL").drop("table_name", "row_json")
             for table, rows in zip(found, scans)
         }
-        return Loader(store, union_all([source.scan([]), *loose]), load_time, scratch, sound).load_all(tables)
+        return Loader(store, union_all([source.scan([]), *loose]), load_time, scratch, sound, progress).load_all(tables)
 
 
 def _scans(

@@ -4,6 +4,7 @@ Files on mounted storage are opened in place and read in parallel by the data so
 other storage is fetched whole into one task's memory, which limits it to 2 GB. No collector may be writing to them.
 """
 
+import copy
 import json
 from collections import Counter, defaultdict
 from collections.abc import Collection, Iterator, Mapping, Sequence
@@ -18,6 +19,7 @@ from pyspark.sql.types import StructType
 from matchloom.operators.keys import union_all
 from matchloom.schema import SOURCE_ROWS
 from matchloom.sources import files
+from matchloom.sources.bookmarks import UNREAD, Bookmarks, Unread, find_unread
 from matchloom.sources.sqlite_source import (
     ABSENT,
     RESCUED,
@@ -62,16 +64,31 @@ class SqliteFiles:
         else:
             self._files = spark.read.format("binaryFile").load(pattern).select("path", "content")
         self.tables = self._discover()
+        self._spans: dict[str, tuple[int, int]] | None = None
+
+    def unread(self, bookmarks: Bookmarks) -> list[Unread]:
+        """What the files hold beyond the ``bookmarks``: at most one range per file and table."""
+        found = self._files.mapInArrow(partial(find_unread, self._naming, bookmarks), from_arrow_schema(UNREAD))
+        return [Unread(*row) for row in found.collect()]
+
+    def narrowed(self, ranges: Sequence[Unread]) -> "SqliteFiles":
+        """The same files, as if they held nothing but these ``ranges``."""
+        narrowed = copy.copy(self)
+        narrowed.tables = {unread.table_name: self.tables[unread.table_name] for unread in ranges}
+        narrowed._spans = {unread.place: (unread.first, unread.last) for unread in ranges}
+        return narrowed
 
     def read(self, table: str, types: Mapping[str, str] | None = None, where: Column | str | None = None) -> DataFrame:
         """A table's columns in the given or their usual ``types``, with ``_row_no``, ``_rescued`` and ``_absent``."""
         columns = [column_ddl(*column) for column in (self.tables.get(table, {}) if types is None else types).items()]
         ddl = ", ".join([f"{ROW_NO} bigint", *columns, f"{RESCUED} string", f"{ABSENT} array<string>"])
         if not self._mounted:
-            reader = TableReader(self._paths, table, StructType.fromDDL(ddl), self._naming, self._rows_per_split)
+            schema = StructType.fromDDL(ddl)
+            reader = TableReader(self._paths, table, schema, self._naming, self._rows_per_split, spans=self._spans)
             rows = self._files.mapInArrow(partial(_read_contents, reader), ddl)
             return rows if where is None else rows.where(where)
-        listed = {name: json.dumps(value) for name, value in {"files": self._paths, **vars(self._naming)}.items()}
+        options = {"files": self._paths, "spans": self._spans, **vars(self._naming)}
+        listed = {name: json.dumps(value) for name, value in options.items()}
         return read_sqlite(self.spark, table, ddl, where, rows_per_split=self._rows_per_split, **listed)
 
     def scan(self, tables: Sequence[str] | None = None) -> DataFrame:

@@ -63,6 +63,7 @@ _ROWS_PER_FILE = 2**44
 _ROWS_PER_BATCH = 10_000
 _SAMPLED_ROWS = 1_000
 _MAX_LISTED_VALUES = 1_000
+_ALL_ROWIDS = (-math.inf, math.inf)
 
 _registered: WeakSet[SparkSession] = WeakSet()
 
@@ -100,6 +101,10 @@ class StoredTable:
     columns: Mapping[str, str]
     has_rowid: bool
 
+    def place(self, path: str) -> str:
+        """What tells this table, of the file at ``path``, from all others."""
+        return f"{self.sql} in {path}"
+
     def type_votes(self, database: sqlite3.Connection, column: str) -> Counter:
         """How many of a column's first values have each of Spark's types."""
         first_values = f"SELECT typeof({self.columns[column]}) AS class FROM {self.sql} LIMIT {_SAMPLED_ROWS}"
@@ -137,7 +142,10 @@ def commonest_type(votes: Counter) -> str:
 
 
 class TableReader(source.DataSourceReader):
-    """Reads the table ``name`` of the files at ``paths`` in ``schema``."""
+    """Reads the table ``name`` of the files at ``paths`` in ``schema``.
+
+    ``spans`` narrows that to the tables whose places it lists, and to a first and a last row id in each.
+    """
 
     def __init__(
         self,
@@ -147,8 +155,9 @@ class TableReader(source.DataSourceReader):
         naming: Naming = Naming(),
         rows_per_split: int = ROWS_PER_SPLIT,
         push_filters: bool = False,
+        spans: Mapping[str, Sequence[int]] | None = None,
     ):
-        self._push_filters = push_filters
+        self._push_filters, self._spans = push_filters, spans
         self._file_numbers = {path: number for number, path in enumerate(paths)}
         self._name, self._naming, self._rows_per_split = name, naming, rows_per_split
         self._schema = to_arrow_schema(schema)
@@ -179,10 +188,11 @@ class TableReader(source.DataSourceReader):
     def splits(self, database: sqlite3.Connection, path: str) -> Iterator[Split]:
         [(file_bytes,)] = database.execute("SELECT page_count * page_size FROM pragma_page_count, pragma_page_size")
         for place, table in enumerate(self._naming.tables(database)):
-            if table.name == self._name:
+            span = _ALL_ROWIDS if self._spans is None else self._spans.get(table.place(path))
+            if table.name == self._name and span:
                 # No table has more rows than its file has bytes.
                 first_row = self._file_numbers[path] * _ROWS_PER_FILE + place * file_bytes + 1
-                for row_no, clause in self._ranges(database, table, first_row, file_bytes):
+                for row_no, clause in self._ranges(database, table, span, first_row, file_bytes):
                     yield Split(path, table, f"SELECT {row_no} AS {ROW_NO}, * FROM {table.sql} {clause}")
 
     def batches(self, database: sqlite3.Connection, split: Split) -> Iterator[pa.RecordBatch]:
@@ -229,7 +239,7 @@ class TableReader(source.DataSourceReader):
         return None
 
     def _ranges(
-        self, database: sqlite3.Connection, table: StoredTable, first_row: int, most_rows: int
+        self, database: sqlite3.Connection, table: StoredTable, span: Sequence[int], first_row: int, most_rows: int
     ) -> Iterator[tuple[str, str]]:
         """SQL for the row numbers of each split, and the clause that selects it."""
         if not table.has_rowid:
@@ -237,13 +247,14 @@ class TableReader(source.DataSourceReader):
             return
         # Asked for separately, the two ends are found without a scan.
         ends = ", ".join(f"(SELECT {end}(_rowid_) FROM {table.sql})" for end in ("min", "max"))
-        [(low, high)] = database.execute(f"SELECT {ends}")
-        if low is None:
+        [(lowest, highest)] = database.execute(f"SELECT {ends}")
+        if lowest is None:
             return
-        if high - low < most_rows:
+        low, high = max(lowest, span[0]), min(highest, span[1])
+        if highest - lowest < most_rows:
             for start in range(low, high + 1, self._rows_per_split):
                 end = min(start + self._rows_per_split - 1, high)
-                yield f"_rowid_ - ({low}) + {first_row}", f"WHERE _rowid_ BETWEEN {start} AND {end}"
+                yield f"_rowid_ - ({lowest}) + {first_row}", f"WHERE _rowid_ BETWEEN {start} AND {end}"
             return
         # The ids are so scattered that equal ranges would be mostly empty, so the cuts are found by stepping.
         step = f"SELECT _rowid_ FROM {table.sql} WHERE _rowid_ >= ? ORDER BY _rowid_ LIMIT 1 OFFSET ?"
@@ -257,7 +268,7 @@ class TableReader(source.DataSourceReader):
 class SqliteSource(source.DataSource):
     """The format ``sqlite``, with the options ``table``, ``path`` (a pattern), ``rows_per_split`` and ``push_filters``.
 
-    ``files``, a list in place of the pattern, and a ``Naming``'s ``renames`` and ``ignored`` are given as JSON.
+    ``files``, a list in place of the pattern, ``spans``, and a ``Naming``'s ``renames`` and ``ignored`` are JSON.
     """
 
     @classmethod
@@ -278,7 +289,8 @@ class SqliteSource(source.DataSource):
     def reader(self, schema: StructType) -> TableReader:
         rows_per_split = int(self.options.get("rows_per_split", ROWS_PER_SPLIT))
         push_filters = self.options.get("push_filters") == "true"
-        return TableReader(self._paths(), self.options["table"], schema, self._naming(), rows_per_split, push_filters)
+        table, spans = self.options["table"], json.loads(self.options.get("spans", "null"))
+        return TableReader(self._paths(), table, schema, self._naming(), rows_per_split, push_filters, spans)
 
     def _paths(self) -> list[str]:
         if "files" in self.options:
