@@ -83,7 +83,7 @@ class Manifest:
         """
         ship_library(self._spark)
         with Scratch(self._spark) as scratch:
-            offered = _in_order(records, self._leaves, scratch).drop("row_no")
+            offered = _in_order(records.select(self._leaves.columns()), scratch).drop("row_no")
             recorded = self._recorded().withColumnRenamed("digest", "leaf")
             located = _join_alike(offered, recorded, "group", "key", "occurrence")
             located = materialize(located.join(self.subroots().select("tree", "subroot"), "tree", "left"))
@@ -122,6 +122,23 @@ class Manifest:
 
         return self._net_changes(unmatched(earlier, self), unmatched(self, earlier))
 
+    def amended(self, path: str, added: DataFrame | None = None, removed: DataFrame | None = None) -> "Manifest":
+        """Write to ``path`` the manifest of this dataset without the ``removed`` records and with the ``added`` ones.
+
+        It equals a manifest of the whole new dataset, but no record that stays is read: their leaves are on file. Each
+        removed row takes one equal leaf away, and one for which none is left is a ``ValueError``.
+        """
+        digests = self._recorded().select("group", "key", "digest")
+        with Scratch(self._spark) as scratch:
+            if removed is not None:
+                gone = scratch.table(removed.select(self._leaves.columns()))
+                digests = scratch.table(digests.exceptAll(gone))
+                if unknown := digests.count() + gone.count() - self.records:
+                    raise ValueError(f"{unknown} of the removed records are not in the manifest")
+            if added is not None:
+                digests = digests.union(added.select(self._leaves.columns()))
+            return _write_trees(digests, path, self._leaves, self._shape)
+
     def _recorded(self) -> DataFrame:
         return self._spark.read.parquet(f"{self._path}/leaves")
 
@@ -178,7 +195,11 @@ def write_manifest(records: DataFrame, path: str, leaves: Leaves = Leaves(), sha
     rows with one key ascend by digest. A null text is not an empty one, and a text of any length is hashed whole.
     Other columns are ignored. No rows give a manifest without a root.
     """
-    spark = records.sparkSession
+    return _write_trees(records.select(leaves.columns()), path, leaves, shape)
+
+
+def _write_trees(digests: DataFrame, path: str, leaves: Leaves, shape: Shape) -> Manifest:
+    spark = digests.sparkSession
     ship_library(spark)
 
     def written(rows: DataFrame, name: str) -> DataFrame:
@@ -195,7 +216,7 @@ def write_manifest(records: DataFrame, path: str, leaves: Leaves = Leaves(), sha
         return union_all(logs).where("is_root").select("tree", "digest")
 
     with Scratch(spark) as scratch:
-        rows = _in_order(records, leaves, scratch)
+        rows = _in_order(digests, scratch)
         extents = rows.groupBy("group").agg(F.min("row_no").alias("first_row"), F.count("*").alias("size"))
         trees = number_rows(extents, ["first_row"], "tree", scratch, start=0)
         groups, count, largest = trees.agg(F.count("*"), F.sum("size"), F.max("size")).fillna(0).first()
@@ -215,10 +236,10 @@ def _append_blocks(nodes: DataFrame, shape: Shape, tier: int) -> DataFrame:
     return blocks.applyInArrow(lambda foot: append_block(shape, tier, foot), from_arrow_schema(LOG))
 
 
-def _in_order(records: DataFrame, leaves: Leaves, scratch: Scratch) -> DataFrame:
+def _in_order(digests: DataFrame, scratch: Scratch) -> DataFrame:
     """Each record's ``group``, ``key`` and ``digest``, its ``row_no`` in that order, and its key's ``occurrence``."""
     # The last column lets the sort cut through a heap of equal rows.
-    digests = scratch.table(records.select(*leaves.columns(), F.monotonically_increasing_id().alias("copy")))
+    digests = scratch.table(digests.withColumn("copy", F.monotonically_increasing_id()))
     rows = number_rows(digests, digests.columns, "row_no", scratch, start=0).drop("copy")
     repeated = rows.groupBy("group", "key").agg(F.min("row_no").alias("first_row"), F.count("*").alias("rows"))
     return _join_alike(rows, splittable(repeated.where("rows > 1")), "group", "key").selectExpr(
