@@ -81,6 +81,16 @@ def bucket_gains(raw: np.ndarray, target: np.ndarray) -> np.ndarray:
     return np.floor(UNITS_PER_NAT * np.log(ratios)).astype(np.int64)
 
 
+def divergence(counts: np.ndarray, target: np.ndarray) -> float:
+    """How far the ``bucket_counts`` of a corpus are from the ``target``'s: the Kullback-Leibler divergence, in nats.
+
+    Its fall from the raw corpus to a draw tells what the draw achieved, before any model is trained on it. All counts
+    are raised by one, so an empty corpus stands for even buckets.
+    """
+    found, wanted = ((part + 1.0) / float(part.sum() + len(part)) for part in (counts, target))
+    return float(wanted @ np.log(wanted / found))
+
+
 def importance_weights(docs: DataFrame, gains: np.ndarray, features: Features = Features()) -> DataFrame:
     """For every row: ``doc_id``, ``row_key``, ``n_words``, ``n_features`` and ``weight``, its floored mean gain."""
     ship_library(docs.sparkSession)

@@ -5,6 +5,7 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +13,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from matchloom.llm.importance import Draw, rank_by_importance, resample
+from matchloom.llm.importance import Draw, Features, bucket_counts, divergence, rank_by_importance, resample
 from matchloom.llm.queries import importance_ranks
 from matchloom.llm.radix_sort import radix_rank
 from matchloom.llm.words import run_checksums, split_words, without_signs
@@ -93,3 +94,18 @@ def test_the_draw_favours_documents_like_the_target_and_keeps_their_columns(spar
     ids = [row["doc_id"] for row in records(drawn)]
     assert drawn.dtypes == docs.dtypes and len(ids) == 20
     assert sum(doc_id < 20 for doc_id in ids) >= 10
+
+
+def test_the_divergence_is_that_of_the_smoothed_shares():
+    assert divergence(np.array([0, 0]), np.array([2, 0])) == pytest.approx(0.75 * math.log(1.5) + 0.25 * math.log(0.5))
+    assert divergence(np.array([5, 1]), np.array([2, 0])) == 0
+
+
+def test_a_draw_is_closer_to_the_target_than_the_corpus_is(spark):
+    rows = [(number, prose(number, 60) if number % 20 else prose(number, 60, vocabulary=4)) for number in range(400)]
+    docs, target = documents(spark, rows), documents(spark, [(0, prose(-1, 5_000, vocabulary=4))])
+    features = Features(buckets=500)
+    raw, drawn, wanted = (
+        bucket_counts(part, features) for part in (docs, resample(docs, target, Draw(percent=5), features), target)
+    )
+    assert divergence(drawn, wanted) < divergence(raw, wanted) / 2
