@@ -6,6 +6,8 @@ from itertools import permutations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from matchloom.models.metrics import log_loss
 from matchloom.models.pair_effects import MATCHUP, SLOT_PAIRS, SYNERGY, effect_spreads, pair_surpluses, with_effects
@@ -75,3 +77,13 @@ def test_the_job_lists_every_pair_in_both_orders_and_finds_no_effect_in_one_game
     assert found[SYNERGY, 2, 1] == found[MATCHUP, 1, 6] == (1, 1, 0.5, 0, 0, 0)
     assert found[SYNERGY, 6, 7] == found[MATCHUP, 6, 1] == (1, 0, 0.5, 0, 0, 0)
     assert champion_pair_effects(spark, store_of(match_info=[], player_stats=[]).root).isEmpty()
+
+
+@pytest.mark.parametrize("kind", ["interaction", "factorization_machine"])
+def test_a_model_trains_and_scores_in_a_session_that_has_observed_metrics(spark, kind):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("rows")).collect()
+    assert seen.get == {"rows": 3}
+    games = materialize(spark.createDataFrame(planted_games(40, {SYNERGY: 0.0, MATCHUP: 0.0})[0]).coalesce(1))
+    chances = rows_of(train_model(games, kind).score(games), "probability")
+    assert len(chances) == 40 and all(0 < chance < 1 for (chance,) in chances)
