@@ -6,6 +6,7 @@ and go through the loader's conversions, which mend them or tell what is wrong.
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from matchloom.schema import COLLECTOR_TABLES, MATCH_INFO, SOURCE_ROWS, Field, T
 from matchloom.sources.sqlite import SqliteFiles
 from matchloom.sources.sqlite_source import ABSENT, RESCUED, ROW_NO
 from matchloom.sources.store import Store
-from matchloom.workspace import Scratch, concurrently, report_frame
+from matchloom.workspace import Scratch, compiled_stages, concurrently, report_frame
 
 # How SQLite holds the types that it lacks.
 _STORED_AS = {"float": "double", "date": "string", "timestamp_ntz": "string"}
@@ -98,7 +99,7 @@ def _load(
     progress: Mapping[str, Mapping] | None = None,
 ) -> DataFrame:
     found = [table for table in tables if table.name in source.tables]
-    with Scratch(store.spark) as scratch:
+    with Scratch(store.spark) as scratch, compiled_stages(store.spark):
         scans = _scans(source, found, load_time, matches, scratch)
         loose = [rows.where("row_json IS NOT NULL").select(SOURCE_ROWS.columns) for rows in scans]
         sound = {
@@ -112,9 +113,11 @@ def _scans(
     source: SqliteFiles, tables: Sequence[Table], load_time: datetime, matches: Column | str | None, scratch: Scratch
 ) -> list[DataFrame]:
     """The ``_converted`` rows of each table, as written, without those that belong to other ``matches``."""
+    # Dictionaries would double the time to write these wide tables, which are read whole only once.
+    written = partial(scratch.table, **{"parquet.enable.dictionary": "false"})
     if matches is None:
-        return concurrently(source.spark, lambda table: scratch.table(_converted(source, table, load_time)), tables)
-    chosen = scratch.table(_converted(source, MATCH_INFO, load_time, matches))
+        return concurrently(source.spark, lambda table: written(_converted(source, table, load_time)), tables)
+    chosen = written(_converted(source, MATCH_INFO, load_time, matches))
     # An id that is stored as a number is only in the row's text.
     match_id = F.coalesce("match_id", F.from_json("row_json", "map<string, string>")["match_id"])
     ids = broadcast_if_small(chosen.select(match_id.alias("chosen_id")))
@@ -124,7 +127,7 @@ def _scans(
             return chosen
         rows = _converted(source, table, load_time)
         is_child = table.parent == MATCH_INFO
-        return scratch.table(rows.join(ids, match_id == F.col("chosen_id"), "left_semi") if is_child else rows)
+        return written(rows.join(ids, match_id == F.col("chosen_id"), "left_semi") if is_child else rows)
 
     return concurrently(source.spark, scan, tables)
 
