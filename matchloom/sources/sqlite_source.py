@@ -21,8 +21,9 @@ import math
 import sqlite3
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import closing
+from contextlib import closing, suppress
 from dataclasses import dataclass, field
+from types import NoneType
 from urllib.parse import quote
 from weakref import WeakSet
 
@@ -51,6 +52,16 @@ _FITS = {
     "binary": "typeof({0}) = 'blob'",
 }
 
+# The same for fetched values: the class of those that always fit a type, and the whole numbers that do.
+_FETCHED = {
+    "smallint": (NoneType, range(-(2**15), 2**15)),
+    "int": (NoneType, range(-(2**31), 2**31)),
+    "bigint": (int, range(0)),
+    "double": (float, range(-9 * 10**15, 9 * 10**15 + 1)),
+    "string": (str, range(0)),
+    "binary": (bytes, range(0)),
+}
+
 _ORDERINGS = {
     source.LessThan: "<",
     source.LessThanOrEqual: "<=",
@@ -60,7 +71,8 @@ _ORDERINGS = {
 
 # Each file numbers its rows within a range of its own, so files need not know each other's sizes.
 _ROWS_PER_FILE = 2**44
-_ROWS_PER_BATCH = 10_000
+# Few enough for a batch's values to stay in the processor's cache while they are sorted into columns.
+_ROWS_PER_BATCH = 1_000
 _SAMPLED_ROWS = 1_000
 _MAX_LISTED_VALUES = 1_000
 _ALL_ROWIDS = (-math.inf, math.inf)
@@ -196,25 +208,37 @@ class TableReader(source.DataSourceReader):
                     yield Split(path, table, f"SELECT {row_no} AS {ROW_NO}, * FROM {table.sql} {clause}")
 
     def batches(self, database: sqlite3.Connection, split: Split) -> Iterator[pa.RecordBatch]:
-        for rows in itertools.batched(database.execute(*self.query(split)), _ROWS_PER_BATCH):
-            values = dict(zip(self._schema.names, zip(*rows)))
+        """The rows of a split. Types are checked a column at a time, and only rows with a misfit cost more."""
+        stored, names = split.table.columns, self._schema.names
+        spelling = "SELECT " + _json_sql({name: f"?{number}" for number, name in enumerate(stored, start=1)})
+        rows = database.execute(*self.query(split))
+        while cells := list(itertools.chain.from_iterable(itertools.islice(rows, _ROWS_PER_BATCH))):
+            fetched = {name: cells[place :: len(names)] for place, name in enumerate(names)}
+            values, misfits = dict(fetched), set()
+            for name, type_ in self._types.items():
+                values[name], places = _typed_column(fetched[name], type_, self._schema.field(name).type)
+                misfits.update(places)
+            if RESCUED in values and self._holds_all(split.table):
+                for row in misfits:
+                    [(values[RESCUED][row],)] = database.execute(spelling, [fetched[name][row] for name in stored])
             if ABSENT in values:
-                absent = [name for name in self._types if name not in split.table.columns]
-                values[ABSENT] = pa.repeat(pa.scalar(absent, self._schema.field(ABSENT).type), len(rows))
+                absent = [name for name in self._types if name not in stored]
+                values[ABSENT] = pa.repeat(pa.scalar(absent, self._schema.field(ABSENT).type), len(cells) // len(names))
             yield pa.record_batch(values, schema=self._schema)
 
     def query(self, split: Split) -> tuple[str, list]:
-        """The statement that a task runs, and its parameters."""
+        """The statement that a task runs, and its parameters. It gives the values as they are stored."""
         stored = split.table.columns
-        fits = {name: _FITS[type_].format(stored[name]) for name, type_ in self._types.items() if name in stored}
-        values = {name: f"iif({fit}, {stored[name]}, NULL)" for name, fit in fits.items()}
-        held = (f"({sql} IS NULL OR {fits[name]})" if name in fits else "0" for name, sql in stored.items())
-        values |= {ROW_NO: ROW_NO, RESCUED: f"iif({' AND '.join(held) or 1}, NULL, {_json_sql(stored)})"}
+        values = {name: sql for name, sql in stored.items() if name in self._types}
+        values |= {ROW_NO: ROW_NO, RESCUED: "NULL" if self._holds_all(split.table) else _json_sql(stored)}
         conditions = " AND ".join(sql.format(stored.get(name, "NULL")) for name, sql, _ in self._conditions)
         selected = ", ".join(values.get(name, "NULL") for name in self._schema.names)
         parameters = [value for *_, listed in self._conditions for value in listed]
         return f"SELECT {selected} FROM ({split.rows}) WHERE {conditions or 1}", parameters
 
+    def _holds_all(self, table: StoredTable) -> bool:
+        return table.columns.keys() <= self._types.keys()
+
     def _condition(self, wanted: source.Filter) -> tuple[str, Sequence] | None:
         """SQL that holds for every row that passes a filter, and its parameters.
 
@@ -330,6 +354,17 @@ def column_ddl(name: str, type_: str) -> str:
     return f"`{name.replace('`', '``')}` {type_}"
 
 
+def _typed_column(values: list, type_: str, arrow_type: pa.DataType) -> tuple[pa.Array, list[int]]:
+    """Fetched ``values`` with null for those that do not fit ``type_``, and the places of those."""
+    own_class, numbers = _FETCHED[type_]
+    if set(map(type, values)) <= {NoneType, int if pa.types.is_integer(arrow_type) else own_class}:
+        # Arrow itself refuses a whole number that is out of range.
+        with suppress(pa.ArrowInvalid, OverflowError):
+            return pa.array(values, arrow_type), []
+    kept = [value if type(value) is own_class or type(value) is int and value in numbers else None for value in values]
+    return pa.array(kept, arrow_type), [place for place, value in enumerate(values) if value is not kept[place]]
+
+
 def _is_plain(value: object) -> bool:
     """Whether SQLite sees a value as Spark does. Broken text is mended on reading, and SQLite has no NaN."""
     if isinstance(value, str):

@@ -137,3 +137,33 @@ def test_a_load_of_some_matches_takes_their_children_and_passes_over_the_others(
     assert store.read(CHAMPION_PATCH_STATS).count() == 1
     refused = rows_of(store.read(LOAD_QUARANTINE), "table_name", "reason")
     assert refused == [("match_info", "bad_type"), ("team_stats", "orphan")]
+
+
+@pytest.mark.parametrize(
+    ("type_", "fitting", "misfits"),
+    [
+        ("smallint", [-32768, 32767], [32768, -32769, 1.0, "1", b"1"]),
+        ("int", [-(2**31), 2**31 - 1], [2**31, -(2**63), 1.5]),
+        ("bigint", [-(2**63), 2**63 - 1], [2.0, ""]),
+        ("double", [0.1, float("inf"), 9 * 10**15], [9 * 10**15 + 1, "0.1"]),
+        ("string", ["", "é"], [1, 0.1 + 0.2, b"text"]),
+        ("binary", [b"", b"\xff"], ["text", 0]),
+    ],
+)
+def test_sqlite_tests_no_value_and_yet_every_misfit_is_rescued(spark, tmp_path, type_, fitting, misfits):
+    schema, calls = StructType.fromDDL(f"v {type_}, _rescued string"), []
+    for number, misfit in enumerate(misfits):
+        path = sqlite_file(tmp_path / f"{number}.db", "CREATE TABLE t (v);")
+        values = [*fitting, None] * 500
+        with closing(sqlite3.connect(path)) as database, database:
+            database.executemany("INSERT INTO t VALUES (?)", zip([*values, misfit]))
+        reader = TableReader([path], "t", schema)
+        with connect(path) as database:
+            database.set_trace_callback(calls.append)
+            batches = list(reader.batches(database, *reader.partitions()))
+        *sound, last = (row for batch in batches for row in batch.to_pylist())
+        assert sound == [{"v": value, "_rescued": None} for value in values]
+        assert last["v"] is None
+        assert json.loads(last["_rescued"]) == {"v": [len(misfit)] if isinstance(misfit, bytes) else misfit}
+    scans = [statement for statement in calls if 'FROM "t"' in statement]
+    assert scans and not any("typeof" in statement for statement in scans)
