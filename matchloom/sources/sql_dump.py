@@ -16,7 +16,7 @@ from matchloom.sources import files
 from matchloom.sources.dump_statements import BrokenDump, statements_of
 from matchloom.sources.jdbc import column_definition
 from matchloom.sources.store import Change, Store
-from matchloom.workspace import Scratch, concurrently
+from matchloom.workspace import Scratch, compiled_stages, concurrently
 
 NULL, END = r"\N", r"\."
 
@@ -29,6 +29,9 @@ MAX_BLOCKS, MAX_STATEMENT_LINES = 2_000, 200_000
 # An escape that gives one byte in octal or in hexadecimal.
 _NUMBERED = r"\\[0-7]{1,3}|\\x\p{XDigit}{1,2}"
 
+# A backslash that is not that of a null field.
+_ESCAPE = r"\\(?:(?!N(?:\t|\z))|(?<=[^\t]\\))"
+
 _HEADER = r"(?i)^COPY\s.*\sFROM\s+stdin\s*;\s*\z"
 
 
@@ -76,7 +79,8 @@ def write_dump(store: Store, location: str, tables: Sequence[Table]) -> None:
         store.read(table).select(F.concat_ws("\t", *map(_spelled, table.fields))).write.text(f"{folder}/2-rows")
         files.write_new_text(spark, f"{folder}/3-end.sql", f"{END}\n")
 
-    concurrently(spark, write_block, range(len(tables)))
+    with compiled_stages(spark):
+        concurrently(spark, write_block, range(len(tables)))
 
 
 def restore_dump(store: Store, location: str) -> list[Table]:
@@ -85,7 +89,7 @@ def restore_dump(store: Store, location: str) -> list[Table]:
     Other tables stay as they are. A missing or unfinished block raises ``BrokenDump``, and a row that does not fit its
     table fails the job.
     """
-    with Scratch(store.spark) as scratch:
+    with Scratch(store.spark) as scratch, compiled_stages(store.spark):
         lines = scratch.table(_read_lines(store.spark, location))
 
         def stage(found: tuple[Table, list[str], _Block]) -> Change:
@@ -101,15 +105,18 @@ def _spelled(field: Field) -> Column:
     text = F.col(f"`{field.name}`").cast("string")
     if field.type == "string":
         # A byte order mark would be dropped at the start of a file, unless it too has a backslash.
-        for letter, character in {"\\": "\\", "\ufeff": "\ufeff", **ESCAPES}.items():
-            text = F.replace(text, F.lit(character), F.lit(f"\\{letter}"))
+        escapes, escaped = {"\\": "\\", "\ufeff": "\ufeff", **ESCAPES}, text
+        for letter, character in escapes.items():
+            escaped = F.replace(escaped, F.lit(character), F.lit(f"\\{letter}"))
+        special = "".join(f"\\u{ord(character):04x}" for character in escapes.values())
+        text = F.when(text.rlike(f"[{special}]"), escaped).otherwise(text)
     return F.coalesce(text, F.lit(NULL))
 
 
 def _read_lines(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.text(location, lineSep="\n", recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS file", "_metadata.file_block_start AS split", "monotonically_increasing_id() AS place",
-        r"rtrim('\r', value) AS line",
+        r"IF(endswith(value, '\r'), rtrim('\r', value), value) AS line",
     )
 
 
@@ -120,7 +127,8 @@ def _contents(lines: DataFrame) -> list[tuple[Table, list[str], _Block]]:
     after the end before it, unless that turns out to stand inside a comment or a quoted text.
     """
     position = F.struct(*_Position._fields)
-    marks = lines.where((F.col("line") == END) | F.col("line").rlike(_HEADER))
+    is_header = (F.col("line").startswith("C") | F.col("line").startswith("c")) & F.col("line").rlike(_HEADER)
+    marks = lines.where((F.col("line") == END) | is_header)
     ends = [_Position(*row[:-1]) for row in _at_most(marks.where(F.col("line") == END), MAX_BLOCKS, "blocks")]
     ends_before = F.size(F.filter(F.array(*(end.literal() for end in ends)), lambda end: end < position))
     false_headers: list[_Position] = []
@@ -158,19 +166,23 @@ def _at_most(lines: DataFrame, limit: int, what: str) -> list:
 
 
 def _typed(rows: DataFrame, table: Table, columns: list[str]) -> DataFrame:
-    """The lines of a block as typed ``columns``."""
+    """The lines of a block as typed ``columns``. Only lines with an escape are worked through field by field."""
     types = {field.name: field.type for field in table.fields}
     if unknown := set(columns) - set(types):
         raise BrokenDump(f"{table.name} does not declare {sorted(unknown)}")
     refusal = f"raise_error('a row does not fit {table.name}: ' || left(line, 200))"
-    cells = F.transform(F.split("line", "\t"), _unescaped)
+    fields = F.split("line", "\t")
+    cells = F.when(F.col("escaped"), F.transform(fields, _unescaped)).otherwise(fields)
 
     def value(place: int, name: str) -> str:
-        return f"nvl2(cells[{place}], coalesce(try_cast(cells[{place}] AS {types[name]}), {refusal}), NULL) AS `{name}`"
+        cell = f"cells[{place}]"
+        is_null = f"IF(escaped, {cell} IS NULL, {cell} = r'{NULL}')"
+        return f"IF({is_null}, NULL, coalesce(try_cast({cell} AS {types[name]}), {refusal})) AS `{name}`"
 
     return (
-        rows.select("line", cells.alias("cells"))
-        .selectExpr("line", f"IF(size(cells) = {len(columns)}, cells, {refusal}) AS cells")
+        rows.select("line", F.col("line").rlike(_ESCAPE).alias("escaped"))
+        .select("line", "escaped", cells.alias("cells"))
+        .selectExpr("line", "escaped", f"IF(size(cells) = {len(columns)}, cells, {refusal}) AS cells")
         .selectExpr(*(value(place, name) for place, name in enumerate(columns)))
     )
 
