@@ -13,7 +13,7 @@ from matchloom.operators.keys import without_keys
 from matchloom.schema import Table
 from matchloom.sources import files
 from matchloom.sources.store import EPOCH, ConcurrentWrite, Store
-from matchloom.workspace import spread, temporary_results
+from matchloom.workspace import compiled_stages, spread, temporary_results
 
 DEFAULT_WAVES = 2
 
@@ -48,7 +48,7 @@ class Landing:
 
         def attempt(batch: DataFrame) -> object:
             store.refresh()
-            with temporary_results(store.spark):
+            with temporary_results(store.spark), compiled_stages(store.spark):
                 return apply(batch)
 
         def apply_to_current(batch: DataFrame, _number: int) -> object:

@@ -111,17 +111,19 @@ class Memory:
         store = self._store
         # Writing the batch is also what moves the state on, so it is done for a replay too.
         batch = materialize(batch.withColumn("place", F.monotonically_increasing_id()))
-        batch_time, rows, doubts, receipts = batch.selectExpr(
-            "max(batch_time)", "count_if(kind IS NULL)", "count_if(removed)",
+        batch_time, row_files, doubts, receipts = batch.selectExpr(
+            "max(batch_time)", "collect_set(_metadata.file_path) FILTER (WHERE kind IS NULL)", "count_if(removed)",
             f"collect_set(key) FILTER (WHERE kind = '{_RECEIPT}')",
         ).first()
         if batch_time in (None, self._progress.batch_time):
             return
         self._sow()
         staged = Staged(())
-        if rows:
+        if row_files:
             known = {column: self._known(column, batch, receipts, doubts > 0) for column in self._keys}
-            staged = stage(batch.where("kind IS NULL").select("row.*", "place"), known)
+            # Among the state's many small files, Spark would pack the few with all the rows into a task or two.
+            rows = store.spark.read.schema(batch.schema).parquet(*sorted(map(files.from_uri, row_files)))
+            staged = stage(rows.where("kind IS NULL").select("row.*", "place"), known)
         changes = {change.table.name: change for change in staged.changes}
         baselines = {table.name: Baseline.of(store, table, changes.get(table.name)) for _, table in self._tables()}
         pending = [seed for seed in self._progress.pending if seed not in receipts]
