@@ -133,18 +133,25 @@ def _scans(
 
 
 def _converted(source: SqliteFiles, table: Table, load_time: datetime, where: Column | str | None = None) -> DataFrame:
-    """A table's rows in its own types and with its defaults. Those that are not plainly sound have a ``row_json``."""
-    stored = {field.name: _STORED_AS.get(field.type, field.type) for field in table.data_fields}
+    """A table's rows in its own types and with its defaults. Those that are not plainly sound have a ``row_json``.
+
+    Optional columns that no file has are the same in every row, so they are not read unless ``where`` may name them.
+    """
+    held = table.columns if where is not None else {*source.tables[table.name], *table.required}
+    fields = [field for field in table.data_fields if field.name in held]
+    stored = {field.name: _STORED_AS.get(field.type, field.type) for field in fields}
 
     def value(field: Field) -> str:
+        if field.name not in stored:
+            return default_sql(field, load_time)
         given = f"`{field.name}`"
         if field.type != stored[field.name]:
             given = converted_value_sql(field.type, given, stored[field.name])
         if field.default is None:
             return given
-        return f"IF(array_contains({ABSENT}, '{field.name}'), {default_sql(field, load_time)}, {given})"
+        return f"coalesce({given}, IF(array_contains({ABSENT}, '{field.name}'), {default_sql(field, load_time)}, NULL))"
 
-    converted = [field for field in table.data_fields if field.type in _STORED_AS]
+    converted = [field for field in fields if field.type in _STORED_AS]
     faults = [f"`{name}` IS NULL" for name in table.required]
     faults += [f"`{field.name}` IS NOT NULL AND ({value(field)}) IS NULL" for field in converted]
     spelled = f"to_json(struct({', '.join(f'`{name}`' for name in stored)}))"

@@ -20,7 +20,7 @@ import json
 import math
 import sqlite3
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing, suppress
 from dataclasses import dataclass, field
 from types import NoneType
@@ -28,6 +28,8 @@ from urllib.parse import quote
 from weakref import WeakSet
 
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow import csv
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as source
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -73,6 +75,9 @@ _ORDERINGS = {
 _ROWS_PER_FILE = 2**44
 # Few enough for a batch's values to stay in the processor's cache while they are sorted into columns.
 _ROWS_PER_BATCH = 1_000
+# So many integer columns are fetched as one text. Fewer gain nothing, and SQLite limits a function's arguments.
+_MIN_PACKED, _MAX_PACKED = 6, 96
+_PACKED, _ROWID = object(), object()
 _SAMPLED_ROWS = 1_000
 _MAX_LISTED_VALUES = 1_000
 _ALL_ROWIDS = (-math.inf, math.inf)
@@ -142,7 +147,7 @@ def connect(path: str, content: bytes | None = None) -> closing[sqlite3.Connecti
         if content:
             # These two header bytes may ask for a write-ahead log, which a database in memory cannot have.
             connection.deserialize(content[:18] + b"\x01\x01" + content[20:])
-    connection.text_factory = lambda raw: raw.decode(errors="replace")
+    connection.text_factory = _mended_text
     return closing(connection)
 
 
@@ -204,38 +209,69 @@ class TableReader(source.DataSourceReader):
             if table.name == self._name and span:
                 # No table has more rows than its file has bytes.
                 first_row = self._file_numbers[path] * _ROWS_PER_FILE + place * file_bytes + 1
+                columns = "_rowid_ AS _rowid_, *" if table.has_rowid else "*"
                 for row_no, clause in self._ranges(database, table, span, first_row, file_bytes):
-                    yield Split(path, table, f"SELECT {row_no} AS {ROW_NO}, * FROM {table.sql} {clause}")
+                    yield Split(path, table, f"SELECT {row_no} AS {ROW_NO}, {columns} FROM {table.sql} {clause}")
 
     def batches(self, database: sqlite3.Connection, split: Split) -> Iterator[pa.RecordBatch]:
         """The rows of a split. Types are checked a column at a time, and only rows with a misfit cost more."""
-        stored, names = split.table.columns, self._schema.names
-        spelling = "SELECT " + _json_sql({name: f"?{number}" for number, name in enumerate(stored, start=1)})
-        rows = database.execute(*self.query(split))
-        while cells := list(itertools.chain.from_iterable(itertools.islice(rows, _ROWS_PER_BATCH))):
-            fetched = {name: cells[place :: len(names)] for place, name in enumerate(names)}
-            values, misfits = dict(fetched), set()
-            for name, type_ in self._types.items():
-                values[name], places = _typed_column(fetched[name], type_, self._schema.field(name).type)
-                misfits.update(places)
-            if RESCUED in values and self._holds_all(split.table):
-                for row in misfits:
-                    [(values[RESCUED][row],)] = database.execute(spelling, [fetched[name][row] for name in stored])
-            if ABSENT in values:
-                absent = [name for name in self._types if name not in stored]
-                values[ABSENT] = pa.repeat(pa.scalar(absent, self._schema.field(ABSENT).type), len(cells) // len(names))
-            yield pa.record_batch(values, schema=self._schema)
+        selected = self._selected(split.table)
+        size = _ROWS_PER_BATCH * max(1, len(self._schema) // len(selected))
+        for cells in _cells(database, *self.query(split), size):
+            fetched = {name: cells[place :: len(selected)] for place, name in enumerate(selected)}
+            yield self._batch(database, split.table, fetched)
 
     def query(self, split: Split) -> tuple[str, list]:
-        """The statement that a task runs, and its parameters. It gives the values as they are stored."""
+        """The statement that a task runs, and its parameters."""
         stored = split.table.columns
-        values = {name: sql for name, sql in stored.items() if name in self._types}
-        values |= {ROW_NO: ROW_NO, RESCUED: "NULL" if self._holds_all(split.table) else _json_sql(stored)}
         conditions = " AND ".join(sql.format(stored.get(name, "NULL")) for name, sql, _ in self._conditions)
-        selected = ", ".join(values.get(name, "NULL") for name in self._schema.names)
+        selected = ", ".join(self._selected(split.table).values())
         parameters = [value for *_, listed in self._conditions for value in listed]
         return f"SELECT {selected} FROM ({split.rows}) WHERE {conditions or 1}", parameters
 
+    def _selected(self, table: StoredTable) -> dict[object, str]:
+        """SQL for what is fetched of a row. Each value costs a Python object, so the integers come as one text."""
+        packed = self._packed(table)
+        selected = {name: sql for name, sql in table.columns.items() if name in self._types and name not in packed}
+        selected[ROW_NO] = ROW_NO
+        if RESCUED in self._schema.names and not self._holds_all(table):
+            selected[RESCUED] = _json_sql(table.columns)
+        if packed:
+            selected |= {_PACKED: _packed_sql([table.columns[name] for name in packed]), _ROWID: "_rowid_"}
+        return selected
+
+    def _packed(self, table: StoredTable) -> list[str]:
+        """The columns that are fetched as one text. That loses their misfits, which only a row id finds again."""
+        names = [name for name in table.columns if self._types.get(name) in ("smallint", "int", "bigint")]
+        return names[:_MAX_PACKED] if table.has_rowid and len(names) >= _MIN_PACKED else []
+
+    def _batch(self, database: sqlite3.Connection, table: StoredTable, fetched: dict[object, list]) -> pa.RecordBatch:
+        count, packed = len(fetched[ROW_NO]), self._packed(table)
+        lookup = f"SELECT {', '.join(table.columns.values())} FROM {table.sql} WHERE _rowid_ = ?"
+
+        def as_stored(row: int) -> dict:
+            if packed:
+                return dict(zip(table.columns, database.execute(lookup, [fetched[_ROWID][row]]).fetchone()))
+            return {name: fetched[name][row] for name in table.columns}
+
+        numbers, misfits = _unpacked(fetched[_PACKED], packed, as_stored) if packed else ({}, set())
+        values = {RESCUED: [None] * count} | fetched | numbers
+        for name, type_ in self._types.items():
+            arrow_type = self._schema.field(name).type
+            if name in table.columns:
+                values[name], places = _typed_column(values[name], type_, arrow_type)
+                misfits.update(places)
+            else:
+                values[name] = pa.nulls(count, arrow_type)
+        if misfits and RESCUED in self._schema.names and self._holds_all(table):
+            spelling = "SELECT " + _json_sql({name: f"?{number}" for number, name in enumerate(table.columns, start=1)})
+            for row in misfits:
+                [(values[RESCUED][row],)] = database.execute(spelling, list(as_stored(row).values()))
+        if ABSENT in self._schema.names:
+            absent = [name for name in self._types if name not in table.columns]
+            values[ABSENT] = pa.repeat(pa.scalar(absent, self._schema.field(ABSENT).type), count)
+        return pa.record_batch({name: values[name] for name in self._schema.names}, schema=self._schema)
+
     def _holds_all(self, table: StoredTable) -> bool:
         return table.columns.keys() <= self._types.keys()
 
@@ -354,8 +390,61 @@ def column_ddl(name: str, type_: str) -> str:
     return f"`{name.replace('`', '``')}` {type_}"
 
 
-def _typed_column(values: list, type_: str, arrow_type: pa.DataType) -> tuple[pa.Array, list[int]]:
-    """Fetched ``values`` with null for those that do not fit ``type_``, and the places of those."""
+def _mended_text(raw: bytes) -> str:
+    return raw.decode(errors="replace")
+
+
+def _cells(database: sqlite3.Connection, query: str, parameters: Sequence, size: int) -> Iterator[list]:
+    """The values of ``size`` rows at a time. Mending a text costs a call, so it only starts once one is broken."""
+    rows, done, decode = database.execute(query, parameters), 0, str
+    while True:
+        database.text_factory = decode
+        try:
+            cells = list(itertools.chain.from_iterable(itertools.islice(rows, size)))
+        except sqlite3.OperationalError:
+            if decode is _mended_text:
+                raise
+            rows, decode = database.execute(f"{query} LIMIT -1 OFFSET {done}", parameters), _mended_text
+            continue
+        finally:
+            database.text_factory = _mended_text
+        if not cells:
+            return
+        yield cells
+        done += size
+
+
+def _packed_sql(columns: Sequence[str]) -> str:
+    """SQL that spells a row's ``columns`` as a JSON array. The zeros at its ends keep the brackets off the values."""
+    has_blob = " OR ".join(f"{column} >= x'' COLLATE BINARY" for column in columns)
+    return f"CASE WHEN {has_blob} THEN 'blob' ELSE json_array(0, {', '.join(columns)}, 0) END"
+
+
+def _unpacked(
+    lines: list[str], names: Sequence[str], as_stored: Callable[[int], Mapping]
+) -> tuple[dict[str, pa.Array], set[int]]:
+    """The columns of packed ``lines`` with null for whatever is no integer, and the rows that hold such a value."""
+    misfits = pc.indices_nonzero(pc.match_substring_regex(pa.array(lines), r"[^\[\],0-9nul-]")).to_pylist()
+    for row in misfits:
+        kept = (str(value) if type(value) is int else "null" for value in map(as_stored(row).get, names))
+        lines[row] = f"[0,{','.join(kept)},0]"
+    text, labels = "\n".join(lines).encode(), [str(place) for place in range(len(names))]
+    columns = csv.read_csv(
+        pa.BufferReader(text),
+        csv.ReadOptions(use_threads=False, column_names=["[", *labels, "]"]),
+        convert_options=csv.ConvertOptions(
+            column_types=dict.fromkeys(labels, pa.int64()), include_columns=labels, null_values=["null"]
+        ),
+    ).columns
+    return {name: column.combine_chunks() for name, column in zip(names, columns)}, set(misfits)
+
+
+def _typed_column(values: list | pa.Array, type_: str, arrow_type: pa.DataType) -> tuple[pa.Array, list[int]]:
+    """Fetched or unpacked ``values`` with null for those that do not fit ``type_``, and the places of those."""
+    if isinstance(values, pa.Array):
+        with suppress(pa.ArrowInvalid):
+            return values.cast(arrow_type), []
+        values = values.to_pylist()
     own_class, numbers = _FETCHED[type_]
     if set(map(type, values)) <= {NoneType, int if pa.types.is_integer(arrow_type) else own_class}:
         # Arrow itself refuses a whole number that is out of range.

@@ -1,9 +1,12 @@
 """The SQLite data source. The mistyped values are made up for the tests."""
 
+import itertools
 import json
 import sqlite3
 from contextlib import closing
+from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import datasource
@@ -12,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from matchloom.plans.loading.database_files import load_database_files
 from matchloom.plans.loading.loader import LOAD_QUARANTINE, Loader
-from matchloom.schema import CHAMPION_PATCH_STATS, MATCH_INFO, TEAM_STATS
+from matchloom.schema import CHAMPION_PATCH_STATS, MATCH_INFO, TEAM_STATS, Field, Table, required
 from matchloom.sources.sqlite import SqliteFiles
 from matchloom.sources.sqlite_source import TableReader, connect, read_sqlite
 from matchloom.sources.store import Store
@@ -167,3 +170,51 @@ def test_sqlite_tests_no_value_and_yet_every_misfit_is_rescued(spark, tmp_path,
         assert json.loads(last["_rescued"]) == {"v": [len(misfit)] if isinstance(misfit, bytes) else misfit}
     scans = [statement for statement in calls if 'FROM "t"' in statement]
     assert scans and not any("typeof" in statement for statement in scans)
+
+
+@pytest.mark.parametrize("width", [6, 150])
+def test_integers_are_fetched_as_one_value_and_read_as_they_are_one_by_one(tmp_path, width):
+    names = [f"n{place}" for place in range(width)]
+    odd = [None, -(2**63), 2**63 - 1, 2**31, 32768, 1.0, 0.1 + 0.2, float("inf"), "1", "null", "1,2\n", "", b"", b"\0"]
+    rows = [[key, "text", *range(key, key + width)] for key in range(60)]
+    for row, (value, place) in zip(rows, itertools.product(odd, (1, 2, 3, -1))):
+        row[place] = value
+    schema = StructType().add("key", "long").add("s", "string").add("lacking", "integer").add("_rescued", "string")
+    for name, type_ in zip(names, itertools.cycle(["short", "long", "integer"])):
+        schema.add(name, type_)
+    columns = f"(key PRIMARY KEY, s, {', '.join(names)})"
+    path = sqlite_file(tmp_path / "t.db", f"CREATE TABLE packed {columns}; CREATE TABLE plain {columns} WITHOUT ROWID;")
+    found, fetched = {}, {}
+    for table in ("packed", "plain"):
+        with closing(sqlite3.connect(path)) as database, database:
+            database.executemany(f"INSERT INTO {table} VALUES (?, ?{', ?' * width})", rows)
+        reader = TableReader([path], table, schema)
+        with connect(path) as database:
+            found[table] = pa.Table.from_batches(reader.batches(database, *reader.partitions())).to_pylist()
+            fetched[table] = len(database.execute(*reader.query(*reader.partitions())).fetchone())
+    assert found["packed"] == found["plain"]
+    assert found["packed"][-1] == dict(zip(["key", "s", *names], rows[-1]), lacking=None, _rescued=None)
+    assert [row["n1"] for row in found["packed"]] == [row[3] if type(row[3]) is int else None for row in rows]
+    assert fetched["packed"] <= fetched["plain"] - width // 2
+
+
+def test_broken_text_in_a_later_batch_is_mended_and_no_row_is_lost_or_doubled(tmp_path):
+    numbers = "WITH RECURSIVE numbers(n) AS (SELECT 1 UNION ALL SELECT n + 1 FROM numbers WHERE n < 6000)"
+    filled = f"{numbers} INSERT INTO t SELECT n, iif(n % 2500, 'k', CAST(x'6bff' AS TEXT)) FROM numbers;"
+    path = sqlite_file(tmp_path / "t.db", f"CREATE TABLE t (n, s); {filled}")
+    reader = TableReader([path], "t", StructType().add("n", "long").add("s", "string"))
+    with connect(path) as database:
+        found = pa.Table.from_batches(reader.batches(database, *reader.partitions())).to_pylist()
+    assert found == [{"n": n, "s": "k" if n % 2_500 else "k\ufffd"} for n in range(1, 6_001)]
+
+
+def test_columns_that_no_file_has_are_not_read_and_take_their_defaults(spark, tmp_path, monkeypatch):
+    defaulted = (Field(name, "int", default=7) for name in ("in_one", "in_none"))
+    table = Table("t", (*required("string", "name"), *defaulted, Field("plain", "int")), ("name",))
+    sqlite_file(tmp_path / "1.db", "CREATE TABLE t (name, in_one); INSERT INTO t VALUES ('a', 1), ('b', NULL);")
+    sqlite_file(tmp_path / "2.db", "CREATE TABLE t (name); INSERT INTO t VALUES ('c');")
+    source, store = SqliteFiles(spark, f"{tmp_path}/*.db"), Store(spark, str(tmp_path / "store"))
+    monkeypatch.setattr(source, "read", Mock(wraps=source.read))
+    load_database_files(source, store, NOON, [table])
+    assert rows_of(store.read(table)) == [("a", 1, 7, None), ("b", None, 7, None), ("c", 7, 7, None)]
+    source.read.assert_called_once_with("t", {"name": "string", "in_one": "int"}, None)
