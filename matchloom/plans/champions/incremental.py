@@ -30,8 +30,9 @@ from matchloom.schema import (
     stamped,
 )
 from matchloom.sources.changes import Baseline
-from matchloom.sources.store import LOCAL, Change, Store, open_target
-from matchloom.workspace import Scratch, concurrently
+from matchloom.sources.files import from_uri
+from matchloom.sources.store import FILE, LOCAL, Change, Store, open_target
+from matchloom.workspace import Scratch, concurrently, report_frame
 
 log = logging.getLogger(__name__)
 
@@ -90,22 +91,26 @@ def apply_correction(store: Store, correction: Correction) -> bool:
         offered = [conform(rows, store.widened(table)) for table, rows in correction.rows.items()]
         rows = dict(zip(correction.rows, concurrently(store.spark, scratch.table, offered)))
         deleted = [] if correction.deleted is None else [scratch.table(correction.deleted.select("match_id"))]
+        named = [store.scan(MATCH_INFO, []), *rows.values(), *deleted]
+        matches = scratch.table(union_all(frame.select("match_id") for frame in named).distinct())
+        narrowed = key_filter(matches, "match_id")
 
         def stage(table: Table) -> Change:
-            new = rows.get(table, store.scan(store.widened(table), []))
-            named = union_all([new.select("match_id"), *deleted]).distinct()
+            stored, new = store.read_with_files(table), rows.get(table, store.scan(store.widened(table), []))
+            replaced, among_replaced = matches, narrowed
+            if rows.keys() - {table}:
+                # A match that only another table's rows name keeps its rows in this one.
+                replaced = union_all([new.select("match_id"), *deleted]).distinct()
+                among_replaced = key_filter(replaced, "match_id")
 
             def rewritten(old: DataFrame) -> DataFrame:
-                merged = old.join(named, "match_id", "left_anti").unionByName(new)
-                return merged if "id" in correction.rows.get(table, new).columns else _with_ids(store, table, merged)
+                merged = old.join(replaced, "match_id", "left_anti").unionByName(new)
+                return merged if "id" in correction.rows.get(table, new).columns else _with_ids(table, merged, stored)
 
-            return store.stage_rewrite(table, key_filter(named, "match_id")(store.read_with_files(table)), rewritten)
+            return store.stage_rewrite(table, among_replaced(stored), rewritten)
 
         tables = [table for table in (MATCH_INFO, *MATCH_CHILDREN) if table in rows or (deleted and store.has(table))]
         changes = dict(zip(tables, concurrently(store.spark, stage, tables)))
-        named = [store.scan(MATCH_INFO, []), *rows.values(), *deleted]
-        matches = scratch.table(union_all(frame.select("match_id") for frame in named).distinct())
-        narrowed = key_filter(matches, "match_id")
         _check(rows, narrowed(Baseline.of(store, MATCH_INFO, changes.get(MATCH_INFO)).rows(store, MATCH_INFO)))
 
         before = {table: Baseline.of(store, table) for table in COUNTED_COLUMNS}
@@ -118,7 +123,8 @@ def apply_correction(store: Store, correction: Correction) -> bool:
             CORRECTED_TOTALS: moved.where("games != 0 OR wins != 0"),
         }
         numbered = {table: lines.withColumn("correction", F.lit(correction.number)) for table, lines in records.items()}
-        _commit(store, [*changes.values(), *store.stage_all(numbered).values(), *_stage_figures(store, delta, False)])
+        journal = store.stage_all(numbered)
+        _commit(store, [*changes.values(), *journal.values(), *_stage_figures(store, delta, False, scratch)])
     return True
 
 
@@ -138,13 +144,13 @@ def catch_up(store: Store) -> None:
     with Scratch(store.spark) as scratch:
         if has_changed(CHAMPION_TALLIES) or not all(noted[table.name].is_readable(store) for table in now):
             log.info("counting all matches")
-            recount = _difference(store, {1: now}, lambda rows: rows, scratch)
+            recount = tallies.signed_tallies(*(_signed(table, now[table].rows(store, table), [1]) for table in now))
             delta = recount.union(tallies.retracted(store.read_or_empty(CHAMPION_TALLIES)))
         else:
             before = {table: noted[table.name] for table in now}
             matches = scratch.table(_changed_matches(store, before))
             delta = _difference(store, {-1: before, 1: now}, key_filter(matches, "match_id"), scratch)
-        _commit(store, _stage_figures(store, scratch.table(delta), has_changed(CHAMPION_TALLIES, *_PUBLISHED)))
+        _commit(store, _stage_figures(store, scratch.table(delta), has_changed(CHAMPION_TALLIES, *_PUBLISHED), scratch))
 
 
 def champion_totals(store: Store) -> DataFrame:
@@ -199,21 +205,28 @@ def _difference(
     narrowed: Callable[[DataFrame], DataFrame],
     scratch: Scratch,
 ) -> DataFrame:
-    """The net tallies of the ``narrowed`` rows in the ``versions`` of the match tables, each with its sign."""
+    """The net tallies of the ``narrowed`` rows in the ``versions`` of the match tables, each with its sign.
+
+    The parts of a table that all versions share are read once, and their rows take all signs.
+    """
 
     def signed_rows(table: Table) -> DataFrame:
-        columns = ["match_id", *COUNTED_COLUMNS[table]]
+        parts = {sign: set(baselines[table].parts) for sign, baselines in versions.items()}
+        shared = set.intersection(*parts.values())
+        scans = [(shared, list(parts)), *((own - shared, [sign]) for sign, own in parts.items() if own != shared)]
         return scratch.table(
-            union_all(
-                narrowed(baselines[table].rows(store, table)).select(*columns, F.lit(sign).alias("sign"))
-                for sign, baselines in versions.items()
-            )
+            union_all(_signed(table, narrowed(store.scan(table, sorted(own))), signs) for own, signs in scans)
         )
 
     return tallies.signed_tallies(*concurrently(store.spark, signed_rows, COUNTED_COLUMNS))
 
 
-def _stage_figures(store: Store, delta: DataFrame, all_patches: bool) -> list[Change]:
+def _signed(table: Table, rows: DataFrame, signs: list[int]) -> DataFrame:
+    """The counted columns of a match table's ``rows``, once for each ``sign``."""
+    return rows.select("match_id", *COUNTED_COLUMNS[table], F.explode(F.lit(signs)).alias("sign"))
+
+
+def _stage_figures(store: Store, delta: DataFrame, all_patches: bool, scratch: Scratch) -> list[Change]:
     """Add ``delta`` to the tallies, and write the three tables anew for the patches it touches, or for all."""
     # Tallies of names belong to no patch.
     patch = F.coalesce("patch", F.lit(""))
@@ -221,16 +234,19 @@ def _stage_figures(store: Store, delta: DataFrame, all_patches: bool) -> list[Ch
     touched = patch.isin(patches)
     counted = _stage_rows(store, CHAMPION_TALLIES, touched, lambda old: tallies.added_up(old.unionByName(delta)))
     current = Baseline.of(store, CHAMPION_TALLIES, counted).rows(store, CHAMPION_TALLIES)
-    names = tallies.usual_names(current)
+    # Once written, the names are known to be few, so the pairs are not shuffled to meet them.
+    names = scratch.table(tallies.usual_names(current))
     if not all_patches and "" in patches:
         both = names.union(tallies.usual_names(store.read_or_empty(CHAMPION_TALLIES)))
         all_patches = not both.groupBy(both.columns).count().where("count = 1").isEmpty()
     stale = F.lit(True) if all_patches else touched
-    current = current.where(stale)
+    if not all_patches:
+        # All tallies of the touched patches are in the files just written.
+        current = store.staged(counted).where(touched)
 
     def publish(kind: str | None) -> Change:
         if kind is None:
-            own = tallies.champion_rows(current)
+            own = tallies.champion_rows(scratch.table(current.where("kind IN ('match', 'pick', 'ban')")))
             return _stage_rows(store, COMPUTED_TABLE, stale, lambda old: keeping_site_figures(own, old))
         table, partner = _PAIRS[kind]
         pairs = with_names(tallies.pair_rows(current, kind, partner), names, partner)
@@ -240,21 +256,30 @@ def _stage_figures(store: Store, delta: DataFrame, all_patches: bool) -> list[Ch
 
 
 def _stage_rows(store: Store, table: Table, stale: Column, fresh: Callable[[DataFrame], DataFrame]) -> Change:
-    """Replace a table's ``stale`` rows by what ``fresh`` makes of them. Files are cut by patch, to keep that cheap."""
+    """Replace a table's ``stale`` rows by what ``fresh`` makes of them. Files are cut by patch, to keep that cheap.
+
+    One pass finds the highest id, the files with stale rows and those with others. It collects up to two rows per file.
+    """
     table = store.widened(table)
+    stored = store.read_with_files(table)
+    found = stored.groupBy(FILE, stale.alias("stale")).agg(F.max("id" if table.serial else F.lit(0))).collect()
+    contents = report_frame(store.spark, found, f"{FILE} string, stale boolean, id bigint").coalesce(1)
 
     def rewritten(rows: DataFrame) -> DataFrame:
-        merged = rows.where(~stale).unionByName(conform(fresh(rows.where(stale)), table))
-        return _with_ids(store, table, merged.hint("rebalance", "patch"))
+        replaced = set(map(from_uri, rows.inputFiles()))
+        mixed = [file for file, is_stale, _ in found if not is_stale and from_uri(file) in replaced]
+        kept = stored.where(F.col(FILE).isin(mixed) & ~stale).drop(FILE)
+        merged = kept.unionByName(conform(fresh(rows.where(stale)), table))
+        return _with_ids(table, merged.hint("rebalance", "patch"), contents)
 
-    return store.stage_rewrite(table, store.read_with_files(table).where(stale), rewritten)
+    return store.stage_rewrite(table, contents.where("stale"), rewritten)
 
 
-def _with_ids(store: Store, table: Table, rows: DataFrame) -> DataFrame:
-    """Give those rows of a serial table that lack an id one above all stored ids."""
+def _with_ids(table: Table, rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Give those rows of a serial table that lack an id one above all ``stored`` ids."""
     if not table.serial:
         return rows
-    fresh = F.monotonically_increasing_id() + next_id(store.read_or_empty(table))
+    fresh = F.monotonically_increasing_id() + next_id(stored)
     return rows.withColumn("id", F.coalesce("id", fresh))
 
 
