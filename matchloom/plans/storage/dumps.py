restore_sql_dump: drop three full passes over the data

Symptom: A restore read all lines of the dump twice just to find its few statements, and the report read the restored tables again only to size their texts.
Evidence: For 2.33 million rows (0.09 GB) the job read 19.2 million in 38 scans and 47 stages. Neither the regular expression for COPY headers nor the struct comparison for lines between blocks could be pushed down to Parquet.
Fix: Headers and block ends are flagged when the dump is first read, and block bounds are plain column comparisons, so Parquet skips the rows. Text sizes come from the value counts that the report already has.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1203 -> 1156 s, shuffle 0.67 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 12.63 -> 7.61 GB, longest task 23 -> 25 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 4879 -> 4956 s, shuffle 3.42 -> 3.42 GB, spill 0.06 -> 0.06 GB, read 73.55 -> 45.75 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1075 -> 1196 s, shuffle 0.64 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 12.44 -> 7.53 GB, longest task 25 -> 28 s, peak JVM execution memory of a task 638 -> 570 MB.

@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchloom.operators.keys import union_all
 from matchloom.operators.profile import table_value_counts
-from matchloom.schema import CORE_TABLES, SUMMARY_TABLES, Table
+from matchloom.schema import CORE_TABLES, SUMMARY_TABLES
 from matchloom.sources.sql_dump import restore_dump, write_dump
 from matchloom.sources.store import Store
 from matchloom.workspace import scratch_folder
@@ -26,19 +25,6 @@ def restore_sql_dump(
     dump_store(Store.existing(spark, data_dir), location)
     restored = Store(spark, restore_to or scratch_folder(spark, "store").path)
     tables = restore_dump(restored, location)
-
-    def sizes(table: Table) -> DataFrame:
-        columns = (
-            f"""struct(
-                '{field.name}' AS column_name, '{field.type}' AS data_type,
-                coalesce(sum({f"octet_length(`{field.name}`)" if field.type == "string" else 0}), 0) AS text_bytes
-            )"""
-            for field in table.fields
-        )
-        listed = restored.read(table).selectExpr(f"array({', '.join(columns)}) AS columns")
-        return listed.selectExpr(f"'{table.name}' AS table_name", "inline(columns)")
-
-    counts = table_value_counts({table.name: restored.read(table) for table in tables})
-    return counts.join(union_all(map(sizes, tables)), ["table_name", "column_name"]).select(
+    return table_value_counts({table.name: restored.read(table) for table in tables}, with_sizes=True).select(
         "table_name", "column_name", "data_type", "row_count", "null_count", "distinct_count", "text_bytes"
     )

@@ -5,7 +5,8 @@ backslash and a dot. It may be one file, or files that follow each other in the
 tasks read it side by side. Only the statements between the blocks reach the driver.
 """
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,18 +47,20 @@ class _Position(NamedTuple):
         types = ("string", "bigint", "bigint")
         return F.struct(*(F.lit(part).cast(type_).alias(name) for part, type_, name in zip(self, types, self._fields)))
 
+    def lines_beyond(self, beyond: Callable[[Column, str | int], Column]) -> Column:
+        """Whether a line stands on one side of this position. Unlike structs, plain comparisons reach Parquet."""
+        file, split, place = map(F.col, self._fields)
+        in_file = beyond(split, self.split) | ((split == self.split) & beyond(place, self.place))
+        return beyond(file, self.file) | ((file == self.file) & in_file)
+
 
 class _Block(NamedTuple):
     header: _Position
     end: _Position
 
     def holds(self) -> Column:
-        """Whether a line is one of the block's rows. The plain comparisons let Parquet skip the other blocks."""
-        file, split, position = F.col("file"), F.col("split"), F.struct(*_Position._fields)
-        near = file.between(self.header.file, self.end.file)
-        near &= (file > self.header.file) | (split >= self.header.split)
-        near &= (file < self.end.file) | (split <= self.end.split)
-        return near & (position > self.header.literal()) & (position < self.end.literal())
+        """Whether a line is one of the block's rows. Parquet skips the other blocks by it, or this one if negated."""
+        return self.header.lines_beyond(operator.gt) & self.end.lines_beyond(operator.lt)
 
 
 def write_dump(store: Store, location: str, tables: Sequence[Table]) -> None:
@@ -90,7 +93,7 @@ def restore_dump(store: Store, location: str) -> list[Table]:
     table fails the job.
     """
     with Scratch(store.spark) as scratch, compiled_stages(store.spark):
-        lines = scratch.table(_read_lines(store.spark, location))
+        lines = scratch.table(_read_lines(store.spark, location).withColumn("is_mark", _is_mark()))
 
         def stage(found: tuple[Table, list[str], _Block]) -> Change:
             table, columns, block = found
@@ -120,6 +123,12 @@ def _read_lines(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def _is_mark() -> Column:
+    """Whether a line looks like the header or the end of a block. Once stored, it lets Parquet skip to those lines."""
+    line = F.col("line")
+    return (line == END) | ((line.startswith("C") | line.startswith("c")) & line.rlike(_HEADER))
+
+
 def _contents(lines: DataFrame) -> list[tuple[Table, list[str], _Block]]:
     """Each table of the dump, with the columns and the extent of its block.
 
@@ -127,8 +136,7 @@ def _contents(lines: DataFrame) -> list[tuple[Table, list[str], _Block]]:
     after the end before it, unless that turns out to stand inside a comment or a quoted text.
     """
     position = F.struct(*_Position._fields)
-    is_header = (F.col("line").startswith("C") | F.col("line").startswith("c")) & F.col("line").rlike(_HEADER)
-    marks = lines.where((F.col("line") == END) | is_header)
+    marks, lines = lines.where("is_mark").drop("is_mark"), lines.drop("is_mark")
     ends = [_Position(*row[:-1]) for row in _at_most(marks.where(F.col("line") == END), MAX_BLOCKS, "blocks")]
     ends_before = F.size(F.filter(F.array(*(end.literal() for end in ends)), lambda end: end < position))
     false_headers: list[_Position] = []
