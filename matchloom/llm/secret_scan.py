secret_findings: run Python's patterns only where they can match

Symptom: Scanning for secrets spent most of its CPU on text that holds none.
Evidence: On 0.51 GB, Python took 160 of 186 CPU seconds a GB. Three regular expressions were tried anew at every character of every document.
Fix: Arrow's RE2 first rules out the formats that a text cannot hold, and a plain substring search finds where long tokens start. The same patterns then give the spans, and every token still goes through the whole randomness battery.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 314 -> 278 s, shuffle 0.70 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 1559 -> 923 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 6.64 -> 6.64 GB, longest task 45 -> 28 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 0.6 GB of input CPU 180 -> 169 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -7,9 +7,11 @@ for each encoding and band of lengths, from all tokens of the corpus, to hold th
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import compress
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +24,7 @@ from matchloom.llm.spans import SPAN, Coverage, Span
 from matchloom.workspace import materialize, ship_library
 
 # Known formats: a value assigned to a telling name, a cloud access key id, and a long hexadecimal string.
+# Arrow's RE2 runs these patterns too, so they can have no lookarounds or backreferences.
 PATTERNS = {
     "assign": re.compile(
         r"""(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?(?P<value>[A-Za-z0-9+/_.=-]+)""", re.I | re.A
@@ -38,6 +41,9 @@ MIN_TOKEN_LENGTH = 14
 _TOKEN = re.compile(rf"[A-Za-z0-9+/_-]{{{MIN_TOKEN_LENGTH},}}")
 _TOKEN_PART = re.compile(rf"[A-Za-z0-9]{{{MIN_TOKEN_LENGTH},}}")
 
+# Turns each symbol of a token into an x, and any other byte into a space.
+_TOKEN_MASK = b"".join(b"x" if _TOKEN.match(chr(code) * MIN_TOKEN_LENGTH) else b" " for code in range(256))
+
 # p-values are counted in this many bins. A token in the lowest has failed the battery and is never reported.
 P_BINS = 200
 
@@ -98,16 +104,29 @@ def lowest_accepted_bins(candidates: DataFrame, false_discovery_rate: float) ->
 def _scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
         texts = chunk["text"].to_pylist()
-        matches = [_matches(text) for text in texts]
+        matches = [_matches(text, kinds) for text, kinds in zip(texts, _possible_kinds(chunk["text"]))]
         candidates = [list(_candidates(text, known)) for text, known in zip(texts, matches)]
         yield pa.record_batch([chunk["doc_id"], matches, candidates], schema=_SCANNED)
 
 
-def _matches(text: str) -> list[Span]:
+def _possible_kinds(texts: pa.Array) -> list[list[str]]:
+    """For each text, the known formats that may occur in it.
+
+    RE2 rules a pattern out in one pass, whereas ``re`` tries it anew at every character. It also folds the case of
+    letters beyond ASCII, so it may name a format too many, but never one too few.
+    """
+    hits = (
+        pc.match_substring_regex(texts, pattern.pattern, ignore_case=bool(pattern.flags & re.I)).to_pylist()
+        for pattern in PATTERNS.values()
+    )
+    return [list(compress(PATTERNS, found)) for found in zip(*hits)]
+
+
+def _matches(text: str, kinds: Iterable[str]) -> list[Span]:
     return [
         Span(*match.span(), kind)
-        for kind, pattern in PATTERNS.items()
-        for match in pattern.finditer(text)
+        for kind in kinds
+        for match in PATTERNS[kind].finditer(text)
         if len(match["value"]) >= MIN_VALUE_LENGTH
     ]
 
@@ -118,13 +137,22 @@ def _candidates(text: str, known: list[Span]) -> Iterator[_Candidate]:
     A key may carry a label or stand in a path, so the parts of a token are tried when the whole of it fails.
     """
     covered = Coverage(len(text), known)
-    for token in _TOKEN.finditer(text):
+    for token in _tokens(text):
         results = _tested([token], covered)
         if not token[0].isalnum() and not any(result.p_bin for result in results):
             results += _tested(_TOKEN_PART.finditer(text, *token.span()), covered)
         yield from results
 
 
+def _tokens(text: str) -> Iterator[re.Match]:
+    """All long tokens. Their starts are found by a plain search in a mask that has one byte for each character."""
+    mask, end = text.encode("ascii", "replace").translate(_TOKEN_MASK), 0
+    while (start := mask.find(b"x" * MIN_TOKEN_LENGTH, end)) >= 0:
+        token = _TOKEN.match(text, start)
+        end = token.end()
+        yield token
+
+
 def _tested(tokens: Iterable[re.Match], covered: Coverage) -> list[_Candidate]:
     spans = ((Span(*token.span(), RANDOM_KIND), _verdict(token[0])) for token in tokens)
     return [_Candidate(span, *verdict) for span, verdict in spans if verdict and not covered.contains(span)]

@@ -3,12 +3,14 @@
 import random
 import re
 import string
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from matchloom.llm import randomness
+from matchloom.llm import randomness, secret_scan
 from matchloom.llm.randomness import ENCODINGS
 from matchloom.llm.secret_scan import CLEAR_BIN, MIN_TOKEN_LENGTH, P_BINS, lowest_accepted_bins, scan_secrets
 from matchloom.llm.spans import redacted
@@ -117,3 +119,29 @@ def test_overlapping_findings_are_redacted_once(spark):
     found = scan_secrets(docs).join(docs.select("doc_id", "text"), "doc_id")
     cleaned = dict(found.select("doc_id", redacted(F.col("text"), F.col("matches"))).collect())
     assert cleaned == {1: "😀 <assign>' and <access>.", 2: None, 3: "nothing"}
+
+
+def test_python_searches_only_the_texts_that_hold_a_format(monkeypatch):
+    def watched(pattern: re.Pattern) -> Mock:
+        return Mock(wraps=pattern, pattern=pattern.pattern, flags=pattern.flags)
+
+    patterns = {kind: watched(pattern) for kind, pattern in secret_scan.PATTERNS.items()}
+    monkeypatch.setattr(secret_scan, "PATTERNS", patterns)
+    monkeypatch.setattr(secret_scan, "_TOKEN", token := watched(secret_scan._TOKEN))
+    secrets = {"assign": "é\0\nPassword = abcdef", "access": f"😀AKIA{'Z' * 16}", "hex": "0a" * 12}
+    texts = ["", prose(0, 200), *secrets.values()]
+    (scanned,) = secret_scan._scan([pa.record_batch({"doc_id": [None, 1, 1, 2, None], "text": texts})])
+    assert scanned["doc_id"].to_pylist() == [None, 1, 1, 2, None]
+    assert [span["kind"] for span in scanned["matches"].flatten().to_pylist()] == list(secrets)
+    for kind, text in secrets.items():
+        patterns[kind].finditer.assert_called_once_with(text)
+    token.finditer.assert_not_called()
+
+
+def test_tokens_and_their_places_equal_brute_force_in_any_script():
+    chance = random.Random(3)
+    scraps = [*string.printable, *"é이😀ſ\0\x80ÿ", *("aZ09+/_-" * 4)[:20], *("k" * length for length in range(10, 16))]
+    texts = ["", "k" * 13, "k" * 14, *("".join(chance.choices(scraps, k=200)) for _ in range(300))]
+    for text in texts:
+        runs = [run.span() for run in re.finditer(r"[A-Za-z0-9+/_-]+", text) if len(run[0]) >= MIN_TOKEN_LENGTH]
+        assert [token.span() for token in secret_scan._tokens(text)] == runs
