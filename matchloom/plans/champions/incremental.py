@@ -61,8 +61,9 @@ CORRECTED_TOTALS = Table(
     journal=True,
 )
 
-# All tables concerned, as the last count left them.
-_BASELINES = f"{LOCAL}champion_tallies"
+# All tables concerned, as the last count left them. The number is that of the tallies' layout, so that a store with
+# another layout, such as one that holds allies in both orders, is counted anew.
+_BASELINES = f"{LOCAL}champion_tallies:2"
 
 
 class RefusedCorrection(ValueError):
@@ -120,7 +121,7 @@ def apply_correction(store: Store, correction: Correction) -> bool:
         moved = moved.groupBy(_TOTAL).agg(F.sum("games").alias("games"), F.sum("wins").alias("wins"))
         records = {
             MATCH_CORRECTIONS: matches.agg(F.count("*").alias("matches")),
-            CORRECTED_TOTALS: moved.where("games != 0 OR wins != 0"),
+            CORRECTED_TOTALS: tallies.in_both_orders(moved.where("games != 0 OR wins != 0")),
         }
         numbered = {table: lines.withColumn("correction", F.lit(correction.number)) for table, lines in records.items()}
         journal = store.stage_all(numbered)

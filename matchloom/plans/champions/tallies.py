@@ -28,7 +28,7 @@ _SUMS = {
 }
 
 # A tally counts one kind of thing: a match, a pick, a ban, a synergy, a matchup, or a name given to a champion.
-# Whatever does not describe that kind is null.
+# Whatever does not describe that kind is null. Two allies share one tally, in the order of their roles.
 CHAMPION_TALLIES = Table(
     "champion_tallies",
     required("string", "kind")
@@ -66,11 +66,15 @@ def signed_tallies(matches: DataFrame, teams: DataFrame, players: DataFrame) ->
     ]
     rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), facts)
     net = added_up(rows.withColumns({name: F.expr(f"sign * nvl({term}, 0)") for name, term in _SUMS.items()}))
-    # Allies were summed in one order, which halves the shuffle.
+    return net.select(CHAMPION_TALLIES.columns)
+
+
+def in_both_orders(sums: DataFrame) -> DataFrame:
+    """Tallies or totals, with each synergy repeated as the other ally sees it."""
     sides = "champion_id, role, other_champion_id, other_role"
     orders = f"stack(2, false, {sides}, true, other_champion_id, other_role, champion_id, role) AS (mirrored, {sides})"
-    mirrored = net.selectExpr(*net.drop(*sides.split(", ")).columns, orders).where("kind = 'synergy' OR NOT mirrored")
-    return mirrored.select(CHAMPION_TALLIES.columns)
+    both = sums.selectExpr(*sums.drop(*sides.split(", ")).columns, orders)
+    return both.where("kind = 'synergy' OR NOT mirrored").select(sums.columns)
 
 
 def _pair_facts(lineups: DataFrame) -> DataFrame:
@@ -120,7 +124,7 @@ def champion_rows(tallies: DataFrame) -> DataFrame:
 
 def pair_rows(tallies: DataFrame, kind: str, partner: str) -> DataFrame:
     """The figures of the synergy or the matchup table, whose other champion is the ``partner``."""
-    return tallies.where(F.col("kind") == kind).selectExpr(
+    return in_both_orders(tallies.where(F.col("kind") == kind)).selectExpr(
         "patch", "region", "tier", "champion_id", "role", f"other_champion_id AS {partner}_id", "other_role ally_role",
         "games AS games_played", "wins", "wins / games AS winrate",
         "try_divide(gold_lead, gold_games) AS gold_diff", "try_divide(kill_lead, kill_games) AS kill_diff",
