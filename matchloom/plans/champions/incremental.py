@@ -151,7 +151,9 @@ def catch_up(store: Store) -> None:
             before = {table: noted[table.name] for table in now}
             matches = scratch.table(_changed_matches(store, before))
             delta = _difference(store, {-1: before, 1: now}, key_filter(matches, "match_id"), scratch)
-        _commit(store, _stage_figures(store, scratch.table(delta), has_changed(CHAMPION_TALLIES, *_PUBLISHED), scratch))
+        # The first count is read only once, so it needs no copy.
+        delta = scratch.table(delta) if store.has(CHAMPION_TALLIES) else delta
+        _commit(store, _stage_figures(store, delta, has_changed(CHAMPION_TALLIES, *_PUBLISHED), scratch))
 
 
 def champion_totals(store: Store) -> DataFrame:
@@ -229,15 +231,21 @@ def _signed(table: Table, rows: DataFrame, signs: list[int]) -> DataFrame:
 
 def _stage_figures(store: Store, delta: DataFrame, all_patches: bool, scratch: Scratch) -> list[Change]:
     """Add ``delta`` to the tallies, and write the three tables anew for the patches it touches, or for all."""
-    # Tallies of names belong to no patch.
-    patch = F.coalesce("patch", F.lit(""))
-    patches = [name for (name,) in delta.select(patch).distinct().collect()]
-    touched = patch.isin(patches)
-    counted = _stage_rows(store, CHAMPION_TALLIES, touched, lambda old: tallies.added_up(old.unionByName(delta)))
+    if store.has(CHAMPION_TALLIES):
+        patches = {name for (name,) in delta.select("patch").distinct().collect()}
+        # Tallies of names belong to no patch. Unlike a coalesce, these conditions let Parquet skip the other patches.
+        named = F.col("patch").isNotNull() & F.col("patch").isin(sorted(patches - {None}))
+        touched = named | (F.col("patch").isNull() & F.lit(None in patches))
+        outdated = store.read_with_files(CHAMPION_TALLIES).where(touched)
+        counted = store.stage_rewrite(
+            CHAMPION_TALLIES, outdated, lambda old: _cut_into_files(tallies.added_up(old.unionByName(delta)))
+        )
+    else:
+        counted, all_patches = store.stage(CHAMPION_TALLIES, _cut_into_files(delta)), True
     current = Baseline.of(store, CHAMPION_TALLIES, counted).rows(store, CHAMPION_TALLIES)
     # Once written, the names are known to be few, so the pairs are not shuffled to meet them.
     names = scratch.table(tallies.usual_names(current))
-    if not all_patches and "" in patches:
+    if not all_patches and None in patches:
         both = names.union(tallies.usual_names(store.read_or_empty(CHAMPION_TALLIES)))
         all_patches = not both.groupBy(both.columns).count().where("count = 1").isEmpty()
     stale = F.lit(True) if all_patches else touched
@@ -256,6 +264,12 @@ def _stage_figures(store: Store, delta: DataFrame, all_patches: bool, scratch: S
     return [counted, *concurrently(store.spark, publish, [None, *_PAIRS])]
 
 
+def _cut_into_files(sums: DataFrame) -> DataFrame:
+    """Tallies of pairs are cut by patch. The few others stay together, to be found without reading the pairs."""
+    group = F.when(F.col("kind").isin(*_PAIRS), F.col("patch"))
+    return sums.withColumn("file_group", group).hint("rebalance", "file_group").drop("file_group")
+
+
 def _stage_rows(store: Store, table: Table, stale: Column, fresh: Callable[[DataFrame], DataFrame]) -> Change:
     """Replace a table's ``stale`` rows by what ``fresh`` makes of them. Files are cut by patch, to keep that cheap.
 
