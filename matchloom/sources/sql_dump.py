@@ -35,6 +35,10 @@ _ESCAPE = r"\\(?:(?!N(?:\t|\z))|(?<=[^\t]\\))"
 
 _HEADER = r"(?i)^COPY\s.*\sFROM\s+stdin\s*;\s*\z"
 
+# One task may store the lines of several files. Parquet tells their pages apart only if its index holds whole paths
+# rather than their first 64 bytes, and short pages leave few lines of other files at either end of a block.
+_PAGE_INDEX = {"parquet.columnindex.truncate.length": "4096", "parquet.page.row.count.limit": "2000"}
+
 
 class _Position(NamedTuple):
     """Where a line stands: its file, the split of that file, and its place among the lines of a task."""
@@ -93,7 +97,7 @@ def restore_dump(store: Store, location: str) -> list[Table]:
     table fails the job.
     """
     with Scratch(store.spark) as scratch, compiled_stages(store.spark):
-        lines = scratch.table(_read_lines(store.spark, location).withColumn("is_mark", _is_mark()))
+        lines = scratch.table(_read_lines(store.spark, location).withColumn("is_mark", _is_mark()), **_PAGE_INDEX)
 
         def stage(found: tuple[Table, list[str], _Block]) -> Change:
             table, columns, block = found
