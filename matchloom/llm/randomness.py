secret_findings: make the randomness tests cheaper for each token

Symptom: About half of the scan's Python time went into testing tokens for randomness.
Evidence: On 0.51 GB, Python took 36 of 56 CPU seconds a GB. Each token was walked by several Python loops, and tail probabilities were worked out anew for counts that many tokens share.
Fix: Built-ins do the counting and the products, and three tests remember their tails for recent counts in a bounded cache. Every token still takes all four tests and gets exactly the same p-value.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 314 -> 278 s, shuffle 0.70 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 1559 -> 923 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 6.64 -> 6.64 GB, longest task 45 -> 28 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 0.6 GB of input CPU 180 -> 169 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -1,10 +1,11 @@
 """A battery of tests for whether a token was drawn at random from its alphabet (after Knuth, volume 2, section 3.3)."""
 
 import math
+import operator
 import string
 from collections import Counter
 from collections.abc import Sequence
-from itertools import pairwise
+from functools import lru_cache
 
 # The alphabets in which keys are written, smallest first. A token's encoding is the first that has all its symbols.
 ENCODINGS = {
@@ -18,7 +19,8 @@ ENCODINGS = {
     "base64url": string.ascii_uppercase + string.ascii_lowercase + string.digits + "-_",
 }
 
-_VALUES = {name: {symbol: value for value, symbol in enumerate(alphabet)} for name, alphabet in ENCODINGS.items()}
+_SYMBOLS = {name: frozenset(alphabet) for name, alphabet in ENCODINGS.items()}
+_VALUES = {name: bytes.maketrans(symbols.encode(), bytes(range(len(symbols)))) for name, symbols in ENCODINGS.items()}
 
 _CLASSES = str.maketrans(string.digits + string.ascii_letters + "+/-_", "0" * 10 + "a" * 26 + "A" * 26 + "+" * 4)
 _CLASS_SHARES = {
@@ -26,15 +28,17 @@ _CLASS_SHARES = {
     for name, alphabet in ENCODINGS.items()
 }
 
+# Three of the tests depend only on a few small counts, which different tokens often share.
+_REMEMBERED = 4_096
+
 
 def infer_encoding(token: str) -> str | None:
-    symbols = set(token)
-    return next((name for name, values in _VALUES.items() if symbols <= values.keys()), None)
+    return next((name for name, symbols in _SYMBOLS.items() if symbols.issuperset(token)), None)
 
 
 def randomness(token: str, encoding: str) -> float:
     """The battery's p-value, by Fisher's method: about uniform for random tokens, and near 0 for structured ones."""
-    values, classes = [_VALUES[encoding][symbol] for symbol in token], token.translate(_CLASSES)
+    values, classes = token.encode().translate(_VALUES[encoding]), token.translate(_CLASSES)
     size, shares = len(ENCODINGS[encoding]), _CLASS_SHARES[encoding]
     p_values = (
         symbol_uniformity(values, size),
@@ -47,31 +51,46 @@ def randomness(token: str, encoding: str) -> float:
 
 def symbol_uniformity(values: Sequence[int], size: int) -> float:
     """Chi-squared test that all symbols of the alphabet are equally likely."""
-    squares = sum(count * count for count in Counter(values).values())
-    return chi_squared_tail(squares * size / len(values) - len(values), size - 1)
+    counts = list(map(values.count, set(values)))
+    return _symbol_tail(math.sumprod(counts, counts), len(values), size)
+
+
+@lru_cache(maxsize=_REMEMBERED)
+def _symbol_tail(squares: int, length: int, size: int) -> float:
+    return chi_squared_tail(squares * size / length - length, size - 1)
 
 
 def class_uniformity(classes: str, shares: dict[str, float]) -> float:
     """The same test on digits, lower case, upper case and signs, which has power on short tokens too."""
-    expected = {kind: len(classes) * share for kind, share in shares.items()}
-    statistic = sum((classes.count(kind) - count) ** 2 / count for kind, count in expected.items())
+    return _class_tail(tuple(map(classes.count, shares)), len(classes), tuple(shares.values()))
+
+
+@lru_cache(maxsize=_REMEMBERED)
+def _class_tail(counts: tuple[int, ...], length: int, shares: tuple[float, ...]) -> float:
+    expected = (length * share for share in shares)
+    statistic = sum((found - count) ** 2 / count for found, count in zip(counts, expected))
     return chi_squared_tail(statistic, len(shares) - 1)
 
 
 def runs(classes: str, shares: dict[str, float]) -> float:
     """Two-sided test of the number of runs of one class. Words and names have too few."""
-    two_alike, three_alike = (sum(share**power for share in shares.values()) for power in (2, 3))
-    gaps = len(classes) - 1
+    return _runs_tail(sum(map(operator.ne, classes, classes[1:])), len(classes) - 1, tuple(shares.values()))
+
+
+@lru_cache(maxsize=_REMEMBERED)
+def _runs_tail(changes: int, gaps: int, shares: tuple[float, ...]) -> float:
+    two_alike, three_alike = (sum(share**power for share in shares) for power in (2, 3))
     variance = gaps * two_alike * (1 - two_alike) + 2 * (gaps - 1) * (three_alike - two_alike**2)
-    changes = sum(one != other for one, other in pairwise(classes))
     return _normal_tails((changes - gaps * (1 - two_alike)) / math.sqrt(variance))
 
 
 def serial_correlation(values: Sequence[int], size: int) -> float:
     """Two-sided test that a symbol's value says nothing about the next, as it does in counters and alphabets."""
     mean, variance = (size - 1) / 2, (size * size - 1) / 12
-    products = sum((one - mean) * (other - mean) for one, other in pairwise(values))
-    return _normal_tails(products / (variance * math.sqrt(len(values) - 1)))
+    ones, others = values[:-1], values[1:]
+    # The products of the distances from the mean, multiplied out. All terms are whole quarters, so nothing is rounded.
+    products = math.sumprod(ones, others) - mean * (sum(ones) + sum(others)) + mean * mean * len(ones)
+    return _normal_tails(products / (variance * math.sqrt(len(ones))))
 
 
 def chi_squared_tail(statistic: float, freedom: int) -> float:

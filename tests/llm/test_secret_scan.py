@@ -1,8 +1,11 @@
 """Every key, token and password in this module is made up."""
 
+import math
 import random
 import re
 import string
+from collections import Counter
+from itertools import pairwise
 from unittest.mock import Mock
 
 import numpy as np
@@ -145,3 +148,27 @@ def test_tokens_and_their_places_equal_brute_force_in_any_script():
     for text in texts:
         runs = [run.span() for run in re.finditer(r"[A-Za-z0-9+/_-]+", text) if len(run[0]) >= MIN_TOKEN_LENGTH]
         assert [token.span() for token in secret_scan._tokens(text)] == runs
+
+
+@pytest.mark.parametrize("encoding", ENCODINGS)
+def test_the_symbol_tests_equal_their_definitions_exactly(encoding):
+    chance, size = random.Random(5), len(ENCODINGS[encoding])
+    mean, variance = (size - 1) / 2, (size * size - 1) / 12
+    drawn = (chance.choices(range(size), k=length) for length in (2, 14, 15, 40, 41, 100_000))
+    for values in map(bytes, [*drawn, [0] * 14, [size - 1] * 14, range(size)]):
+        squares = sum(count * count for count in Counter(values).values())
+        uniformity = randomness.chi_squared_tail(squares * size / len(values) - len(values), size - 1)
+        products = sum((one - mean) * (other - mean) for one, other in pairwise(values))
+        score = products / (variance * math.sqrt(len(values) - 1))
+        assert randomness.symbol_uniformity(values, size) == uniformity
+        assert randomness.serial_correlation(values, size) == math.erfc(abs(score) / math.sqrt(2))
+
+
+def test_different_tokens_with_equal_counts_share_their_tails(monkeypatch):
+    monkeypatch.setattr(randomness, "chi_squared_tail", tail := Mock(wraps=randomness.chi_squared_tail))
+    chance = random.Random(7)
+    tokens = ["".join(chance.sample("aZ09bY18cX27dW36", 16)) for _ in range(50)]
+    texts = ["", "é😀", *tokens]
+    (scanned,) = secret_scan._scan([pa.record_batch({"doc_id": [None, None, *[1] * len(tokens)], "text": texts})])
+    assert list(map(len, scanned["candidates"].to_pylist())) == [0, 0, *[1] * len(tokens)]
+    assert tail.call_count <= len(tokens) + 2
